@@ -1,0 +1,58 @@
+"""Folders on whatever file system Spark is set up for: local, HDFS or an object store."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path that can be listed and can hold empty marker files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not isinstance(path, str) or not path.strip():
+            raise ValueError(f"not a path: {path!r}")
+        self.spark = spark
+        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._file_system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._file_system.makeQualified(unqualified)
+        self.uri: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.uri}/{name}")
+
+    def exists(self) -> bool:
+        """True if there is a file or folder at this path."""
+        return self._file_system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names directly inside; none if the folder doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+
+    def overlaps(self, other: Folder) -> bool:
+        """True if the two are the same folder, or one lies inside the other."""
+        mine, theirs = f"{self.uri}/", f"{other.uri}/"
+        return mine.startswith(theirs) or theirs.startswith(mine)
+
+    def mark(self, name: str) -> None:
+        """Leave an empty file. It either exists or not, so a stop can't leave half a marker."""
+        self._file_system.create((self / name)._path, True).close()
+
+
+class OwnFolder(Folder):
+    """A new, uniquely named folder. These are the only folders that the library removes."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder with everything in it."""
+        self._file_system.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._path)

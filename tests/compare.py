@@ -1,0 +1,51 @@
+"""Comparing a query's result with what its SQL gives in DuckDB."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+TABLES = (
+    "url_day",
+    "url_day_mirror",
+    "url_day_writes",
+    "url_day_dump",
+    "share_requests",
+    "share_responses",
+    "campaigns",
+    "campaigns_revised",
+)
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Equal names, types and rows in any order; doubles may differ in their last digits."""
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
+    assert actual.num_rows == expected.num_rows
+    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=inexact.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if name in inexact:
+            assert actual[name].is_null().equals(expected[name].is_null()), name
+            np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-12, err_msg=name)
+        elif not actual[name].equals(expected[name]):
+            pairs = zip(actual.to_pylist(), expected.to_pylist())
+            ours, theirs = next(pair for pair in pairs if pair[0][name] != pair[1][name])
+            raise AssertionError(f"{name}: {ours} != {theirs}")
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(data_dir, statement))
