@@ -52,11 +52,6 @@ def is_number(value: Column) -> Column:
     return _kind_is(value, "BIGINT|DECIMAL|DOUBLE")
 
 
-def is_array(value: Column) -> Column:
-    """True for a JSON array."""
-    return value.try_cast("array<variant>").isNotNull()
-
-
 def is_object(value: Column) -> Column:
     """True for a JSON object."""
     return value.try_cast("map<string,variant>").isNotNull()

@@ -36,7 +36,12 @@ def to_micros(amount: Column) -> Column:
     return to_fixed_point(amount, MICROS_PER_UNIT)
 
 
-def campaign_key(name: Column) -> Column:
+def whole_quotient(dividend: Column, divisor: Column) -> Column:
+    """The integer part of a division of integers, without the detour through doubles."""
+    return F.call_function("div", dividend, divisor)
+
+
+def campaign_key(name: Column | str = "name") -> Column:
     """The key of a campaign's entry in a revenue map."""
     return F.concat(F.lit(CAMPAIGN_KEY_PREFIX), name)
 

@@ -18,6 +18,11 @@ def section(url: Column | str = "url") -> Column:
     return F.regexp_extract(url, _HOST_AND_SECTION, 2)
 
 
+def canonical(url: Column | str = "url") -> Column:
+    """What all spellings of one address have in common: no scheme, fragment, surrounding spaces or capitals."""
+    return F.regexp_replace(F.lower(F.trim(F.substring_index(url, "#", 1))), r"\Ahttps?://", "")
+
+
 def words(url: Column | str = "url") -> Column:
     """Every run of letters in the address, in lower case."""
     return F.regexp_extract_all(F.lower(url), F.lit(r"\p{L}+"), 0)

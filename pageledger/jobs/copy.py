@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import SparkSession
 
-from pageledger.jobs.tables import Tables
+from pageledger.jobs.tables import TableOrPath, Tables, as_table, open_day_table
+from pageledger.plans.days import gather_days
 from pageledger.schemas import page_day_columns
-from pageledger.sources.day_table import DayTable, gather_days
+
+log = logging.getLogger(__name__)
 
 
-def copy_table(spark: SparkSession, source_table: str, target_table: str | None = None) -> None:
+def copy_table(spark: SparkSession, source_table: TableOrPath, target_table: TableOrPath | None = None) -> None:
     """Upsert every row of the source, with whatever columns it has, into the target. Nothing is cleaned or deleted.
 
     A new target is partitioned by date, which makes this the way to turn plain files into a table that the
     other jobs can update. An existing target must have all of the source's columns in the same types. A copy
     onto the source itself has nothing to do.
     """
-    source = DayTable(spark, source_table)
-    if target_table is None or DayTable(spark, target_table).folder.uri == source.folder.uri:
-        (source.open_for_writing() if source.is_partitioned() else source).read(needs=page_day_columns())
+    source = as_table(spark, source_table)
+    if target_table is None or source.is_same(as_table(spark, target_table)):
+        source.read(needs=page_day_columns())
+        log.info("the source is its own target, so there is nothing to copy")
         return
 
-    target = Tables.open(spark, source_table, target_table).target
-    rows = source.read(needs=page_day_columns())
+    target = Tables.open(spark, source, target_table).target
+    rows, by_date = source.read(needs=page_day_columns()), source.is_partitioned()
     if target.exists():
         target.read(needs=rows.schema)
-        target.upsert(rows, days=source.days() if source.is_partitioned() else None)
+        target.upsert(rows, days=source.days() if by_date else None)
     else:
-        target.replace_days(rows if source.is_partitioned() else gather_days(rows))
+        open_day_table(spark, target).replace_days(rows if by_date else gather_days(rows))

@@ -6,58 +6,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, as_date, days_between
-from pageledger.jobs.tables import Tables
+from pageledger.jobs.tables import DayTableOrPath, TableOrPath, open_apart
 from pageledger.operators.allocation import campaign_shares
 from pageledger.operators.impressions import pages_by_tag, tag_totals
 from pageledger.operators.sketches import daily_reach_summaries
+from pageledger.plans.days import Days, gather_days
 from pageledger.schemas import page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.day_table import gather_days
+from pageledger.sources.day_table import DayTable
 
 NEEDED_COLUMNS = page_day_columns("tags", "pif", "pi")
 
 
-def save_tag_totals(spark: SparkSession, input_table: str, totals_table: str, *, start: Day, end: Day | None = None) -> None:
+def save_tag_totals(
+    spark: SparkSession, input_table: TableOrPath, totals_table: DayTableOrPath, *, start: Day, end: Day | None = None
+) -> None:
     """Upsert ``(tag, date, pi)`` for the day ``start``, or for ``start <= date < end``; other dates stay.
 
     These days' totals are replaced as a whole, so a tag that has left all of a day's pages keeps no stale total.
     """
     days = [as_date(start)] if end is None else days_between(start, end)
-    tables = Tables.open_apart(spark, input_table, totals_table)
-    totals = tag_totals(tables.source.read(days, NEEDED_COLUMNS)).select("tag", "date", F.col("total").alias("pi"))
-    _require_same_kind(tables, totals)
-    tables.target.replace_days(gather_days(totals), days)
+    source, target = open_apart(spark, input_table, totals_table)
+    totals = tag_totals(source.read(days, NEEDED_COLUMNS)).select("tag", "date", F.col("total").alias("pi"))
+    _replace(target, gather_days(totals), days)
+
 
+def save_tag_index(spark: SparkSession, input_table: TableOrPath, index_table: DayTableOrPath) -> None:
+    """Replace the table of each tag's pages per day.
 
-def save_tag_index(spark: SparkSession, input_table: str, index_table: str) -> None:
-    """Replace the table of each tag's pages per day. Its files are sorted by tag, so reading one tag skips most of them."""
-    tables = Tables.open_apart(spark, input_table, index_table)
-    index = pages_by_tag(tables.source.read(needs=NEEDED_COLUMNS))
-    _require_same_kind(tables, index)
-    tables.target.replace(gather_days(index).sortWithinPartitions("date", "tag"))
+    Its files are sorted by tag, so reading one tag skips most of each file.
+    """
+    source, target = open_apart(spark, input_table, index_table)
+    index = pages_by_tag(source.read(needs=NEEDED_COLUMNS))
+    _replace(target, gather_days(index).sortWithinPartitions("date", "tag"))
 
 
-def save_ledger(spark: SparkSession, input_table: str, ledger_table: str, *, campaigns: CampaignSource) -> None:
+def save_ledger(
+    spark: SparkSession, input_table: TableOrPath, ledger_table: DayTableOrPath, *, campaigns: CampaignSource
+) -> None:
     """Replace the ledger of what each campaign pays each page on each day."""
     campaigns = load_campaigns(spark, campaigns)
-    tables = Tables.open_apart(spark, input_table, ledger_table)
-    ledger = campaign_shares(tables.source.read(needs=NEEDED_COLUMNS), campaigns)
-    _require_same_kind(tables, ledger)
-    tables.target.replace(ledger if tables.source.is_partitioned() else gather_days(ledger))
+    source, target = open_apart(spark, input_table, ledger_table)
+    ledger = campaign_shares(source.read(needs=NEEDED_COLUMNS), campaigns)
+    _replace(target, ledger if source.is_partitioned() else gather_days(ledger))
 
 
 def save_reach_summaries(
-    spark: SparkSession, input_table: str, summary_table: str, *, campaigns: CampaignSource, day: Day | None = None
+    spark: SparkSession,
+    input_table: TableOrPath,
+    summary_table: DayTableOrPath,
+    *,
+    campaigns: CampaignSource,
+    day: Day | None = None,
 ) -> None:
     """Replace the reach summaries of one day, or of all days. The reach over any span follows from them alone."""
-    days, campaigns = None if day is None else [as_date(day)], load_campaigns(spark, campaigns)
-    tables = Tables.open_apart(spark, input_table, summary_table)
-    summaries = daily_reach_summaries(tables.source.read(days, NEEDED_COLUMNS), campaigns)
-    _require_same_kind(tables, summaries)
-    tables.target.replace_days(gather_days(summaries), days or tables.target.days())
+    days = None if day is None else [as_date(day)]
+    campaigns = load_campaigns(spark, campaigns)
+    source, target = open_apart(spark, input_table, summary_table)
+    _replace(target, gather_days(daily_reach_summaries(source.read(days, NEEDED_COLUMNS), campaigns)), days)
 
 
-def _require_same_kind(tables: Tables, rows: DataFrame) -> None:
-    """Keep a mistyped output path from replacing the days of some other table."""
-    if tables.target.exists():
-        tables.target.read([], needs=rows.schema)
+def _replace(target: DayTable, rows: DataFrame, days: Days | None = None) -> None:
+    """Replace these days, or all. The check keeps a mistyped path from replacing the days of some other table."""
+    if target.exists():
+        target.read([], needs=rows.schema)
+    target.replace_days(rows, [day for day in target.days() if days is None or day in days])

@@ -9,10 +9,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, as_date
-from pageledger.jobs.tables import FrameOrPath, Tables, load_checked
+from pageledger.jobs.tables import DayTableOrPath, FrameOrPath, TableOrPath, Tables, load_checked, open_apart
 from pageledger.operators import share_counts
-from pageledger.plans.scratch import materialize, materialize_and_measure
-from pageledger.schemas import PAGE_DAY_KEY, SHARE_RESPONSE, page_day_columns
+from pageledger.plans.scratch import materialize_and_measure
+from pageledger.schemas import PAGE_DAY_KEY, REQUEST_BODY, SHARE_RESPONSE, page_day_columns
 from pageledger.sources.day_table import DayTable
 from pageledger.sources.share_service import ANSWER_COLUMNS, ShareService
 
@@ -31,8 +31,8 @@ class EnrichmentReport:
 
 def enrich_day(
     spark: SparkSession,
-    input_table: str,
-    output_table: str | None = None,
+    input_table: TableOrPath,
+    output_table: TableOrPath | None = None,
     *,
     day: Day,
     responses: FrameOrPath,
@@ -58,42 +58,55 @@ def enrich_day(
     return report
 
 
-def export_requests(spark: SparkSession, input_table: str, request_folder: str, *, day: Day) -> None:
-    """Write a JSON line with ``url`` and request ``body`` for every page of a day, replacing that day's earlier ones.
+def request_files(spark: SparkSession, request_folder: str) -> DayTable:
+    """The folder of exported requests: JSON lines with ``url`` and ``body``, by date."""
+    return DayTable(spark, request_folder, "json", REQUEST_BODY)
+
+
+def export_requests(spark: SparkSession, input_table: TableOrPath, request_folder: str, *, day: Day) -> None:
+    """Write the share-count request for every page of a day, replacing that day's earlier ones.
 
     The access key isn't part of a body; whoever sends the requests adds it.
     """
     days = [as_date(day)]
-    pages = Tables.open_apart(spark, input_table, request_folder).source.read(days, page_day_columns())
-    requests = pages.select(*PAGE_DAY_KEY, share_counts.request_body(F.col("url")).alias("body"))
-    DayTable(spark, request_folder, "json").replace_days(requests, days)
+    source, target = open_apart(spark, input_table, request_files(spark, request_folder))
+    pages = source.read(days, page_day_columns()).select(*PAGE_DAY_KEY)
+    target.replace_days(pages.withColumn("body", share_counts.request_body()), days)
 
 
 def look_up_day(
-    spark: SparkSession, input_table: str, call_table: str, *, day: Day, service: ShareService, tasks: int = 8
+    spark: SparkSession,
+    input_table: TableOrPath,
+    call_table: DayTableOrPath,
+    *,
+    day: Day,
+    service: ShareService,
+    tasks: int = 8,
+    limit: int | None = None,
 ) -> int:
     """Ask the service about one day's pages, append the calls to ``call_table`` and return their number.
 
     The table has the columns of both the request log and the responses, and serves as either. A page that
     already has a usable answer for the day isn't asked about again, so a rerun retries only the failures.
     At most ``tasks * service.calls_per_task`` calls are open at a time. The calls of a lost task are made
-    again, but land once.
+    again, but land once. ``limit`` restricts a trial to the pages that ``enrich_day`` selects with it.
     """
     if tasks < 1:
         raise ValueError(f"the lookup needs at least one task, not {tasks}")
     days = [as_date(day)]
-    tables = Tables.open_apart(spark, input_table, call_table)
-    pages = tables.source.read(days, page_day_columns()).select(*PAGE_DAY_KEY)
+    source, calls = open_apart(spark, input_table, call_table)
+    pages = source.read(days, page_day_columns()).select(*PAGE_DAY_KEY)
+    if limit is not None:
+        pages = share_counts.first_pages(pages, limit)
     last_id = 0
-    if tables.target.exists():
-        pages = pages.join(share_counts.latest_counts(tables.target.read(days, SHARE_RESPONSE)), "url", "left_anti")
-        last_id = tables.target.read().agg(F.max("request_id")).first()[0] or 0
-
-    request_id = F.monotonically_increasing_id() + last_id + 1
-    numbered = materialize(pages.repartition(tasks, "url").select(request_id.alias("request_id"), *PAGE_DAY_KEY))
-    requests = numbered.withColumn("body", share_counts.request_body(F.col("url")))
-    answered = requests.mapInArrow(service.ask_all, f"request_id bigint, url string, date date, {ANSWER_COLUMNS}")
-    tables.target.append(answered)
-    calls = numbered.count()
-    log.info("%s: asked about %d pages", days[0], calls)
-    return calls
+    if calls.exists():
+        pages = pages.join(share_counts.latest_counts(calls.read(days, SHARE_RESPONSE)), "url", "left_anti")
+        last_id = calls.read().agg(F.max("request_id")).first()[0] or 0
+
+    # The numbers are fixed first, so that a task that runs again makes the same calls under the same ones.
+    numbered = pages.repartition(tasks, "url").withColumn("request_id", F.monotonically_increasing_id() + last_id + 1)
+    numbered, measured = materialize_and_measure(numbered, calls=F.count("*"))
+    requests = numbered.select("request_id", *PAGE_DAY_KEY, share_counts.request_body().alias("body"))
+    calls.append(requests.mapInArrow(service.ask_all, f"request_id bigint, url string, date date, {ANSWER_COLUMNS}"))
+    log.info("%s: asked about %d pages", days[0], measured["calls"])
+    return measured["calls"]

@@ -2,57 +2,67 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, as_date, on_day
-from pageledger.jobs.tables import FrameOrPath, Tables, load_checked
+from pageledger.jobs.tables import DayTableOrPath, FrameOrPath, TableOrPath, Tables, load_checked, open_day_table
 from pageledger.operators import dump_lines
 from pageledger.operators.allocation import allocate_revenue, with_rev
 from pageledger.operators.column_writes import WRITABLE, apply_writes, has_key
 from pageledger.operators.share_counts import enrich
+from pageledger.plans.days import distinct_days, gather_days
 from pageledger.plans.scratch import materialize, materialize_and_measure
-from pageledger.schemas import COLUMN_WRITE, DUMP_LINE, PAGE_DAY, PAGE_DAY_KEY, SHARE_RESPONSE, page_day_columns
+from pageledger.schemas import COLUMN_WRITE, DUMP_LINE, PAGE_DAY, SHARE_RESPONSE, page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.day_table import DayTable, distinct_days, gather_days
 from pageledger.sources.quarantine import Quarantine
 
+log = logging.getLogger(__name__)
+
 
-def load_dump(spark: SparkSession, dump: FrameOrPath, output_table: str, *, quarantine_folder: str) -> DataFrame:
+def load_dump(spark: SparkSession, dump: FrameOrPath, table: DayTableOrPath, *, quarantine_folder: str) -> DataFrame:
     """Upsert a dump's last faultless line per key into the table, and return every line with its ``status``.
 
     Faulty lines go to the quarantine with their number, text and status. Loading a dump again adds no rows
     to either.
     """
     lines = load_checked(spark, dump, DUMP_LINE, "dump")
-    table = DayTable(spark, output_table).open_for_writing()
-    quarantine = Quarantine(spark, quarantine_folder, beside=table.folder)
+    page_days = open_day_table(spark, table)
+    quarantine = Quarantine(spark, quarantine_folder, beside=page_days.folder)
 
-    parsed, measured = materialize_and_measure(dump_lines.parse_lines(lines), days=F.collect_set("date"))
-    judged, status = dump_lines.with_status(parsed), F.col("status")
-    table.upsert(judged.where(status == dump_lines.LOADED).select(*PAGE_DAY.names), days=measured["days"])
+    parsed, measured = materialize_and_measure(
+        dump_lines.parse_lines(lines), lines=F.count("*"), faulty=F.count("fault"), days=F.collect_set("date")
+    )
+    log.info("%d lines read, %d of them faulty", measured["lines"], measured["faulty"])
+    verdicts = dump_lines.with_status(parsed)
+    loaded = verdicts.where(F.col("status") == dump_lines.LOADED).select(*PAGE_DAY.names)
+    page_days.upsert(loaded, days=measured["days"])
     quarantine.add(parsed.where(F.col("fault").isNotNull()).select("line_no", "line", F.col("fault").alias("status")))
-    return judged
+    return verdicts
 
 
-def apply_write_log(spark: SparkSession, table: str, *, writes: FrameOrPath, quarantine_folder: str) -> None:
+def apply_write_log(spark: SparkSession, table: DayTableOrPath, *, writes: FrameOrPath, quarantine_folder: str) -> None:
     """Merge a log of column writes into the table; the last write to each cell wins.
 
     Only the dates written to are rewritten. Writes that lack their url or date go to the quarantine.
     """
     writes = load_checked(spark, writes, COLUMN_WRITE, "writes")
-    page_days = DayTable(spark, table).open_for_writing()
+    page_days = open_day_table(spark, table)
     quarantine = Quarantine(spark, quarantine_folder, beside=page_days.folder)
 
-    stored = page_days.read(distinct_days(writes.where(has_key())), page_day_columns(*WRITABLE))
+    days = distinct_days(writes.where(has_key()))
+    stored = page_days.read(days, page_day_columns(*WRITABLE))
     quarantine.add(writes.where(~has_key()))
     page_days.rewrite_days(gather_days(apply_writes(stored, writes)))
+    log.info("applied writes to %d days", len(days))
 
 
 def close_day(
     spark: SparkSession,
-    input_table: str,
-    output_table: str | None = None,
+    input_table: TableOrPath,
+    output_table: TableOrPath | None = None,
     *,
     day: Day,
     writes: FrameOrPath,
@@ -71,4 +81,5 @@ def close_day(
     corrected = apply_writes(tables.source.read(days, PAGE_DAY), writes.where(on_day(day)))
     enriched = materialize(enrich(corrected, responses).drop("enriched"))
     closed = with_rev(allocate_revenue(enriched, campaigns))
-    tables.save(closed, [name for name in closed.columns if name not in PAGE_DAY_KEY], days)
+    tables.save(closed, closed.drop("url", "date").columns, days)
+    log.info("closed %s", days[0])

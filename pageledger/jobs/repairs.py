@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,45 +11,53 @@ from pyspark.sql import functions as F
 from pageledger.functions.dates import on_days
 from pageledger.functions.maps import sum_amounts
 from pageledger.functions.money import weight
+from pageledger.jobs.tables import DayTableOrPath, open_day_table
 from pageledger.operators import quality
 from pageledger.plans.scratch import materialize_and_measure
+from pageledger.plans.updates import set_where
 from pageledger.schemas import page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.day_table import DayTable
 
+log = logging.getLogger(__name__)
 
-def repair_revenue_sums(spark: SparkSession, table: str) -> DataFrame:
+
+def repair_revenue_sums(spark: SparkSession, table: DayTableOrPath) -> DataFrame:
     """Set ``rev`` to the sum of ``revs`` wherever it is missing, outdated or stored in micro-units."""
-    page_days = DayTable(spark, table).open_for_writing()
-    report, days = _keep(quality.wrong_revenue_sums(page_days.read(needs=page_day_columns("revs", "rev"))))
+    page_days = open_day_table(spark, table)
+    stored = page_days.read(needs=page_day_columns("revs", "rev"))
+    report, days = _keep(quality.wrong_revenue_sums(stored))
     if days:
-        rows, right = page_days.read(days).withColumn("_right", sum_amounts("revs")), F.col("_right")
-        page_days.update(rows, quality.is_stale("rev", right), {"rev": right})
+        rows, right = stored.where(on_days(days)).withColumn("_right", sum_amounts("revs")), F.col("_right")
+        page_days.rewrite_days(set_where(rows, quality.is_stale("rev", right), {"rev": right}).drop("_right"))
     return report
 
 
-def refresh_effective_impressions(spark: SparkSession, table: str) -> DataFrame:
+def refresh_effective_impressions(spark: SparkSession, table: DayTableOrPath) -> DataFrame:
     """Set ``pic`` to impressions times factor wherever it is missing or outdated."""
-    page_days = DayTable(spark, table).open_for_writing()
-    report, days = _keep(quality.wrong_effective_impressions(page_days.read(needs=page_day_columns("pic", "pif", "pi"))))
+    page_days = open_day_table(spark, table)
+    stored = page_days.read(needs=page_day_columns("pic", "pif", "pi"))
+    report, days = _keep(quality.wrong_effective_impressions(stored))
     if days:
-        page_days.update(page_days.read(days), quality.is_stale("pic", weight()), {"pic": weight()})
+        refreshed = set_where(stored.where(on_days(days)), quality.is_stale("pic", weight()), {"pic": weight()})
+        page_days.rewrite_days(refreshed)
     return report
 
 
-def purge_withdrawn_campaigns(spark: SparkSession, table: str, *, campaigns: CampaignSource) -> DataFrame:
+def purge_withdrawn_campaigns(spark: SparkSession, table: DayTableOrPath, *, campaigns: CampaignSource) -> DataFrame:
     """Take the entries of campaigns that aren't on the list out of ``revs``, and correct those rows' ``rev``."""
     campaigns = load_campaigns(spark, campaigns)
-    page_days = DayTable(spark, table).open_for_writing()
+    page_days = open_day_table(spark, table)
     split = quality.split_withdrawn(page_days.read(needs=page_day_columns("revs", "rev")), campaigns)
     report, days = _keep(quality.withdrawn_entries(split))
     if days:
-        purged = {"revs": F.col("_kept"), "rev": sum_amounts("_kept")}
-        page_days.update(split.where(on_days(days)), F.size("_withdrawn") > 0, purged)
+        values = {"revs": F.col("_kept"), "rev": sum_amounts("_kept")}
+        purged = set_where(split.where(on_days(days)), F.size("_withdrawn") > 0, values)
+        page_days.rewrite_days(purged.drop("_kept", "_withdrawn"))
     return report
 
 
 def _keep(report: DataFrame) -> tuple[DataFrame, list[dt.date]]:
     """Compute the report before the rows it describes change, and say which dates it names."""
-    saved, measured = materialize_and_measure(report, days=F.collect_set("date"))
+    saved, measured = materialize_and_measure(report, rows=F.count("*"), days=F.collect_set("date"))
+    log.info("%d rows on %d days need correcting", measured["rows"], len(measured["days"]))
     return saved, measured["days"]

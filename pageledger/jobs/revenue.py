@@ -8,11 +8,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from pageledger.functions.dates import Day, as_date, days_between
-from pageledger.jobs.tables import Tables
+from pageledger.jobs.tables import TableOrPath, Tables
 from pageledger.operators.allocation import allocate_revenue, with_rev, with_rev_micros
+from pageledger.plans.days import Days
 from pageledger.schemas import page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.day_table import Days, distinct_days
 from pageledger.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,12 @@ NEEDED_COLUMNS = page_day_columns("tags", "revs", "rev", "pif", "pi")
 
 
 def allocate_day(
-    spark: SparkSession, input_table: str, output_table: str | None = None, *, day: Day, campaigns: CampaignSource
+    spark: SparkSession,
+    input_table: TableOrPath,
+    output_table: TableOrPath | None = None,
+    *,
+    day: Day,
+    campaigns: CampaignSource,
 ) -> None:
     """Split the budgets over one day's pages, and upsert ``revs`` and their sum ``rev``."""
     days, campaigns = [as_date(day)], load_campaigns(spark, campaigns)
@@ -30,8 +35,8 @@ def allocate_day(
 
 def allocate_range(
     spark: SparkSession,
-    input_table: str,
-    output_table: str | None = None,
+    input_table: TableOrPath,
+    output_table: TableOrPath | None = None,
     *,
     start: Day,
     end: Day,
@@ -45,12 +50,13 @@ def allocate_range(
     tables = Tables.open(spark, input_table, output_table)
     allocated = allocate_revenue(tables.source.read(days, NEEDED_COLUMNS), campaigns)
     tables.save(with_rev_micros(allocated), ["revs", "rev_micros"], days)
+    log.info("saved revenue in micro-units from %s to %s", days[0], days[-1])
 
 
 def rebuild_range(
     spark: SparkSession,
-    input_table: str,
-    output_table: str | None = None,
+    input_table: TableOrPath,
+    output_table: TableOrPath | None = None,
     *,
     start: Day,
     end: Day,
@@ -63,8 +69,8 @@ def rebuild_range(
 
 def backfill(
     spark: SparkSession,
-    input_table: str,
-    output_table: str | None = None,
+    input_table: TableOrPath,
+    output_table: TableOrPath | None = None,
     *,
     campaigns: CampaignSource,
     progress_folder: str,
@@ -83,18 +89,17 @@ def backfill(
     campaigns, progress = load_campaigns(spark, campaigns), Folder(spark, progress_folder)
     tables = Tables.open(spark, input_table, output_table)
 
-    source, finished = tables.source, set(progress.names())
-    history = source.days() if source.is_partitioned() else distinct_days(source.read(needs=NEEDED_COLUMNS))
-    due = [day for day in history if day < stop and day.isoformat() not in finished]
+    finished = set(progress.names())
+    due = [day for day in tables.source.days() if day < stop and day.isoformat() not in finished]
     for first in range(0, len(due), days_per_step):
         days = due[first : first + days_per_step]
         _allocate(tables, days, campaigns)
         for day in days:
             progress.mark(day.isoformat())
-        log.info("saved revenue from %s to %s", days[0], days[-1])
     return due
 
 
 def _allocate(tables: Tables, days: Days, campaigns: DataFrame, clear_earlier: bool = False) -> None:
     allocated = allocate_revenue(tables.source.read(days, NEEDED_COLUMNS), campaigns, clear_earlier)
     tables.save(with_rev(allocated), ["revs", "rev"], days)
+    log.info("saved revenue from %s to %s", min(days), max(days))

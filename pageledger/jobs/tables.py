@@ -8,10 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pageledger.plans.days import Days
 from pageledger.schemas import PAGE_DAY_KEY, require_columns
-from pageledger.sources.day_table import Days, DayTable
+from pageledger.sources.day_table import DayTable
+from pageledger.sources.table import Table
 
+# A plain path stands for Parquet files.
 FrameOrPath = DataFrame | str
+TableOrPath = Table | str
+DayTableOrPath = DayTable | str
 
 
 def load_checked(spark: SparkSession, source: FrameOrPath, schema: StructType, label: str) -> DataFrame:
@@ -22,43 +27,53 @@ def load_checked(spark: SparkSession, source: FrameOrPath, schema: StructType, l
     return require_columns(frame, schema, label).select(*schema.names)
 
 
+def as_table(spark: SparkSession, table: TableOrPath) -> Table:
+    """The table that an argument names."""
+    return table if isinstance(table, Table) else DayTable(spark, table)
+
+
+def open_day_table(spark: SparkSession, table: DayTableOrPath) -> DayTable:
+    """A table ready for a job that replaces or rewrites whole days, which only files allow."""
+    files = as_table(spark, table)
+    if not isinstance(files, DayTable):
+        raise ValueError("this job writes whole days, so it needs a table that is kept in files")
+    return files.open_for_writing()
+
+
+def open_apart(spark: SparkSession, input_table: TableOrPath, output_table: DayTableOrPath) -> tuple[Table, DayTable]:
+    """For a job whose output is another kind of table, and would destroy the input if written over it."""
+    tables = Tables.open(spark, input_table, output_table)
+    if tables.in_place:
+        raise ValueError("this job can't write into its input")
+    return tables.source, open_day_table(spark, output_table)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A job's input and output table, which may be the same one."""
 
-    source: DayTable
-    target: DayTable
+    source: Table
+    target: Table
 
     @classmethod
-    def open(cls, spark: SparkSession, input_table: str, output_table: str | None = None) -> Tables:
+    def open(cls, spark: SparkSession, input_table: TableOrPath, output_table: TableOrPath | None = None) -> Tables:
         """Get the output ready for writing. That comes first, as it may restore rows of the input."""
-        source = DayTable(spark, input_table)
-        target = source if output_table is None else DayTable(spark, output_table)
-        if source.folder.uri == target.folder.uri:
+        source = as_table(spark, input_table)
+        target = source if output_table is None else as_table(spark, output_table)
+        if source.is_same(target):
             target = source
-        elif source.folder.overlaps(target.folder):
-            raise ValueError(f"one of {input_table} and {output_table} lies inside the other")
+        elif isinstance(source, DayTable) and isinstance(target, DayTable) and source.folder.overlaps(target.folder):
+            raise ValueError(f"one of {source.folder.uri} and {target.folder.uri} lies inside the other")
         return cls(source, target.open_for_writing())
 
-    @classmethod
-    def open_apart(cls, spark: SparkSession, input_table: str, output_table: str) -> Tables:
-        """For a job whose output is another kind of table, and would destroy the input if written over it."""
-        tables = cls.open(spark, input_table, output_table)
-        if tables.in_place:
-            raise ValueError(f"this job can't write into its input {input_table}")
-        return tables
-
     @property
     def in_place(self) -> bool:
         """True if the job writes into the table it reads."""
         return self.source is self.target
 
     def save(self, rows: DataFrame, columns: Sequence[str], days: Days) -> None:
-        """Upsert ``columns`` of ``rows``, which are the source's whole ``days`` with only those columns changed.
-
-        In place these rows already are what the days must hold, so no join is needed.
-        """
+        """Upsert ``columns`` of ``rows``, which are the source's whole ``days`` with only those columns changed."""
         if self.in_place:
-            self.target.rewrite_days(rows)
+            self.target.write_back(rows, columns, days)
         else:
             self.target.upsert(rows.select(*PAGE_DAY_KEY, *columns), days=days)

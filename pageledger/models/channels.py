@@ -24,7 +24,8 @@ def predict_channels(page_days: DataFrame) -> DataFrame:
     A page's channel is the one on its latest page-day; pages with several are left out. Without any page
     to learn from, the prediction is null.
     """
-    latest = page_days.groupBy("url").agg(tags_starting_with(CHANNEL_PREFIX, F.max_by("tags", "date")).alias("channels"))
+    latest_channels = tags_starting_with(CHANNEL_PREFIX, F.max_by("tags", "date"))
+    latest = page_days.groupBy("url").agg(latest_channels.alias("channels"))
     labelled = latest.where(F.size("channels") <= 1).select("url", F.get("channels", 0).alias("actual"))
     pages, measured = materialize_and_measure(
         labelled.select("url", subset("actual").alias("subset"), "actual", urls.words().alias("words")),
@@ -32,8 +33,8 @@ def predict_channels(page_days: DataFrame) -> DataFrame:
     )
     known = ["url", "subset", "actual"]
     if not measured["examples"]:
-        nothing = F.lit(None)
-        return pages.select(*known, nothing.cast("string").alias("predicted"), nothing.cast("double").alias("confidence"))
+        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
+        return pages.select(*known).withColumns(unknown)
 
     examples = pages.where(is_train())
     channels = StringIndexer(inputCol="actual", outputCol="label").fit(examples)

@@ -53,7 +53,8 @@ def estimate_share_counts(page_days: DataFrame, responses: DataFrame) -> DataFra
     # A tag common to all pages keeps the vocabulary from being empty.
     tags = pages.where(is_train()).select(F.array_append("tags", "").alias("tags"))
     vocabulary = CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=TAG_FEATURES).fit(tags)
-    features = VectorAssembler(inputCols=[*traffic, "tag_flags"], outputCol="features").transform(vocabulary.transform(pages))
+    assembler = VectorAssembler(inputCols=[*traffic, "tag_flags"], outputCol="features")
+    features = assembler.transform(vocabulary.transform(pages))
     model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(features.where(is_train()))
     bounded = F.greatest(F.lit(0.0), F.least("prediction", F.lit(measured["largest"])))
     return model.transform(features).select(*known, F.expm1(bounded).alias("predicted"))

@@ -15,7 +15,9 @@ from pageledger.plans.scratch import materialize
 PRIOR_PAGES = 2
 
 
-def suggest_topics(page_days: DataFrame, per_page: int = 3, min_pages: int = 2, min_confidence: float = 0.03) -> DataFrame:
+def suggest_topics(
+    page_days: DataFrame, per_page: int = 3, min_pages: int = 2, min_confidence: float = 0.03
+) -> DataFrame:
     """Per url, its best topic tags among those it never carried: ``place``, ``score`` and the strongest reason.
 
     A rule says how often the pages with some tag also have a topic; it needs ``min_pages`` such pages and
@@ -23,25 +25,16 @@ def suggest_topics(page_days: DataFrame, per_page: int = 3, min_pages: int = 2,
     Pages are thus compared through counts per tag, never with each other.
     """
     pages = materialize(lifetime_tags(page_days))
-    directions = F.array(
-        *[
-            F.struct(F.col(f"tag_{a}").alias("because_of"), F.col(f"pages_{a}").alias("pages"), F.col(f"tag_{b}").alias("tag"))
-            for a, b in ("ab", "ba")
-        ]
-    )
     confidence = F.col("confidence")
-    rules = (
-        tags_together(pages, tag_sizes(pages), min_pages)
-        .select(F.inline(directions), "pages_both")
-        .select("because_of", "tag", (F.col("pages_both") / (F.col("pages") + PRIOR_PAGES)).alias("confidence"))
-        .where(F.col("tag").startswith(TOPIC_PREFIX) & (confidence >= min_confidence))
-    )
+    rules = _topic_rules(pages, min_pages).where(confidence >= min_confidence)
     # Cutting off the last digits keeps the order of multiplication from deciding between equal scores.
     score = F.round(1 - F.product(1 - confidence), 9)
     reason = F.min_by("because_of", F.struct(-confidence, "because_of"))
     best_first = Window.partitionBy("url").orderBy(F.desc("score"), "tag")
+    # Pages are far fewer than their candidates, so the shuffle by url comes before the join.
     return (
-        pages.withColumn("because_of", F.explode("tags"))
+        pages.repartition("url")
+        .withColumn("because_of", F.explode("tags"))
         .join(broadcast_if_small(rules), "because_of")
         .where(~F.array_contains("tags", F.col("tag")))
         .groupBy("url", "tag")
@@ -49,3 +42,14 @@ def suggest_topics(page_days: DataFrame, per_page: int = 3, min_pages: int = 2,
         .select("url", F.row_number().over(best_first).alias("place"), "tag", "score", "because_of")
         .where(F.col("place") <= per_page)
     )
+
+
+def _topic_rules(pages: DataFrame, min_pages: int) -> DataFrame:
+    """The ``confidence`` with which a page that carries ``because_of`` also has the topic ``tag``."""
+    both_ways = F.stack(F.lit(2), "tag_a", "pages_a", "tag_b", "tag_b", "pages_b", "tag_a")
+    return (
+        tags_together(pages, tag_sizes(pages), min_pages)
+        .select(both_ways.alias("because_of", "pages", "tag"), "pages_both")
+        .where(F.col("tag").startswith(TOPIC_PREFIX))
+        .select("because_of", "tag", (F.col("pages_both") / (F.col("pages") + PRIOR_PAGES)).alias("confidence"))
+    )

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger.functions.dates import Day, as_date, date_literal
+from pageledger.functions.dates import Day, date_literal
 from pageledger.functions.tags import CHANNEL_PREFIX, tag_set
 from pageledger.operators.impressions import daily_impressions
 
@@ -15,29 +13,31 @@ _SATURDAY = 5
 
 
 def forecast_channels(page_days: DataFrame, first_day: Day, horizon_days: int = 7, history_days: int = 35) -> DataFrame:
-    """Per channel seen before ``first_day`` and day of the horizon: the ``forecast`` beside what ``actual``ly came.
+    """Per channel seen before ``first_day`` and day of the horizon: the ``forecast`` beside the ``actual`` total.
 
     Channels differ most between workdays and weekends, and single pages cause spikes that don't return,
-    so the forecast is the history's median for the same kind of day. ``baseline`` is the history's plain
-    mean. Nothing from ``first_day`` on affects either.
+    so the forecast is the history's median for the same kind of day, and at least 0. ``baseline`` is the
+    history's plain mean. Nothing from ``first_day`` on affects either.
     """
     if horizon_days < 1 or history_days < 7:
         raise ValueError("a forecast needs at least a day ahead and a week of history")
     start = date_literal(first_day)
-    last_day = date_literal(as_date(first_day) + dt.timedelta(days=horizon_days - 1))
-    daily = daily_impressions(page_days.where(F.col("date") <= last_day)).where(F.col("tag").startswith(CHANNEL_PREFIX))
-    calendar = F.sequence(F.date_sub(start, history_days), last_day)
+    last_day = F.date_add(start, horizon_days - 1)
+    by_day = F.map_from_entries(F.collect_list(F.struct("date", "impressions")))
     series = (
-        daily.groupBy(F.col("tag").alias("channel"))
-        .agg(F.min("date").alias("since"), F.map_from_entries(F.collect_list(F.struct("date", "impressions"))).alias("by_day"))
+        daily_impressions(page_days.where(F.col("date") <= last_day))
+        .where(F.col("tag").startswith(CHANNEL_PREFIX))
+        .groupBy(F.col("tag").alias("channel"))
+        .agg(F.min("date").alias("since"), by_day.alias("by_day"))
         .where(F.col("since") < start)
-        .withColumn("date", F.explode(calendar))
+        .withColumn("date", F.explode(F.sequence(F.date_sub(start, history_days), last_day)))
         .select("channel", "date", F.coalesce(F.col("by_day")[F.col("date")], F.lit(0.0)).alias("actual"))
     )
     past = F.when(F.col("date") < start, F.col("actual"))
+    same_kind_of_day = Window.partitionBy("channel", F.weekday("date") >= _SATURDAY)
     return (
         series.withColumn("baseline", F.avg(past).over(Window.partitionBy("channel")))
-        .withColumn("forecast", F.median(past).over(Window.partitionBy("channel", F.weekday("date") >= _SATURDAY)))
+        .withColumn("forecast", F.greatest(F.median(past).over(same_kind_of_day), F.lit(0.0)))
         .where(F.col("date") >= start)
     )
 

@@ -7,7 +7,7 @@ match a page-day, only the one that comes last in the list counts there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.functions.maps import overlay, sum_amounts
@@ -36,7 +36,7 @@ class Allocation:
 
     Creating it makes one pass over the page-days for the totals, and fixes them, so that tasks that are
     run again later pay by the same figures. With a short list, a second pass then pays the pages
-    without shuffling them.
+    without shuffling them, however many of them carry one tag.
     """
 
     def __init__(self, page_days: DataFrame, campaigns: DataFrame):
@@ -70,20 +70,25 @@ class Allocation:
         """The ledger: the matches that pay something, if only 0."""
         return self.matches().where(F.col("total") != 0)
 
-    def with_payouts(self, into: str = "payouts", rows: DataFrame | None = None) -> DataFrame:
-        """The page-days with a map from each matching campaign name to its share, null where the total is 0.
-
-        ``rows`` may stand in for the page-days: the same rows with further columns.
-        """
-        rates = Lookup(self._rates.rows.select("date", "name", "list_pos", "tag", "total", "budget"), self._rates.is_small)
-        rows = self.page_days if rows is None else rows
-        rows = with_matches(rows, tag_set(), rates, element="tag", row_key=PAGE_DAY_KEY, per=["date"], short=self._short)
-        rows = rows.withColumn("_matches", F.sort_array("_matches"))
-        last_of_name = F.filter("_matches", lambda match, i: ~match["name"].eqNullSafe(F.get("_matches", i + 1)["name"]))
-        payouts = F.transform(
-            last_of_name, lambda match: F.struct(match["name"], share_of(weight(), match["total"], match["budget"]))
+    def with_payouts(self) -> DataFrame:
+        """The page-days with their ``matches`` as ``_payouts``: an array of ``name`` and ``share``, ordered by name."""
+        rates = self._rates.select("date", "name", "list_pos", "tag", "total", "budget")
+        rows = with_matches(
+            self.page_days, tag_set(), rates, element="tag", row_key=PAGE_DAY_KEY, per=["date"], short=self._short
+        )
+
+        def is_last_of_name(match: Column, place: Column) -> Column:
+            return ~match["name"].eqNullSafe(F.get("_matches", place + 1)["name"])
+
+        def payout(match: Column) -> Column:
+            share = share_of(weight(), match["total"], match["budget"])
+            return F.struct(match["name"].alias("name"), share.alias("share"))
+
+        return (
+            rows.withColumn("_matches", F.sort_array("_matches"))
+            .withColumn("_payouts", F.transform(F.filter("_matches", is_last_of_name), payout))
+            .drop("_matches")
         )
-        return rows.withColumn(into, F.map_from_entries(payouts)).drop("_matches")
 
 
 def campaign_shares(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -91,9 +96,13 @@ def campaign_shares(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     return Allocation(page_days, campaigns).shares()
 
 
-def with_campaign_revenue(page_days: DataFrame, campaigns: DataFrame, into: str = "revenue") -> DataFrame:
-    """The page-days with the sum of their shares, 0 if none. Stored revenue doesn't count."""
-    return Allocation(page_days, campaigns).with_payouts(into).withColumn(into, sum_amounts(into))
+def with_campaign_revenue(
+    page_days: DataFrame, campaigns: DataFrame, into: str = "revenue", unpaid: float | None = 0.0
+) -> DataFrame:
+    """The page-days with the sum of their shares, or ``unpaid`` if they have none. Stored revenue doesn't count."""
+    start = F.lit(unpaid).cast("double")
+    revenue = F.aggregate("_payouts.share", start, lambda total, share: F.coalesce(total + share, total, share))
+    return Allocation(page_days, campaigns).with_payouts().withColumn(into, revenue).drop("_payouts")
 
 
 def allocate_revenue(page_days: DataFrame, campaigns: DataFrame, clear_earlier: bool = False) -> DataFrame:
@@ -104,9 +113,9 @@ def allocate_revenue(page_days: DataFrame, campaigns: DataFrame, clear_earlier:
     """
     stored = other_entries() if clear_earlier else F.col("revs")
     return (
-        Allocation(page_days, campaigns)
-        .with_payouts("_payouts")
-        .withColumn("_payouts", F.transform_keys("_payouts", lambda name, _: campaign_key(name)))
+        Allocation(page_days, campaigns.withColumn("name", campaign_key()))
+        .with_payouts()
+        .withColumn("_payouts", F.map_from_entries("_payouts"))
         .withColumn("revs", overlay(stored, F.col("_payouts")))
         .drop("_payouts")
     )

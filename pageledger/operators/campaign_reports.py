@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from pageledger.functions import urls
 from pageledger.functions.dates import week_start
-from pageledger.functions.maps import overlay, sum_counts
-from pageledger.functions.money import TOLERANCE, campaign_key, per_thousand, to_micros, weight
+from pageledger.functions.maps import present
+from pageledger.functions.money import (
+    TOLERANCE,
+    campaign_entries,
+    campaign_key,
+    per_thousand,
+    to_micros,
+    weight,
+    whole_quotient,
+)
+from pageledger.functions.tags import has_tag
 from pageledger.operators.allocation import Allocation, campaign_shares, with_campaign_revenue
 from pageledger.operators.impressions import by_tag
+from pageledger.plans.lookups import broadcast_if_small
 from pageledger.plans.ordering import with_running_totals
+from pageledger.plans.scratch import materialize
 
 
 def reconcile_budgets(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -35,6 +46,33 @@ def reconcile_budgets(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def payment_drift(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per date, how far the stored campaign entries are from what the list pays now.
+
+    An entry is ``missing`` if it is due but not stored, ``unearned`` if it is stored but not due, and
+    ``outdated`` if the amounts differ. A date without any of these needs no new allocation.
+    """
+    both = F.map_zip_with(
+        present(campaign_entries()),
+        F.map_from_entries("_payouts"),
+        lambda _, stored, due: F.struct(stored.alias("stored"), due.alias("due")),
+    )
+    stored, due = F.col("stored"), F.col("due")
+    return (
+        Allocation(page_days, campaigns.withColumn("name", campaign_key()))
+        .with_payouts()
+        .select("date", F.inline_outer(F.map_values(both)))
+        .groupBy("date")
+        .agg(
+            F.count_if(stored.isNull() & due.isNotNull()).alias("missing"),
+            F.count_if(stored.isNotNull() & due.isNull()).alias("unearned"),
+            F.count_if(F.abs(stored - due) > TOLERANCE).alias("outdated"),
+            F.zeroifnull(F.sum(stored)).alias("stored_amount"),
+            F.zeroifnull(F.sum(due)).alias("due_amount"),
+        )
+    )
+
+
 def delivery_report(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign name: the days, pages and impressions it got, its spend and its price per thousand."""
     delivered = (
@@ -66,25 +104,29 @@ def top_pages(page_days: DataFrame, campaigns: DataFrame, count: int = 10) -> Da
 def restate(page_days: DataFrame, current: DataFrame, revised: DataFrame) -> DataFrame:
     """Every payment that is added, removed or changed when ``revised`` replaces the ``current`` list.
 
-    Both lists pay each page-day side by side, which spares a join of two ledgers.
+    Only the names that the revision touches are allocated, under both editions in the same pass.
     """
-    paid_once = Allocation(page_days, current).with_payouts("old")
-    paid_twice = Allocation(page_days, revised).with_payouts("new", rows=paid_once)
-    names = F.array_union(F.map_keys("old"), F.map_keys("new"))
+    editions = _touched_names(current, revised).withColumn("name", F.struct("name", "revised")).drop("revised")
+    share, is_revised = F.col("share"), F.col("name.revised")
     old, new = F.col("old_share"), F.col("new_share")
-    kind = (
-        F.when(old.isNull() & new.isNotNull(), "added")
-        .when(old.isNotNull() & new.isNull(), "removed")
-        .when(F.abs(old - new) > TOLERANCE, "changed")
-    )
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(F.abs(old - new) > TOLERANCE, "changed")
     return (
-        paid_twice.withColumn("name", F.explode(names))
-        .withColumns({"old_share": F.col("old")[F.col("name")], "new_share": F.col("new")[F.col("name")]})
-        .select("url", "date", "name", old, new, kind.alias("kind"))
+        campaign_shares(page_days, materialize(editions))
+        .groupBy("url", "date", "name.name")
+        .agg(F.max(F.when(~is_revised, share)).alias("old_share"), F.max(F.when(is_revised, share)).alias("new_share"))
+        .withColumn("kind", kind)
         .where(F.col("kind").isNotNull())
     )
 
 
+def _touched_names(current: DataFrame, revised: DataFrame) -> DataFrame:
+    """Both lists' rows, marked as ``revised`` or not, without the names that stand once in each on equal terms."""
+    rows = current.withColumn("revised", F.lit(False)).unionByName(revised.withColumn("revised", F.lit(True)))
+    terms = F.struct("tag", "budget")
+    as_before = (F.count("*") == 2) & (F.count_if("revised") == 1) & (F.min(terms) == F.max(terms))
+    return rows.join(rows.groupBy("name").agg(as_before.alias("as_before")).where("as_before"), "name", "left_anti")
+
+
 def revenue_by_tag(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per tag: the whole campaign revenue of its pages, in all and per thousand effective impressions."""
     return (
@@ -95,15 +137,25 @@ def revenue_by_tag(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def _lifetime_figures(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per url: its ``impressions``, its campaign ``revenue``, and the sum of its shares' ``revenue_micros``."""
+    views = page_days.select("url", weight().alias("weight"), F.lit(0.0).alias("share"))
+    payments = campaign_shares(page_days, campaigns).select("url", F.lit(0.0).alias("weight"), "share")
+    return (
+        views.unionByName(payments)
+        .groupBy("url")
+        .agg(
+            F.sum("weight").alias("impressions"),
+            F.sum("share").alias("revenue"),
+            F.sum(to_micros(F.col("share"))).alias("revenue_micros"),
+        )
+    )
+
+
 def revenue_by_site(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Pages, impressions and campaign revenue per section, per host and overall."""
     # A url lies in one section, so summing per url first turns the distinct counts into plain ones.
-    pages = (
-        with_campaign_revenue(page_days, campaigns)
-        .groupBy("url")
-        .agg(F.sum(weight()).alias("impressions"), F.sum("revenue").alias("revenue"))
-        .withColumns({"host": urls.host(), "section": urls.section()})
-    )
+    pages = _lifetime_figures(page_days, campaigns).withColumns({"host": urls.host(), "section": urls.section()})
     grain = F.when(F.col("host").isNull(), "all").when(F.col("section").isNull(), "host").otherwise("section")
     return (
         pages.rollup("host", "section")
@@ -113,26 +165,31 @@ def revenue_by_site(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def weekly_revenue_by_source(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per week and revenue key after allocation: the fresh shares, and the stored amounts that stayed."""
-    entries = (
-        Allocation(page_days, campaigns)
-        .with_payouts("fresh")
-        .withColumn("fresh", F.transform_keys("fresh", lambda name, _: campaign_key(name)))
-        .select("date", "fresh", F.explode(overlay("revs", F.col("fresh"))).alias("rev_key", "amount"))
+    """Per week and revenue key after allocation: the fresh shares, and the stored amounts that stayed.
+
+    A stored amount stays unless a campaign of its name matches the page-day, so no map has to be built.
+    """
+    fresh = campaign_shares(page_days, campaigns).select(
+        "date", campaign_key().alias("rev_key"), F.col("share").alias("allocated"), F.lit(0.0).alias("carried")
+    )
+    listed = broadcast_if_small(campaigns.select(campaign_key().alias("listed_key"), "tag"))
+    stayed = (
+        page_days.select("date", "tags", F.explode("revs").alias("rev_key", "carried"))
+        .where(F.col("carried").isNotNull())
+        .join(listed, (F.col("rev_key") == F.col("listed_key")) & has_tag(F.col("tag")), "left_anti")
+        .select("date", "rev_key", F.lit(0.0).alias("allocated"), "carried")
     )
-    is_fresh = F.map_contains_key("fresh", F.col("rev_key"))
-    return entries.groupBy(week_start().alias("week_start"), "rev_key").agg(
-        F.count("*").alias("page_days"),
-        F.sum(F.when(is_fresh, F.col("amount")).otherwise(0.0)).alias("allocated"),
-        F.sum(F.when(~is_fresh, F.col("amount")).otherwise(0.0)).alias("carried"),
+    return (
+        fresh.unionByName(stayed)
+        .groupBy(week_start().alias("week_start"), "rev_key")
+        .agg(F.count("*").alias("page_days"), F.sum("allocated").alias("allocated"), F.sum("carried").alias("carried"))
     )
 
 
 def revenue_concentration(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """All urls ranked by lifetime campaign revenue, with the part of all revenue earned up to each place."""
-    micros = sum_counts(F.transform_values("payouts", lambda _, share: to_micros(share)))
-    pages = Allocation(page_days, campaigns).with_payouts().groupBy("url").agg(F.sum(micros).alias("revenue_micros"))
     revenue = F.col("revenue_micros")
+    pages = _lifetime_figures(page_days, campaigns).select("url", revenue)
     ranked = with_running_totals(
         pages, [], [revenue.desc(), "url"], running={"place": F.lit(1), "so_far": revenue}, overall={"in_all": revenue}
     )
@@ -149,9 +206,9 @@ def audit_sample(page_days: DataFrame, campaigns: DataFrame, interval_micros: in
         .select("name", "date", "url", to_micros(F.col("share")).alias("micros"))
         .where(micros > 0)
     )
-    passed, passed_before = (F.call_function("div", spend, F.lit(interval_micros)) for spend in (running, running - micros))
+    interval = F.lit(interval_micros)
     return (
         with_running_totals(payments, ["name"], ["date", "url"], {"running_micros": micros})
-        .withColumn("hits", passed - passed_before)
+        .withColumn("hits", whole_quotient(running, interval) - whole_quotient(running - micros, interval))
         .where(F.col("hits") > 0)
     )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from pageledger.functions.dates import on_days
 from pageledger.operators.allocation import with_campaign_revenue
+from pageledger.plans.days import distinct_days
 from pageledger.plans.scratch import materialize
+from pageledger.plans.updates import join_changes
 from pageledger.schemas import PAGE_DAY_KEY
-from pageledger.sources.day_table import distinct_days
 
 WRITABLE = ("pi", "pif", "tags", "counts")
 VERSIONS = tuple(f"{name}_version" for name in WRITABLE)
@@ -24,6 +25,11 @@ def has_key() -> Column:
     return F.col("url").isNotNull() & F.col("date").isNotNull()
 
 
+def affects_revenue() -> Column:
+    """True for a write to one of the columns that budgets are split by."""
+    return F.col("pi").isNotNull() | F.col("pif").isNotNull() | F.col("tags").isNotNull()
+
+
 def latest_cells(writes: DataFrame) -> DataFrame:
     """Per page-day written to: each column's last value, that write's version, and ``last_written_at``.
 
@@ -44,24 +50,21 @@ def apply_writes(page_days: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def apply_versioned_writes(page_days: DataFrame, writes: DataFrame) -> DataFrame:
-    """Like ``apply_writes``, for writes that come in several batches and in any order.
+    """Like ``apply_writes``, for writes that come in several batches and in any order. Days stay together.
 
     Each cell keeps the version of the write that set it, so an older write that comes later loses, and a
     batch that is applied twice changes nothing. A cell without a version is older than any write.
     """
     cells = latest_cells(writes)
-    columns = [name for name in cells.columns if name not in PAGE_DAY_KEY]
-    unset = {name: F.lit(None).cast(cells.schema[name].dataType) for name in columns if name not in page_days.columns}
+    columns = [field for field in cells.schema if field.name not in PAGE_DAY_KEY]
+    unset = {field.name: F.lit(None).cast(field.dataType) for field in columns if field.name not in page_days.columns}
+    changes = cells.select(*PAGE_DAY_KEY, F.struct(*[field.name for field in columns]).alias("_written"))
+
     written = F.col("_written")
     values = {name: F.greatest(name, written[name]) for name in (*VERSIONS, "last_written_at")}
     for name, version in zip(WRITABLE, VERSIONS):
         values[name] = F.when(written[version] == values[version], written[name]).otherwise(F.col(name))
-    return (
-        page_days.withColumns(unset)
-        .join(cells.select(*PAGE_DAY_KEY, F.struct(*columns).alias("_written")), list(PAGE_DAY_KEY), "full")
-        .withColumns(values)
-        .drop("_written")
-    )
+    return join_changes(page_days.withColumns(unset), changes, PAGE_DAY_KEY).withColumns(values).drop("_written")
 
 
 def revenue_before_and_after(page_days: DataFrame, writes: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -70,9 +73,27 @@ def revenue_before_and_after(page_days: DataFrame, writes: DataFrame, campaigns:
     One corrected page moves its tags' totals, so those dates are allocated again as a whole. No other
     date is read. ``revenue_before`` is null for a page-day that the writes insert.
     """
-    affects_revenue = F.col("pi").isNotNull() | F.col("pif").isNotNull() | F.col("tags").isNotNull()
-    affected = on_days(distinct_days(writes.where(has_key() & affects_revenue)))
+    affected = on_days(distinct_days(writes.where(has_key() & affects_revenue())))
     before = with_campaign_revenue(page_days.where(affected), campaigns, "revenue_before")
-    corrected = apply_writes(before, writes.where(affected)).select(*PAGE_DAY_KEY, "tags", "pi", "pif", "revenue_before")
-    after = with_campaign_revenue(materialize(corrected), campaigns, "revenue_after")
+    corrected = apply_writes(before, writes.where(affected))
+    corrected = materialize(corrected.select(*PAGE_DAY_KEY, "tags", "pi", "pif", "revenue_before"))
+    after = with_campaign_revenue(corrected, campaigns, "revenue_after")
     return after.select(*PAGE_DAY_KEY, "revenue_before", "revenue_after")
+
+
+def lateness(writes: DataFrame) -> DataFrame:
+    """Per date written to: the writes that can move its revenue, and how many came how long after the day ended."""
+    days_late = F.greatest(F.datediff(F.col("written_at").cast("date"), "date"), F.lit(0))
+    is_late = F.col("days_late") > 0
+    return (
+        writes.where(has_key() & affects_revenue())
+        .select("write_id", *PAGE_DAY_KEY, days_late.alias("days_late"))
+        .distinct()
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("writes"),
+            F.count_if(is_late).alias("late_writes"),
+            F.count_distinct(F.when(is_late, F.col("url"))).alias("late_pages"),
+            F.max("days_late").alias("settled_after_days"),
+        )
+    )

@@ -15,7 +15,9 @@ from pageledger.schemas import PAGE_DAY, PAGE_DAY_KEY
 
 LOADED = "loaded"
 SUPERSEDED = "superseded"
-FAULTS = ("malformed", "bad_key", "bad_value")
+MALFORMED = "malformed"
+BAD_KEY = "bad_key"
+BAD_VALUE = "bad_value"
 
 _DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -40,6 +42,20 @@ _FITS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def _first_fault() -> Column:
+    """What is wrong with a ``document`` whose members stand beside it as columns; null if nothing is."""
+    url, date = F.col("url"), F.col("date")
+    day_text = F.when(json.is_string(date), date.cast("string"))
+    has_url = json.is_string(url) & (url.cast("string") != "")
+    has_day = F.coalesce(day_text.rlike(_DAY_PATTERN) & day_text.try_cast("date").isNotNull(), F.lit(False))
+    values_fit = [json.is_absent(F.col(name)) | fits(F.col(name)) for name, fits in _FITS.items()]
+    return (
+        F.when(~json.is_object(F.col("document")), MALFORMED)
+        .when(~(has_url & has_day), BAD_KEY)
+        .when(~reduce(operator.and_, values_fit), BAD_VALUE)
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The lines with their first ``fault``, and the page-day columns where there is none.
 
@@ -47,20 +63,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     day written as ``yyyy-MM-dd``, and has a ``bad_value`` if a member is of the wrong JSON kind. Unknown
     members are ignored. Only faulty lines keep their text.
     """
-    documents = lines.select("line_no", "line", F.explode_outer(json.parse_document(F.col("line"))).alias("document"))
-    members = documents.withColumns({name: json.value_at("document", f"$.{name}") for name in PAGE_DAY.names})
-
-    url, date = F.col("url"), F.col("date")
-    day_text = F.when(json.is_string(date), date.cast("string"))
-    has_url = json.is_string(url) & (url.cast("string") != "")
-    has_day = F.coalesce(day_text.rlike(_DAY_PATTERN) & day_text.try_cast("date").isNotNull(), F.lit(False))
-    values_fit = reduce(operator.and_, [json.is_absent(F.col(name)) | fits(F.col(name)) for name, fits in _FITS.items()])
-    malformed, bad_key, bad_value = FAULTS
-    fault = F.when(~json.is_object(F.col("document")), malformed).when(~(has_url & has_day), bad_key).when(~values_fit, bad_value)
-
     faultless = F.col("fault").isNull()
     typed = [F.when(faultless, F.col(field.name).try_cast(field.dataType)).alias(field.name) for field in PAGE_DAY]
-    return members.withColumn("fault", fault).select("line_no", "fault", F.when(~faultless, F.col("line")).alias("line"), *typed)
+    return (
+        lines.select("line_no", "line", F.explode_outer(json.parse_document(F.col("line"))).alias("document"))
+        .withColumns({name: json.value_at("document", f"$.{name}") for name in PAGE_DAY.names})
+        .withColumn("fault", _first_fault())
+        .select("line_no", "fault", F.when(~faultless, F.col("line")).alias("line"), *typed)
+    )
 
 
 def with_status(parsed: DataFrame) -> DataFrame:

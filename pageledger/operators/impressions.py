@@ -19,6 +19,7 @@ PROCESSED = "processed"
 def by_tag(page_days: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per page-day and distinct tag: the given columns, ``weight`` and ``tag``. Untagged rows give none."""
     weighed = page_days.select(*columns, weight().alias("weight"), tag_set().alias("tag"))
+    # A plain explode would make the optimizer add a filter that builds the set two more times.
     return weighed.withColumn("tag", F.explode_outer("tag")).where(F.col("tag").isNotNull())
 
 

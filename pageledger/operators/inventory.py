@@ -75,9 +75,8 @@ def overlapping_campaigns(page_days: DataFrame, campaigns: DataFrame) -> DataFra
         .groupBy("names")
         .agg(F.count("*").alias("page_days"), F.sum(weight()).alias("impressions"))
     )
-    sizes = broadcast_if_small(
-        covers.select(F.explode("names").alias("name"), "page_days").groupBy("name").agg(F.sum("page_days").alias("size"))
-    )
+    by_name = covers.select(F.explode("names").alias("name"), "page_days")
+    sizes = broadcast_if_small(by_name.groupBy("name").agg(F.sum("page_days").alias("size")))
     shared = F.col("shared_page_days")
     return (
         member_pairs(covers, "names")

@@ -83,18 +83,19 @@ def traffic_spikes(
         page_days.where(F.col("pi") >= 0)
         .select("url", "date", "pi", F.collect_list("pi").over(days_before).alias("history"))
         .where((F.col("pi") >= min_impressions) & (length >= min_history))
-        .select("url", "date", "pi", length.cast("bigint").alias("history_days"), ((lower + upper) / 2).alias("baseline"))
+        .withColumns({"history_days": length.cast("bigint"), "baseline": (lower + upper) / 2})
         .where(F.col("pi") >= factor * F.col("baseline"))
+        .drop("history")
     )
 
 
 def counter_gains(page_days: DataFrame) -> DataFrame:
     """Each reading of a running counter with its gain over the highest earlier one, so a dip isn't counted twice."""
     value = F.col("count_value")
-    readings = page_days.select("url", "date", F.explode("counts").alias("count_key", "count_value")).where(value.isNotNull())
+    entries = page_days.select("url", "date", F.explode("counts").alias("count_key", "count_value"))
     series = Window.partitionBy("url", "count_key").orderBy("date")
     highest_before = F.max(value).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    return readings.select(
+    return entries.where(value.isNotNull()).select(
         "*",
         (F.greatest(value, highest_before) - highest_before).alias("gain"),
         F.datediff("date", F.lag("date").over(series)).alias("days_since"),

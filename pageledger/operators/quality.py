@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageledger.functions import urls
 from pageledger.functions.maps import present, sorted_entries, sum_amounts
 from pageledger.functions.money import MICROS_PER_UNIT, TOLERANCE, campaign_key, is_campaign_key, weight
 from pageledger.functions.tags import has_tag, is_untagged, tag_set
 from pageledger.operators.impressions import PROCESSED, UNTAGGED
-from pageledger.plans.lookups import Lookup, is_short_list, with_matches
-from pageledger.schemas import PAGE_DAY_KEY, page_day_columns, require_columns
+from pageledger.plans.lookups import Lookup, broadcast_if_small, is_short_list, with_matches
+from pageledger.plans.scratch import materialize
+from pageledger.schemas import PAGE_DAY, PAGE_DAY_KEY, page_day_columns, require_columns
 
 
 def daily_faults(page_days: DataFrame) -> DataFrame:
@@ -31,24 +33,48 @@ def daily_faults(page_days: DataFrame) -> DataFrame:
     return flagged.groupBy("date").agg(F.count("*").alias("pages"), *[F.count_if(name).alias(name) for name in faults])
 
 
+def twin_urls(page_days: DataFrame) -> DataFrame:
+    """The urls that are one address in several spellings, each with the ``main_url`` that draws most impressions.
+
+    Twins count as different pages everywhere else, so each holds only a part of the page's revenue and
+    is looked up on its own.
+    """
+    impressions = F.col("impressions")
+    pages = page_days.groupBy("url").agg(F.sum(weight()).alias("impressions"))
+    pages = materialize(pages.withColumn("address", urls.canonical()))
+    # Counting first keeps the costlier choice of a main url to the few addresses that need one.
+    repeated = pages.groupBy("address").agg(F.count("*").alias("spellings")).where(F.col("spellings") > 1)
+    twins = materialize(pages.join(broadcast_if_small(repeated), "address"))
+    mains = twins.groupBy("address").agg(
+        F.min_by("url", F.struct(-impressions, "url")).alias("main_url"), F.sum(impressions).alias("all_impressions")
+    )
+    return twins.join(broadcast_if_small(mains), "address").select(
+        "url", "main_url", "spellings", "impressions", "all_impressions"
+    )
+
+
 def differences(source: DataFrame, copy: DataFrame) -> DataFrame:
-    """The page-days that are ``missing`` from the copy, ``extra`` in it or ``different``, and in which columns."""
-    comparable = {
-        "tags": F.sort_array(tag_set()),
-        "revs": sorted_entries("revs"),
-        **{name: F.col(name) for name in ("rev", "pic", "pif", "pi")},
-        "counts": sorted_entries("counts"),
-    }
-    values = F.struct(*[value.alias(name) for name, value in comparable.items()])
-    paired = source.select(*PAGE_DAY_KEY, values.alias("source")).join(
-        copy.select(*PAGE_DAY_KEY, values.alias("copy")), list(PAGE_DAY_KEY), "full"
+    """The page-days that are ``missing`` from the copy, ``extra`` in it or ``different``, and in which columns.
+
+    Collections compare by content: neither order nor null against empty makes a difference.
+    """
+    compared = [name for name in PAGE_DAY.names if name not in PAGE_DAY_KEY]
+    paired = source.select(*PAGE_DAY_KEY, F.struct(*compared).alias("source")).join(
+        copy.select(*PAGE_DAY_KEY, F.struct(*compared).alias("copy")), list(PAGE_DAY_KEY), "full"
     )
     ours, theirs = F.col("source"), F.col("copy")
-    unequal = F.concat_ws(",", *[F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in comparable])
+    unequal = [F.when(~_content(ours, name).eqNullSafe(_content(theirs, name)), name) for name in compared]
     status = F.when(theirs.isNull(), "missing").when(ours.isNull(), "extra").otherwise("different")
-    return paired.where(~ours.eqNullSafe(theirs)).select(
-        *PAGE_DAY_KEY, status.alias("status"), F.when(status == "different", unequal).alias("differing")
-    )
+    differing = F.when(status == "different", F.concat_ws(",", *unequal))
+    report = paired.select(*PAGE_DAY_KEY, status.alias("status"), differing.alias("differing"))
+    return report.where(~F.col("differing").eqNullSafe(""))
+
+
+def _content(row: Column, name: str) -> Column:
+    """One column of a page-day in a form that is equal whenever its meaning is."""
+    if name == "tags":
+        return F.sort_array(tag_set(row[name]))
+    return sorted_entries(row[name]) if name in ("revs", "counts") else row[name]
 
 
 def is_stale(stored: str, right: Column) -> Column:
@@ -59,7 +85,8 @@ def is_stale(stored: str, right: Column) -> Column:
 def wrong_revenue_sums(page_days: DataFrame) -> DataFrame:
     """Page-days whose ``rev`` isn't the sum of ``revs``: ``missing``, stored in ``micros``, or ``outdated``."""
     old, right = F.col("old_rev"), F.col("rev")
-    reason = F.when(old.isNull(), "missing").when(F.abs(old - right * MICROS_PER_UNIT) <= 0.5, "micros").otherwise("outdated")
+    in_micros = F.abs(old - right * MICROS_PER_UNIT) <= 0.5
+    reason = F.when(old.isNull(), "missing").when(in_micros, "micros").otherwise("outdated")
     return (
         page_days.select(*PAGE_DAY_KEY, F.col("rev").alias("old_rev"), sum_amounts("revs").alias("rev"))
         .where(is_stale("old_rev", right))
@@ -75,7 +102,7 @@ def wrong_effective_impressions(page_days: DataFrame) -> DataFrame:
 
 def split_withdrawn(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """The page-days with ``revs`` split into ``_withdrawn``, paid by campaigns not on the list, and ``_kept``."""
-    listed = Lookup.of(campaigns.select(campaign_key(F.col("name")).alias("key")).distinct())
+    listed = Lookup.of(campaigns.select(campaign_key().alias("key")).distinct())
     short = is_short_list(listed.rows)
     rows = with_matches(page_days, F.map_keys("revs"), listed, element="key", row_key=PAGE_DAY_KEY, short=short)
     kept = F.map_filter(present("revs"), lambda key, _: ~is_campaign_key(key) | F.array_contains("_matches.key", key))

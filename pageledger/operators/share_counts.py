@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from pageledger.functions import json_values
 from pageledger.functions.maps import overlay
 from pageledger.functions.money import weight
 from pageledger.functions.tags import add_tag, has_tag
+from pageledger.plans.updates import set_where
 
 # The counter that holds the looked-up count, and the tag that marks a page as looked up.
 SHARES_KEY = "gp_shares"
@@ -17,13 +20,13 @@ ENRICHED_TAG = "gpenriched:v3"
 COUNT_PATH = "$[0].result.metadata.globalCounts.count"
 
 
-def request_body(url: Column) -> Column:
-    """The JSON-RPC text that asks for one url's count. All other values are fixed by the service."""
+def request_body() -> Column:
+    """The JSON-RPC text that asks for the count of a row's ``url``. All other values are fixed by the service."""
 
     def members(**values: Column | str | bool) -> Column:
         return F.struct(*[F.lit(value).alias(name) for name, value in values.items()])
 
-    params = members(nolog=True, id=url, source="widget", userId="@viewer", groupId="@self")
+    params = members(nolog=True, id=F.col("url"), source="widget", userId="@viewer", groupId="@self")
     call = members(method="pos.plusones.get", id="p", params=params, jsonrpc="2.0", key="p", apiVersion="v1")
     return F.to_json(F.array(call))
 
@@ -69,27 +72,18 @@ def latest_counts(responses: DataFrame, *per: Column) -> DataFrame:
     return latest.select("*", "reading.*").drop("reading")
 
 
-def with_found_shares(page_days: DataFrame, counts: DataFrame) -> DataFrame:
-    """The page-days with ``_shares``: their url's count, or null. Counts that name a date apply to it alone."""
-    key = [name for name in ("url", "date") if name in counts.columns]
-    return page_days.join(counts.select(*key, F.col("shares").alias("_shares")), key, "left")
-
-
-def was_found() -> Column:
-    """True for the rows of ``with_found_shares`` that got a count."""
-    return F.col("_shares").isNotNull()
-
-
-def enriched_values() -> dict[str, Column]:
-    """The new ``counts`` and ``tags`` of a row that got a count."""
-    return {"counts": overlay("counts", F.create_map(F.lit(SHARES_KEY), F.col("_shares"))), "tags": add_tag(ENRICHED_TAG)}
+def apply_counts(page_days: DataFrame, counts: DataFrame, key: Sequence[str] = ("url",)) -> DataFrame:
+    """Put the ``shares`` of ``counts`` and the marker tag on the page-days with their key; ``enriched`` says which."""
+    found = page_days.join(counts.select(*key, F.col("shares").alias("_shares")), list(key), "left")
+    looked_up = F.create_map(F.lit(SHARES_KEY), F.col("_shares"))
+    values = {"counts": overlay("counts", looked_up), "tags": add_tag(ENRICHED_TAG)}
+    marked = found.withColumn("enriched", F.col("_shares").isNotNull())
+    return set_where(marked, F.col("enriched"), values).drop("_shares")
 
 
 def enrich(page_days: DataFrame, responses: DataFrame) -> DataFrame:
     """The page-days with their url's latest count and the marker tag, and ``enriched`` to say which got them."""
-    values = {name: F.when(was_found(), value).otherwise(F.col(name)) for name, value in enriched_values().items()}
-    found = with_found_shares(page_days, latest_counts(responses))
-    return found.withColumns({**values, "enriched": was_found()}).drop("_shares")
+    return apply_counts(page_days, latest_counts(responses))
 
 
 def first_pages(page_days: DataFrame, limit: int) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, in_range, week_start
-from pageledger.functions.maps import present, sum_amounts
 from pageledger.functions.tags import tag_set
-from pageledger.operators.allocation import Allocation
+from pageledger.operators.allocation import with_campaign_revenue
 from pageledger.operators.impressions import by_tag
 from pageledger.operators.inventory import with_covering_names
 from pageledger.plans.scratch import materialize
@@ -75,13 +74,10 @@ def rolling_reach(summaries: DataFrame, days: int = 7) -> DataFrame:
 
 
 def revenue_quantiles(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Per date: the number of pages with a share, and the estimated median, 90th and 99th percentile of their revenue."""
-    revenue = F.when(F.size(present("payouts")) > 0, sum_amounts("payouts"))
+    """Per date: the number of pages with a share, and estimates of three percentiles of their revenue."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return (
-        Allocation(page_days, campaigns)
-        .with_payouts()
-        .select("date", revenue.alias("revenue"))
+        with_campaign_revenue(page_days, campaigns, unpaid=None)
         .groupBy("date")
         .agg(
             F.count("revenue").alias("pages"),

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger.functions.money import share_of, to_fixed_point, to_micros
+from pageledger.functions.money import share_of, to_fixed_point, to_micros, whole_quotient
 from pageledger.operators.allocation import by_campaign_tag
 from pageledger.plans.lookups import broadcast_if_small
 from pageledger.plans.ordering import with_running_totals
@@ -61,58 +61,70 @@ def exact_micro_shares(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def _whole_claims(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Each page's claim as integer part and remainder. Budget times units can exceed 64 bits."""
-    funded = campaigns.where(F.col("budget") >= 0).select("list_pos", "tag", to_micros(F.col("budget")).alias("budget_micros"))
+    """Each page's claim as integer part and remainder, and a ``band`` that never falls as the remainder grows."""
+    budget, units, total = F.col("budget_micros"), F.col("units"), F.col("total")
+    funded = campaigns.where(F.col("budget") >= 0).withColumn("budget_micros", to_micros(F.col("budget")))
     entrants = (
         by_campaign_tag(page_days, funded, "url", "date")
         .withColumn("units", to_fixed_point(F.col("weight"), UNITS_PER_IMPRESSION))
-        .where(F.col("units") > 0)
+        .where(units > 0)
     )
-    units = F.col("units").cast(_EXACT)
-    pots = entrants.groupBy("date", "tag").agg(F.sum(units).alias("total")).join(funded, "tag")
-    claim, total = units * F.col("budget_micros"), F.col("total")
-    return entrants.join(broadcast_if_small(pots), ["date", "tag"]).select(
-        "list_pos",
-        "date",
-        "url",
-        "budget_micros",
-        _integer_part(claim, total).alias("whole"),
-        (claim % total).alias("remainder"),
-        _integer_part(claim % total * REMAINDER_BANDS, total).alias("band"),
+    totals = entrants.groupBy("date", "tag").agg(F.sum(units.cast(_EXACT)).alias("total"))
+    pots = totals.join(funded, "tag").select("date", "tag", "list_pos", budget, total)
+
+    # Decimals are slow, so they only step in where 64 bits overflow and leave a null.
+    claim, narrow_total = F.try_multiply(budget, units), F.col("narrow_total")
+    wide_claim = budget * units.cast(_EXACT)
+    pots = broadcast_if_small(pots.withColumn("narrow_total", total.try_cast("bigint")))
+    claims = entrants.join(pots, ["date", "tag"]).withColumns(
+        {
+            "whole": F.coalesce(whole_quotient(claim, narrow_total), whole_quotient(wide_claim, total)),
+            "remainder": F.coalesce(claim % narrow_total, wide_claim % total),
+        }
     )
-
-
-def _integer_part(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
+    band = F.floor(F.col("remainder").cast("double") / total.cast("double") * REMAINDER_BANDS)
+    return claims.select("list_pos", "date", "url", budget, "whole", "remainder", band.alias("band"))
 
 
 def capped_shares(page_days: DataFrame, campaigns: DataFrame, cap: float = 0.05) -> DataFrame:
     """Split each daily budget by weight while no page gets more than the fraction ``cap`` of it.
 
-    Passing the excess on again and again ends at one rate per unit of weight. With the k heaviest pages
-    capped, the others share ``1 - k * cap``, and the final rate is the largest that any k gives. Fewer
-    than ``1 / cap`` pages can exceed the cap, so only that many weights per tag and day are looked at,
-    and Spark picks them in every task before the shuffle. Too few pages to take the whole budget each
-    get the cap.
+    Too few pages to take the whole budget each get the cap.
     """
     if not 0 < cap <= 1:
         raise ValueError(f"the cap is a fraction of the budget, not {cap}")
     funded = campaigns.where(F.col("budget") > 0).select("list_pos", "tag", "budget")
     entrants = by_campaign_tag(page_days, funded, "url", "date").where(F.col("weight") > 0)
+    rates = broadcast_if_small(_capped_rates(entrants, cap).join(funded, "tag"))
+    by_weight = F.least(F.lit(cap), F.col("rate") * F.col("weight"))
+    fraction = F.when(F.col("all_pages") <= 1 / cap, cap).otherwise(by_weight)
+    return entrants.join(rates, ["date", "tag"]).select(
+        "list_pos", "date", "url", "weight", (fraction * F.col("budget")).alias("share")
+    )
+
+
+def _capped_rates(entrants: DataFrame, cap: float) -> DataFrame:
+    """Per date and tag: ``all_pages``, and the ``rate``, the part of a budget that a unit of weight earns.
+
+    Passing the excess on again and again ends at one rate. With the k heaviest pages capped, the others
+    share ``1 - k * cap``, and the final rate is the largest that any k gives. Fewer than ``1 / cap`` pages
+    can exceed the cap, so only that many weights matter, and Spark picks them in every task before the
+    shuffle.
+    """
     pot = ["date", "tag"]
+    levels = materialize(entrants.groupBy(*pot, "weight").agg(F.count("*").alias("pages")))
+    level_weight = F.col("weight") * F.col("pages")
+    totals = levels.groupBy(*pot).agg(F.sum(level_weight).alias("total"), F.sum("pages").alias("all_pages"))
 
-    totals = entrants.groupBy(*pot).agg(F.sum("weight").alias("total"), F.count("*").alias("pages"))
     heaviest_first = Window.partitionBy(*pot).orderBy(F.desc("weight"))
-    heavier = F.coalesce(F.sum("weight").over(heaviest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    heaviest = (
-        entrants.select(*pot, "weight", F.row_number().over(heaviest_first).alias("place"))
+    heavier = heaviest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        levels.withColumn("place", F.row_number().over(heaviest_first))
         .where(F.col("place") <= math.ceil(1 / cap))
-        .withColumn("capped_weight", heavier)
-    )
-    rate = F.try_divide(1 - (F.col("place") - 1) * cap, F.col("total") - F.col("capped_weight"))
-    rates = heaviest.join(totals, pot).groupBy(*pot, "pages").agg(F.max(rate).alias("rate"))
-
-    fraction = F.when(F.col("pages") <= 1 / cap, cap).otherwise(F.least(F.lit(cap), F.col("rate") * F.col("weight")))
-    return entrants.join(broadcast_if_small(rates.join(funded, "tag")), pot).select(
-        "list_pos", "date", "url", "weight", (fraction * F.col("budget")).alias("share")
+        .withColumn("budget_left", 1 - cap * F.zeroifnull(F.sum("pages").over(heavier)))
+        .withColumn("capped_weight", F.zeroifnull(F.sum(level_weight).over(heavier)))
+        .where(F.col("budget_left") > 0)
+        .join(totals, pot)
+        .groupBy(*pot, "all_pages")
+        .agg(F.max(F.try_divide("budget_left", F.col("total") - F.col("capped_weight"))).alias("rate"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -58,7 +59,8 @@ def package_tags(page_days: DataFrame, min_pages: int = 2, min_jaccard: float =
     pages_a, pages_b, both = F.col("pages_a"), F.col("pages_b"), F.col("pages_both")
     # The first test follows from the second, but Spark can apply it before the pairs are shuffled.
     alike_in_size = F.least(pages_a, pages_b) >= min_jaccard * F.greatest(pages_a, pages_b)
-    links = tags_together(pages, sizes, min_pages).where(alike_in_size & (both >= min_jaccard * (pages_a + pages_b - both)))
+    overlapping = both >= min_jaccard * (pages_a + pages_b - both)
+    links = tags_together(pages, sizes, min_pages).where(alike_in_size & overlapping)
 
     packaged = connected_components(links.select("tag_a", "tag_b")).toDF("tag", "package")
     package_sizes = broadcast_if_small(packaged.groupBy("package").agg(F.count("*").alias("package_size")))
@@ -74,33 +76,39 @@ def nearest_channels(page_days: DataFrame) -> DataFrame:
     """For each page without a channel, the first channel among the nearest pages that story tags lead to.
 
     A breadth-first search from all pages with a channel at once. Channels pass through the stories, so
-    the pages of a story are never paired, and every step works only on the pages not yet reached.
+    the pages of a story are never paired, and every step works only on the pages that can still be reached.
     """
-    spark = page_days.sparkSession
-    channel = F.col("channel")
+    channel, stories = F.col("channel"), F.size("stories")
+    is_reached, is_waiting = channel.isNotNull(), channel.isNull() & (stories > 0)
     pages = lifetime_tags(page_days).select(
         "url",
         tags_starting_with(STORY_PREFIX).alias("stories"),
         F.array_min(tags_starting_with(CHANNEL_PREFIX)).alias("channel"),
     )
-    levels = []
-    while True:
-        offered_bytes = F.when(channel.isNotNull(), row_bytes(pages.schema) + F.size("stories") * F.octet_length(channel))
-        pages, measured = materialize_and_measure(pages, offered=F.sum(offered_bytes), waiting=F.count_if(channel.isNull()))
-        reached, waiting = pages.where(channel.isNotNull()), pages.where(channel.isNull())
-        levels.append(reached.select("url", F.lit(len(levels)).alias("hops"), channel))
-        if not measured["offered"] or not measured["waiting"]:
-            unreached = waiting.select("url", F.lit(None).cast("int").alias("hops"), channel)
-            return reduce(DataFrame.unionByName, levels[1:], unreached)
-
-        offers = reached.select(F.explode("stories").alias("story"), channel).groupBy("story").agg(F.min(channel).alias("channel"))
-        offers = F.broadcast(offers) if fits_broadcast(spark, measured["offered"]) else broadcast_if_small(offers)
-        pages = (
-            waiting.select("url", F.explode_outer("stories").alias("story"))
-            .join(offers, "story", "left")
-            .groupBy("url")
-            .agg(F.collect_list(F.when(channel.isNull(), F.col("story"))).alias("stories"), F.min(channel).alias("channel"))
-        )
+    offered_bytes = F.sum(F.when(is_reached, row_bytes(pages.schema) + stories * F.octet_length(channel)))
+    settled = []
+    for hops in itertools.count():
+        pages, measured = materialize_and_measure(pages, offered=offered_bytes, waiting=F.count_if(is_waiting))
+        goes_on = measured["offered"] and measured["waiting"]
+        done = pages.where(~is_waiting) if goes_on else pages
+        settled.append(done.select("url", F.when(is_reached, hops).alias("hops"), channel))
+        if not goes_on:
+            break
+        small = fits_broadcast(page_days.sparkSession, measured["offered"])
+        pages = _pass_channels_on(pages.where(is_reached), pages.where(is_waiting), small)
+    return reduce(DataFrame.unionByName, settled).where(~F.col("hops").eqNullSafe(0))
+
+
+def _pass_channels_on(reached: DataFrame, waiting: DataFrame, small: bool) -> DataFrame:
+    """The waiting pages with the first channel that their stories offer, and the stories that offered none."""
+    first_channel = F.min("channel").alias("channel")
+    offers = reached.select(F.explode("stories").alias("story"), "channel").groupBy("story").agg(first_channel)
+    return (
+        waiting.select("url", F.explode("stories").alias("story"))
+        .join(F.broadcast(offers) if small else broadcast_if_small(offers), "story", "left")
+        .groupBy("url")
+        .agg(F.collect_list(F.when(F.col("channel").isNull(), F.col("story"))).alias("stories"), first_channel)
+    )
 
 
 def tag_affinity(page_days: DataFrame, seed_tag: str, steps: int = 10, damping: float = 0.85) -> DataFrame:
@@ -108,23 +116,20 @@ def tag_affinity(page_days: DataFrame, seed_tag: str, steps: int = 10, damping:
 
     Pages with the same tags behave alike and are walked as one, weighted by their number.
     """
-    kinds = materialize(
-        lifetime_tags(page_days)
-        .groupBy(F.sort_array("tags").alias("tags"))
-        .agg(F.count("*").alias("copies"))
-    )
+    kinds = lifetime_tags(page_days).groupBy(F.sort_array("tags").alias("tags")).agg(F.count("*").alias("copies"))
     links = materialize(kinds.withColumn("kind", F.monotonically_increasing_id())).select(
         "kind", "copies", F.size("tags").alias("degree"), F.explode("tags").alias("tag")
     )
     is_seed = (F.col("tag") == seed_tag).cast("double")
     pages = F.sum("copies").alias("pages")
+    portion = F.col("score") / F.col("pages")
+    received = F.coalesce(F.sum("portion").over(Window.partitionBy("kind")), F.lit(0.0))
     scores = links.groupBy("tag").agg(pages).withColumn("score", is_seed)
     # While the scores fit a broadcast, the cached partitioning spares every step a shuffle of the links.
     links = links.repartition("kind").sortWithinPartitions("kind").persist()
     try:
         for _ in range(steps):
-            portions = scores.where(F.col("score") > 0).select("tag", (F.col("score") / F.col("pages")).alias("portion"))
-            received = F.coalesce(F.sum("portion").over(Window.partitionBy("kind")), F.lit(0.0))
+            portions = scores.where(F.col("score") > 0).select("tag", portion.alias("portion"))
             scores = (
                 links.join(broadcast_if_small(portions), "tag", "left")
                 .withColumn("passed_on", received * F.col("copies") / F.col("degree"))

@@ -17,8 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     their depth (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019).
     """
     one, other = links.columns
-    both_ways = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in [(one, other), (other, one)]])
-    edges = materialize(links.select(F.inline(both_ways)))
+    edges = materialize(links.select(F.stack(F.lit(2), one, other, other, one).alias("node", "neighbour")))
     parents = Lookup.of(edges.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("parent")))
     while True:
         moved = _step(edges, parents)

@@ -57,6 +57,10 @@ class Lookup:
         rows, measured = materialize_and_measure(frame, size=F.sum(row_bytes(frame.schema)))
         return cls(rows, fits_broadcast(frame.sparkSession, measured["size"]))
 
+    def select(self, *columns: str) -> Lookup:
+        """Some of the columns, which are no larger than the whole."""
+        return Lookup(self.rows.select(*columns), self.is_small)
+
     @property
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are small."""
@@ -97,8 +101,7 @@ def with_matches(
         rows = rows.withColumn("_buckets", buckets.scalar())
 
     def matches_of(wanted: Column) -> Column:
-        bucket = F.get("_buckets", _bucket_of(wanted))
-        return F.coalesce(F.filter(bucket, lambda candidate: candidate[element] == wanted), F.array())
+        return F.filter(F.get("_buckets", _bucket_of(wanted)), lambda candidate: candidate[element] == wanted)
 
     found = F.coalesce(F.flatten(F.transform(elements, matches_of)), F.array())
     return rows.withColumn("_matches", found).drop("_buckets")
@@ -113,8 +116,12 @@ def _hash_buckets(lookup: DataFrame, match: Column, element: str, per: Sequence[
     filled = lookup.groupBy(*per, _bucket_of(element).alias("_bucket")).agg(F.collect_list(match).alias("_rows"))
     groups = filled.groupBy(*per).agg(F.collect_list(F.struct("_bucket", "_rows")).alias("_filled"))
     indexes = F.sequence(F.lit(0), F.lit(_BUCKETS - 1))
-    aligned = F.map_zip_with(F.map_from_arrays(indexes, indexes), F.map_from_entries("_filled"), lambda _, __, found: found)
-    return groups.select(*per, F.sort_array(F.map_entries(aligned))["value"].alias("_buckets"))
+    every_bucket = F.map_zip_with(
+        F.map_from_arrays(indexes, indexes),
+        F.map_from_entries("_filled"),
+        lambda _, __, found: F.coalesce(found, F.array()),
+    )
+    return groups.select(*per, F.sort_array(F.map_entries(every_bucket))["value"].alias("_buckets"))
 
 
 def _bucket_of(element: Column | str) -> Column:

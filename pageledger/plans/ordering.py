@@ -33,7 +33,8 @@ def with_running_totals(
 
     whole_group = Window.partitionBy(*groups)
     earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = ranged.groupBy(*piece).agg(*[F.sum(value).alias(name) for name, value in {**running, **overall}.items()])
+    sums = [F.sum(value).alias(name) for name, value in {**running, **overall}.items()]
+    subtotals = ranged.groupBy(*piece).agg(*sums)
     offsets = subtotals.select(
         *piece,
         *[F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"_before_{name}") for name in running],

@@ -19,7 +19,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="pageledger-")
+        local = OwnFolder(Folder(spark, f"file:{tempfile.gettempdir()}"), "pageledger")
+        local.remove_on_exit()
+        folder = local.uri
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

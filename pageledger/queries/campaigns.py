@@ -49,6 +49,23 @@ BUDGET_RECONCILIATION_SQL = f"""
     FROM due LEFT JOIN totals USING (date, tag) LEFT JOIN paid USING (date, list_pos)"""
 
 
+def stored_payment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the stored campaign entries that aren't what the current list pays, to find the days to rebuild."""
+    data = Dataset(spark, data_dir)
+    return campaign_reports.payment_drift(data.page_days(), data.campaigns())
+
+
+STORED_PAYMENT_DRIFT_SQL = f"""
+    WITH {sql.revenue()},
+    compared AS (
+        FROM (FROM earlier WHERE starts_with(rev_key, 'cp_') AND amount IS NOT NULL)
+        FULL JOIN (SELECT url, date, 'cp_' || name AS rev_key, share FROM shares) USING (url, date, rev_key))
+    SELECT date, count(share) FILTER (amount IS NULL) AS missing, count(amount) FILTER (share IS NULL) AS unearned,
+           count(*) FILTER (abs(amount - share) > 0.000001) AS outdated,
+           coalesce(sum(amount), 0) AS stored_amount, coalesce(sum(share), 0) AS due_amount
+    FROM (SELECT DISTINCT date FROM url_day) LEFT JOIN compared USING (date) GROUP BY date"""
+
+
 def campaign_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page payment that changes when the revised campaign list replaces the current one."""
     data = Dataset(spark, data_dir)
@@ -85,7 +102,8 @@ def top_pages_per_campaign(spark: SparkSession, data_dir: str, count: int = 10)
 
 TOP_PAGES_PER_CAMPAIGN_SQL = f"""
     WITH {sql.shares()},
-    paid AS (SELECT name, url, sum({sql.MICROS})::BIGINT AS revenue_micros, count(*) AS paid_days FROM shares GROUP BY ALL)
+    paid AS (
+        SELECT name, url, sum({sql.MICROS})::BIGINT AS revenue_micros, count(*) AS paid_days FROM shares GROUP BY ALL)
     SELECT name, row_number() OVER (PARTITION BY name ORDER BY revenue_micros DESC, url)::INT AS place,
            url, revenue_micros, paid_days
     FROM paid QUALIFY place <= 10"""
@@ -121,7 +139,7 @@ SITE_REVENUE_ROLLUP_SQL = f"""
         FROM cut)
     SELECT ['section', 'host', 'all'][grouping(host) + grouping(section) + 1] AS grain, host, section,
            count(DISTINCT url) AS pages, coalesce(sum(weight), 0) AS impressions, coalesce(sum(revenue), 0) AS revenue
-    FROM placed GROUP BY ROLLUP (host, section)"""
+    FROM placed GROUP BY ROLLUP (host, section) HAVING count(*) > 0"""
 
 
 def revenue_by_source_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +185,9 @@ REVENUE_AUDIT_SAMPLE_SQL = f"""
     SELECT *, running_micros // 50000000 - (running_micros - micros) // 50000000 AS hits FROM running WHERE hits > 0"""
 
 
-def pooled_range_allocation(spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END) -> DataFrame:
+def pooled_range_allocation(
+    spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END
+) -> DataFrame:
     """Each campaign's budget split once over a whole date range instead of once per day."""
     data = Dataset(spark, data_dir)
     return split_rules.pooled_shares(data.page_days().where(in_range(start, end)), data.campaigns())
@@ -175,7 +195,9 @@ def pooled_range_allocation(spark: SparkSession, data_dir: str, start: Day = RAN
 
 POOLED_RANGE_ALLOCATION_SQL = f"""
     WITH {sql.tagged(sql.IN_RANGE)},
-    pooled AS (SELECT list_pos, url, name, budget, sum(weight) AS impressions FROM tagged JOIN campaigns USING (tag) GROUP BY ALL)
+    pooled AS (
+        SELECT list_pos, url, name, budget, sum(weight) AS impressions
+        FROM tagged JOIN campaigns USING (tag) GROUP BY ALL)
     SELECT list_pos, url, name, impressions,
            impressions / nullif(sum(impressions) OVER (PARTITION BY list_pos), 0) * budget AS share
     FROM pooled QUALIFY share IS NOT NULL"""
@@ -190,14 +212,16 @@ def exact_micro_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 EXACT_MICRO_ALLOCATION_SQL = f"""
     WITH {sql.tagged()},
     entrants AS (
-        SELECT list_pos, date, url, floor(budget * 1000000 + 0.5)::HUGEINT AS pot, floor(weight * 10000 + 0.5)::HUGEINT AS units
+        SELECT list_pos, date, url, floor(budget * 1000000 + 0.5)::HUGEINT AS pot,
+               floor(weight * 10000 + 0.5)::HUGEINT AS units
         FROM tagged JOIN campaigns USING (tag) WHERE budget >= 0 AND units > 0),
     claims AS (
         SELECT *, pot * units // sum(units) OVER same AS whole, pot * units % sum(units) OVER same AS remainder
-        FROM entrants WINDOW same AS (PARTITION BY list_pos, date))
-    SELECT list_pos, date, url,
-           (whole + (row_number() OVER (same ORDER BY remainder DESC, url) <= pot - sum(whole) OVER same)::INT)::BIGINT AS micros
-    FROM claims WINDOW same AS (PARTITION BY list_pos, date)"""
+        FROM entrants WINDOW same AS (PARTITION BY list_pos, date)),
+    ranked AS (
+        SELECT *, row_number() OVER (same ORDER BY remainder DESC, url) <= pot - sum(whole) OVER same AS gains
+        FROM claims WINDOW same AS (PARTITION BY list_pos, date))
+    SELECT list_pos, date, url, (whole + gains::INT)::BIGINT AS micros FROM ranked"""
 
 
 def capped_budget_allocation(spark: SparkSession, data_dir: str, cap: float = 0.05) -> DataFrame:

@@ -59,12 +59,12 @@ CHANNEL_IMPRESSION_FORECAST_SQL = f"""
         SELECT tag AS channel, date, date < DATE '{FORECAST_START}' AS past, coalesce(sum(weight), 0) AS actual
         FROM calendar LEFT JOIN tagged USING (tag, date) GROUP BY ALL)
     SELECT channel, date, actual, sum(actual) FILTER (past) OVER (PARTITION BY channel) / 35 AS baseline,
-           median(actual) FILTER (past) OVER (PARTITION BY channel, isodow(date) > 5) AS forecast
+           greatest(median(actual) FILTER (past) OVER (PARTITION BY channel, isodow(date) > 5), 0) AS forecast
     FROM series QUALIFY NOT past"""
 
 
 def traffic_decay_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each tag's pages lose impressions with age, to judge how long its inventory lasts."""
+    """How fast each tag's pages lose impressions with age, to tell how long its inventory lasts."""
     return fit_decay(Dataset(spark, data_dir).page_days())
 
 

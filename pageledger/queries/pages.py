@@ -28,7 +28,9 @@ def page_impressions_of_day(spark: SparkSession, data_dir: str, day: Day = REVEN
 PAGE_IMPRESSIONS_OF_DAY_SQL = f"{PAGE_IMPRESSIONS_SQL} WHERE {sql.ON_REVENUE_DAY}"
 
 
-def page_impressions_in_range(spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END) -> DataFrame:
+def page_impressions_in_range(
+    spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END
+) -> DataFrame:
     """The impressions and factors that a revenue run for ``start <= date < end`` starts from."""
     return page_impressions(spark, data_dir).where(in_range(start, end))
 
@@ -78,6 +80,20 @@ PAGE_DAY_QUALITY_REPORT_SQL = f"""
     FROM url_day GROUP BY date"""
 
 
+def url_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose traffic and revenue are split over several spellings of one address."""
+    return quality.twin_urls(Dataset(spark, data_dir).page_days())
+
+
+URL_TWINS_SQL = f"""
+    WITH pages AS (SELECT url, sum({sql.WEIGHT}) AS impressions FROM url_day GROUP BY url)
+    SELECT url, first(url) OVER (same ORDER BY impressions DESC, url) AS main_url, count(*) OVER same AS spellings,
+           impressions, sum(impressions) OVER same AS all_impressions
+    FROM pages
+    WINDOW same AS (PARTITION BY regexp_replace(lower(trim(split_part(url, '#', 1), ' ')), '^https?://', ''))
+    QUALIFY spellings > 1"""
+
+
 def untagged_page_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose missing tags kept them out of every campaign, with the impressions lost."""
     return page_history.untagged_backlog(Dataset(spark, data_dir).page_days())
@@ -126,7 +142,8 @@ def share_count_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHARE_COUNT_GROWTH_SQL = """
     WITH readings AS (
-        SELECT url, date, unnest(map_keys(counts)) AS count_key, unnest(map_values(counts)) AS count_value FROM url_day),
+        SELECT url, date, unnest(map_keys(counts)) AS count_key, unnest(map_values(counts)) AS count_value
+        FROM url_day),
     compared AS (
         SELECT *, lag(date) OVER series AS date_before, lag(count_value) OVER series AS value_before,
                max(count_value) OVER (series ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS highest

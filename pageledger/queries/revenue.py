@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.dates import Day, in_range, on_day
+from pageledger.functions.dates import Day, days_between, in_range, on_day
 from pageledger.functions.maps import present
 from pageledger.functions.money import campaign_entries, campaign_key, other_entries
 from pageledger.functions.tags import tag_set
@@ -17,14 +17,16 @@ from pageledger.operators.allocation import Allocation, allocate_revenue, campai
 from pageledger.operators.column_writes import revenue_before_and_after
 from pageledger.queries import sql_parts as sql
 from pageledger.queries.dataset import RANGE_END, RANGE_START, REVENUE_DAY, Dataset, read_table
+from pageledger.schemas import PAGE_DAY_WITH_MICROS
 from pageledger.sources.campaigns import Campaign, load_campaigns
+from pageledger.sources.day_table import DayTable
 
 PREVIEW_CAMPAIGNS = (Campaign("android", "channel:android", 100), Campaign("software", "channel:software", 150))
 
 
 def _payments(data: Dataset, days: Column) -> DataFrame:
     shares = campaign_shares(data.page_days().where(days), data.campaigns())
-    return shares.select("url", "date", campaign_key(F.col("name")).alias("key"), F.col("share").alias("value"))
+    return shares.select("url", "date", campaign_key().alias("key"), F.col("share").alias("value"))
 
 
 def _allocated(data: Dataset, days: Column) -> DataFrame:
@@ -86,13 +88,17 @@ def revenue_in_range(spark: SparkSession, data_dir: str, start: Day = RANGE_STAR
 REVENUE_IN_RANGE_SQL = f"WITH {sql.revenue(sql.IN_RANGE)} SELECT url, date, rev FROM allocated"
 
 
-def revenue_micros_in_range(spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END) -> DataFrame:
-    """The same in whole micro-units, as a run for the range would save it."""
-    return with_rev_micros(_allocated(Dataset(spark, data_dir), in_range(start, end))).select("url", "date", "rev_micros")
+def revenue_micros_in_range(
+    spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END
+) -> DataFrame:
+    """Each page-day's revenue in whole micro-units, as a run for ``start <= date < end`` would save it."""
+    allocated = _allocated(Dataset(spark, data_dir), in_range(start, end))
+    return with_rev_micros(allocated).select("url", "date", "rev_micros")
 
 
 REVENUE_MICROS_IN_RANGE_SQL = f"""
-    WITH {sql.revenue(sql.IN_RANGE)} SELECT url, date, floor(rev * 1000000 + 0.5)::BIGINT AS rev_micros FROM allocated"""
+    WITH {sql.revenue(sql.IN_RANGE)}
+    SELECT url, date, floor(rev * 1000000 + 0.5)::BIGINT AS rev_micros FROM allocated"""
 
 
 def inline_campaign_shares(
@@ -133,7 +139,8 @@ def table_after_revenue_day(spark: SparkSession, data_dir: str, day: Day = REVEN
 
 TABLE_AFTER_REVENUE_DAY_SQL = f"""
     WITH {sql.revenue(sql.ON_REVENUE_DAY)}
-    SELECT url, date, pi, coalesce(allocated.rev, url_day.rev) AS rev FROM url_day LEFT JOIN allocated USING (url, date)"""
+    SELECT url, date, pi, coalesce(allocated.rev, url_day.rev) AS rev
+    FROM url_day LEFT JOIN allocated USING (url, date)"""
 
 
 def revenue_range_job(spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END) -> DataFrame:
@@ -141,7 +148,8 @@ def revenue_range_job(spark: SparkSession, data_dir: str, start: Day = RANGE_STA
     data = Dataset(spark, data_dir)
     table = data.working_copy()
     allocate_range(spark, table, start=start, end=end, campaigns=data.campaigns())
-    return read_table(spark, table, start, end).select("url", "date", _entries(), "rev_micros")
+    saved = DayTable(spark, table, schema=PAGE_DAY_WITH_MICROS).read(days_between(start, end))
+    return saved.select("url", "date", _entries(), "rev_micros")
 
 
 REVENUE_RANGE_JOB_SQL = f"""
@@ -166,7 +174,9 @@ REVENUE_DAY_INTO_MIRROR_SQL = f"""
     FROM url_day_mirror AS mirror FULL JOIN allocated USING (url, date)"""
 
 
-def revenue_rebuild_revised(spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END) -> DataFrame:
+def revenue_rebuild_revised(
+    spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END
+) -> DataFrame:
     """Redo a date range under the revised list so that no stale payment survives, and return its saved rows."""
     data = Dataset(spark, data_dir)
     table = data.working_copy()
@@ -193,7 +203,8 @@ def revenue_backfill_resume(spark: SparkSession, data_dir: str, stop_before: Day
 
 REVENUE_BACKFILL_RESUME_SQL = f"""
     WITH {sql.revenue()}
-    SELECT date, count(*) AS pages, sum(n_revs)::BIGINT AS entries, sum(rev) AS rev_total FROM allocated GROUP BY date"""
+    SELECT date, count(*) AS pages, sum(n_revs)::BIGINT AS entries, sum(rev) AS rev_total
+    FROM allocated GROUP BY date"""
 
 
 def revenue_after_late_writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,12 +214,14 @@ def revenue_after_late_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _AFFECTED_DATES = """date IN (
-    SELECT date FROM url_day_writes WHERE url IS NOT NULL AND (pi IS NOT NULL OR pif IS NOT NULL OR tags IS NOT NULL))"""
+    SELECT date FROM url_day_writes
+    WHERE url IS NOT NULL AND (pi IS NOT NULL OR pif IS NOT NULL OR tags IS NOT NULL))"""
 
 REVENUE_AFTER_LATE_WRITES_SQL = f"""
     WITH {sql.CORRECTED},
     stored AS (WITH {sql.shares(_AFFECTED_DATES)} SELECT url, date, revenue AS revenue_before FROM earnings),
-    rewritten AS (WITH {sql.shares(_AFFECTED_DATES, "corrected")} SELECT url, date, revenue AS revenue_after FROM earnings)
+    rewritten AS (
+        WITH {sql.shares(_AFFECTED_DATES, "corrected")} SELECT url, date, revenue AS revenue_after FROM earnings)
     SELECT url, date, revenue_before, revenue_after FROM rewritten LEFT JOIN stored USING (url, date)"""
 
 

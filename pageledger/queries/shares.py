@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from pageledger.functions.dates import Day, as_date, on_day
 from pageledger.functions.maps import present, sum_counts
 from pageledger.functions.tags import tag_list, tag_set
-from pageledger.jobs.enrichment import enrich_day, export_requests
+from pageledger.jobs.enrichment import enrich_day, export_requests, request_files
 from pageledger.operators import share_counts
 from pageledger.operators.share_counts import SHARES_KEY
 from pageledger.plans.scratch import materialize_and_measure
 from pageledger.queries import sql_parts as sql
 from pageledger.queries.dataset import ENRICHMENT_DAY, Dataset, read_table
-from pageledger.schemas import REQUEST_BODY
-from pageledger.sources.day_table import DayTable
 
 TRIAL_PAGES = 10
 
@@ -23,7 +21,7 @@ TRIAL_PAGES = 10
 def request_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request to the share-count service for every page there is."""
     pages = Dataset(spark, data_dir).page_days().select("url").distinct()
-    return pages.withColumn("body", share_counts.request_body(F.col("url")))
+    return pages.withColumn("body", share_counts.request_body())
 
 
 _BODY = """to_json([{
@@ -39,7 +37,7 @@ def share_request_export(spark: SparkSession, data_dir: str, day: Day = ENRICHME
     data = Dataset(spark, data_dir)
     folder = data.new_path("requests")
     export_requests(spark, data.path(), folder, day=day)
-    return DayTable(spark, folder, "json", REQUEST_BODY).read([as_date(day)]).select("url", "body")
+    return request_files(spark, folder).read([as_date(day)]).select("url", "body")
 
 
 SHARE_REQUEST_EXPORT_SQL = f"SELECT url, {_BODY} AS body FROM url_day WHERE {sql.ON_ENRICHMENT_DAY}"
@@ -52,12 +50,14 @@ def share_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SHARE_RESPONSE_OUTCOMES_SQL = f"""
     WITH {sql.WINNERS}
-    SELECT request_id, url, outcome, CASE WHEN outcome = 'ok' THEN try_cast(number AS DOUBLE) END AS shares FROM outcomes"""
+    SELECT request_id, url, outcome, CASE WHEN outcome = 'ok' THEN try_cast(number AS DOUBLE) END AS shares
+    FROM outcomes"""
 
 
 def trial_pages(spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY, limit: int = TRIAL_PAGES) -> DataFrame:
     """The pages that a limited enrichment run would select."""
-    return share_counts.first_pages(Dataset(spark, data_dir).page_days().where(on_day(day)), limit).select("url", "date")
+    pages = Dataset(spark, data_dir).page_days().where(on_day(day))
+    return share_counts.first_pages(pages, limit).select("url", "date")
 
 
 _TRIAL = f"(SELECT * FROM url_day WHERE {sql.ON_ENRICHMENT_DAY} ORDER BY url LIMIT {TRIAL_PAGES})"
@@ -65,7 +65,9 @@ _TRIAL = f"(SELECT * FROM url_day WHERE {sql.ON_ENRICHMENT_DAY} ORDER BY url LIM
 TRIAL_PAGES_SQL = f"SELECT url, date FROM {_TRIAL}"
 
 
-def trial_page_count(spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY, limit: int = TRIAL_PAGES) -> DataFrame:
+def trial_page_count(
+    spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY, limit: int = TRIAL_PAGES
+) -> DataFrame:
     """How many pages a limited enrichment run would select."""
     return trial_pages(spark, data_dir, day, limit).agg(F.count("*").alias("n"))
 
@@ -73,11 +75,13 @@ def trial_page_count(spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_D
 TRIAL_PAGE_COUNT_SQL = f"SELECT count(*) AS n FROM {_TRIAL}"
 
 
-def share_enrichment_trial(spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY, limit: int = TRIAL_PAGES) -> DataFrame:
+def share_enrichment_trial(
+    spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY, limit: int = TRIAL_PAGES
+) -> DataFrame:
     """What the enrichment would do to the first few pages of a day, as a limited run before the full one."""
     data = Dataset(spark, data_dir)
-    selected = share_counts.first_pages(data.page_days().where(on_day(day)).select("url", "date", "counts", "tags"), limit)
-    selected, measured = materialize_and_measure(selected, pages=F.count("*"))
+    pages = data.page_days().where(on_day(day)).select("url", "date", "counts", "tags")
+    selected, measured = materialize_and_measure(share_counts.first_pages(pages, limit), pages=F.count("*"))
     responses = data.responses().join(selected, "url", "left_semi")
     shares = F.col("counts")[SHARES_KEY]
     return share_counts.enrich(selected.withColumn("old_shares", shares), responses).select(
@@ -139,7 +143,8 @@ def share_enrichment_job(spark: SparkSession, data_dir: str, day: Day = ENRICHME
 
 SHARE_ENRICHMENT_JOB_SQL = f"""
     WITH {sql.enriched(sql.ON_ENRICHMENT_DAY)},
-    counters AS (SELECT url, unnest(map_keys(counts)) AS count_key, unnest(map_values(counts)) AS count_value FROM enriched)
+    counters AS (
+        SELECT url, unnest(map_keys(counts)) AS count_key, unnest(map_values(counts)) AS count_value FROM enriched)
     SELECT url, date, count_key, count_value, {sql.TAG_LIST} AS tag_list
     FROM enriched LEFT JOIN (FROM counters WHERE count_value IS NOT NULL) USING (url)"""
 
@@ -171,7 +176,8 @@ SHARE_ENRICHMENT_INTO_MIRROR_SQL = f"""
         SELECT url, date, mirror.pi, mirror.rev, coalesce(enriched.counts, mirror.counts) AS counts,
                coalesce(enriched.tags, mirror.tags) AS tags
         FROM url_day_mirror AS mirror FULL JOIN enriched USING (url, date))
-    SELECT url, date, pi, rev, counts['gp_shares'] AS gp_shares, {sql.COUNTS_SUM} AS counts_sum, {sql.TAG_LIST} AS tag_list
+    SELECT url, date, pi, rev, counts['gp_shares'] AS gp_shares, {sql.COUNTS_SUM} AS counts_sum,
+           {sql.TAG_LIST} AS tag_list
     FROM saved"""
 
 

@@ -32,7 +32,7 @@ def contributions(where: str = "true") -> str:
 
 
 def shares(where: str = "true", source: str = "url_day", campaigns: str = "campaigns") -> str:
-    """``totals`` per date and tag, ``matches`` per page-day and name, their ``shares``, and each page-day's ``earnings``."""
+    """``totals`` per date and tag, ``matches`` per page-day and name, their ``shares`` and the pages' ``earnings``."""
     return f"""{tagged(where, source)},
     totals AS (SELECT date, tag, sum(weight) AS total, count(*) AS pages FROM tagged GROUP BY ALL),
     matches AS (

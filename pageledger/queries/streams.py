@@ -18,20 +18,23 @@ from pageledger.streaming.batches import replay
 def stream_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effective impressions per tag and day, kept current while the page-days arrive."""
     data = Dataset(spark, data_dir)
-    arriving, totals = replay(data.page_days().select("url", "date", "tags", "pi", "pif")), data.new_path("tag_totals")
-    page_days.keep_tag_totals(arriving, totals, checkpoint=data.new_path("stream")).awaitTermination()
+    arriving = replay(data.page_days().select("url", "date", "tags", "pi", "pif"))
+    totals, checkpoint = data.new_path("tag_totals"), data.new_path("stream")
+    page_days.keep_tag_totals(arriving, totals, checkpoint=checkpoint).awaitTermination()
     return read_table(spark, totals).select("date", "tag", "total", "pages")
 
 
 STREAM_TAG_TOTALS_SQL = f"""
-    WITH {sql.contributions()} SELECT date, tag, sum(weight) AS total, count(*) AS pages FROM contributions GROUP BY ALL"""
+    WITH {sql.contributions()}
+    SELECT date, tag, sum(weight) AS total, count(*) AS pages FROM contributions GROUP BY ALL"""
 
 
 def stream_apply_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A page-day table built from nothing but the stream of column writes. Columns never written stay null."""
     data = Dataset(spark, data_dir)
-    table, quarantine, checkpoint = (data.new_path(label) for label in ("url_day", "quarantine", "stream"))
-    stream = page_days.keep_applying_writes(replay(data.writes()), table, quarantine_folder=quarantine, checkpoint=checkpoint)
+    writes = replay(data.writes())
+    table, quarantine, checkpoint = data.new_path("url_day"), data.new_path("quarantine"), data.new_path("stream")
+    stream = page_days.keep_applying_writes(writes, table, quarantine_folder=quarantine, checkpoint=checkpoint)
     stream.awaitTermination()
     collections = [
         F.when(F.col("tags").isNotNull(), tag_list()).alias("tag_list"),
@@ -50,9 +53,9 @@ STREAM_APPLY_WRITES_SQL = f"""
 def stream_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's campaign revenue, kept current while corrections to impressions and tags stream in."""
     data = Dataset(spark, data_dir)
+    writes = replay(data.writes())
     table, checkpoint = data.working_copy(), data.new_path("stream")
-    stream = page_days.keep_revenue_current(replay(data.writes()), table, campaigns=data.campaigns(), checkpoint=checkpoint)
-    stream.awaitTermination()
+    page_days.keep_revenue_current(writes, table, campaigns=data.campaigns(), checkpoint=checkpoint).awaitTermination()
     earnings = [F.size(campaign_entries()).alias("n_shares"), sum_amounts(campaign_entries()).alias("revenue")]
     return read_table(spark, table).select("url", "date", weight().alias("weight"), *earnings)
 
@@ -65,8 +68,9 @@ STREAM_REVENUE_REFRESH_SQL = f"""
 def stream_share_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's newest row, enriched as share-count responses land, with the response that won."""
     data = Dataset(spark, data_dir)
+    responses = replay(data.responses())
     table, applied, checkpoint = data.working_copy(), data.new_path("applied"), data.new_path("stream")
-    page_days.keep_enriching(replay(data.responses()), table, applied_table=applied, checkpoint=checkpoint).awaitTermination()
+    page_days.keep_enriching(responses, table, applied_table=applied, checkpoint=checkpoint).awaitTermination()
     enriched = read_table(spark, table).join(page_days.applied_responses(read_table(spark, applied)), ["url", "date"])
     collections = [F.size("counts").alias("n_counts"), tag_list().alias("tag_list")]
     return enriched.select("url", "date", F.col("counts")[SHARES_KEY].alias(SHARES_KEY), "request_id", *collections)
@@ -84,8 +88,9 @@ STREAM_SHARE_ENRICHMENT_SQL = f"""
 def stream_lookup_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streams of requests and responses matched, to find the calls not answered within ten seconds."""
     data = Dataset(spark, data_dir)
-    requests, responses, verdicts = replay(data.requests()), replay(data.responses()), data.new_path("verdicts")
-    service_health.keep_call_verdicts(requests, responses, verdicts, checkpoint=data.new_path("stream")).awaitTermination()
+    requests, responses = replay(data.requests()), replay(data.responses())
+    verdicts, checkpoint = data.new_path("verdicts"), data.new_path("stream")
+    service_health.keep_call_verdicts(requests, responses, verdicts, checkpoint=checkpoint).awaitTermination()
     return read_table(spark, verdicts).drop("date")
 
 
@@ -99,8 +104,8 @@ STREAM_LOOKUP_TIMEOUTS_SQL = """
 def stream_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share-count service's failures in one-hour windows that start at every quarter hour."""
     data = Dataset(spark, data_dir)
-    windows = data.new_path("health")
-    service_health.keep_health_windows(replay(data.responses()), windows, checkpoint=data.new_path("stream")).awaitTermination()
+    windows, checkpoint = data.new_path("health"), data.new_path("stream")
+    service_health.keep_health_windows(replay(data.responses()), windows, checkpoint=checkpoint).awaitTermination()
     return read_table(spark, windows).drop("date")
 
 
@@ -115,15 +120,15 @@ STREAM_LOOKUP_HEALTH_SQL = f"""
 def stream_lookup_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's lookup requests grouped into bursts, to find the retries that use up the service's allowance."""
     data = Dataset(spark, data_dir)
-    bursts = data.new_path("bursts")
-    service_health.keep_bursts(replay(data.requests()), bursts, checkpoint=data.new_path("stream")).awaitTermination()
+    bursts, checkpoint = data.new_path("bursts"), data.new_path("stream")
+    service_health.keep_bursts(replay(data.requests()), bursts, checkpoint=checkpoint).awaitTermination()
     return service_health.read_bursts(spark, bursts)
 
 
 STREAM_LOOKUP_RETRY_BURSTS_SQL = """
     WITH gaps AS (
-        SELECT *, coalesce(sent_at > lag(sent_at) OVER (PARTITION BY url ORDER BY sent_at) + INTERVAL 10 MINUTE, true) AS opens
-        FROM share_requests)
+        SELECT *, coalesce(sent_at > lag(sent_at) OVER in_order + INTERVAL 10 MINUTE, true) AS opens
+        FROM share_requests WINDOW in_order AS (PARTITION BY url ORDER BY sent_at))
     SELECT url, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at, count(*) AS requests
     FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY url ORDER BY sent_at) AS burst FROM gaps)
     GROUP BY url, burst HAVING count(*) > 1"""

@@ -31,7 +31,9 @@ TAG_TOTALS_OF_DAY_SQL = f"""
     SELECT date, tag, sum(weight) AS total FROM contributions GROUP BY ALL"""
 
 
-def tag_totals_in_range(spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END) -> DataFrame:
+def tag_totals_in_range(
+    spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END
+) -> DataFrame:
     """The effective impressions per tag and day for ``start <= date < end``."""
     return impressions.tag_totals(Dataset(spark, data_dir).page_days().where(in_range(start, end))).drop("page_days")
 
@@ -71,7 +73,8 @@ def tag_totals_with_processed(spark: SparkSession, data_dir: str, day: Day = REV
 TAG_TOTALS_WITH_PROCESSED_SQL = f"""
     WITH {sql.contributions(sql.ON_REVENUE_DAY)}
     SELECT tag, sum(weight) AS total
-    FROM (SELECT tag, weight FROM contributions UNION ALL SELECT 'processed', 1 FROM chosen WHERE len({sql.TAG_SET}) > 0)
+    FROM (SELECT tag, weight FROM contributions
+          UNION ALL SELECT 'processed', 1 FROM chosen WHERE len({sql.TAG_SET}) > 0)
     GROUP BY tag"""
 
 
@@ -145,7 +148,8 @@ TAG_PACKAGES_SQL = f"""
     reach AS (
         SELECT tag, tag AS member FROM sizes
         UNION SELECT tag, neighbour FROM reach JOIN tied USING (member))
-    SELECT tag, pages, min(member) AS package, count(*) AS package_size FROM sizes JOIN reach USING (tag) GROUP BY ALL"""
+    SELECT tag, pages, min(member) AS package, count(*) AS package_size
+    FROM sizes JOIN reach USING (tag) GROUP BY ALL"""
 
 
 def channel_from_story_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +178,10 @@ def campaign_tag_affinity(spark: SparkSession, data_dir: str, tag: str = "channe
 def _affinity_step(step: int) -> str:
     return f"""
     scores_{step + 1} AS MATERIALIZED (
-        SELECT tag, count(*) AS pages, 0.85::DOUBLE * sum(passed) + 0.15::DOUBLE * (tag = 'channel:android')::INT AS score
-        FROM (SELECT tag, avg(score / pages) OVER (PARTITION BY url) AS passed FROM links JOIN scores_{step} USING (tag))
+        SELECT tag, count(*) AS pages,
+               0.85::DOUBLE * sum(passed) + 0.15::DOUBLE * (tag = 'channel:android')::INT AS score
+        FROM (SELECT tag, avg(score / pages) OVER (PARTITION BY url) AS passed
+              FROM links JOIN scores_{step} USING (tag))
         GROUP BY tag)"""
 
 

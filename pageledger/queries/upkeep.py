@@ -10,6 +10,7 @@ from pageledger.functions.maps import sum_amounts, sum_counts
 from pageledger.functions.tags import tag_list, tag_set
 from pageledger.jobs import ingest, repairs
 from pageledger.jobs.copy import copy_table
+from pageledger.operators.column_writes import lateness
 from pageledger.operators.dump_lines import LOADED
 from pageledger.operators.quality import differences
 from pageledger.operators.share_counts import SHARES_KEY
@@ -44,11 +45,13 @@ def table_copy_into_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = data.working_copy("url_day_mirror")
     copy_table(spark, data.path(), mirror)
     sums = [sum_amounts("revs").alias("revs_sum"), sum_counts("counts").alias("counts_sum")]
-    return read_table(spark, mirror).select("url", "date", "pi", "pif", "pic", "rev", tag_list().alias("tag_list"), *sums)
+    saved = read_table(spark, mirror)
+    return saved.select("url", "date", "pi", "pif", "pic", "rev", tag_list().alias("tag_list"), *sums)
 
 
 TABLE_COPY_INTO_MIRROR_SQL = f"""
-    SELECT url, date, pi, pif, pic, rev, {sql.TAG_LIST} AS tag_list, {sql.REVS_SUM} AS revs_sum, {sql.COUNTS_SUM} AS counts_sum
+    SELECT url, date, pi, pif, pic, rev, {sql.TAG_LIST} AS tag_list,
+           {sql.REVS_SUM} AS revs_sum, {sql.COUNTS_SUM} AS counts_sum
     FROM (FROM url_day UNION ALL BY NAME FROM url_day_mirror ANTI JOIN url_day USING (url, date))"""
 
 
@@ -113,7 +116,8 @@ DUMP_LOAD_VALIDATED_SQL = f"""
                       AND list_has_all([{_INTEGERS}], json_type(document, '$.counts.*'))) THEN 'bad_value' END AS fault
         FROM keyed),
     loaded AS (
-        SELECT line_no, url, date, try_cast(document ->> '$.pi' AS INT) AS pi, try_cast(document ->> '$.pif' AS DOUBLE) AS pif,
+        SELECT line_no, url, date, try_cast(document ->> '$.pi' AS INT) AS pi,
+               try_cast(document ->> '$.pif' AS DOUBLE) AS pif,
                len(list_distinct(document ->> '$.tags[*]'))::INT AS n_tags,
                coalesce(list_sum(try_cast(document ->> '$.revs.*' AS DOUBLE[])), 0) AS revs_sum
         FROM checked WHERE fault IS NULL QUALIFY line_no = max(line_no) OVER (PARTITION BY url, date))
@@ -136,11 +140,28 @@ APPLY_COLUMN_WRITES_SQL = f"""
     SELECT url, date, pi, pif, rev, {sql.TAG_LIST} AS tag_list, {sql.COUNTS_SUM} AS counts_sum FROM corrected"""
 
 
+def write_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long corrections to each date kept coming, to decide how long to wait before a day is closed."""
+    return lateness(Dataset(spark, data_dir).writes())
+
+
+WRITE_LATENESS_SQL = """
+    SELECT date, count(DISTINCT write_id) AS writes,
+           count(DISTINCT write_id) FILTER (written_at::DATE > date) AS late_writes,
+           count(DISTINCT url) FILTER (written_at::DATE > date) AS late_pages,
+           greatest(max(written_at)::DATE - date, 0)::INT AS settled_after_days
+    FROM url_day_writes
+    WHERE url IS NOT NULL AND date IS NOT NULL AND (pi IS NOT NULL OR pif IS NOT NULL OR tags IS NOT NULL)
+    GROUP BY date"""
+
+
 def daily_close_job(spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY) -> DataFrame:
     """Close one day in one run of writes, enrichment and allocation, and return its saved pages."""
     data = Dataset(spark, data_dir)
     table = data.working_copy()
-    ingest.close_day(spark, table, day=day, writes=data.writes(), responses=data.responses(), campaigns=data.campaigns())
+    ingest.close_day(
+        spark, table, day=day, writes=data.writes(), responses=data.responses(), campaigns=data.campaigns()
+    )
     collections = [F.size(tag_set()).alias("n_tags"), F.col("counts")[SHARES_KEY].alias(SHARES_KEY)]
     return read_table(spark, table, day).select("url", "pi", *collections, "rev")
 
@@ -158,7 +179,8 @@ def withdrawn_campaign_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WITHDRAWN_CAMPAIGN_PURGE_SQL = """
-    WITH entries AS (SELECT url, date, unnest(map_keys(revs)) AS rev_key, unnest(map_values(revs)) AS amount FROM url_day),
+    WITH entries AS (
+        SELECT url, date, unnest(map_keys(revs)) AS rev_key, unnest(map_values(revs)) AS amount FROM url_day),
     judged AS (
         SELECT *, starts_with(rev_key, 'cp_') AND rev_key[4:] NOT IN (SELECT name FROM campaigns_revised) AS gone
         FROM entries WHERE amount IS NOT NULL)

@@ -31,6 +31,8 @@ PAGE_DAY = _columns(
     pi=T.IntegerType(),
     counts=COUNTS,
 )
+# The range job adds this column to the days that it saves.
+PAGE_DAY_WITH_MICROS = T.StructType([*PAGE_DAY, T.StructField("rev_micros", T.LongType())])
 COLUMN_WRITE = _columns(
     write_id=T.LongType(),
     url=T.StringType(),

@@ -1,30 +1,37 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. The library works in any other session as well."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# These have to be known before Spark starts.
+START_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Without it, a stream that runs for weeks would fill the shared folder with old intermediate results.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever the cluster or spark-submit has set.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One tag or day may hold a third of all rows: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task that writes only a few dates needn't sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Streams drop nothing as late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "pageledger", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and whatever ``spark-submit`` was given win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for name, value in DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start a session, or take over the running one. ``settings`` win over all defaults."""
+    spark = SparkSession.builder.appName(app_name).config(map={**START_DEFAULTS, **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

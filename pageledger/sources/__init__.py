@@ -1 +1 @@
-"""Reading and writing: day-partitioned tables, campaign lists and the share-count service."""
+"""Reading and writing: tables in files or in a keyed store, campaign lists and the share-count service."""

@@ -9,15 +9,22 @@ finishes a copy that was cut short. One writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pageledger.functions.dates import on_days
+from pageledger.plans.days import Days, distinct_days, gather_days
+from pageledger.plans.updates import upsert_columns
 from pageledger.schemas import PAGE_DAY_KEY, require_columns
 from pageledger.sources.folders import Folder, OwnFolder
+from pageledger.sources.table import Table
+
+log = logging.getLogger(__name__)
 
 _DAY_PREFIX = "date="
 # Spark's folder for rows without a date. An empty table keeps its columns in a row-less file there.
@@ -26,28 +33,13 @@ _PENDING = "_pending"
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
-Days = Collection[dt.date]
-
 
 class UnfinishedWriteError(RuntimeError):
     """The table is being rewritten, or a rewrite was cut short, so it may lack rows."""
 
 
-def distinct_days(rows: DataFrame) -> list[dt.date]:
-    """The dates that occur, in order. The calendar bounds their number."""
-    days = [row.date for row in rows.select("date").distinct().collect()]
-    if None in days:
-        raise ValueError("a row without a date belongs to no day")
-    return sorted(days)
-
-
-def gather_days(rows: DataFrame) -> DataFrame:
-    """Bring each date's rows together for writing; a large date is still split over many tasks."""
-    return rows.hint("rebalance", "date")
-
-
-class DayTable:
-    """Any table with a ``date`` column can be read; only one partitioned by it can be written."""
+class DayTable(Table):
+    """Any files with a ``date`` column can be read; only a folder partitioned by it can be written."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | None = None):
         self.spark = spark
@@ -55,24 +47,27 @@ class DayTable:
         self.file_format = file_format
         self.schema = schema
 
-    def days(self) -> list[dt.date]:
-        """The dates that have a folder, in order."""
-        names = [name for name in self._day_folders() if name != _NO_DAY]
-        return [dt.date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in names]
+    def is_same(self, other: Table) -> bool:
+        """True for the same folder, however its path is written."""
+        return isinstance(other, DayTable) and other.folder.uri == self.folder.uri
 
     def exists(self) -> bool:
         """True once anything was saved here, even a table without rows."""
         return bool(self._visible_names())
 
     def is_partitioned(self) -> bool:
-        """True if the table is stored by date."""
+        """True if there is a folder per date."""
         return bool(self._day_folders())
 
-    def read(self, days: Days | None = None, needs: StructType | None = None) -> DataFrame:
-        """The rows of these days (default: all), checked for the needed columns.
+    def days(self) -> list[dt.date]:
+        """The dates that have a folder, in order; plain files have to be read for theirs."""
+        folders = self._day_folders()
+        if not folders and self.exists():
+            return super().days()
+        return [dt.date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in folders if name != _NO_DAY]
 
-        Other days' folders aren't even listed. A column that only some of the days have is null on the rest.
-        """
+    def read(self, days: Days | None = None, needs: StructType | None = None) -> DataFrame:
+        """Other days' folders aren't even listed. A column that only some of the days have is null on the rest."""
         if self._unfinished():
             raise UnfinishedWriteError(f"{self.folder.uri}: wait for the job that writes it, or run that job again")
         reader = self.spark.read.format(self.file_format).option("mergeSchema", "true")
@@ -82,7 +77,8 @@ class DayTable:
         if days is None or not stored:
             rows = reader.load(self.folder.uri)
         else:
-            wanted = sorted({_folder_name(day) for day in days}.intersection(stored)) or stored[-1:]
+            # If none of the days is stored, the latest one lends its columns and the filter drops its rows.
+            wanted = sorted({_folder_name(day) for day in days}.intersection(stored)) or [_latest(stored)]
             rows = reader.option("basePath", self.folder.uri).load([f"{self.folder.uri}/{name}" for name in wanted])
         if stored:
             rows = rows.withColumn("date", F.col("date").cast("date"))
@@ -90,31 +86,27 @@ class DayTable:
             require_columns(rows, needs, self.folder.uri)
         return rows if days is None else rows.where(on_days(days))
 
-    def open_for_writing(self) -> DayTable:
+    def open_for_writing(self) -> Self:
         """Refuse a folder that holds anything but dates, and finish a rewrite that was cut short."""
-        if self._visible_names() != self._day_folders():
+        if not all(name.startswith(_DAY_PREFIX) for name in self._visible_names()):
             raise ValueError(f"{self.folder.uri} is not partitioned by date; copy it to a new table first")
         for pending in self._unfinished():
             self._publish(DayTable(self.spark, pending.uri, self.file_format, self.schema))
+            log.warning("finished an interrupted rewrite; %s is no longer needed", pending.uri)
         return self
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make a new table readable before it has any rows."""
         if not self.exists():
-            self._empty(_NO_DAY, schema)
+            self._save_no_rows(_NO_DAY, schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their dates."""
         self.open_for_writing()
         self._save(rows, "append")
-        self.create_if_missing(rows.schema)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must come from elsewhere, the table's whole content."""
-        self.replace_days(rows, self.open_for_writing().days())
 
     def replace_days(self, rows: DataFrame, days: Days = ()) -> None:
-        """Replace the dates in ``rows``, which must come from elsewhere; those of ``days`` without rows are emptied."""
+        """Replace the dates in ``rows``, which must come from elsewhere; any of ``days`` without rows is emptied."""
         self.open_for_writing()
         self._overwrite(rows, days)
 
@@ -124,7 +116,7 @@ class DayTable:
         pending = OwnFolder(self.folder / _PENDING, "rewrite")
         staged = DayTable(self.spark, pending.uri, self.file_format, rows.schema)
         try:
-            staged._overwrite(rows, set(days).intersection(self.days()))
+            staged._overwrite(rows, days)
         except Exception:
             pending.remove()
             raise
@@ -132,22 +124,12 @@ class DayTable:
         self._publish(staged)
         pending.remove()
 
-    def update(self, rows: DataFrame, where: Column, values: Mapping[str, Column]) -> None:
-        """Set columns where a condition holds, without a shuffle.
-
-        ``rows`` are whole days as read from this table, with all of its columns. Helper columns whose
-        names start with an underscore may be added for the expressions to use, and aren't saved.
-        """
-        changed = {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}
-        helpers = [name for name in rows.columns if name.startswith("_")]
-        self.rewrite_days(rows.withColumns(changed).drop(*helpers))
+    def write_back(self, rows: DataFrame, columns: Sequence[str], days: Days) -> None:
+        """The rows already are what their days must hold, so no join is needed."""
+        self.rewrite_days(rows)
 
     def upsert(self, updates: DataFrame, key: Sequence[str] = PAGE_DAY_KEY, days: Days | None = None) -> None:
-        """Write the columns of ``updates``, nulls included, into the rows with the same key.
-
-        Other columns and rows stay, and unknown keys are inserted with nulls in the other columns. ``key``
-        includes ``date`` and is unique in ``updates``. Passing all their ``days`` saves a pass over them.
-        """
+        """Only the dates in ``updates`` are read and rewritten. A column that the table lacks is added."""
         self.open_for_writing()
         if not self.exists():
             self._overwrite(gather_days(updates), ())
@@ -156,7 +138,9 @@ class DayTable:
         stored = self.read(days)
         shared = [field for field in updates.schema if field.name in key or field.name in stored.columns]
         require_columns(stored, StructType(shared), self.folder.uri)
-        merged = gather_days(upsert_columns(stored, updates, key))
+        merged = upsert_columns(stored, updates, key)
+        if len(days) > 1:
+            merged = gather_days(merged)
         if set(days).isdisjoint(self.days()):
             self._overwrite(merged, ())
         else:
@@ -179,35 +163,27 @@ class DayTable:
 
     def _overwrite(self, rows: DataFrame, days: Days) -> None:
         for day in set(days) - self._save(rows, "overwrite"):
-            self._empty(_folder_name(day), rows.schema)
-        self.create_if_missing(rows.schema)
-
-    def _empty(self, day_folder: str, schema: StructType) -> None:
-        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema if field.name != "date"]
-        no_rows = self.spark.range(0).select(*columns)
-        no_rows.write.format(self.file_format).mode("overwrite").save(f"{self.folder.uri}/{day_folder}")
+            self._save_no_rows(_folder_name(day), rows.schema)
 
     def _save(self, rows: DataFrame, mode: str) -> set[dt.date]:
+        """Write the rows into their dates' folders, and return those dates."""
         seen = Observation()
         writer = rows.observe(seen, F.collect_set("date").alias("days")).write.format(self.file_format)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("date").save(self.folder.uri)
-        return set(seen.get["days"])
+        days = set(seen.get["days"])
+        if not days:
+            self.create_if_missing(rows.schema)
+        return days
+
+    def _save_no_rows(self, day_folder: str, schema: StructType) -> None:
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema if field.name != "date"]
+        no_rows = self.spark.range(0).select(*columns)
+        no_rows.write.format(self.file_format).mode("overwrite").save(f"{self.folder.uri}/{day_folder}")
 
 
 def _folder_name(day: dt.date) -> str:
     return f"{_DAY_PREFIX}{day.isoformat()}"
 
 
-def upsert_columns(stored: DataFrame, updates: DataFrame, key: Sequence[str] = PAGE_DAY_KEY) -> DataFrame:
-    """``stored`` as it looks after the columns of ``updates`` were written into it by key."""
-    if set(stored.columns) <= set(updates.columns):
-        kept = stored.join(updates.select(*key), list(key), "left_anti")
-        return kept.unionByName(updates, allowMissingColumns=True)
-    written = [name for name in updates.columns if name not in key]
-    update = F.col("_update")
-    joined = stored.join(updates.select(*key, F.struct(*written).alias("_update")), list(key), "full")
-    values = {
-        name: F.when(update.isNotNull(), update[name]).otherwise(F.col(name) if name in stored.columns else None)
-        for name in written
-    }
-    return joined.withColumns(values).drop("_update")
+def _latest(day_folders: Sequence[str]) -> str:
+    return max(day_folders, key=lambda name: (name != _NO_DAY, name))

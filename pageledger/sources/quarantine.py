@@ -21,9 +21,12 @@ class Quarantine:
 
     def add(self, records: DataFrame) -> None:
         """Append the records that aren't there yet, each with a ``fingerprint`` of its content."""
+        is_new = not self.folder.names()
+        if not is_new and records.isEmpty():
+            return
         content = F.to_json(F.struct(*records.columns), _TO_THE_MICROSECOND)
         records = records.withColumn("fingerprint", F.sha2(content, 256)).dropDuplicates(["fingerprint"])
-        if self.folder.exists():
+        if not is_new:
             known = self.spark.read.schema("fingerprint string").parquet(self.folder.uri)
             records = records.join(known, "fingerprint", "left_anti").select(*records.columns)
         records.write.mode("append").parquet(self.folder.uri)

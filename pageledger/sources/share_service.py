@@ -86,4 +86,5 @@ class ShareService:
             for batch in batches:
                 answers = pa.RecordBatch.from_pylist(list(pool.map(self.ask, batch["body"].to_pylist())), _ANSWER)
                 asked = batch.drop_columns("body")
-                yield pa.RecordBatch.from_arrays(asked.columns + answers.columns, asked.column_names + answers.column_names)
+                names = asked.column_names + answers.column_names
+                yield pa.RecordBatch.from_arrays(asked.columns + answers.columns, names)

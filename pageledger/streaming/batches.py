@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pageledger.plans.days import Days
 from pageledger.plans.scratch import scratch_folder, scratch_path
-from pageledger.sources.day_table import Days
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -38,7 +38,9 @@ class Batch:
     days: Days
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, every: str | None
+) -> StreamingQuery:
     """Start the stream and call ``handle`` for each batch that has rows.
 
     The batch is saved in the shared folder first and read back in the caller's session. It can then be
@@ -58,4 +60,10 @@ def for_each_batch(stream: DataFrame, handle: Callable[[Batch], None], checkpoin
             folder.remove()
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return stream.writeStream.outputMode("update").foreachBatch(save_and_handle).trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(save_and_handle)
+        .trigger(**trigger)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pageledger.jobs.tables import DayTableOrPath, open_day_table
 from pageledger.operators import share_counts
 from pageledger.operators.allocation import allocate_revenue, with_rev
 from pageledger.operators.column_writes import WRITABLE, apply_versioned_writes, has_key, latest_cells
 from pageledger.operators.impressions import tag_totals
-from pageledger.plans.scratch import materialize, materialize_and_measure
-from pageledger.schemas import COLUMN_WRITE, PAGE_DAY, SHARE_RESPONSE, page_day_columns, require_columns
+from pageledger.plans.days import distinct_days, gather_days
+from pageledger.plans.lookups import Lookup
+from pageledger.plans.scratch import materialize
+from pageledger.schemas import COLUMN_WRITE, PAGE_DAY, PAGE_DAY_KEY, SHARE_RESPONSE, page_day_columns, require_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.day_table import DayTable, gather_days
 from pageledger.sources.folders import Folder
 from pageledger.sources.quarantine import Quarantine
 from pageledger.streaming.batches import Batch, for_each_batch
@@ -21,14 +25,16 @@ from pageledger.streaming.batches import Batch, for_each_batch
 _HISTORY_ALLOCATED = "history-allocated"
 
 
-def keep_tag_totals(page_days: DataFrame, totals_table: str, *, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_tag_totals(
+    page_days: DataFrame, totals_table: DayTableOrPath, *, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``total`` and ``pages`` per date and tag current while page-days arrive.
 
     Spark holds the running sums and emits those that changed, so the table only ever receives whole totals.
     """
     require_columns(page_days, page_day_columns("tags", "pif", "pi"), "page-day stream")
     totals = tag_totals(page_days).withColumnRenamed("page_days", "pages")
-    table = DayTable(page_days.sparkSession, totals_table).open_for_writing()
+    table = open_day_table(page_days.sparkSession, totals_table)
     table.create_if_missing(totals.schema)
 
     def upsert(batch: Batch) -> None:
@@ -38,27 +44,27 @@ def keep_tag_totals(page_days: DataFrame, totals_table: str, *, checkpoint: str,
 
 
 def keep_applying_writes(
-    writes: DataFrame, table: str, *, quarantine_folder: str, checkpoint: str, every: str | None = None
+    writes: DataFrame, table: DayTableOrPath, *, quarantine_folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert column writes into a table, which may be new, as they arrive; those without a key are set aside.
 
     The table gains a version beside each written column, so that an older write never overwrites a newer cell.
     """
     require_columns(writes, COLUMN_WRITE, "write stream")
-    page_days = DayTable(writes.sparkSession, table).open_for_writing()
+    page_days = open_day_table(writes.sparkSession, table)
     quarantine = Quarantine(writes.sparkSession, quarantine_folder, beside=page_days.folder)
 
     def merge(batch: Batch) -> None:
         quarantine.add(batch.rows.where(~has_key()))
         stored = page_days.read(batch.days, page_day_columns(*WRITABLE))
-        page_days.rewrite_days(gather_days(apply_versioned_writes(stored, batch.rows)))
+        page_days.rewrite_days(apply_versioned_writes(stored, batch.rows))
 
     page_days.create_if_missing(latest_cells(writes).schema)
     return for_each_batch(writes, merge, checkpoint, every)
 
 
 def keep_revenue_current(
-    writes: DataFrame, table: str, *, campaigns: CampaignSource, checkpoint: str, every: str | None = None
+    writes: DataFrame, table: DayTableOrPath, *, campaigns: CampaignSource, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Apply column writes as they arrive, and allocate each date they touch again as a whole.
 
@@ -67,14 +73,13 @@ def keep_revenue_current(
     """
     spark = writes.sparkSession
     require_columns(writes, COLUMN_WRITE, "write stream")
-    campaigns, page_days = load_campaigns(spark, campaigns), DayTable(spark, table).open_for_writing()
+    campaigns, page_days = load_campaigns(spark, campaigns), open_day_table(spark, table)
 
     def save_with_revenue(rows: DataFrame) -> None:
         page_days.rewrite_days(with_rev(allocate_revenue(rows, campaigns, clear_earlier=True)))
 
     def merge(batch: Batch) -> None:
-        corrected = apply_versioned_writes(page_days.read(batch.days, PAGE_DAY), batch.rows)
-        save_with_revenue(materialize(gather_days(corrected)))
+        save_with_revenue(materialize(apply_versioned_writes(page_days.read(batch.days, PAGE_DAY), batch.rows)))
 
     progress = Folder(spark, checkpoint)
     if not (progress / _HISTORY_ALLOCATED).exists():
@@ -84,7 +89,12 @@ def keep_revenue_current(
 
 
 def keep_enriching(
-    responses: DataFrame, table: str, *, applied_table: str, checkpoint: str, every: str | None = None
+    responses: DataFrame,
+    table: DayTableOrPath,
+    *,
+    applied_table: DayTableOrPath,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Put each url's latest usable count, and the marker tag, on its newest page-day as responses land.
 
@@ -93,21 +103,27 @@ def keep_enriching(
     """
     spark = responses.sparkSession
     require_columns(responses, SHARE_RESPONSE, "response stream")
-    page_days, applied = (DayTable(spark, path).open_for_writing() for path in (table, applied_table))
+    page_days, applied = open_day_table(spark, table), open_day_table(spark, applied_table)
     needed = page_day_columns("counts", "tags")
+    winners = share_counts.latest_counts(responses)
+
+    # The stream is the table's only writer and adds no rows, so one pass over the keys serves all batches.
+    @functools.cache
+    def newest_dates() -> DataFrame:
+        return materialize(page_days.read(needs=needed).groupBy("url").agg(F.max("date").alias("date")))
 
     def enrich(batch: Batch) -> None:
-        dated = page_days.read(needs=needed).select("url", "date").join(batch.rows, "url")
-        newest = dated.groupBy(*batch.rows.columns).agg(F.max("date").alias("date"))
-        counts, measured = materialize_and_measure(newest, days=F.collect_set("date"))
-        if measured["days"]:
-            found = share_counts.with_found_shares(page_days.read(measured["days"], needed), counts)
-            page_days.update(gather_days(found), share_counts.was_found(), share_counts.enriched_values())
-        applied.append(gather_days(counts))
+        counts = Lookup.of(batch.rows.join(newest_dates(), "url"))
+        stored = page_days.read(distinct_days(counts.rows), needed)
+        enriched = share_counts.apply_counts(stored, counts.join_side, PAGE_DAY_KEY).drop("enriched")
+        page_days.rewrite_days(enriched if counts.is_small else gather_days(enriched))
+        applied.append(gather_days(counts.rows))
 
-    return for_each_batch(share_counts.latest_counts(responses), enrich, checkpoint, every)
+    applied.create_if_missing(winners.withColumn("date", F.lit(None).cast("date")).schema)
+    return for_each_batch(winners, enrich, checkpoint, every)
 
 
 def applied_responses(applied: DataFrame) -> DataFrame:
     """From the log that ``keep_enriching`` writes: the ``request_id`` behind each enriched page-day's count."""
-    return applied.groupBy("url", "date").agg(F.max_by("request_id", F.struct("received_at", "request_id")).alias("request_id"))
+    winner = F.max_by("request_id", F.struct("received_at", "request_id"))
+    return applied.groupBy(*PAGE_DAY_KEY).agg(winner.alias("request_id"))

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pageledger.jobs.tables import DayTableOrPath, as_table, open_day_table
 from pageledger.operators import service_health
+from pageledger.plans.days import gather_days
 from pageledger.schemas import SHARE_REQUEST, SHARE_RESPONSE, require_columns
-from pageledger.sources.day_table import DayTable, gather_days
+from pageledger.sources.day_table import DayTable
 from pageledger.streaming.batches import Batch, for_each_batch
 
 
 def keep_call_verdicts(
-    requests: DataFrame, responses: DataFrame, verdict_table: str, *, checkpoint: str, every: str | None = None
+    requests: DataFrame,
+    responses: DataFrame,
+    verdict_table: DayTableOrPath,
+    *,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep one verdict per request on whether it was answered in time.
 
@@ -28,20 +35,26 @@ def keep_call_verdicts(
     return _keep_days_derived(events, service_health.call_verdicts, verdict_table, checkpoint, every)
 
 
-def keep_health_windows(responses: DataFrame, window_table: str, *, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_health_windows(
+    responses: DataFrame, window_table: DayTableOrPath, *, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the service's failure counts per sliding hour current, counting each response once."""
     events = service_health.response_events(require_columns(responses, SHARE_RESPONSE, "response stream"))
     return _keep_days_derived(events, service_health.health_windows, window_table, checkpoint, every)
 
 
 def _keep_days_derived(
-    events: DataFrame, derive: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, every: str | None
+    events: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    table: DayTableOrPath,
+    checkpoint: str,
+    every: str | None,
 ) -> StreamingQuery:
     """Log the events by day beside the checkpoint, and derive the days that a batch touches afresh.
 
     ``derive`` ignores repeated events, which also covers a batch that is logged twice.
     """
-    output = DayTable(events.sparkSession, table).open_for_writing()
+    output = open_day_table(events.sparkSession, table)
     logged = DayTable(events.sparkSession, f"{checkpoint}/events", schema=events.schema)
 
     def refresh(batch: Batch) -> None:
@@ -52,7 +65,9 @@ def _keep_days_derived(
     return for_each_batch(events, refresh, checkpoint, every)
 
 
-def keep_bursts(requests: DataFrame, burst_table: str, *, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def keep_bursts(
+    requests: DataFrame, burst_table: DayTableOrPath, *, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each url's bursts of requests current; a late request may lengthen a burst or unite two.
 
     Bursts are filed under the date of their last request, so a batch reads none that ended well before its
@@ -60,10 +75,11 @@ def keep_bursts(requests: DataFrame, burst_table: str, *, checkpoint: str, every
     Counts add up, so rows carry the number of the batch that wrote them, and a repeated batch is skipped.
     """
     require_columns(requests, SHARE_REQUEST, "request stream")
-    table = DayTable(requests.sparkSession, burst_table).open_for_writing()
+    table = open_day_table(requests.sparkSession, burst_table)
 
     def filed(bursts: DataFrame, batch_number: int) -> DataFrame:
-        return bursts.withColumns({"batch": F.lit(batch_number).cast("bigint"), "date": F.col("last_sent_at").cast("date")})
+        last_day = F.col("last_sent_at").cast("date")
+        return bursts.withColumns({"batch": F.lit(batch_number).cast("bigint"), "date": last_day})
 
     def merge(batch: Batch) -> None:
         days = [day for day in table.days() if day >= min(batch.days) - dt.timedelta(days=1)]
@@ -76,6 +92,6 @@ def keep_bursts(requests: DataFrame, burst_table: str, *, checkpoint: str, every
     return for_each_batch(requests.withColumn("date", F.col("sent_at").cast("date")), merge, checkpoint, every)
 
 
-def read_bursts(spark: SparkSession, burst_table: str) -> DataFrame:
+def read_bursts(spark: SparkSession, burst_table: DayTableOrPath) -> DataFrame:
     """The bursts of at least two requests in a table kept by ``keep_bursts``."""
-    return DayTable(spark, burst_table).read().where(F.col("requests") > 1).drop("batch", "date")
+    return as_table(spark, burst_table).read().where(F.col("requests") > 1).drop("batch", "date")
