@@ -1,48 +1,47 @@
-"""One local Spark session for all tests, and the sample tables."""
+"""One local Spark session for all tests, and the tables that they share."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from pageledger.plans.lookups import BROADCAST_LIMIT_SETTING, SHORT_LIST_SETTING
 from pageledger.session import build_session
-
-pytest.register_assert_rewrite("tests.compare")
-
-LOCAL_SETTINGS = {
-    "spark.master": "local[*]",
-    "spark.driver.memory": "4g",
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
-}
-# Under these, even a few rows take the plans that are meant for inputs too large to broadcast.
-NOTHING_IS_SMALL = {
-    BROADCAST_LIMIT_SETTING: "-1",
-    SHORT_LIST_SETTING: "0",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import odd_tables
+from tests.support.settings import LOCAL, NOTHING_IS_SMALL
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("pageledger-tests", LOCAL_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("pageledger-tests", LOCAL | shared)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    """The folder that holds the sample tables in several sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list[dict]]:
+    """The rows of the odd tables, by table name."""
+    return odd_tables.make_rows()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(odd_rows: dict[str, list[dict]], tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the odd tables."""
+    return odd_tables.save(tmp_path_factory.mktemp("odd"), odd_rows)
+
+
 @pytest.fixture
-def settings(spark: SparkSession) -> Iterator:
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """A function that changes session settings until the test ends."""
     before = {}
 
@@ -60,7 +59,7 @@ def settings(spark: SparkSession) -> Iterator:
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
-def either_plan(request: pytest.FixtureRequest, settings) -> None:
+def either_plan(request: pytest.FixtureRequest, settings: Callable[[dict[str, str]], None]) -> None:
     """Run a test with the plans for small sides, and again with those for large ones."""
     if request.param == "shuffle":
         settings(NOTHING_IS_SMALL)

@@ -9,21 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "url_day",
-    "url_day_mirror",
-    "url_day_writes",
-    "url_day_dump",
-    "share_requests",
-    "share_responses",
-    "campaigns",
-    "campaigns_revised",
-)
+from tests.support.odd_tables import SCHEMAS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
+    """The statement's result, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
@@ -47,5 +39,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             raise AssertionError(f"{name}: {ours} != {theirs}")
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(data_dir, statement))
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after an action on the frame, both as first planned and as finally run."""
+    return result._jdf.queryExecution().executedPlan().toString()

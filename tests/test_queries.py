@@ -1,21 +1,71 @@
-"""Every query that SQL can state gives the same rows as that SQL in DuckDB."""
+"""Every ready-made query on sample, odd and empty tables: it runs, plans soundly and agrees with its SQL."""
 
 from __future__ import annotations
 
+import inspect
+import re
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from pageledger.queries.catalog import all_queries
+from tests.support import odd_tables
+from tests.support.compare import assert_same_table, physical_plan, run_sql
+from tests.support.settings import NOTHING_IS_SMALL
+
+QUERIES = all_queries()
+# The odd tables are run a second time with the plans for large inputs, in a zone with daylight saving time.
+SESSION_SETTINGS = {"odd-shuffled": {**NOTHING_IS_SMALL, "spark.sql.session.timeZone": "Australia/Sydney"}}
+CASES = [(tables, name) for tables in ("sample", "odd", "odd-shuffled", "empty") for name in QUERIES]
+
+# Joins of everything with everything, and Python called row by row.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
+
+def sql_of(query: Callable[..., DataFrame]) -> str | None:
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+@pytest.fixture(scope="module")
+def folders(data_root, odd_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = odd_tables.save(tmp_path_factory.mktemp("empty"), {})
+    return {"sample": str(data_root / "sf0.001"), "odd": odd_dir, "odd-shuffled": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(request: pytest.FixtureRequest, spark: SparkSession, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """All selected cases, started side by side: a query on such small tables leaves most cores idle."""
+
+    def run(tables: str, name: str) -> tuple[pa.Table, str]:
+        session = spark.newSession()
+        for setting, value in SESSION_SETTINGS.get(tables, {}).items():
+            session.conf.set(setting, value)
+        result = QUERIES[name](session, folders[tables])
+        return result.toArrow(), physical_plan(result)
+
+    # PySpark sets up its callbacks on first use, which two threads must not do at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-from pageledger.queries import campaigns, estimates, pages, revenue, shares, streams, tags, upkeep
-from tests.compare import assert_matches_sql
 
-STATED_QUERIES = [
-    pytest.param(getattr(module, name.removesuffix("_SQL").lower()), statement, id=name.removesuffix("_SQL").lower())
-    for module in (campaigns, estimates, pages, revenue, shares, streams, tags, upkeep)
-    for name, statement in vars(module).items()
-    if name.endswith("_SQL")
-]
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(runs, folders, tables, name):
+    result, plan = runs.pop((tables, name)).result()
+    assert not UNSCALABLE.search(plan)
+    assert result.num_rows > 0 or tables == "empty"
+    if tables == "odd-shuffled" and name != "approx_heavy_tags":
+        assert "BroadcastExchange" not in plan, "only a fixed number of hash buckets may be broadcast unmeasured"
+    if statement := sql_of(QUERIES[name]):
+        assert_same_table(result, run_sql(folders[tables], statement))
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED_QUERIES)
-def test_query_agrees_with_its_sql(spark, data_root, query, statement):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_every_sql_statement_belongs_to_a_query():
+    modules = {inspect.getmodule(query) for query in QUERIES.values()}
+    stated = {name for module in modules for name in vars(module) if name.endswith("_SQL")}
+    assert stated == {f"{name.upper()}_SQL" for name, query in QUERIES.items() if sql_of(query)}
