@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a one-element array of variants, or an empty or null array if it isn't valid JSON.
+def with_document(rows: DataFrame, text: Column, into: str) -> DataFrame:
+    """Add the text as a variant, or null if it isn't valid JSON as a whole.
 
     Spark's parser stops after the first value and would accept ``[1] and more``. The text is
     therefore parsed inside a list that ends with the text's own hash: only a text that is exactly
     one JSON value leaves that hash in second place. An object that names a member twice has no
     defined meaning and counts as invalid.
-
-    Pass the result to ``explode_outer``. That also keeps the optimizer from copying the parse into
-    every filter and expression that looks at the value.
     """
     seal = F.xxhash64(text).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))).cast("array<variant>")
-    sealed = F.filter(F.array(items), lambda found: F.get(found, 1).try_cast("string") == seal)
-    return F.transform(sealed, lambda found: found[0])
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    document = F.when(F.try_variant_get(into, "$[1]", "string") == seal, value_at(into, "$[0]"))
+    # Exploding one element keeps the optimizer from copying the parse into every filter on the document.
+    return rows.withColumn(into, sealed).withColumn(into, F.explode_outer(F.array(document)))
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -28,8 +26,19 @@ def value_at(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, path, "variant")
 
 
-def _kind_is(value: Column, pattern: str) -> Column:
-    return F.coalesce(F.schema_of_variant(value).rlike(f"^({pattern})"), F.lit(False))
+def elements(value: Column) -> Column:
+    """A JSON array as an array of variants; null for any other value."""
+    return value.try_cast("array<variant>")
+
+
+def members(value: Column) -> Column:
+    """A JSON object as a map of variants; null for any other value."""
+    return value.try_cast("map<string,variant>")
+
+
+def _kind_is(value: Column, *kinds: str) -> Column:
+    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.coalesce(kind.isin(*kinds), F.lit(False))
 
 
 def is_absent(value: Column) -> Column:
@@ -49,9 +58,4 @@ def is_integer(value: Column) -> Column:
 
 def is_number(value: Column) -> Column:
     """True for any JSON number."""
-    return _kind_is(value, "BIGINT|DECIMAL|DOUBLE")
-
-
-def is_object(value: Column) -> Column:
-    """True for a JSON object."""
-    return value.try_cast("map<string,variant>").isNotNull()
+    return _kind_is(value, "BIGINT", "DECIMAL", "DOUBLE")

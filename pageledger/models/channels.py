@@ -12,6 +12,7 @@ from pageledger.functions import urls
 from pageledger.functions.tags import CHANNEL_PREFIX, tags_starting_with
 from pageledger.models.holdout import is_train, subset
 from pageledger.plans.scratch import materialize_and_measure
+from pageledger.plans.url_keys import aggregate_per_url
 
 # The model has one weight per channel and word; the vocabulary gets whatever room the channels leave.
 MODEL_WEIGHTS = 2_000_000
@@ -25,7 +26,7 @@ def predict_channels(page_days: DataFrame) -> DataFrame:
     to learn from, the prediction is null.
     """
     latest_channels = tags_starting_with(CHANNEL_PREFIX, F.max_by("tags", "date"))
-    latest = page_days.groupBy("url").agg(latest_channels.alias("channels"))
+    latest = aggregate_per_url(page_days, latest_channels.alias("channels"))
     labelled = latest.where(F.size("channels") <= 1).select("url", F.get("channels", 0).alias("actual"))
     pages, measured = materialize_and_measure(
         labelled.select("url", subset("actual").alias("subset"), "actual", urls.words().alias("words")),

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.functions.maps import present, sum_counts
-from pageledger.functions.tags import tag_set
 from pageledger.models.holdout import is_train, subset
+from pageledger.operators.page_history import all_tags
 from pageledger.operators.share_counts import SHARES_KEY, latest_counts
 from pageledger.plans.scratch import materialize_and_measure
+from pageledger.plans.url_keys import aggregate_per_url
 
 # The most common tags each get a weight of their own.
 TAG_FEATURES = 64
@@ -38,9 +39,8 @@ def estimate_share_counts(page_days: DataFrame, responses: DataFrame) -> DataFra
     looked-up count, and predicts no more than the largest count it learnt from.
     """
     traffic = _traffic_features()
-    described = page_days.groupBy("url").agg(
-        *[value.alias(name) for name, value in traffic.items()], tag_set(F.flatten(F.collect_set("tags"))).alias("tags")
-    )
+    figures = [value.alias(name) for name, value in traffic.items()]
+    described = aggregate_per_url(page_days, *figures, all_tags().alias("tags"))
     counts = latest_counts(responses).where(F.col("shares") >= 0).select("url", F.col("shares").alias("actual"))
     pages, measured = materialize_and_measure(
         described.join(counts, "url", "left").withColumns({"subset": subset("actual"), "label": F.log1p("actual")}),

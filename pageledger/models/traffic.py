@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pageledger.functions.dates import Day, date_literal
 from pageledger.functions.tags import CHANNEL_PREFIX, tag_set
 from pageledger.operators.impressions import daily_impressions
+from pageledger.plans.url_keys import per_url, with_url_hash
 
 _SATURDAY = 5
 
@@ -45,9 +46,10 @@ def forecast_channels(page_days: DataFrame, first_day: Day, horizon_days: int =
 def fit_decay(page_days: DataFrame, min_points: int = 30) -> DataFrame:
     """Per tag, the power law of impressions against a page's age: the value at age 0 and the part left at age 7."""
     # A url has one row per date, so the calendar bounds this window.
-    age = F.datediff("date", F.min("date").over(Window.partitionBy("url")))
+    age = F.datediff("date", F.min("date").over(per_url()))
     points = (
-        page_days.select("pi", "tags", age.alias("age"))
+        with_url_hash(page_days)
+        .select("pi", "tags", age.alias("age"))
         .where(F.col("pi") > 0)
         .select("tags", F.log1p("age").alias("x"), F.log("pi").alias("y"))
         .withColumn("tag", F.explode(tag_set()))

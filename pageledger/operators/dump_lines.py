@@ -27,30 +27,26 @@ def _all(values: Column, fits: Callable[[Column], Column]) -> Column:
     return F.coalesce(F.forall(values, lambda value: json.is_absent(value) | fits(value)), F.lit(False))
 
 
-def _members(value: Column) -> Column:
-    return F.map_values(value.try_cast("map<string,variant>"))
-
-
 _FITS: dict[str, Callable[[Column], Column]] = {
-    "tags": lambda value: _all(value.try_cast("array<variant>"), json.is_string),
-    "revs": lambda value: _all(_members(value), json.is_number),
+    "tags": lambda value: _all(json.elements(value), json.is_string),
+    "revs": lambda value: _all(F.map_values(json.members(value)), json.is_number),
     "rev": json.is_number,
     "pic": json.is_number,
     "pif": json.is_number,
     "pi": lambda value: json.is_integer(value) & value.try_cast("int").isNotNull(),
-    "counts": lambda value: _all(_members(value), json.is_integer),
+    "counts": lambda value: _all(F.map_values(json.members(value)), json.is_integer),
 }
 
 
 def _first_fault() -> Column:
-    """What is wrong with a ``document`` whose members stand beside it as columns; null if nothing is."""
+    """What is wrong with a line whose ``members`` also stand beside it as columns; null if nothing is."""
     url, date = F.col("url"), F.col("date")
     day_text = F.when(json.is_string(date), date.cast("string"))
     has_url = json.is_string(url) & (url.cast("string") != "")
     has_day = F.coalesce(day_text.rlike(_DAY_PATTERN) & day_text.try_cast("date").isNotNull(), F.lit(False))
     values_fit = [json.is_absent(F.col(name)) | fits(F.col(name)) for name, fits in _FITS.items()]
     return (
-        F.when(~json.is_object(F.col("document")), MALFORMED)
+        F.when(F.col("members").isNull(), MALFORMED)
         .when(~(has_url & has_day), BAD_KEY)
         .when(~reduce(operator.and_, values_fit), BAD_VALUE)
     )
@@ -66,8 +62,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     faultless = F.col("fault").isNull()
     typed = [F.when(faultless, F.col(field.name).try_cast(field.dataType)).alias(field.name) for field in PAGE_DAY]
     return (
-        lines.select("line_no", "line", F.explode_outer(json.parse_document(F.col("line"))).alias("document"))
-        .withColumns({name: json.value_at("document", f"$.{name}") for name in PAGE_DAY.names})
+        json.with_document(lines.select("line_no", "line"), F.col("line"), "document")
+        .withColumn("members", json.members(F.col("document")))
+        .withColumns({name: F.col("members")[name] for name in PAGE_DAY.names})
         .withColumn("fault", _first_fault())
         .select("line_no", "fault", F.when(~faultless, F.col("line")).alias("line"), *typed)
     )

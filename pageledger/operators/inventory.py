@@ -91,7 +91,8 @@ def overlapping_campaigns(page_days: DataFrame, campaigns: DataFrame) -> DataFra
 
 def near_miss_tags(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Page tags that are one slip away from a campaign's tag, with the page-days that miss it for that."""
-    lookalikes = similar_tags(campaigns.select("tag"), by_tag(page_days).select("tag")).toDF("campaign_tag", "tag")
+    page_tags = page_days.select(F.explode("tags").alias("tag"))
+    lookalikes = similar_tags(campaigns.select("tag"), page_tags).toDF("campaign_tag", "tag")
     return (
         by_tag(page_days, "tags")
         .join(broadcast_if_small(lookalikes), "tag")
@@ -107,7 +108,9 @@ def similar_tags(wanted: DataFrame, found: DataFrame) -> DataFrame:
     Two such texts become equal when at most one character is left out of each, so those variants serve
     as join keys and no tag is compared with all the others.
     """
-    wanted, found = (side.distinct().withColumn("plain", plain_form("tag")) for side in (wanted, found))
+    # Left in one plan with what follows, the plain form would be worked out for every repeat of a tag.
+    distinct = wanted.distinct(), materialize(found.distinct())
+    wanted, found = (side.withColumn("plain", plain_form("tag")) for side in distinct)
     length = F.length("plain")
     fitting_lengths = wanted.select(F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
     found = found.withColumn("length", length).join(fitting_lengths, "length", "left_semi")

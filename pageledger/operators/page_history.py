@@ -1,22 +1,26 @@
 """What happened to a page over its life.
 
-The windows here are per url. A url has at most one row per date, so the calendar bounds them.
+The windows and lists here are per url. A url has at most one row per date, so the calendar bounds them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.functions.money import weight
 from pageledger.functions.tags import has_tag, is_untagged, tag_set
+from pageledger.plans.url_keys import aggregate_per_url, per_url, with_url_hash
 
 
 def lifetime_tags(page_days: DataFrame) -> DataFrame:
     """One row per url with the set of all ``tags`` it ever carried."""
-    # Tags seldom change from day to day, so most rows fall away before any list is built.
-    versions = page_days.select("url", "tags").distinct()
-    return versions.groupBy("url").agg(tag_set(F.flatten(F.collect_list("tags"))).alias("tags"))
+    return aggregate_per_url(page_days, all_tags().alias("tags"))
+
+
+def all_tags() -> Column:
+    """The aggregate behind ``lifetime_tags``. Tags seldom change from day to day, so few arrays are kept."""
+    return tag_set(F.flatten(F.collect_set("tags")))
 
 
 def untagged_backlog(page_days: DataFrame) -> DataFrame:
@@ -39,11 +43,9 @@ def untagged_backlog(page_days: DataFrame) -> DataFrame:
 
 def tag_spells(page_days: DataFrame) -> DataFrame:
     """Per url and tag, each unbroken run of page-days that carry it. Only a row without the tag breaks a run."""
-    timeline = Window.partitionBy("url").orderBy("date")
-    neighbours = page_days.select(
-        "url",
-        "date",
-        "tags",
+    timeline = per_url().orderBy("date")
+    neighbours = with_url_hash(page_days.select("url", "date", "tags")).select(
+        "*",
         F.row_number().over(timeline).alias("row"),
         F.lag("tags").over(timeline).alias("tags_before"),
         F.lead("tags").over(timeline).alias("tags_after"),
@@ -57,7 +59,7 @@ def tag_spells(page_days: DataFrame) -> DataFrame:
     )
     # Only a run's first and last rows are left, so a run ends on its first row or on the next one.
     here = F.struct("date", "row", "next_date")
-    end = F.when(closes, here).otherwise(F.lead(here).over(Window.partitionBy("url", "tag").orderBy("date")))
+    end = F.when(closes, here).otherwise(F.lead(here).over(per_url("tag").orderBy("date")))
     return (
         borders.withColumn("end", end)
         .where(opens)
@@ -76,11 +78,11 @@ def traffic_spikes(
     page_days: DataFrame, look_back_days: int = 7, min_history: int = 3, min_impressions: int = 100, factor: float = 5.0
 ) -> DataFrame:
     """Page-days whose impressions reach ``factor`` times the page's median over the days before."""
-    days_before = Window.partitionBy("url").orderBy(F.unix_date("date")).rangeBetween(-look_back_days, -1)
+    days_before = per_url().orderBy(F.unix_date("date")).rangeBetween(-look_back_days, -1)
     history, length = F.sort_array("history"), F.size("history")
     lower, upper = (F.get(history, F.shiftright(place, 1)).cast("double") for place in (length - 1, length))
     return (
-        page_days.where(F.col("pi") >= 0)
+        with_url_hash(page_days.where(F.col("pi") >= 0))
         .select("url", "date", "pi", F.collect_list("pi").over(days_before).alias("history"))
         .where((F.col("pi") >= min_impressions) & (length >= min_history))
         .withColumns({"history_days": length.cast("bigint"), "baseline": (lower + upper) / 2})
@@ -93,10 +95,10 @@ def counter_gains(page_days: DataFrame) -> DataFrame:
     """Each reading of a running counter with its gain over the highest earlier one, so a dip isn't counted twice."""
     value = F.col("count_value")
     entries = page_days.select("url", "date", F.explode("counts").alias("count_key", "count_value"))
-    series = Window.partitionBy("url", "count_key").orderBy("date")
+    series = per_url("count_key").orderBy("date")
     highest_before = F.max(value).over(series.rowsBetween(Window.unboundedPreceding, -1))
-    return entries.where(value.isNotNull()).select(
-        "*",
+    return with_url_hash(entries.where(value.isNotNull())).select(
+        *entries.columns,
         (F.greatest(value, highest_before) - highest_before).alias("gain"),
         F.datediff("date", F.lag("date").over(series)).alias("days_since"),
         F.coalesce(value < F.lag(value).over(series), F.lit(False)).alias("dropped"),

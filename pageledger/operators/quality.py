@@ -12,6 +12,7 @@ from pageledger.functions.tags import has_tag, is_untagged, tag_set
 from pageledger.operators.impressions import PROCESSED, UNTAGGED
 from pageledger.plans.lookups import Lookup, broadcast_if_small, is_short_list, with_matches
 from pageledger.plans.scratch import materialize
+from pageledger.plans.url_keys import full_join
 from pageledger.schemas import PAGE_DAY, PAGE_DAY_KEY, page_day_columns, require_columns
 
 
@@ -59,8 +60,10 @@ def differences(source: DataFrame, copy: DataFrame) -> DataFrame:
     Collections compare by content: neither order nor null against empty makes a difference.
     """
     compared = [name for name in PAGE_DAY.names if name not in PAGE_DAY_KEY]
-    paired = source.select(*PAGE_DAY_KEY, F.struct(*compared).alias("source")).join(
-        copy.select(*PAGE_DAY_KEY, F.struct(*compared).alias("copy")), list(PAGE_DAY_KEY), "full"
+    paired = full_join(
+        source.select(*PAGE_DAY_KEY, F.struct(*compared).alias("source")),
+        copy.select(*PAGE_DAY_KEY, F.struct(*compared).alias("copy")),
+        PAGE_DAY_KEY,
     )
     ours, theirs = F.col("source"), F.col("copy")
     unequal = [F.when(~_content(ours, name).eqNullSafe(_content(theirs, name)), name) for name in compared]

@@ -12,6 +12,7 @@ from pageledger.functions.maps import overlay
 from pageledger.functions.money import weight
 from pageledger.functions.tags import add_tag, has_tag
 from pageledger.plans.updates import set_where
+from pageledger.plans.url_keys import per_url, with_url_hash
 
 # The counter that holds the looked-up count, and the tag that marks a page as looked up.
 SHARES_KEY = "gp_shares"
@@ -43,7 +44,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     count belongs) or ``ok``. Only the last has counts; ``whole_shares`` is the count without its fraction.
     """
     body = F.when(~is_http_error(), F.col("body"))
-    parsed = responses.withColumn("_document", F.explode_outer(json_values.parse_document(body)))
+    parsed = json_values.with_document(responses, body, "_document")
     count = json_values.value_at("_document", COUNT_PATH)
     number = F.when(json_values.is_number(count), count)
     outcome = (
@@ -104,9 +105,10 @@ def counts_as_of(page_days: DataFrame, responses: DataFrame) -> DataFrame:
     )
     timeline = readings.unionByName(page_days.select("url", "date"), allowMissingColumns=True)
     is_page_day = F.col("reading").isNull()
-    so_far = Window.partitionBy("url").orderBy("date", is_page_day).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = per_url().orderBy("date", is_page_day).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        timeline.withColumn("known", F.last("reading", ignorenulls=True).over(so_far))
+        with_url_hash(timeline)
+        .withColumn("known", F.last("reading", ignorenulls=True).over(so_far))
         .where(is_page_day)
         .select(
             "url",

@@ -12,7 +12,7 @@ from pageledger.operators.impressions import by_tag
 from pageledger.operators.inventory import with_covering_names
 from pageledger.plans.scratch import materialize
 
-# 2^13 registers take 4 KB and have a standard error of about 1.2%; small sets are held almost exactly.
+# 2^13 registers take 8 KB and have a standard error of about 1.2%; small sets are held almost exactly.
 SKETCH_BITS = 13
 QUANTILE_ACCURACY = 2000
 HASH_BUCKETS = 8192

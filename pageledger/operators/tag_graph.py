@@ -14,6 +14,7 @@ from pageledger.plans.components import connected_components
 from pageledger.plans.lookups import Lookup, broadcast_if_small, fits_broadcast, row_bytes
 from pageledger.plans.pairs import member_pairs
 from pageledger.plans.scratch import materialize, materialize_and_measure
+from pageledger.plans.url_keys import aggregate_per_url
 
 
 def _links(pages: DataFrame) -> DataFrame:
@@ -27,12 +28,8 @@ def tag_sizes(pages: DataFrame) -> Lookup:
 
 def tags_together(pages: DataFrame, sizes: Lookup, min_pages: int) -> DataFrame:
     """The pairs of tags with at least ``min_pages`` pages in common. Rarer tags are dropped before pairing."""
-    frequent = (
-        _links(pages)
-        .join(sizes.join_side.where(F.col("pages") >= min_pages), "tag")
-        .groupBy("url")
-        .agg(F.sort_array(F.collect_list(F.struct("tag", "pages"))).alias("tags"))
-    )
+    links = _links(pages).join(sizes.join_side.where(F.col("pages") >= min_pages), "tag")
+    frequent = aggregate_per_url(links, F.sort_array(F.collect_list(F.struct("tag", "pages"))).alias("tags"))
     return (
         member_pairs(frequent.drop("url"), "tags")
         .select("first.*", "second.*")
@@ -103,12 +100,10 @@ def _pass_channels_on(reached: DataFrame, waiting: DataFrame, small: bool) -> Da
     """The waiting pages with the first channel that their stories offer, and the stories that offered none."""
     first_channel = F.min("channel").alias("channel")
     offers = reached.select(F.explode("stories").alias("story"), "channel").groupBy("story").agg(first_channel)
-    return (
-        waiting.select("url", F.explode("stories").alias("story"))
-        .join(F.broadcast(offers) if small else broadcast_if_small(offers), "story", "left")
-        .groupBy("url")
-        .agg(F.collect_list(F.when(F.col("channel").isNull(), F.col("story"))).alias("stories"), first_channel)
-    )
+    offers = F.broadcast(offers) if small else broadcast_if_small(offers)
+    asked = waiting.select("url", F.explode("stories").alias("story")).join(offers, "story", "left")
+    silent_stories = F.collect_list(F.when(F.col("channel").isNull(), F.col("story")))
+    return aggregate_per_url(asked, silent_stories.alias("stories"), first_channel)
 
 
 def tag_affinity(page_days: DataFrame, seed_tag: str, steps: int = 10, damping: float = 0.85) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger.plans.scratch import materialize
+from pageledger.plans.scratch import materialize_and_measure
 
 
 def with_running_totals(
@@ -28,7 +28,8 @@ def with_running_totals(
     """
     overall = overall or {}
     # Range borders come from a sample, so they are fixed before two branches rely on them.
-    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    ranged, measured = materialize_and_measure(ranged, ranges=F.zeroifnull(F.max("_range")) + 1)
     piece = [*groups, "_range"]
 
     whole_group = Window.partitionBy(*groups)
@@ -42,6 +43,8 @@ def with_running_totals(
     )
 
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Left to hash them, the window and the join would send several ranges to one task and none to others.
+    ranged, offsets = (side.repartitionById(measured["ranges"], "_range") for side in (ranged, offsets))
     local = ranged.withColumns({name: F.sum(value).over(so_far) for name, value in running.items()})
     shifted = {name: F.col(name) + F.col(f"_before_{name}") for name in running}
     return local.join(offsets, piece).withColumns(shifted).select(*rows.columns, *running, *overall)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pageledger.plans.days import gather_days
 from pageledger.plans.lookups import Lookup
+from pageledger.plans.url_keys import full_join
 
 
 def set_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
@@ -23,7 +24,7 @@ def upsert_columns(stored: DataFrame, updates: DataFrame, key: Sequence[str]) ->
         return kept.unionByName(updates, allowMissingColumns=True)
     written = [name for name in updates.columns if name not in key]
     update = F.col("_update")
-    joined = stored.join(updates.select(*key, F.struct(*written).alias("_update")), list(key), "full")
+    joined = full_join(stored, updates.select(*key, F.struct(*written).alias("_update")), key)
     joined = joined.withColumns({name: F.lit(None) for name in written if name not in stored.columns})
     return set_where(joined, update.isNotNull(), {name: update[name] for name in written}).drop("_update")
 
@@ -36,7 +37,7 @@ def join_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     """
     on, measured = list(key), Lookup.of(changes)
     if not measured.is_small:
-        return gather_days(stored.join(measured.rows, on, "full"))
+        return gather_days(full_join(stored, measured.rows, key))
     # These are some of the changes' own keys, so they fit a broadcast too.
     known = F.broadcast(stored.select(*key).join(measured.join_side, on, "left_semi"))
     inserted = gather_days(measured.rows.join(known, on, "left_anti"))
