@@ -6,8 +6,9 @@ LOCAL = {
     # A failed task gets a second attempt, as on a cluster.
     "spark.master": "local[*,2]",
     "spark.driver.memory": "6g",
-    # The tables are so small that the JVM's thorough compiler costs more time than it saves.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # Thousands of small plans generate more code than the JVM keeps room for by default.
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }
