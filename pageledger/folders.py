@@ -32,6 +32,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def holds(self, pattern: str) -> bool:
+        """True if any name inside matches the glob pattern."""
+        return bool(self._file_system.globStatus((self / pattern)._path))
+
     def overlaps(self, other: Folder) -> bool:
         """True if the two are the same folder, or one lies inside the other."""
         mine, theirs = f"{self.uri}/", f"{other.uri}/"

@@ -7,13 +7,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageledger.folders import Folder
 from pageledger.functions.dates import Day, as_date, days_between
 from pageledger.jobs.tables import TableOrPath, Tables
 from pageledger.operators.allocation import allocate_revenue, with_rev, with_rev_micros
 from pageledger.plans.days import Days
 from pageledger.schemas import page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def backfill(
     campaigns: CampaignSource,
     progress_folder: str,
     stop_before: Day | None = None,
-    days_per_step: int = 31,
+    days_per_step: int = 7,
 ) -> list[dt.date]:
     """Allocate the table's whole history, oldest days first, and return the days that this run saved.
 

@@ -24,24 +24,24 @@ def suggest_topics(
     ``min_confidence``. A page's score for a topic is the chance that at least one of its tags' rules holds.
     Pages are thus compared through counts per tag, never with each other.
     """
-    pages = materialize(lifetime_tags(page_days))
+    # A page has dozens of candidates, which are sorted twice, so they carry its number rather than its url.
+    pages = materialize(lifetime_tags(page_days).withColumn("page", F.monotonically_increasing_id()))
     confidence = F.col("confidence")
-    rules = _topic_rules(pages, min_pages).where(confidence >= min_confidence)
+    rules = broadcast_if_small(_topic_rules(pages, min_pages).where(confidence >= min_confidence))
     # Cutting off the last digits keeps the order of multiplication from deciding between equal scores.
-    score = F.round(1 - F.product(1 - confidence), 9)
+    score = F.rint((1 - F.product(1 - confidence)) * 1e9) / 1e9
     reason = F.min_by("because_of", F.struct(-confidence, "because_of"))
-    best_first = Window.partitionBy("url").orderBy(F.desc("score"), "tag")
-    # Pages are far fewer than their candidates, so the shuffle by url comes before the join.
-    return (
-        pages.repartition("url")
+    best = (
+        pages.repartition("page")
         .withColumn("because_of", F.explode("tags"))
-        .join(broadcast_if_small(rules), "because_of")
+        .join(rules, "because_of")
         .where(~F.array_contains("tags", F.col("tag")))
-        .groupBy("url", "tag")
+        .groupBy("page", "tag")
         .agg(score.alias("score"), reason.alias("because_of"))
-        .select("url", F.row_number().over(best_first).alias("place"), "tag", "score", "because_of")
+        .withColumn("place", F.row_number().over(Window.partitionBy("page").orderBy(F.desc("score"), "tag")))
         .where(F.col("place") <= per_page)
     )
+    return best.join(pages, "page").select("url", "place", "tag", "score", "because_of")
 
 
 def _topic_rules(pages: DataFrame, min_pages: int) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pageledger.functions.maps import overlay, sum_amounts
 from pageledger.functions.money import campaign_key, other_entries, share_of, to_micros, weight
-from pageledger.functions.tags import tag_set
 from pageledger.operators.impressions import by_tag
 from pageledger.plans.lookups import Lookup, is_short_list, with_matches
 from pageledger.schemas import PAGE_DAY_KEY
@@ -73,8 +72,9 @@ class Allocation:
     def with_payouts(self) -> DataFrame:
         """The page-days with their ``matches`` as ``_payouts``: an array of ``name`` and ``share``, ordered by name."""
         rates = self._rates.select("date", "name", "list_pos", "tag", "total", "budget")
+        # A tag that is stored twice matches twice, but only the last match of each name is kept anyway.
         rows = with_matches(
-            self.page_days, tag_set(), rates, element="tag", row_key=PAGE_DAY_KEY, per=["date"], short=self._short
+            self.page_days, F.col("tags"), rates, element="tag", row_key=PAGE_DAY_KEY, per=["date"], short=self._short
         )
 
         def is_last_of_name(match: Column, place: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.functions.money import weight
-from pageledger.functions.tags import has_tag, plain_form, tag_set
+from pageledger.functions.tags import has_tag, plain_form
 from pageledger.operators.allocation import by_campaign_tag
 from pageledger.operators.impressions import by_tag
 from pageledger.plans.lookups import Lookup, broadcast_if_small, is_short_list, with_matches
@@ -19,7 +19,7 @@ def with_covering_names(page_days: DataFrame, campaigns: DataFrame) -> DataFrame
     """The page-days with ``names``: the sorted, distinct names of the campaigns whose tag they carry."""
     lookup = Lookup.of(campaigns.select("tag", "name"))
     short = is_short_list(lookup.rows)
-    matched = with_matches(page_days, tag_set(), lookup, element="tag", row_key=PAGE_DAY_KEY, short=short)
+    matched = with_matches(page_days, F.col("tags"), lookup, element="tag", row_key=PAGE_DAY_KEY, short=short)
     return matched.withColumn("names", F.sort_array(F.array_distinct("_matches.name"))).drop("_matches")
 
 

@@ -82,7 +82,7 @@ def with_matches(
     per: Sequence[str] = (),
     short: bool,
 ) -> DataFrame:
-    """Add ``_matches``: the lookup rows whose ``element`` column is among the row's distinct ``elements``.
+    """Add ``_matches``: for each of the row's ``elements``, the lookup rows that have it in their ``element``.
 
     Both sides must also agree in the ``per`` columns, which are part of the unique ``row_key``. If the
     lookup is small, and ``short`` within each ``per`` group, every row searches its group's list on the

@@ -195,8 +195,8 @@ def revenue_backfill_resume(spark: SparkSession, data_dir: str, stop_before: Day
     """Backfill all history in a run that stops midway and one that resumes it, and sum up each saved date."""
     data = Dataset(spark, data_dir)
     table, progress, campaigns = data.working_copy(), data.new_path("progress"), data.campaigns()
-    backfill(spark, table, campaigns=campaigns, progress_folder=progress, stop_before=stop_before)
-    backfill(spark, table, campaigns=campaigns, progress_folder=progress)
+    for stop in (stop_before, None):
+        backfill(spark, table, campaigns=campaigns, progress_folder=progress, stop_before=stop, days_per_step=31)
     figures = [F.count("*").alias("pages"), F.sum(F.size("revs")).alias("entries"), F.sum("rev").alias("rev_total")]
     return read_table(spark, table).groupBy("date").agg(*figures)
 

@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pageledger.folders import Folder, OwnFolder
 from pageledger.functions.dates import on_days
 from pageledger.plans.days import Days, distinct_days, gather_days
 from pageledger.plans.updates import upsert_columns
 from pageledger.schemas import PAGE_DAY_KEY, require_columns
-from pageledger.sources.folders import Folder, OwnFolder
 from pageledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+_FILE_FORMATS = {"parquet", "orc", "json"}
 _DAY_PREFIX = "date="
 # Spark's folder for rows without a date. An empty table keeps its columns in a row-less file there.
 _NO_DAY = f"{_DAY_PREFIX}__HIVE_DEFAULT_PARTITION__"
@@ -35,7 +36,7 @@ _PUBLISHED = "_PUBLISHED"
 
 
 class UnfinishedWriteError(RuntimeError):
-    """The table is being rewritten, or a rewrite was cut short, so it may lack rows."""
+    """Some of the wanted days are being rewritten, or their rewrite was cut short, so they may lack rows."""
 
 
 class DayTable(Table):
@@ -68,7 +69,7 @@ class DayTable(Table):
 
     def read(self, days: Days | None = None, needs: StructType | None = None) -> DataFrame:
         """Other days' folders aren't even listed. A column that only some of the days have is null on the rest."""
-        if self._unfinished():
+        if any(days is None or set(days).intersection(staged.days()) for staged in self._unfinished()):
             raise UnfinishedWriteError(f"{self.folder.uri}: wait for the job that writes it, or run that job again")
         reader = self.spark.read.format(self.file_format).option("mergeSchema", "true")
         if self.schema is not None:
@@ -87,12 +88,16 @@ class DayTable(Table):
         return rows if days is None else rows.where(on_days(days))
 
     def open_for_writing(self) -> Self:
-        """Refuse a folder that holds anything but dates, and finish a rewrite that was cut short."""
-        if not all(name.startswith(_DAY_PREFIX) for name in self._visible_names()):
+        """Refuse a folder that holds anything but dates in this format, and finish a rewrite that was cut short."""
+        names = self._visible_names()
+        if not all(name.startswith(_DAY_PREFIX) for name in names):
             raise ValueError(f"{self.folder.uri} is not partitioned by date; copy it to a new table first")
-        for pending in self._unfinished():
-            self._publish(DayTable(self.spark, pending.uri, self.file_format, self.schema))
-            log.warning("finished an interrupted rewrite; %s is no longer needed", pending.uri)
+        other_formats = ",".join(_FILE_FORMATS - {self.file_format})
+        if names and (self.folder / _latest(names)).holds(f"*.{{{other_formats}}}"):
+            raise ValueError(f"{self.folder.uri} holds files in another format than {self.file_format}")
+        for staged in self._unfinished():
+            self._publish(staged)
+            log.warning("finished an interrupted rewrite; %s is no longer needed", staged.folder.uri)
         return self
 
     def create_if_missing(self, schema: StructType) -> None:
@@ -152,10 +157,14 @@ class DayTable(Table):
     def _day_folders(self) -> list[str]:
         return [name for name in self.folder.names() if name.startswith(_DAY_PREFIX)]
 
-    def _unfinished(self) -> list[Folder]:
+    def _unfinished(self) -> list[DayTable]:
+        """The rewrites that were saved in full but aren't yet known to be in place."""
         root = self.folder / _PENDING
-        rewrites = [root / name for name in root.names()]
-        return [each for each in rewrites if (each / _COMPLETE).exists() and not (each / _PUBLISHED).exists()]
+        return [
+            DayTable(self.spark, rewrite.uri, self.file_format, self.schema)
+            for rewrite in (root / name for name in root.names())
+            if (rewrite / _COMPLETE).exists() and not (rewrite / _PUBLISHED).exists()
+        ]
 
     def _publish(self, staged: DayTable) -> None:
         self._overwrite(staged.read(), staged.days())

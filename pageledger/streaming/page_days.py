@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pageledger.folders import Folder
 from pageledger.jobs.tables import DayTableOrPath, open_day_table
 from pageledger.operators import share_counts
 from pageledger.operators.allocation import allocate_revenue, with_rev
@@ -18,7 +19,6 @@ from pageledger.plans.lookups import Lookup
 from pageledger.plans.scratch import materialize
 from pageledger.schemas import COLUMN_WRITE, PAGE_DAY, PAGE_DAY_KEY, SHARE_RESPONSE, page_day_columns, require_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.folders import Folder
 from pageledger.sources.quarantine import Quarantine
 from pageledger.streaming.batches import Batch, for_each_batch
 

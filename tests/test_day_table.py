@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pageledger.folders import Folder
 from pageledger.schemas import PAGE_DAY, SchemaError
 from pageledger.sources.day_table import DayTable, UnfinishedWriteError
-from pageledger.sources.folders import Folder
 from pageledger.sources.quarantine import Quarantine
 from tests.support.builders import DAY, NEXT_DAY, THIRD_DAY, by_key, data_files, frame, page, save_table, stored, tuples
 from tests.support.stops import stop_in_mid_write
@@ -61,12 +61,14 @@ def test_only_the_wanted_days_are_listed(spark, path):
     assert table.read([THIRD_DAY], PAGE_DAY).isEmpty()
 
 
-def test_a_stop_in_mid_write_hides_the_table_until_the_next_writer_finishes_it(spark, path):
+def test_a_stop_in_mid_write_hides_its_days_until_the_next_writer_finishes_it(spark, path):
     table = DayTable(spark, path)
     with stop_in_mid_write(path):
         table.rewrite_days(table.read([DAY]).withColumn("pi", F.col("pi") + 10))
-    with pytest.raises(UnfinishedWriteError):
-        table.read()
+    for days in (None, [DAY]):
+        with pytest.raises(UnfinishedWriteError):
+            table.read(days)
+    assert table.read([NEXT_DAY]).count() == 1
     table.open_for_writing()
     assert [row["pi"] for row in stored(spark, path)] == [11, 12, 3]
 

@@ -79,6 +79,13 @@ def test_an_export_replaces_only_that_days_requests(spark, table, tmp_path):
     assert sorted(records) == [(f"date={DAY}", "z"), (f"date={NEXT_DAY}", "a")]
 
 
+def test_an_export_never_replaces_the_day_of_a_table(spark, table, tmp_path):
+    other = save_table(tmp_path / "other", ROWS)
+    with pytest.raises(ValueError, match="another format"):
+        export_requests(spark, table, other, day=DAY)
+    assert stored(spark, other) == ROWS
+
+
 def service_that_fails_for(*urls: str) -> ShareService:
     usable = answer(7)
 
