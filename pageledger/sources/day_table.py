@@ -75,6 +75,8 @@ class DayTable(Table):
         if self.schema is not None:
             reader = reader.schema(self.schema)
         stored = self._day_folders()
+        if not stored and not self.exists():
+            raise ValueError(f"there is no table at {self.folder.uri}")
         if days is None or not stored:
             rows = reader.load(self.folder.uri)
         else:

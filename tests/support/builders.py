@@ -32,6 +32,11 @@ def campaign_rows(*campaigns: tuple[str, str, float]) -> list[dict]:
     return [dict(zip(CAMPAIGN.names, (place, *each))) for place, each in enumerate(campaigns, 1)]
 
 
+def day(offset: int) -> dt.date:
+    """The date so many days after ``DAY``."""
+    return DAY + dt.timedelta(days=offset)
+
+
 def at(seconds: float) -> dt.datetime:
     """The moment so many seconds after noon of ``DAY``."""
     return NOON + dt.timedelta(seconds=seconds)

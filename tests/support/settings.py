@@ -5,10 +5,11 @@ from pageledger.plans.lookups import BROADCAST_LIMIT_SETTING, SHORT_LIST_SETTING
 LOCAL = {
     # A failed task gets a second attempt, as on a cluster.
     "spark.master": "local[*,2]",
-    "spark.driver.memory": "6g",
-    # Thousands of small plans generate more code than the JVM keeps room for by default.
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny plans need much room for generated code, and next to none for rows.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
 }
