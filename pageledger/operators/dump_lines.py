@@ -81,5 +81,5 @@ def with_status(parsed: DataFrame) -> DataFrame:
         .drop("lines")
     )
     status = F.coalesce("fault", F.when(F.col("line_no") < F.col("last_line"), SUPERSEDED).otherwise(LOADED))
-    judged = parsed.join(broadcast_if_small(repeated), list(PAGE_DAY_KEY), "left")
-    return judged.select("line_no", status.alias("status"), "line", *PAGE_DAY.names)
+    lines = parsed.join(broadcast_if_small(repeated), list(PAGE_DAY_KEY), "left")
+    return lines.select("line_no", status.alias("status"), "line", *PAGE_DAY.names)

@@ -10,7 +10,7 @@ from pageledger.functions.tags import has_tag, plain_form
 from pageledger.operators.allocation import by_campaign_tag
 from pageledger.operators.impressions import by_tag
 from pageledger.plans.lookups import Lookup, broadcast_if_small, is_short_list, with_matches
-from pageledger.plans.pairs import member_pairs
+from pageledger.plans.pairs import sums_per_pair
 from pageledger.plans.scratch import materialize
 from pageledger.schemas import PAGE_DAY_KEY
 
@@ -79,9 +79,8 @@ def overlapping_campaigns(page_days: DataFrame, campaigns: DataFrame) -> DataFra
     sizes = broadcast_if_small(by_name.groupBy("name").agg(F.sum("page_days").alias("size")))
     shared = F.col("shared_page_days")
     return (
-        member_pairs(covers, "names")
-        .groupBy(F.col("first").alias("name_a"), F.col("second").alias("name_b"))
-        .agg(F.sum("page_days").alias("shared_page_days"), F.sum("impressions").alias("shared_impressions"))
+        sums_per_pair(covers, "names", "page_days", "impressions")
+        .toDF("name_a", "name_b", "shared_page_days", "shared_impressions")
         .join(sizes.toDF("name_a", "size_a"), "name_a")
         .join(sizes.toDF("name_b", "size_b"), "name_b")
         .withColumn("jaccard", shared / (F.col("size_a") + F.col("size_b") - shared))

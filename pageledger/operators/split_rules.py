@@ -19,6 +19,7 @@ from pageledger.plans.scratch import materialize
 UNITS_PER_IMPRESSION = 10_000
 REMAINDER_BANDS = 32
 _EXACT = "decimal(38,0)"
+_LARGEST_BIGINT = 2**63 - 1
 
 
 def pooled_shares(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
@@ -72,10 +73,14 @@ def _whole_claims(page_days: DataFrame, campaigns: DataFrame) -> DataFrame:
     totals = entrants.groupBy("date", "tag").agg(F.sum(units.cast(_EXACT)).alias("total"))
     pots = totals.join(funded, "tag").select("date", "tag", "list_pos", budget, total)
 
-    # Decimals are slow, so they only step in where 64 bits overflow and leave a null.
-    claim, narrow_total = F.try_multiply(budget, units), F.col("narrow_total")
-    wide_claim = budget * units.cast(_EXACT)
-    pots = broadcast_if_small(pots.withColumn("narrow_total", total.try_cast("bigint")))
+    # Decimals are slow, so they only step in where a claim or a total doesn't fit 64 bits.
+    narrow = {
+        "narrow_total": total.try_cast("bigint"),
+        "most_units": whole_quotient(F.lit(_LARGEST_BIGINT), F.greatest(budget, F.lit(1))),
+    }
+    pots = broadcast_if_small(pots.withColumns(narrow))
+    claim, narrow_total = F.when(units <= F.col("most_units"), units) * budget, F.col("narrow_total")
+    wide_claim = units.cast(_EXACT) * budget
     claims = entrants.join(pots, ["date", "tag"]).withColumns(
         {
             "whole": F.coalesce(whole_quotient(claim, narrow_total), whole_quotient(wide_claim, total)),

@@ -12,7 +12,7 @@ from pageledger.functions.tags import CHANNEL_PREFIX, STORY_PREFIX, tags_startin
 from pageledger.operators.page_history import lifetime_tags
 from pageledger.plans.components import connected_components
 from pageledger.plans.lookups import Lookup, broadcast_if_small, fits_broadcast, row_bytes
-from pageledger.plans.pairs import member_pairs
+from pageledger.plans.pairs import sums_per_pair
 from pageledger.plans.scratch import materialize, materialize_and_measure
 from pageledger.plans.url_keys import aggregate_per_url
 
@@ -31,12 +31,10 @@ def tags_together(pages: DataFrame, sizes: Lookup, min_pages: int) -> DataFrame:
     links = _links(pages).join(sizes.join_side.where(F.col("pages") >= min_pages), "tag")
     frequent = aggregate_per_url(links, F.sort_array(F.collect_list(F.struct("tag", "pages"))).alias("tags"))
     return (
-        member_pairs(frequent.drop("url"), "tags")
-        .select("first.*", "second.*")
-        .toDF("tag_a", "pages_a", "tag_b", "pages_b")
-        .groupBy("tag_a", "tag_b", "pages_a", "pages_b")
-        .agg(F.count("*").alias("pages_both"))
+        sums_per_pair(frequent.withColumn("pages_both", F.lit(1)), "tags", "pages_both")
         .where(F.col("pages_both") >= min_pages)
+        .select("first.*", "second.*", "pages_both")
+        .toDF("tag_a", "pages_a", "tag_b", "pages_b", "pages_both")
     )
 
 

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 MEMBERS_PER_BLOCK = 64
 
 
-def member_pairs(sets: DataFrame, members: str) -> DataFrame:
-    """Replace the array column ``members`` by ``first`` and ``second``, once per pair and in array order.
+def sums_per_pair(sets: DataFrame, members: str, *amounts: str) -> DataFrame:
+    """For every ``first`` and ``second`` that stand in this order in the array ``members``: those rows' sums.
 
-    A long array is cut into blocks of first members that are dealt out over the cluster, so a row with
-    very many labels counts in full without holding up one task.
+    Rows with equal arrays are added up before any pair is formed. A long array is cut into blocks of first
+    members that are dealt out over the cluster, so it counts in full without holding up one task.
     """
-    others = [name for name in sets.columns if name != members]
+    sums = [F.sum(name).alias(name) for name in amounts]
     length = F.size(members)
-    starts = F.sequence(F.lit(1), length - 1, F.lit(MEMBERS_PER_BLOCK))
     blocks = (
         sets.where(length > 1)
-        .withColumn("_start", F.explode(starts))
-        .select(*others, F.slice(members, F.col("_start"), length).alias("_rest"))
-        .repartition(int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), length - 1, F.lit(MEMBERS_PER_BLOCK))))
+        .groupBy(F.slice(members, F.col("_start"), length).alias("_rest"))
+        .agg(*sums)
+    )
+    return (
+        blocks.select("*", F.posexplode(F.slice("_rest", 1, MEMBERS_PER_BLOCK)).alias("_place", "first"))
+        .withColumn("second", F.explode(F.slice("_rest", F.col("_place") + 2, F.size("_rest"))))
+        .groupBy("first", "second")
+        .agg(*sums)
     )
-    firsts = blocks.select("*", F.posexplode(F.slice("_rest", 1, MEMBERS_PER_BLOCK)).alias("_place", "first"))
-    seconds = F.slice("_rest", F.col("_place") + 2, F.size("_rest"))
-    return firsts.select(*others, "first", F.explode(seconds).alias("second"))

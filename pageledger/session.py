@@ -18,8 +18,6 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One tag or day may hold a third of all rows: split it even if that costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task that writes only a few dates needn't sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Streams drop nothing as late, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
