@@ -1,4 +1,4 @@
-"""Every ready-made query on sample, odd and empty tables: it runs, plans soundly and agrees with its SQL."""
+"""Every ready-made query on sample, odd and empty tables: it has its documented columns and agrees with its SQL."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import inspect
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -21,6 +22,9 @@ QUERIES = all_queries()
 SESSION_SETTINGS = {"odd-shuffled": {**NOTHING_IS_SMALL, "spark.sql.session.timeZone": "Australia/Sydney"}}
 CASES = [(tables, name) for tables in ("sample", "odd", "odd-shuffled", "empty") for name in QUERIES]
 
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+DOCUMENTED_COLUMNS = dict(re.findall(r"^\| `(\w+)` \| .* \| (.*) \|$", GUIDE.read_text(), re.MULTILINE))
+
 # Joins of everything with everything, and Python called row by row.
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
@@ -57,6 +61,7 @@ def runs(request: pytest.FixtureRequest, spark: SparkSession, folders) -> Iterat
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query(runs, folders, tables, name):
     result, plan = runs.pop((tables, name)).result()
+    assert ", ".join(result.column_names) == DOCUMENTED_COLUMNS[name]
     assert not UNSCALABLE.search(plan)
     assert result.num_rows > 0 or tables == "empty"
     if tables == "odd-shuffled" and name != "approx_heavy_tags":
