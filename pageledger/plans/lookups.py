@@ -20,6 +20,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SHORT_LIST_SETTING = "spark.pageledger.maxShortListRows"
 DEFAULT_SHORT_LIST = 1000
 _BUCKETS = 256
+_WORD = 8
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int | None) -> bool:
@@ -35,13 +36,18 @@ def is_short_list(frame: DataFrame) -> bool:
 
 def row_bytes(schema: T.StructType) -> Column:
     """Roughly what one row takes in memory."""
-    size = F.lit(16 + 8 * len(schema)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
-            size += 2 * F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+    return sum((_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(2 * _WORD).cast("bigint"))
+
+
+def _bytes(value: Column, data_type: T.DataType) -> Column | int:
+    if isinstance(data_type, T.StructType):
+        fields = sum(_bytes(value[field.name], field.dataType) for field in data_type)
+        return F.when(value.isNull(), _WORD).otherwise(2 * _WORD + fields)
+    if isinstance(data_type, T.StringType | T.BinaryType):
+        return _WORD + F.zeroifnull(F.octet_length(value))
+    if isinstance(data_type, T.ArrayType | T.MapType):
+        return _WORD + 2 * F.zeroifnull(F.octet_length(F.to_json(value)))
+    return _WORD
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,10 @@ from pageledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# A row group is the least that a task can read. These rows compress so well that a group of the usual
+# size would hold millions of them, and a large day would be left to a few slow tasks.
+ROWS_PER_GROUP = 131_072
+
 _FILE_FORMATS = {"parquet", "orc", "json"}
 _DAY_PREFIX = "date="
 # Spark's folder for rows without a date. An empty table keeps its columns in a row-less file there.
@@ -179,8 +183,9 @@ class DayTable(Table):
     def _save(self, rows: DataFrame, mode: str) -> set[dt.date]:
         """Write the rows into their dates' folders, and return those dates."""
         seen = Observation()
+        options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": ROWS_PER_GROUP}
         writer = rows.observe(seen, F.collect_set("date").alias("days")).write.format(self.file_format)
-        writer.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("date").save(self.folder.uri)
+        writer.mode(mode).options(**options).partitionBy("date").save(self.folder.uri)
         days = set(seen.get["days"])
         if not days:
             self.create_if_missing(rows.schema)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pageledger.folders import Folder
 from pageledger.schemas import PAGE_DAY, SchemaError
-from pageledger.sources.day_table import DayTable, UnfinishedWriteError
+from pageledger.sources.day_table import ROWS_PER_GROUP, DayTable, UnfinishedWriteError
 from pageledger.sources.quarantine import Quarantine
 from tests.support.builders import DAY, NEXT_DAY, THIRD_DAY, by_key, data_files, frame, page, save_table, stored, tuples
 from tests.support.stops import stop_in_mid_write
@@ -61,6 +62,13 @@ def test_only_the_wanted_days_are_listed(spark, path):
     assert table.read([THIRD_DAY], PAGE_DAY).isEmpty()
 
 
+def test_a_large_file_can_be_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 2 * ROWS_PER_GROUP + 1, numPartitions=1).withColumn("date", F.lit(DAY))
+    DayTable(spark, str(tmp_path)).replace_days(rows)
+    [file] = data_files(tmp_path)
+    assert pq.read_metadata(file).num_row_groups == 3
+
+
 def test_a_stop_in_mid_write_hides_its_days_until_the_next_writer_finishes_it(spark, path):
     table = DayTable(spark, path)
     with stop_in_mid_write(path):

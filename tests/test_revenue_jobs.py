@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -122,6 +123,13 @@ def test_a_rerun_replaces_the_whole_derived_table(spark, table, tmp_path, job, o
     assert [(row["url"], row["date"]) for row in stored(spark, output)] == [("z", DAY)]
 
 
+def test_the_files_of_the_tag_index_are_sorted_by_tag(spark, odd_dir, tmp_path):
+    save_tag_index(spark, f"{odd_dir}/url_day.parquet", str(tmp_path))
+    files = [pq.ParquetFile(file).read(["tag"])["tag"].to_pylist() for file in data_files(tmp_path)]
+    assert files
+    assert all(tags == sorted(tags) for tags in files)
+
+
 def test_a_derived_table_never_replaces_page_days(spark, table, tmp_path):
     other = save_table(tmp_path / "other", ROWS)
     with pytest.raises(ValueError, match="into its input"):
