@@ -24,7 +24,7 @@ from pageledger.jobs import copy, derived_tables, enrichment, ingest, repairs, r
 from pageledger.queries.catalog import all_queries
 from pageledger.session import build_session
 from pageledger.sources.campaigns import Campaign
-from pageledger.sources.day_table import DayTable
+from pageledger.sources.day_table import DayTable, UnfinishedWriteError
 from pageledger.sources.share_service import ShareService
 from pageledger.sources.store_table import StoreTable
 from pageledger.sources.table import Table
@@ -49,6 +49,7 @@ JOBS = {
     "tag-index": derived_tables.save_tag_index,
     "ledger": derived_tables.save_ledger,
     "reach-summaries": derived_tables.save_reach_summaries,
+    "reach": derived_tables.read_reach,
     "repair-sums": repairs.repair_revenue_sums,
     "refresh-impressions": repairs.refresh_effective_impressions,
     "purge-campaigns": repairs.purge_withdrawn_campaigns,
@@ -210,5 +211,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session(f"pageledger {options.function.__name__}", dict(options.conf or [])) as spark:
         try:
             run(spark, options)
-        except ValueError as refusal:
+        except (ValueError, FileNotFoundError, UnfinishedWriteError) as refusal:
             parser.exit(2, f"{parser.prog}: {refusal}\n")

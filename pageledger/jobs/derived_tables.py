@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, as_date, days_between
-from pageledger.jobs.tables import DayTableOrPath, TableOrPath, open_apart
+from pageledger.jobs.tables import DayTableOrPath, TableOrPath, as_table, open_apart
 from pageledger.operators.allocation import campaign_shares
 from pageledger.operators.impressions import pages_by_tag, tag_totals
-from pageledger.operators.sketches import daily_reach_summaries
+from pageledger.operators.sketches import daily_reach_summaries, reach_between
 from pageledger.plans.days import Days, gather_days
 from pageledger.schemas import page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
@@ -66,6 +66,11 @@ def save_reach_summaries(
     _replace(target, gather_days(daily_reach_summaries(source.read(days, NEEDED_COLUMNS), campaigns)), days)
 
 
+def read_reach(spark: SparkSession, summary_table: DayTableOrPath, *, start: Day, end: Day) -> DataFrame:
+    """Each campaign's estimated distinct pages for ``start <= date < end``, from those days' saved summaries alone."""
+    return reach_between(as_table(spark, summary_table).read(days_between(start, end)), start, end)
+
+
 def _replace(target: DayTable, rows: DataFrame, days: Days | None = None) -> None:
     """Replace these days, or all. The check keeps a mistyped path from replacing the days of some other table."""
     if target.exists():

@@ -13,11 +13,12 @@ from pageledger.jobs.tables import TableOrPath, Tables
 from pageledger.operators.allocation import allocate_revenue, with_rev, with_rev_micros
 from pageledger.plans.days import Days
 from pageledger.schemas import page_day_columns
-from pageledger.sources.campaigns import CampaignSource, load_campaigns
+from pageledger.sources.campaigns import CampaignSource, fingerprint, load_campaigns
 
 log = logging.getLogger(__name__)
 
 NEEDED_COLUMNS = page_day_columns("tags", "revs", "rev", "pif", "pi")
+_EDITION_PREFIX = "campaigns-"
 
 
 def allocate_day(
@@ -80,8 +81,8 @@ def backfill(
     """Allocate the table's whole history, oldest days first, and return the days that this run saved.
 
     A day gets a marker in ``progress_folder`` once it is saved. A restart skips the marked days and redoes
-    all others, so a backfill under another campaign list needs another folder. ``stop_before`` ends the run
-    early, for spreading a long history over several nights.
+    all others. It is refused if the campaign list has changed, as the history would then mix two lists.
+    ``stop_before`` ends the run early, for spreading a long history over several nights.
     """
     if days_per_step < 1:
         raise ValueError(f"a step needs at least one day, not {days_per_step}")
@@ -89,6 +90,7 @@ def backfill(
     campaigns, progress = load_campaigns(spark, campaigns), Folder(spark, progress_folder)
     tables = Tables.open(spark, input_table, output_table)
 
+    _claim_progress(progress, campaigns)
     finished = set(progress.names())
     due = [day for day in tables.source.days() if day < stop and day.isoformat() not in finished]
     for first in range(0, len(due), days_per_step):
@@ -99,6 +101,13 @@ def backfill(
     return due
 
 
+def _claim_progress(progress: Folder, campaigns: DataFrame) -> None:
+    edition = f"{_EDITION_PREFIX}{fingerprint(campaigns)}"
+    if any(name.startswith(_EDITION_PREFIX) and name != edition for name in progress.names()):
+        raise ValueError(f"{progress.uri} records a backfill under another campaign list; name a new folder")
+    progress.mark(edition)
+
+
 def _allocate(tables: Tables, days: Days, campaigns: DataFrame, clear_earlier: bool = False) -> None:
     allocated = allocate_revenue(tables.source.read(days, NEEDED_COLUMNS), campaigns, clear_earlier)
     tables.save(with_rev(allocated), ["revs", "rev"], days)

@@ -10,6 +10,7 @@ from numbers import Real
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageledger.schemas import CAMPAIGN, require_columns
 
@@ -50,3 +51,8 @@ def load_campaigns(spark: SparkSession, source: CampaignSource) -> DataFrame:
     else:
         raise ValueError(f"not a campaign list: {source!r}")
     return require_columns(frame, CAMPAIGN, "campaign list").select(*CAMPAIGN.names)
+
+
+def fingerprint(campaigns: DataFrame) -> str:
+    """A short text that tells one edition of the list from another, however its rows are stored."""
+    return campaigns.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*CAMPAIGN.names))))).first()[0]

@@ -7,6 +7,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pageledger.folders import Folder
 from pageledger.jobs.tables import DayTableOrPath, open_day_table
@@ -59,7 +60,8 @@ def keep_applying_writes(
         stored = page_days.read(batch.days, page_day_columns(*WRITABLE))
         page_days.rewrite_days(apply_versioned_writes(stored, batch.rows))
 
-    page_days.create_if_missing(latest_cells(writes).schema)
+    versions = [field for field in latest_cells(writes).schema if field.name not in PAGE_DAY.names]
+    page_days.create_if_missing(StructType([*PAGE_DAY, *versions]))
     return for_each_batch(writes, merge, checkpoint, every)
 
 

@@ -53,6 +53,7 @@ def test_a_query_takes_its_options_and_saves_or_prints_its_rows(spark, run, odd_
         ("allocate-day table --day 2015-10-08 --campaign ad t much", "'much'"),
         ("allocate-range table --start 2015-10-08 --end 2015-10-08 --campaigns list", "holds no day"),
         ("look-up table calls --day 2015-10-08 --endpoint https://shares.invalid", "required: --key-file"),
+        ("look-up table calls --day 2015-10-08 --endpoint https://shares.invalid --key-file no-such", "No such file"),
         ("copy no-such-table", "there is no table at"),
         ("--conf oops copy table", "NAME=VALUE"),
     ],

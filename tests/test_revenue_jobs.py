@@ -86,6 +86,14 @@ def test_a_restarted_backfill_skips_finished_days_and_redoes_the_broken_one(spar
     assert data_files(table) == all_files
 
 
+def test_a_backfill_is_not_resumed_under_another_list(spark, table, tmp_path):
+    progress = str(tmp_path / "done")
+    assert backfill(spark, table, campaigns=CAMPAIGNS, progress_folder=progress, stop_before=NEXT_DAY) == [DAY]
+    with pytest.raises(ValueError, match="another campaign list"):
+        backfill(spark, table, campaigns=[Campaign("ad", "t", 4001)], progress_folder=progress)
+    assert stored(spark, table) == ALLOCATED[:3] + ROWS[3:]
+
+
 def test_an_unfit_input_is_refused_before_anything_is_written(spark, tmp_path):
     columns = StructType.fromDDL("url string, date date, tags string, pi int")
     table = save_table(tmp_path / "table", [{"url": "a", "date": DAY, "tags": "t", "pi": 1}], columns)

@@ -91,7 +91,8 @@ def test_an_older_write_that_arrives_later_fills_only_older_cells(spark, table,
     ]
     quarantine = str(tmp_path / "aside")
     run_roughly(page_days.keep_applying_writes, (COLUMN_WRITE, batches), quarantine_folder=quarantine)
-    assert by_key(DayTable(spark, table).read().select("url", "pi", "pif", "tags", "counts", "last_written_at")) == {
+    built = DayTable(spark, table).read([DAY], needs=PAGE_DAY)
+    assert by_key(built.select("url", "pi", "pif", "tags", "counts", "last_written_at")) == {
         "a": (10, 5.0, [], None, at(10)),
         "b": (None, None, None, None, at(0)),
     }
