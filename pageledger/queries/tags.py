@@ -163,9 +163,10 @@ CHANNEL_FROM_STORY_LINKS_SQL = f"""
     nearest (url, hops, channel) USING KEY (url) AS (
         SELECT url, 0, min(tag) FROM tagged WHERE starts_with(tag, 'channel:') GROUP BY url
         UNION ALL
-        SELECT there.url, min(nearest.hops) + 1, min(nearest.channel)
-        FROM nearest JOIN stories here ON here.url = nearest.url JOIN stories there ON there.tag = here.tag
-        WHERE there.url NOT IN (SELECT url FROM recurring.nearest) GROUP BY there.url)
+        SELECT url, min(hops) + 1, min(channel)
+        FROM (SELECT tag, min(hops) AS hops, min(channel) AS channel FROM nearest JOIN stories USING (url) GROUP BY tag)
+        JOIN stories USING (tag)
+        WHERE url NOT IN (SELECT url FROM recurring.nearest) GROUP BY url)
     SELECT url, hops, channel FROM (SELECT DISTINCT url FROM url_day) LEFT JOIN nearest USING (url)
     WHERE hops IS DISTINCT FROM 0"""
 
