@@ -60,3 +60,12 @@ class OwnFolder(Folder):
     def remove_on_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._file_system.deleteOnExit(self._path)
+
+
+def own_attempt() -> dict[str, int]:
+    """Writer options that give one write a temporary folder of its own.
+
+    By default all writes to a path share one, and the next to finish would also bring in the files that a
+    killed job left there.
+    """
+    return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pageledger.folders import Folder, OwnFolder
+from pageledger.folders import Folder, OwnFolder, own_attempt
 from pageledger.functions.dates import on_days
 from pageledger.plans.days import Days, distinct_days, gather_days
 from pageledger.plans.updates import upsert_columns
@@ -185,7 +185,7 @@ class DayTable(Table):
         seen = Observation()
         options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": ROWS_PER_GROUP}
         writer = rows.observe(seen, F.collect_set("date").alias("days")).write.format(self.file_format)
-        writer.mode(mode).options(**options).partitionBy("date").save(self.folder.uri)
+        writer.mode(mode).options(**options, **own_attempt()).partitionBy("date").save(self.folder.uri)
         days = set(seen.get["days"])
         if not days:
             self.create_if_missing(rows.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.folders import Folder
+from pageledger.folders import Folder, own_attempt
 
 _TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -29,4 +29,4 @@ class Quarantine:
         if not is_new:
             known = self.spark.read.schema("fingerprint string").parquet(self.folder.uri)
             records = records.join(known, "fingerprint", "left_anti").select(*records.columns)
-        records.write.mode("append").parquet(self.folder.uri)
+        records.write.mode("append").options(**own_attempt()).parquet(self.folder.uri)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -11,10 +13,24 @@ from pageledger.folders import Folder
 from pageledger.schemas import PAGE_DAY, SchemaError
 from pageledger.sources.day_table import ROWS_PER_GROUP, DayTable, UnfinishedWriteError
 from pageledger.sources.quarantine import Quarantine
-from tests.support.builders import DAY, NEXT_DAY, THIRD_DAY, by_key, data_files, frame, page, save_table, stored, tuples
+from tests.support.builders import (
+    DAY,
+    NEXT_DAY,
+    THIRD_DAY,
+    by_key,
+    data_files,
+    frame,
+    page,
+    save_file,
+    save_table,
+    stored,
+    tuples,
+)
 from tests.support.stops import stop_in_mid_write
 
 ROWS = [page("a", ["t"], 1, rev=1.0), page("b", [], 2, rev=2.0), page("a", None, 3, NEXT_DAY, rev=3.0)]
+# Where a finished task's files wait until its whole job is done.
+KILLED_TASK = "_temporary/0/task_201510081200_0001_m_000000"
 
 
 @pytest.fixture
@@ -94,6 +110,13 @@ def test_a_failure_while_computing_leaves_the_table_as_it_was(spark, path):
     assert before <= data_files(path)
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, path):
+    new_row = page("new", date=THIRD_DAY)
+    save_table(Path(path, KILLED_TASK), [new_row])
+    DayTable(spark, path).append(frame(spark, [new_row]))
+    assert stored(spark, path) == [*ROWS, new_row]
+
+
 def test_a_day_can_be_replaced_by_no_rows(spark, path):
     DayTable(spark, path).replace_days(frame(spark, []), [DAY])
     assert stored(spark, path) == ROWS[2:]
@@ -124,6 +147,13 @@ def test_a_quarantine_holds_each_record_once(spark, tmp_path):
     assert kept.collect() == [(1, None), (2, "x"), (2, "y")]
 
 
+def test_a_quarantine_ignores_the_finished_tasks_of_a_killed_run(spark, path, tmp_path):
+    folder = tmp_path / "aside"
+    save_file(folder / KILLED_TASK / "left.parquet", ROWS)
+    Quarantine(spark, str(folder), beside=Folder(spark, path)).add(frame(spark, ROWS))
+    assert spark.read.parquet(str(folder)).count() == len(ROWS)
+
+
 def test_a_quarantine_inside_the_table_is_refused(spark, path):
     with pytest.raises(ValueError, match="apart"):
         Quarantine(spark, f"{path}/aside", beside=Folder(spark, path))
