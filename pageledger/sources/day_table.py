@@ -58,7 +58,11 @@ class DayTable(Table):
 
     def exists(self) -> bool:
         """True once anything was saved here, even a table without rows."""
-        return bool(self._visible_names())
+        names = self._visible_names()
+        if names == [_NO_DAY]:
+            # A stop while an empty table was being created leaves this folder without its file.
+            return (self.folder / _NO_DAY).holds(f"*.{self.file_format}")
+        return bool(names)
 
     def is_partitioned(self) -> bool:
         """True if there is a folder per date."""

@@ -131,6 +131,13 @@ def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     assert stored(spark, table.folder.uri) == ROWS
 
 
+def test_a_table_whose_creation_was_cut_short_is_created_again(spark, tmp_path):
+    (tmp_path / "date=__HIVE_DEFAULT_PARTITION__" / KILLED_TASK).mkdir(parents=True)
+    table = DayTable(spark, str(tmp_path))
+    table.create_if_missing(PAGE_DAY)
+    assert table.read(needs=PAGE_DAY).isEmpty()
+
+
 def test_a_folder_with_other_content_is_never_written(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(ValueError, match="not partitioned by date"):
