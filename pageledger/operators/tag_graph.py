@@ -110,16 +110,16 @@ def tag_affinity(page_days: DataFrame, seed_tag: str, steps: int = 10, damping:
     Pages with the same tags behave alike and are walked as one, weighted by their number.
     """
     kinds = lifetime_tags(page_days).groupBy(F.sort_array("tags").alias("tags")).agg(F.count("*").alias("copies"))
-    links = materialize(kinds.withColumn("kind", F.monotonically_increasing_id())).select(
-        "kind", "copies", F.size("tags").alias("degree"), F.explode("tags").alias("tag")
-    )
+    kinds = materialize(kinds.withColumn("kind", F.monotonically_increasing_id()))
+    links = kinds.select("kind", "copies", F.size("tags").alias("degree"), F.explode("tags").alias("tag"))
     is_seed = (F.col("tag") == seed_tag).cast("double")
     pages = F.sum("copies").alias("pages")
     portion = F.col("score") / F.col("pages")
     received = F.coalesce(F.sum("portion").over(Window.partitionBy("kind")), F.lit(0.0))
     scores = links.groupBy("tag").agg(pages).withColumn("score", is_seed)
     # While the scores fit a broadcast, the cached partitioning spares every step a shuffle of the links.
-    links = links.repartition("kind").sortWithinPartitions("kind").persist()
+    # Spark doesn't fit cached partitions to the data, so they take the number that it chose for the kinds.
+    links = links.repartition(max(kinds.rdd.getNumPartitions(), 1), "kind").sortWithinPartitions("kind").persist()
     try:
         for _ in range(steps):
             portions = scores.where(F.col("score") > 0).select("tag", portion.alias("portion"))
