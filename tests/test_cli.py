@@ -10,7 +10,8 @@ import pytest
 
 from pageledger import cli
 from pageledger.sources.day_table import DayTable
-from tests.support.builders import DAY, by_key, page, save_file, stored
+from tests.support.builders import DAY, NEXT_DAY, by_key, page, save_file, save_table, stored
+from tests.support.odd_tables import FRONT_PAGE
 
 
 @pytest.fixture
@@ -36,6 +37,53 @@ def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
     assert by_key(DayTable(spark, f"{tmp_path}/totals", "orc").read().select("tag", "total")) == {"t": 2}
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "allocate-range {table} {out} {range} {list}",
+        "rebuild-range {table} {range} {list}",
+        "backfill {table} {list} --progress-folder {aside} --days-per-step 2 --stop-before 2016-01-01",
+        "export-requests {table} {out} {day}",
+        "enrich {table} {day} --responses {responses} --limit 5",
+        "load-dump {data}/url_day_dump.parquet {out} --quarantine-folder {aside}",
+        "apply-writes {table} --writes {writes} --quarantine-folder {aside}",
+        "close-day {table} {day} --writes {writes} --responses {responses} {list}",
+        "tag-totals {table} {out} {range}",
+        "tag-index {table} {out}",
+        "ledger {table} {out} {list}",
+        "reach-summaries {table} {out} {list}; reach {out} {range}",
+        "repair-sums {table}",
+        "refresh-impressions {table}",
+        "purge-campaigns {table} {list}",
+        "stream-writes {writes}* {out} --quarantine-folder {aside} {checkpoint}",
+        "stream-revenue {writes}* {table} {list} {checkpoint}",
+        "stream-enrichment {responses}* {table} --applied-table {aside} {checkpoint}",
+        "stream-timeouts {requests}* {responses}* {out} {checkpoint}",
+        "stream-health {responses}* {out} {checkpoint}",
+        "stream-bursts {requests}* {out} {checkpoint}",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_command_reaches_its_job_and_saves_days(run, odd_dir, tmp_path, line):
+    words = {
+        "table": save_table(tmp_path / "table", [page(FRONT_PAGE, ["channel:android"], revs={"cp_gone": 1.0})]),
+        "out": tmp_path / "out",
+        "aside": tmp_path / "aside",
+        "data": odd_dir,
+        "writes": f"{odd_dir}/url_day_writes.parquet",
+        "requests": f"{odd_dir}/share_requests.parquet",
+        "responses": f"{odd_dir}/share_responses.parquet",
+        "list": f"--campaigns {odd_dir}/campaigns.parquet",
+        "day": f"--day {DAY}",
+        "range": f"--start {DAY} --end {NEXT_DAY}",
+        "checkpoint": f"--checkpoint {tmp_path}/checkpoint",
+    }
+    for command in line.format(**words).split(";"):
+        run(command)
+    written = tmp_path / ("out" if "{out}" in line else "table")
+    assert list(written.glob("date=2015-*/part-*"))
+
+
 def test_a_query_takes_its_options_and_saves_or_prints_its_rows(spark, run, odd_dir, tmp_path, capsys):
     build_session = run(f"--conf a.b=c=d query trial_pages {odd_dir} --day {DAY} --limit 3 --output {tmp_path}/out")
     assert build_session.call_args.args[1] == {"a.b": "c=d"}
