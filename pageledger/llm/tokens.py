@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -21,6 +22,8 @@ CACHE_BYTES = 64 << 20
 _BEFORE, _BETWEEN = 1, 2
 # In UTF-8, every white space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Latin, Greek and Cyrillic letters. No normalization form joins one of them with its neighbour.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
 # A text with every kind of border at which texts are cut.
 _PROBE = "It's 3.14,  isn't it?\n\nYes; (very) e-mail.\r\n\tcafé ́x   да 中!\n  end.\nof_it "
 
@@ -64,8 +67,9 @@ class WordCache:
 class TextEncoder:
     """Gives whole texts the ids that a ``tokenizers`` definition gives them, followed by ``end_id``.
 
-    Texts are cut where word-splitting tokenizers cut them anyway, so that the parts can be cached. A definition
-    that encodes a probe text differently in parts gets whole texts instead.
+    Texts are cut where word-splitting tokenizers cut them anyway, so that the parts can be cached. A part that is
+    a plain word goes straight to the tokenizer's model, in a third of the time that its whole pipeline takes. A
+    definition that encodes a probe text differently in this way gets whole texts instead.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -74,10 +78,10 @@ class TextEncoder:
         self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_each)
+        self._cache, self._spellings = WordCache(self._encode_parts), self._model_spellings()
         self._cuts = _safe_cuts([token.content for token in self._tokenizer.get_added_tokens_decoder().values()])
         if self.encode(pa.array([_PROBE])).values.to_pylist()[:-1] != self._encode_each([_PROBE])[0]:
-            self._cuts[:] = 0
+            self._cache, self._cuts = WordCache(self._encode_each), np.zeros_like(self._cuts)
 
     @classmethod
     def per_worker(cls, spark: SparkSession, tokenizer_file: str, end_id: int) -> PerWorker[TextEncoder]:
@@ -87,6 +91,30 @@ class TextEncoder:
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_parts(self, parts: list[str]) -> list[list[int]]:
+        letters = "".join(letter for letter in map(chr, self._spellings) if letter != " ")
+        is_word = list(map(re.compile(f" ?[{letters}]+" if letters else "").fullmatch, parts))
+        others = iter(self._encode_each([part for part, word in zip(parts, is_word) if not word]))
+        tokenize = self._tokenizer.model.tokenize
+        return [
+            [token.id for token in tokenize(part.translate(self._spellings))] if word else next(others)
+            for part, word in zip(parts, is_word)
+        ]
+
+    def _model_spellings(self) -> dict[int, str]:
+        """What the normalizer and the pre-tokenizer make of a space before a word, and of each letter inside one."""
+        normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if pre_tokenizer is None or any(token.content.strip().isalpha() for token in added):
+            return {}
+        spellings = {}
+        for before, char in [("", " "), *[("a", letter) for letter in _PLAIN_LETTERS]]:
+            word = f"{before}{char}a"
+            pieces = pre_tokenizer.pre_tokenize_str(word if normalizer is None else normalizer.normalize_str(word))
+            if len(pieces) == 1:
+                spellings[ord(char)] = pieces[0][0][len(before) : -1]
+        return spellings
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
         texts = texts.cast(pa.string())
