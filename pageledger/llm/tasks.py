@@ -77,6 +77,11 @@ def unused_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
+def file_system_of(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path for a location as Hadoop spells it, which is without percent-encoding."""
+    return FileSystem.from_uri(urllib.parse.quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 @contextmanager
 def task_file(folder_uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """The name and the stream of the running task's one output file.
@@ -84,7 +89,7 @@ def task_file(folder_uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile
     It is written under a hidden name and gets its own only when it is whole. A lost attempt thus leaves
     nothing that readers see, and a repeated one leaves the same rows under the same name.
     """
-    file_system, folder = FileSystem.from_uri(urllib.parse.quote(folder_uri, safe="/:@"))
+    file_system, folder = file_system_of(folder_uri)
     name = f"part-{TaskContext.get().partitionId():06d}{suffix}"
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(folder)

@@ -18,12 +18,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.llm.steps import settle
-from pageledger.llm.tasks import SLICE_BYTES, task_file, unused_folder
+from pageledger.llm.tasks import SLICE_BYTES, file_system_of, task_file, unused_folder
 from pageledger.plans.lookups import broadcast_if_small
 
 log = logging.getLogger(__name__)
@@ -210,7 +209,7 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 
 def _read_records(uri: str) -> Iterator[tuple[bytes, bytes]]:
     """The header and the block of each record in a file."""
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = file_system_of(uri)
     with file_system.open_input_file(path) as file:
         dictionary = b""
         if file.read(4) == _DICTIONARY_MAGIC:
