@@ -32,6 +32,16 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def files_by_size(self) -> list[str]:
+        """The names of the data files directly inside, smallest first."""
+        sized = sorted((each.getLen(), each.getPath().getName()) for each in self._file_system.listStatus(self._path))
+        return [name for _, name in sized if not name.startswith(("_", "."))]
+
+    def stamp(self) -> tuple[int, str]:
+        """The number of entries and one of their names, which change whenever Spark adds or replaces files here."""
+        statuses = self._file_system.listStatus(self._path)
+        return len(statuses), statuses[0].getPath().getName() if statuses else ""
+
     def holds(self, pattern: str) -> bool:
         """True if any name inside matches the glob pattern."""
         return bool(self._file_system.globStatus((self / pattern)._path))
@@ -41,6 +51,11 @@ class Folder:
         mine, theirs = f"{self.uri}/", f"{other.uri}/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
+    def move_to(self, target: Folder) -> None:
+        """Give this file another path on the same file system. A move that was already made counts as done."""
+        if not self._file_system.rename(self._path, target._path) and not target.exists():
+            raise OSError(f"{self.uri} could not be moved to {target.uri}")
+
     def mark(self, name: str) -> None:
         """Leave an empty file. It either exists or not, so a stop can't leave half a marker."""
         self._file_system.create((self / name)._path, True).close()

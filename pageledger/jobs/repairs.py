@@ -13,6 +13,7 @@ from pageledger.functions.maps import sum_amounts
 from pageledger.functions.money import weight
 from pageledger.jobs.tables import DayTableOrPath, open_day_table
 from pageledger.operators import quality
+from pageledger.plans.days import day_texts, days_from
 from pageledger.plans.scratch import materialize_and_measure
 from pageledger.plans.updates import set_where
 from pageledger.schemas import page_day_columns
@@ -58,6 +59,6 @@ def purge_withdrawn_campaigns(spark: SparkSession, table: DayTableOrPath, *, cam
 
 def _keep(report: DataFrame) -> tuple[DataFrame, list[dt.date]]:
     """Compute the report before the rows it describes change, and say which dates it names."""
-    saved, measured = materialize_and_measure(report, rows=F.count("*"), days=F.collect_set("date"))
+    saved, measured = materialize_and_measure(report, rows=F.count("*"), days=day_texts())
     log.info("%d rows on %d days need correcting", measured["rows"], len(measured["days"]))
-    return saved, measured["days"]
+    return saved, days_from(measured["days"])

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pageledger.plans.days import Days
+from pageledger.plans.lookups import Lookup
 from pageledger.schemas import PAGE_DAY_KEY, require_columns
 from pageledger.sources.day_table import DayTable
-from pageledger.sources.table import Table
+from pageledger.sources.quarantine import Quarantine
+from pageledger.sources.table import Table, changed_cells
+
+log = logging.getLogger(__name__)
+
+_LOGGED_VALUES = 20
 
 # A plain path stands for Parquet files.
 FrameOrPath = DataFrame | str
@@ -71,9 +79,35 @@ class Tables:
         """True if the job writes into the table it reads."""
         return self.source is self.target
 
-    def save(self, rows: DataFrame, columns: Sequence[str], days: Days) -> None:
-        """Upsert ``columns`` of ``rows``, which are the source's whole ``days`` with only those columns changed."""
+    def save(self, rows: DataFrame, columns: Sequence[str], days: Days, only: str | None = None) -> None:
+        """Upsert ``columns`` of ``rows``, which are the source's whole ``days`` with only those columns changed.
+
+        ``only`` names a further, boolean column that says which rows changed.
+        """
         if self.in_place:
-            self.target.write_back(rows, columns, days)
+            self.target.write_back(rows, columns, days, only)
         else:
-            self.target.upsert(rows.select(*PAGE_DAY_KEY, *columns), days=days)
+            self.target.upsert(changed_cells(rows, columns, only), days=days)
+
+    def output_like(self, rows: DataFrame, days: Days) -> DataFrame:
+        """A frame with the types that the output stores, given ``rows`` as read from the source."""
+        return rows if self.in_place or not self.target.exists() else self.target.read(days)
+
+
+def open_quarantine(spark: SparkSession, folder: str, table: Table) -> Quarantine:
+    """The folder for what a job on this table sets aside."""
+    return Quarantine(spark, folder, table.folder if isinstance(table, DayTable) else None)
+
+
+def report_unfit(rows: DataFrame, column: str, value: Column | str, quarantine: Quarantine | None) -> DataFrame:
+    """List, as ``url``, ``date``, ``column`` and ``value``, rows whose value is too large for its column.
+
+    The list is computed at once and goes to the quarantine, if there is one. The log gets its size and its start.
+    """
+    unfit = Lookup.of(rows.select(*PAGE_DAY_KEY, F.lit(column), value).toDF(*PAGE_DAY_KEY, "column", "value"))
+    if unfit.count:
+        first = "; ".join(f"{row.value} for {row.url!r} on {row.date}" for row in unfit.rows.take(_LOGGED_VALUES))
+        log.warning("%d values don't fit the column %s, among them: %s", unfit.count, column, first)
+        if quarantine is not None:
+            quarantine.add(unfit.rows)
+    return unfit.rows

@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         moved = _step(edges, parents)
         rows, measured = materialize_and_measure(moved, moves=F.count_if("moved"), size=F.sum(row_bytes(moved.schema)))
-        parents = Lookup(rows.drop("moved"), fits_broadcast(links.sparkSession, measured["size"]))
+        parents = Lookup(rows.drop("moved"), fits_broadcast(links.sparkSession, measured["size"]), parents.count)
         if not measured["moves"]:
             return parents.rows.withColumnRenamed("parent", "component")
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 Days = Collection[dt.date]
 
@@ -18,6 +19,16 @@ def distinct_days(rows: DataFrame) -> list[dt.date]:
     return sorted(days)
 
 
+def day_texts() -> Column:
+    """An aggregate of the dates that occur, for observing. As dates, old ones would come back in another calendar."""
+    return F.collect_set("date").cast("array<string>")
+
+
+def days_from(texts: Iterable[str]) -> list[dt.date]:
+    """What ``day_texts`` observed, as dates in order."""
+    return sorted(map(dt.date.fromisoformat, texts))
+
+
 def gather_days(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together for writing; a large date is still split over many tasks."""
     return rows.hint("rebalance", "date")

@@ -52,20 +52,21 @@ def _bytes(value: Column, data_type: T.DataType) -> Column | int:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A materialized frame and whether it was measured to fit a broadcast."""
+    """A materialized frame, whether it was measured to fit a broadcast, and its number of rows."""
 
     rows: DataFrame
     is_small: bool
+    count: int
 
     @classmethod
     def of(cls, frame: DataFrame) -> Lookup:
         """Compute and measure the frame."""
-        rows, measured = materialize_and_measure(frame, size=F.sum(row_bytes(frame.schema)))
-        return cls(rows, fits_broadcast(frame.sparkSession, measured["size"]))
+        rows, measured = materialize_and_measure(frame, size=F.sum(row_bytes(frame.schema)), count=F.count("*"))
+        return cls(rows, fits_broadcast(frame.sparkSession, measured["size"]), measured["count"])
 
     def select(self, *columns: str) -> Lookup:
         """Some of the columns, which are no larger than the whole."""
-        return Lookup(self.rows.select(*columns), self.is_small)
+        return Lookup(self.rows.select(*columns), self.is_small, self.count)
 
     @property
     def join_side(self) -> DataFrame:

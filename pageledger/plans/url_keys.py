@@ -25,9 +25,9 @@ def per_url(*further: str) -> WindowSpec:
     return Window.partitionBy(_HASH, "url", *further)
 
 
-def aggregate_per_url(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """``groupBy("url").agg(...)``, for aggregates of texts and collections. Those of numbers need no sort."""
-    return with_url_hash(rows).groupBy(_HASH, "url").agg(*aggregates).drop(_HASH)
+def aggregate_per_url(rows: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
+    """``groupBy("url", *per).agg(...)``, for aggregates of texts and collections. Those of numbers need no sort."""
+    return with_url_hash(rows).groupBy(_HASH, "url", *per).agg(*aggregates).drop(_HASH)
 
 
 def full_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ def _columns(**types: T.DataType) -> T.StructType:
 TAGS = T.ArrayType(T.StringType())
 REVS = T.MapType(T.StringType(), T.DoubleType())
 COUNTS = T.MapType(T.StringType(), T.LongType())
+NARROW_COUNTS = T.MapType(T.StringType(), T.IntegerType())
 
 PAGE_DAY_KEY = ("url", "date")
 
@@ -53,6 +54,9 @@ SHARE_RESPONSE = _columns(
     http_status=T.IntegerType(),
     body=T.StringType(),
 )
+RECORDED_REPLY = _columns(
+    url=T.StringType(), run_no=T.LongType(), delay_ms=T.IntegerType(), http_status=T.IntegerType(), body=T.StringType()
+)
 REQUEST_BODY = _columns(url=T.StringType(), body=T.StringType(), date=T.DateType())
 
 
@@ -74,3 +78,11 @@ def require_columns(frame: DataFrame, needed: T.StructType, label: str) -> DataF
     if faults:
         raise SchemaError(f"{label}: {'; '.join(faults)}")
     return frame
+
+
+def require_any_type(frame: DataFrame, name: str, *allowed: T.DataType) -> T.DataType:
+    """Which of the allowed types a column has. A frame that lacks it or has another is refused."""
+    by_name, found = {each.simpleString(): each for each in allowed}, dict(frame.dtypes).get(name)
+    if found not in by_name:
+        raise SchemaError(f"{name} is {found or 'missing'}, but must be {' or '.join(by_name)}")
+    return by_name[found]

@@ -2,8 +2,8 @@
 
 Spark replaces a date by deleting its folder and then moving the new one in. A stop between the two
 would lose the date for good if the new rows were computed from the old ones. Such rewrites are
-therefore saved under ``_pending`` first and copied into place from there, and the next writer
-finishes a copy that was cut short. One writer at a time is assumed.
+therefore saved under ``_pending`` first and put into place from there, and the next writer
+finishes that if it was cut short. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import logging
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,7 @@ _DAY_PREFIX = "date="
 _NO_DAY = f"{_DAY_PREFIX}__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending"
 _COMPLETE = "_COMPLETE"
+_OVERWRITTEN = "_OVERWRITTEN"
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -75,24 +76,29 @@ class DayTable(Table):
             return super().days()
         return [dt.date.fromisoformat(name.removeprefix(_DAY_PREFIX)) for name in folders if name != _NO_DAY]
 
+    def takes_column(self, name: str) -> bool:
+        """Files gain any column."""
+        return True
+
+    def day_stamps(self) -> dict[dt.date, object]:
+        """One listing per date tells, as Spark never uses a file name twice."""
+        return {day: self._folder_of(day).stamp() for day in self.days()}
+
     def read(self, days: Days | None = None, needs: StructType | None = None) -> DataFrame:
         """Other days' folders aren't even listed. A column that only some of the days have is null on the rest."""
         if any(days is None or set(days).intersection(staged.days()) for staged in self._unfinished()):
             raise UnfinishedWriteError(f"{self.folder.uri}: wait for the job that writes it, or run that job again")
-        reader = self.spark.read.format(self.file_format).option("mergeSchema", "true")
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
         stored = self._day_folders()
         if not stored and not self.exists():
             raise ValueError(f"there is no table at {self.folder.uri}")
-        if days is None or not stored:
-            rows = reader.load(self.folder.uri)
+        if not stored:
+            rows = self._reader().load(self.folder.uri)
+        elif days is None:
+            rows = self._load([self.folder.uri])
         else:
             # If none of the days is stored, the latest one lends its columns and the filter drops its rows.
             wanted = sorted({_folder_name(day) for day in days}.intersection(stored)) or [_latest(stored)]
-            rows = reader.option("basePath", self.folder.uri).load([f"{self.folder.uri}/{name}" for name in wanted])
-        if stored:
-            rows = rows.withColumn("date", F.col("date").cast("date"))
+            rows = self._load([f"{self.folder.uri}/{name}" for name in wanted])
         if needs is not None:
             require_columns(rows, needs, self.folder.uri)
         return rows if days is None else rows.where(on_days(days))
@@ -139,9 +145,9 @@ class DayTable(Table):
         self._publish(staged)
         pending.remove()
 
-    def write_back(self, rows: DataFrame, columns: Sequence[str], days: Days) -> None:
+    def write_back(self, rows: DataFrame, columns: Sequence[str], days: Days, only: str | None = None) -> None:
         """The rows already are what their days must hold, so no join is needed."""
-        self.rewrite_days(rows)
+        self.rewrite_days(rows if only is None else rows.drop(only))
 
     def upsert(self, updates: DataFrame, key: Sequence[str] = PAGE_DAY_KEY, days: Days | None = None) -> None:
         """Only the dates in ``updates`` are read and rewritten. A column that the table lacks is added."""
@@ -161,6 +167,15 @@ class DayTable(Table):
         else:
             self.rewrite_days(merged)
 
+    def _reader(self) -> DataFrameReader:
+        reader = self.spark.read.format(self.file_format)
+        return reader.option("mergeSchema", "true") if self.schema is None else reader.schema(self.schema)
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        """Files or folders inside the table, with the date that their path names."""
+        rows = self._reader().option("basePath", self.folder.uri).load(paths)
+        return rows.withColumn("date", F.col("date").cast("date"))
+
     def _visible_names(self) -> list[str]:
         return [name for name in self.folder.names() if not name.startswith(("_", "."))]
 
@@ -176,24 +191,37 @@ class DayTable(Table):
             if (rewrite / _COMPLETE).exists() and not (rewrite / _PUBLISHED).exists()
         ]
 
+    def _folder_of(self, day: dt.date) -> Folder:
+        return self.folder / _folder_name(day)
+
     def _publish(self, staged: DayTable) -> None:
-        self._overwrite(staged.read(), staged.days())
+        """Have Spark overwrite each day with the rows of its smallest new file, and move the others in beside it.
+
+        However large a day is, all but one of its files are thus encoded only once.
+        """
+        days = staged.days()
+        files = {name: (staged.folder / name).files_by_size() for name in map(_folder_name, days)}
+        if not (staged.folder / _OVERWRITTEN).exists():
+            smallest = [f"{staged.folder.uri}/{day}/{names[0]}" for day, names in files.items()]
+            self._overwrite(staged._load(smallest) if days else staged.read(), days)
+            staged.folder.mark(_OVERWRITTEN)
+        for file in (f"{day}/{name}" for day, names in files.items() for name in names[1:]):
+            (staged.folder / file).move_to(self.folder / file)
         staged.folder.mark(_PUBLISHED)
 
     def _overwrite(self, rows: DataFrame, days: Days) -> None:
-        for day in set(days) - self._save(rows, "overwrite"):
-            self._save_no_rows(_folder_name(day), rows.schema)
-
-    def _save(self, rows: DataFrame, mode: str) -> set[dt.date]:
-        """Write the rows into their dates' folders, and return those dates."""
-        seen = Observation()
+        """Only a day whose folder the write has left as it was is taken to have no rows."""
+        before = {day: self._folder_of(day).names() for day in days}
+        self._save(rows, "overwrite")
+        for day, names in before.items():
+            if self._folder_of(day).names() == names:
+                self._save_no_rows(_folder_name(day), rows.schema)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
         options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": ROWS_PER_GROUP}
-        writer = rows.observe(seen, F.collect_set("date").alias("days")).write.format(self.file_format)
-        writer.mode(mode).options(**options, **own_attempt()).partitionBy("date").save(self.folder.uri)
-        days = set(seen.get["days"])
-        if not days:
-            self.create_if_missing(rows.schema)
-        return days
+        writer = rows.write.format(self.file_format).mode(mode).options(**options, **own_attempt())
+        writer.partitionBy("date").save(self.folder.uri)
+        self.create_if_missing(rows.schema)
 
     def _save_no_rows(self, day_folder: str, schema: StructType) -> None:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema if field.name != "date"]

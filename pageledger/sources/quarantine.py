@@ -13,10 +13,10 @@ _TO_THE_MICROSECOND = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 class Quarantine:
     """Parquet files that only grow, and hold each record once however often it is delivered or a job is rerun."""
 
-    def __init__(self, spark: SparkSession, path: str, beside: Folder):
+    def __init__(self, spark: SparkSession, path: str, beside: Folder | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        if self.folder.overlaps(beside):
+        if beside is not None and self.folder.overlaps(beside):
             raise ValueError(f"the quarantine {path} must lie apart from the table {beside.uri}")
 
     def add(self, records: DataFrame) -> None:

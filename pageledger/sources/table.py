@@ -33,9 +33,24 @@ class Table(ABC):
     def is_same(self, other: Table) -> bool:
         """True if both stand for the same stored rows."""
 
-    def write_back(self, rows: DataFrame, columns: Sequence[str], days: Days) -> None:
-        """Upsert ``columns`` of ``rows``, which are this table's own whole ``days`` with only those columns changed."""
-        self.upsert(rows.select(*PAGE_DAY_KEY, *columns), days=days)
+    def write_back(self, rows: DataFrame, columns: Sequence[str], days: Days, only: str | None = None) -> None:
+        """Upsert ``columns`` of ``rows``, which are this table's own whole ``days`` with only those columns changed.
+
+        ``only`` names a further, boolean column that says which rows changed. It isn't saved.
+        """
+        self.upsert(changed_cells(rows, columns, only), days=days)
+
+    def create_if_missing(self, schema: StructType) -> None:
+        """Make a new table readable before it has any rows. One that can't be created must have these columns."""
+        self.read(needs=schema)
+
+    def takes_column(self, name: str) -> bool:
+        """True if the table has this column, or gains it by being written to."""
+        return name in self.read().columns
+
+    def day_stamps(self) -> dict[dt.date, object] | None:
+        """Per date, a value that changes when the date is written to; none if the table can't tell."""
+        return None
 
     def open_for_writing(self) -> Self:
         """Make sure that the table can be written, before a job reads it."""
@@ -52,3 +67,8 @@ class Table(ABC):
     def days(self) -> list[dt.date]:
         """The table's dates, in order."""
         return distinct_days(self.read())
+
+
+def changed_cells(rows: DataFrame, columns: Sequence[str], only: str | None) -> DataFrame:
+    """The key and these columns, of all rows or of those where the column ``only`` is true."""
+    return (rows if only is None else rows.where(only)).select(*PAGE_DAY_KEY, *columns)

@@ -26,7 +26,7 @@ def stop_in_mid_write(table: str, after_writes: int = 0) -> Iterator[None]:
     """Stop a write into the table when Spark has deleted the days' old folders but not yet moved the new ones in."""
     save, writes = DayTable._save, itertools.count()
 
-    def save_or_stop(self: DayTable, rows: DataFrame, mode: str) -> set:
+    def save_or_stop(self: DayTable, rows: DataFrame, mode: str) -> None:
         if not self.folder.uri.endswith(table) or next(writes) < after_writes:
             return save(self, rows, mode)
         for day in distinct_days(rows):
