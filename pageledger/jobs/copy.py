@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pageledger.jobs.tables import TableOrPath, Tables, as_table, open_day_table
 from pageledger.plans.days import gather_days
@@ -17,8 +18,8 @@ def copy_table(spark: SparkSession, source_table: TableOrPath, target_table: Tab
     """Upsert every row of the source, with whatever columns it has, into the target. Nothing is cleaned or deleted.
 
     A new target is partitioned by date, which makes this the way to turn plain files into a table that the
-    other jobs can update. An existing target must have all of the source's columns in the same types. A copy
-    onto the source itself has nothing to do.
+    other jobs can update. An existing target must have all of the source's columns in the same types; its
+    further columns become null on the rows that are replaced. A copy onto the source itself has nothing to do.
     """
     source = as_table(spark, source_table)
     if target_table is None or source.is_same(as_table(spark, target_table)):
@@ -29,7 +30,8 @@ def copy_table(spark: SparkSession, source_table: TableOrPath, target_table: Tab
     target = Tables.open(spark, source, target_table).target
     rows, by_date = source.read(needs=page_day_columns()), source.is_partitioned()
     if target.exists():
-        target.read(needs=rows.schema)
+        further = [field for field in target.read(needs=rows.schema).schema if field.name not in rows.columns]
+        rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in further})
         target.upsert(rows, days=source.days() if by_date else None)
     else:
         open_day_table(spark, target).replace_days(rows if by_date else gather_days(rows))

@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, as_date, on_day
-from pageledger.jobs.tables import DayTableOrPath, FrameOrPath, TableOrPath, Tables, load_checked, open_day_table
+from pageledger.jobs.tables import (
+    DayTableOrPath,
+    FrameOrPath,
+    TableOrPath,
+    Tables,
+    as_table,
+    load_checked,
+    open_day_table,
+    open_quarantine,
+)
 from pageledger.operators import dump_lines
 from pageledger.operators.allocation import allocate_revenue, with_rev
-from pageledger.operators.column_writes import WRITABLE, apply_writes, has_key
+from pageledger.operators.column_writes import BOOKKEEPING, WRITABLE, apply_versioned_writes, has_key
 from pageledger.operators.share_counts import enrich
-from pageledger.plans.days import distinct_days, gather_days
+from pageledger.plans.days import day_texts, days_from, distinct_days
 from pageledger.plans.scratch import materialize, materialize_and_measure
 from pageledger.schemas import COLUMN_WRITE, DUMP_LINE, PAGE_DAY, SHARE_RESPONSE, page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
@@ -30,32 +38,33 @@ def load_dump(spark: SparkSession, dump: FrameOrPath, table: DayTableOrPath, *,
     """
     lines = load_checked(spark, dump, DUMP_LINE, "dump")
     page_days = open_day_table(spark, table)
-    quarantine = Quarantine(spark, quarantine_folder, beside=page_days.folder)
+    quarantine = open_quarantine(spark, quarantine_folder, page_days)
 
     parsed, measured = materialize_and_measure(
-        dump_lines.parse_lines(lines), lines=F.count("*"), faulty=F.count("fault"), days=F.collect_set("date")
+        dump_lines.parse_lines(lines), lines=F.count("*"), faulty=F.count("fault"), days=day_texts()
     )
     log.info("%d lines read, %d of them faulty", measured["lines"], measured["faulty"])
     verdicts = dump_lines.with_status(parsed)
     loaded = verdicts.where(F.col("status") == dump_lines.LOADED).select(*PAGE_DAY.names)
-    page_days.upsert(loaded, days=measured["days"])
+    page_days.upsert(loaded, days=days_from(measured["days"]))
     quarantine.add(parsed.where(F.col("fault").isNotNull()).select("line_no", "line", F.col("fault").alias("status")))
     return verdicts
 
 
-def apply_write_log(spark: SparkSession, table: DayTableOrPath, *, writes: FrameOrPath, quarantine_folder: str) -> None:
-    """Merge a log of column writes into the table; the last write to each cell wins.
+def apply_write_log(spark: SparkSession, table: TableOrPath, *, writes: FrameOrPath, quarantine_folder: str) -> None:
+    """Merge a log of column writes into the table; the last write to each cell wins, in whatever order logs come.
 
-    Only the dates written to are rewritten. Writes that lack their url or date go to the quarantine.
+    For that the table gains a version beside each written column. Only the dates written to are rewritten.
+    Writes that lack their url or date go to the quarantine.
     """
     writes = load_checked(spark, writes, COLUMN_WRITE, "writes")
-    page_days = open_day_table(spark, table)
-    quarantine = Quarantine(spark, quarantine_folder, beside=page_days.folder)
+    page_days = as_table(spark, table).open_for_writing()
+    quarantine = open_quarantine(spark, quarantine_folder, page_days)
 
     days = distinct_days(writes.where(has_key()))
     stored = page_days.read(days, page_day_columns(*WRITABLE))
     quarantine.add(writes.where(~has_key()))
-    page_days.rewrite_days(gather_days(apply_writes(stored, writes)))
+    page_days.write_back(apply_versioned_writes(stored, writes), [*WRITABLE, *BOOKKEEPING], days, only="written")
     log.info("applied writes to %d days", len(days))
 
 
@@ -78,8 +87,11 @@ def close_day(
     responses = load_checked(spark, responses, SHARE_RESPONSE, "responses")
     tables = Tables.open(spark, input_table, output_table)
 
-    corrected = apply_writes(tables.source.read(days, PAGE_DAY), writes.where(on_day(day)))
-    enriched = materialize(enrich(corrected, responses).drop("enriched"))
-    closed = with_rev(allocate_revenue(enriched, campaigns))
+    stored = tables.source.read(days, PAGE_DAY)
+    corrected = materialize(apply_versioned_writes(stored, writes.where(on_day(day))).drop("written"))
+    closed = with_rev(allocate_revenue(enrich(corrected, responses).drop("enriched"), campaigns))
+    if not all(map(tables.target.takes_column, BOOKKEEPING)):
+        log.warning("the output has no columns for cell versions, so it can't tell older writes from newer ones")
+        closed = closed.drop(*BOOKKEEPING)
     tables.save(closed, closed.drop("url", "date").columns, days)
     log.info("closed %s", days[0])

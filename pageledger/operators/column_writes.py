@@ -18,6 +18,8 @@ from pageledger.schemas import PAGE_DAY_KEY
 
 WRITABLE = ("pi", "pif", "tags", "counts")
 VERSIONS = tuple(f"{name}_version" for name in WRITABLE)
+# What a table keeps about the writes that it has taken.
+BOOKKEEPING = (*VERSIONS, "last_written_at")
 
 
 def has_key() -> Column:
@@ -50,21 +52,22 @@ def apply_writes(page_days: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def apply_versioned_writes(page_days: DataFrame, writes: DataFrame) -> DataFrame:
-    """Like ``apply_writes``, for writes that come in several batches and in any order. Days stay together.
+    """Like ``apply_writes``, for writes that come in several logs or batches and in any order. Days stay together.
 
     Each cell keeps the version of the write that set it, so an older write that comes later loses, and a
-    batch that is applied twice changes nothing. A cell without a version is older than any write.
+    write that comes again changes nothing. A cell without a version is older than any write. The further
+    column ``written`` marks the rows that were written to.
     """
     cells = latest_cells(writes)
     columns = [field for field in cells.schema if field.name not in PAGE_DAY_KEY]
     unset = {field.name: F.lit(None).cast(field.dataType) for field in columns if field.name not in page_days.columns}
-    changes = cells.select(*PAGE_DAY_KEY, F.struct(*[field.name for field in columns]).alias("_written"))
+    changes = cells.select(*PAGE_DAY_KEY, F.struct(*[field.name for field in columns]).alias("written"))
 
-    written = F.col("_written")
-    values = {name: F.greatest(name, written[name]) for name in (*VERSIONS, "last_written_at")}
+    written = F.col("written")
+    values = {name: F.greatest(name, written[name]) for name in BOOKKEEPING} | {"written": written.isNotNull()}
     for name, version in zip(WRITABLE, VERSIONS):
-        values[name] = F.when(written[version] == values[version], written[name]).otherwise(F.col(name))
-    return join_changes(page_days.withColumns(unset), changes, PAGE_DAY_KEY).withColumns(values).drop("_written")
+        values[name] = F.when(values[version].eqNullSafe(F.col(version)), F.col(name)).otherwise(written[name])
+    return join_changes(page_days.withColumns(unset), changes, PAGE_DAY_KEY).withColumns(values)
 
 
 def revenue_before_and_after(page_days: DataFrame, writes: DataFrame, campaigns: DataFrame) -> DataFrame:

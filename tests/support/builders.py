@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pageledger.operators.column_writes import BOOKKEEPING
 from pageledger.schemas import CAMPAIGN, PAGE_DAY
 from pageledger.sources.day_table import DayTable
 
@@ -116,8 +117,8 @@ def by_key(result: DataFrame, key_columns: int = 1) -> dict:
 
 
 def stored(spark: SparkSession, table: str) -> list[dict]:
-    """A saved page-day table's rows, by date and url."""
-    return rows_of(DayTable(spark, table).read(), "date", "url")
+    """A saved page-day table's rows, by date and url, without what it keeps about the writes that it has taken."""
+    return rows_of(DayTable(spark, table).read().drop(*BOOKKEEPING), "date", "url")
 
 
 def data_files(folder: str | Path) -> set[Path]:

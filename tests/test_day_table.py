@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pageledger.folders import Folder
+from pageledger.jobs.ingest import load_dump
 from pageledger.schemas import PAGE_DAY, SchemaError
 from pageledger.sources.day_table import ROWS_PER_GROUP, DayTable, UnfinishedWriteError
 from pageledger.sources.quarantine import Quarantine
@@ -26,7 +29,7 @@ from tests.support.builders import (
     stored,
     tuples,
 )
-from tests.support.stops import stop_in_mid_write
+from tests.support.stops import Stopped, stop_in_mid_write
 
 ROWS = [page("a", ["t"], 1, rev=1.0), page("b", [], 2, rev=2.0), page("a", None, 3, NEXT_DAY, rev=3.0)]
 # Where a finished task's files wait until its whole job is done.
@@ -101,6 +104,51 @@ def test_a_stop_in_mid_write_hides_its_days_until_the_next_writer_finishes_it(sp
     assert [row["pi"] for row in stored(spark, path)] == [99, 12, 3], "the old rewrite must not be copied in again"
 
 
+@pytest.fixture
+def large_day(spark, tmp_path) -> DayTable:
+    """A table of one day, and a session in which its thousand rows are rewritten into ten files."""
+    table = DayTable(spark.newSession(), save_table(tmp_path / "large", [page(f"u{n}") for n in range(1000)]))
+    table.spark.conf.set("spark.sql.files.maxRecordsPerFile", "100")
+    return table
+
+
+def test_a_rewrite_encodes_all_but_one_file_of_a_day_only_once(large_day):
+    save, encoded = DayTable._save, []
+
+    def count_and_save(self, rows, mode):
+        encoded.append(rows.count())
+        save(self, rows, mode)
+
+    with mock.patch.object(DayTable, "_save", count_and_save):
+        large_day.rewrite_days(large_day.read().withColumn("pi", F.col("pi") + 1))
+    assert encoded == [1000, 100]
+    assert large_day.read().agg(F.count_distinct("url"), F.sum("pi")).collect() == [(1000, 2000)]
+
+
+def test_a_stop_while_files_are_moved_loses_and_repeats_none(large_day):
+    move, moves = Folder.move_to, iter(range(4))
+
+    def move_or_stop(self, target):
+        if next(moves, None) is None:
+            raise Stopped
+        move(self, target)
+
+    with mock.patch.object(Folder, "move_to", move_or_stop), pytest.raises(Stopped):
+        large_day.rewrite_days(large_day.read().withColumn("pi", F.col("pi") + 1))
+    with pytest.raises(UnfinishedWriteError):
+        large_day.read()
+    assert large_day.open_for_writing().read().agg(F.count_distinct("url"), F.sum("pi")).collect() == [(1000, 2000)]
+
+
+def test_a_date_that_the_old_calendar_skipped_survives_being_loaded_again(spark, tmp_path):
+    rows, table = [page(url, date=dt.date(1582, 10, 10)) for url in "ab"], str(tmp_path / "table")
+    for row in rows:
+        line = f'{{"url":"{row["url"]}","date":"1582-10-10","pi":1,"pif":1}}'
+        dump = tuples(spark, [(1, line)], "line_no bigint, line string")
+        load_dump(spark, dump, table, quarantine_folder=f"{table}-aside")
+    assert stored(spark, table) == rows
+
+
 def test_a_failure_while_computing_leaves_the_table_as_it_was(spark, path):
     table, before = DayTable(spark, path), data_files(path)
     failing = F.when(F.col("pi") < 3, 0).otherwise(F.raise_error("no good"))

@@ -7,7 +7,14 @@ from pyspark.sql.types import StructType
 
 from pageledger.jobs import ingest, repairs
 from pageledger.jobs.copy import copy_table
-from pageledger.schemas import COLUMN_WRITE, PAGE_DAY, SHARE_RESPONSE, SchemaError, page_day_columns
+from pageledger.schemas import (
+    COLUMN_WRITE,
+    PAGE_DAY,
+    PAGE_DAY_WITH_MICROS,
+    SHARE_RESPONSE,
+    SchemaError,
+    page_day_columns,
+)
 from pageledger.sources.campaigns import Campaign
 from pageledger.sources.day_table import DayTable
 from tests.support.builders import (
@@ -45,6 +52,13 @@ def test_a_copy_overwrites_equal_keys_even_with_nulls_and_deletes_nothing(spark,
     assert stored(spark, target) == new + old[1:]
 
 
+def test_a_copy_leaves_no_stale_value_in_a_wider_target(spark, tmp_path):
+    old = [page(url, revs={"x": 100.0}, rev_micros=10**8) for url in "ab"]
+    target, new = save_table(tmp_path / "target", old, PAGE_DAY_WITH_MICROS), page("a", revs={"x": 1.0})
+    copy_table(spark, save_table(tmp_path / "source", [new]), target)
+    assert stored(spark, target) == [new | {"rev_micros": None}, old[1]]
+
+
 def test_a_copy_onto_the_source_leaves_it_alone(spark, tmp_path):
     table = save_table(tmp_path / "table", [page("a")])
     before = data_files(table)
@@ -90,6 +104,20 @@ def test_the_last_write_to_each_cell_wins_and_keyless_ones_are_set_aside(spark,
     assert sorted(row.write_id for row in spark.read.parquet(quarantine).collect()) == [6, 7]
 
 
+@pytest.mark.parametrize("newer_first", [True, False])
+@pytest.mark.parametrize("second_job", ["apply", "close"])
+def test_the_newer_write_wins_whichever_log_comes_first(spark, tmp_path, newer_first, second_job):
+    logs = [[write(1, "a", 1, pi=100, pif=0.5)], [write(2, "a", 2, pi=200)]]
+    first, second = (frame(spark, log, COLUMN_WRITE) for log in (logs[::-1] if newer_first else logs))
+    table, quarantine = save_table(tmp_path / "table", [page("a")]), str(tmp_path / "aside")
+    ingest.apply_write_log(spark, table, writes=first, quarantine_folder=quarantine)
+    if second_job == "apply":
+        ingest.apply_write_log(spark, table, writes=second, quarantine_folder=quarantine)
+    else:
+        ingest.close_day(spark, table, day=DAY, writes=second, responses=frame(spark, [], SHARE_RESPONSE), campaigns=[])
+    assert [(row["pi"], row["pif"]) for row in stored(spark, table)] == [(200, 0.5)]
+
+
 def test_closing_a_day_lets_each_stage_see_the_one_before(spark, tmp_path):
     rows = [page("a", ["t"], 1), page("a", date=NEXT_DAY)]
     table = save_table(tmp_path / "table", rows)
