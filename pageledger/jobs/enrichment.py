@@ -2,31 +2,54 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pageledger.functions.dates import Day, as_date
-from pageledger.jobs.tables import DayTableOrPath, FrameOrPath, TableOrPath, Tables, load_checked, open_apart
+from pageledger.functions.dates import Day, as_date, date_literal
+from pageledger.jobs.tables import (
+    DayTableOrPath,
+    FrameOrPath,
+    TableOrPath,
+    Tables,
+    load_checked,
+    open_apart,
+    open_quarantine,
+    report_unfit,
+)
 from pageledger.operators import share_counts
-from pageledger.plans.scratch import materialize_and_measure
-from pageledger.schemas import PAGE_DAY_KEY, REQUEST_BODY, SHARE_RESPONSE, page_day_columns
+from pageledger.plans.lookups import Lookup
+from pageledger.plans.scratch import scratch_folder
+from pageledger.schemas import (
+    COUNTS,
+    NARROW_COUNTS,
+    PAGE_DAY_KEY,
+    REQUEST_BODY,
+    SHARE_RESPONSE,
+    page_day_columns,
+    require_any_type,
+    require_columns,
+)
 from pageledger.sources.day_table import DayTable
-from pageledger.sources.share_service import ANSWER_COLUMNS, ShareService
+from pageledger.sources.share_service import Service
 
 log = logging.getLogger(__name__)
 
-NEEDED_COLUMNS = page_day_columns("counts", "tags")
+# Every day numbers its calls in a range of its own, so a lookup needs no other day's calls to find unused ids.
+_IDS_PER_DAY = 1 << 40
 
 
 @dataclass(frozen=True)
 class EnrichmentReport:
-    """How many pages a run looked at, and how many of them got a count."""
+    """How many pages a run looked at, how many of them got a count, and the counts that were too large to save."""
 
     selected: int
     enriched: int
+    unfit: DataFrame | None = field(default=None, compare=False)
 
 
 def enrich_day(
@@ -37,27 +60,42 @@ def enrich_day(
     day: Day,
     responses: FrameOrPath,
     limit: int | None = None,
+    quarantine_folder: str | None = None,
 ) -> EnrichmentReport:
     """Give one day's pages their latest usable share count and the marker tag; upserts ``counts`` and ``tags``.
 
     Nothing changes for a page without a usable response. ``limit`` restricts a trial to the first pages by url.
+    The counters may have 64 or 32 bits. A count that is too large for them changes nothing either; it is reported,
+    and set aside if a quarantine is named.
     """
     days, responses = [as_date(day)], load_checked(spark, responses, SHARE_RESPONSE, "responses")
     tables = Tables.open(spark, input_table, output_table)
-    pages = tables.source.read(days, NEEDED_COLUMNS).select(*NEEDED_COLUMNS.names)
-    if limit is not None:
-        pages = share_counts.first_pages(pages, limit)
-
-    pages, measured = materialize_and_measure(
-        share_counts.enrich(pages, responses), selected=F.count("*"), enriched=F.count_if("enriched")
-    )
-    report = EnrichmentReport(**measured)
+    quarantine = open_quarantine(spark, quarantine_folder, tables.target) if quarantine_folder else None
+    pages = _pages_to_enrich(tables, days[0])
+    selected = Lookup.of((pages if limit is None else share_counts.first_pages(pages, limit)).select("url"))
+    counts = share_counts.counts_for(selected, responses)
+
+    too_large = counts.rows.where(F.col("shares").try_cast(pages.schema["counts"].dataType.valueType).isNull())
+    refused, unfit = too_large.count(), None
+    if refused:
+        unfit = report_unfit(too_large.withColumn("date", date_literal(day)), "counts", "shares", quarantine)
+    report = EnrichmentReport(selected.count, counts.count - refused, unfit)
     log.info("%s: %d pages selected, %d of them enriched", days[0], report.selected, report.enriched)
     if report.enriched:
-        tables.target.upsert(pages.where("enriched").drop("enriched"), days=days)
+        tables.save(share_counts.apply_counts(pages, counts.join_side), ["counts", "tags"], days, only="enriched")
     return report
 
 
+def _pages_to_enrich(tables: Tables, day: dt.date) -> DataFrame:
+    """The day's rows, once input and output are known to agree in the columns that an enrichment saves."""
+    pages = tables.source.read([day], page_day_columns("tags"))
+    require_any_type(pages, "counts", COUNTS, NARROW_COUNTS)
+    output = tables.output_like(pages, [day])
+    saved = [name for name in ("counts", "tags") if name in output.columns or not tables.target.takes_column(name)]
+    require_columns(output, pages.select(*PAGE_DAY_KEY, *saved).schema, "output table")
+    return pages
+
+
 def request_files(spark: SparkSession, request_folder: str) -> DayTable:
     """The folder of exported requests: JSON lines with ``url`` and ``body``, by date."""
     return DayTable(spark, request_folder, "json", REQUEST_BODY)
@@ -80,33 +118,73 @@ def look_up_day(
     call_table: DayTableOrPath,
     *,
     day: Day,
-    service: ShareService,
+    service: Service,
     tasks: int = 8,
     limit: int | None = None,
+    pages_per_step: int = 50_000,
 ) -> int:
     """Ask the service about one day's pages, append the calls to ``call_table`` and return their number.
 
-    The table has the columns of both the request log and the responses, and serves as either. A page that
-    already has a usable answer for the day isn't asked about again, so a rerun retries only the failures.
-    At most ``tasks * service.calls_per_task`` calls are open at a time. The calls of a lost task are made
-    again, but land once. ``limit`` restricts a trial to the pages that ``enrich_day`` selects with it.
+    The table has the columns of both the request log and the responses, and serves as either. Answers land in
+    steps of about ``pages_per_step``, and a page that has a usable one for the day isn't asked about again. A
+    rerun thus goes on where a stopped run ended, and retries the failures. At most ``tasks`` times the client's
+    ``calls_per_task`` calls are open at a time. The calls of a lost task are made again, but land once.
+    ``limit`` restricts a trial to the pages that ``enrich_day`` selects with it.
     """
-    if tasks < 1:
-        raise ValueError(f"the lookup needs at least one task, not {tasks}")
+    if tasks < 1 or pages_per_step < 1:
+        raise ValueError(f"the lookup needs at least one task and one page per step, not {tasks} and {pages_per_step}")
+    if not isinstance(service, Service):
+        raise ValueError("the lookup needs a service with its access key")
     days = [as_date(day)]
     source, calls = open_apart(spark, input_table, call_table)
     pages = source.read(days, page_day_columns()).select(*PAGE_DAY_KEY)
     if limit is not None:
         pages = share_counts.first_pages(pages, limit)
-    last_id = 0
+    last_id = days[0].toordinal() * _IDS_PER_DAY
     if calls.exists():
-        pages = pages.join(share_counts.latest_counts(calls.read(days, SHARE_RESPONSE)), "url", "left_anti")
-        last_id = calls.read().agg(F.max("request_id")).first()[0] or 0
-
-    # The numbers are fixed first, so that a task that runs again makes the same calls under the same ones.
-    numbered = pages.repartition(tasks, "url").withColumn("request_id", F.monotonically_increasing_id() + last_id + 1)
-    numbered, measured = materialize_and_measure(numbered, calls=F.count("*"))
-    requests = numbered.select("request_id", *PAGE_DAY_KEY, share_counts.request_body().alias("body"))
-    calls.append(requests.mapInArrow(service.ask_all, f"request_id bigint, url string, date date, {ANSWER_COLUMNS}"))
-    log.info("%s: asked about %d pages", days[0], measured["calls"])
-    return measured["calls"]
+        earlier = calls.read(days, SHARE_RESPONSE)
+        pages = pages.join(share_counts.latest_counts(earlier), "url", "left_anti")
+        last_id = max(earlier.agg(F.max("request_id")).first()[0] or 0, last_id)
+
+    due = Lookup.of(pages)
+    steps = max(math.ceil(due.count / pages_per_step), 1)
+    place = F.row_number().over(Window.partitionBy("step").orderBy("url")).cast("bigint")
+    planned = due.rows.withColumn("step", F.pmod(F.xxhash64("url"), F.lit(steps)))
+    planned = planned.withColumn("request_id", last_id + place * steps + F.col("step"))
+    # The plan is saved by step, so that each step reads only its own pages and a repeated task uses the same ids.
+    plan = scratch_folder(spark, "lookup")
+    try:
+        planned.write.mode("append").partitionBy("step").parquet(plan.uri)
+        planned = spark.read.schema(planned.schema).parquet(plan.uri)
+        for step in range(steps):
+            requests = planned.where(F.col("step") == step).select("request_id", *PAGE_DAY_KEY)
+            calls.append(service.answer(requests.withColumn("body", share_counts.request_body()), tasks))
+    finally:
+        plan.remove()
+    log.info("%s: asked about %d pages", days[0], due.count)
+    return due.count
+
+
+def look_up_and_enrich(
+    spark: SparkSession,
+    input_table: TableOrPath,
+    output_table: TableOrPath | None = None,
+    *,
+    day: Day,
+    service: Service,
+    call_table: DayTableOrPath,
+    tasks: int = 8,
+    limit: int | None = None,
+    pages_per_step: int = 50_000,
+) -> EnrichmentReport:
+    """Ask the service about one day's pages and enrich them with its answers, in one run that can be resumed.
+
+    This is ``look_up_day`` followed by ``enrich_day``. All tables are checked before the first call.
+    """
+    tables = Tables.open(spark, input_table, output_table)
+    _pages_to_enrich(tables, as_date(day))
+    _, calls = open_apart(spark, tables.target, call_table)
+    look_up_day(
+        spark, tables.source, calls, day=day, service=service, tasks=tasks, limit=limit, pages_per_step=pages_per_step
+    )
+    return enrich_day(spark, tables.source, tables.target, day=day, responses=calls.read([as_date(day)]), limit=limit)

@@ -6,10 +6,13 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageledger.folders import Folder
 from pageledger.functions.dates import Day, as_date, days_between
-from pageledger.jobs.tables import TableOrPath, Tables
+from pageledger.functions.maps import sum_amounts
+from pageledger.functions.money import to_micros
+from pageledger.jobs.tables import TableOrPath, Tables, open_quarantine, report_unfit
 from pageledger.operators.allocation import allocate_revenue, with_rev, with_rev_micros
 from pageledger.plans.days import Days
 from pageledger.schemas import page_day_columns
@@ -18,6 +21,7 @@ from pageledger.sources.campaigns import CampaignSource, fingerprint, load_campa
 log = logging.getLogger(__name__)
 
 NEEDED_COLUMNS = page_day_columns("tags", "revs", "rev", "pif", "pi")
+_NEEDED_FOR_MICROS = page_day_columns("tags", "revs", "pif", "pi")
 _EDITION_PREFIX = "campaigns-"
 
 
@@ -42,16 +46,27 @@ def allocate_range(
     start: Day,
     end: Day,
     campaigns: CampaignSource,
-) -> None:
-    """Give every day with ``start <= date < end`` the full budgets, and upsert ``revs`` and ``rev_micros``.
+    quarantine_folder: str | None = None,
+) -> DataFrame | None:
+    """Give every day with ``start <= date < end`` the full budgets, and upsert ``revs`` and their sum in micro-units.
 
-    The sum in micro-units has a 64-bit column of its own; ``rev`` is left as it is.
+    The sum goes into a 64-bit column of its own, ``rev_micros``, and ``rev`` is left as it is. Only an output
+    whose ``rev`` is a 32-bit integer gets it there instead. A sum that is too large for that is saved as null;
+    such sums are then returned, and set aside if a quarantine is named.
     """
     days, campaigns = days_between(start, end), load_campaigns(spark, campaigns)
     tables = Tables.open(spark, input_table, output_table)
-    allocated = allocate_revenue(tables.source.read(days, NEEDED_COLUMNS), campaigns)
-    tables.save(with_rev_micros(allocated), ["revs", "rev_micros"], days)
+    quarantine = open_quarantine(spark, quarantine_folder, tables.target) if quarantine_folder else None
+    stored = tables.source.read(days, _NEEDED_FOR_MICROS)
+    allocated, unfit = allocate_revenue(stored, campaigns), None
+    if ("rev", "int") in tables.output_like(stored, days).dtypes:
+        summed, narrowed = allocated.withColumn("rev", to_micros(sum_amounts("revs"))), F.col("rev").try_cast("int")
+        unfit = report_unfit(summed.where(narrowed.isNull()), "rev", "rev", quarantine)
+        tables.save(summed.withColumn("rev", narrowed), ["revs", "rev"], days)
+    else:
+        tables.save(with_rev_micros(allocated), ["revs", "rev_micros"], days)
     log.info("saved revenue in micro-units from %s to %s", days[0], days[-1])
+    return unfit
 
 
 def rebuild_range(
@@ -84,18 +99,28 @@ def backfill(
     all others. It is refused if the campaign list has changed, as the history would then mix two lists.
     ``stop_before`` ends the run early, for spreading a long history over several nights.
     """
-    if days_per_step < 1:
-        raise ValueError(f"a step needs at least one day, not {days_per_step}")
     stop = dt.date.max if stop_before is None else as_date(stop_before)
     campaigns, progress = load_campaigns(spark, campaigns), Folder(spark, progress_folder)
-    tables = Tables.open(spark, input_table, output_table)
+    return allocate_in_steps(Tables.open(spark, input_table, output_table), campaigns, progress, days_per_step, stop)
 
+
+def allocate_in_steps(
+    tables: Tables,
+    campaigns: DataFrame,
+    progress: Folder,
+    days_per_step: int,
+    stop: dt.date = dt.date.max,
+    clear_earlier: bool = False,
+) -> list[dt.date]:
+    """The work of ``backfill`` on opened tables; ``clear_earlier`` first drops every earlier campaign entry."""
+    if days_per_step < 1:
+        raise ValueError(f"a step needs at least one day, not {days_per_step}")
     _claim_progress(progress, campaigns)
     finished = set(progress.names())
     due = [day for day in tables.source.days() if day < stop and day.isoformat() not in finished]
     for first in range(0, len(due), days_per_step):
         days = due[first : first + days_per_step]
-        _allocate(tables, days, campaigns)
+        _allocate(tables, days, campaigns, clear_earlier)
         for day in days:
             progress.mark(day.isoformat())
     return due

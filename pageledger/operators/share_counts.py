@@ -11,6 +11,7 @@ from pageledger.functions import json_values
 from pageledger.functions.maps import overlay
 from pageledger.functions.money import weight
 from pageledger.functions.tags import add_tag, has_tag
+from pageledger.plans.lookups import Lookup
 from pageledger.plans.updates import set_where
 from pageledger.plans.url_keys import per_url, with_url_hash
 
@@ -62,20 +63,38 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     return parse_responses(responses).select("request_id", "url", "outcome", "shares").distinct()
 
 
+def is_usable() -> Column:
+    """True for a parsed response that has a count, however large."""
+    return F.col("outcome") == "ok"
+
+
 def latest_counts(responses: DataFrame, *per: Column) -> DataFrame:
     """Per url, and the ``per`` columns, the last usable response's ``received_at``, ``request_id`` and ``shares``.
 
-    Works on streams too.
+    ``shares`` is null for a count beyond 64 bits. Works on streams too.
     """
-    usable = parse_responses(responses).where(F.col("whole_shares").isNotNull())
     reading = F.struct("received_at", "request_id", F.col("whole_shares").alias("shares"))
-    latest = usable.groupBy("url", *per).agg(F.max(reading).alias("reading"))
+    latest = parse_responses(responses).where(is_usable()).groupBy("url", *per).agg(F.max(reading).alias("reading"))
     return latest.select("*", "reading.*").drop("reading")
 
 
+def counts_for(urls: Lookup, responses: DataFrame) -> Lookup:
+    """The latest ``shares`` of these urls. If they are few, no other url's responses are parsed or shuffled."""
+    if urls.is_small:
+        latest = latest_counts(responses.join(urls.join_side, "url", "left_semi"))
+    else:
+        # The optimizer would move a semi join below the aggregate, where it had to shuffle the bodies.
+        latest = latest_counts(responses).join(urls.rows.distinct(), "url")
+    return Lookup.of(latest.select("url", "shares"))
+
+
 def apply_counts(page_days: DataFrame, counts: DataFrame, key: Sequence[str] = ("url",)) -> DataFrame:
-    """Put the ``shares`` of ``counts`` and the marker tag on the page-days with their key; ``enriched`` says which."""
-    found = page_days.join(counts.select(*key, F.col("shares").alias("_shares")), list(key), "left")
+    """Put the ``shares`` of ``counts`` and the marker tag on the page-days with their key; ``enriched`` says which.
+
+    The counters keep their type, and a count that is too large for it changes nothing.
+    """
+    shares = F.col("shares").try_cast(page_days.schema["counts"].dataType.valueType)
+    found = page_days.join(counts.select(*key, shares.alias("_shares")), list(key), "left")
     looked_up = F.create_map(F.lit(SHARES_KEY), F.col("_shares"))
     values = {"counts": overlay("counts", looked_up), "tags": add_tag(ENRICHED_TAG)}
     marked = found.withColumn("enriched", F.col("_shares").isNotNull())
@@ -84,7 +103,7 @@ def apply_counts(page_days: DataFrame, counts: DataFrame, key: Sequence[str] = (
 
 def enrich(page_days: DataFrame, responses: DataFrame) -> DataFrame:
     """The page-days with their url's latest count and the marker tag, and ``enriched`` to say which got them."""
-    return apply_counts(page_days, latest_counts(responses))
+    return apply_counts(page_days, counts_for(Lookup.of(page_days.select("url")), responses).join_side)
 
 
 def first_pages(page_days: DataFrame, limit: int) -> DataFrame:

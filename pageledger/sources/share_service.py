@@ -1,4 +1,4 @@
-"""The client for the remote share-count service. This is the only code that runs in Python on executors."""
+"""The client for the remote share-count service, and a stand-in for the service that gives recorded replies."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Tasks carry this module with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes the address, the request body and the timeout in seconds; returns the HTTP status and the answer.
 Transport = Callable[[str, str, float], tuple[int, str]]
 
-ANSWER_COLUMNS = "sent_at timestamp_ntz, received_at timestamp_ntz, http_status int, body string"
+_ANSWER_COLUMNS = "sent_at timestamp_ntz, received_at timestamp_ntz, http_status int, body string"
 _ANSWER = pa.schema(
     {"sent_at": pa.timestamp("us"), "received_at": pa.timestamp("us"), "http_status": pa.int32(), "body": pa.string()}
 )
@@ -80,11 +82,52 @@ class ShareService:
             status, answer = None, None
         return {"sent_at": sent_at, "received_at": _now(), "http_status": status, "body": answer}
 
-    def ask_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For ``mapInArrow``: replace each row's request ``body`` by the ``ANSWER_COLUMNS``."""
-        with ThreadPoolExecutor(self.calls_per_task) as pool:
+    def answer(self, requests: DataFrame, tasks: int) -> DataFrame:
+        """Send each row's ``body`` from this many tasks, and put the call's times, status and answer in its place."""
+        return _make_calls(requests, tasks, self.calls_per_task, self.ask, ["body"])
+
+
+@dataclass(frozen=True)
+class RecordedService:
+    """For rehearsing a lookup: the client makes its calls as usual, but recorded replies stand in for the far end.
+
+    ``replies`` has at most one row per ``url``, with ``delay_ms``, ``http_status`` and ``body``. A call without a
+    reply, or whose reply has no delay or too long a one, times out. Nothing is sent, and nothing waits.
+    """
+
+    client: ShareService
+    replies: DataFrame
+
+    def answer(self, requests: DataFrame, tasks: int) -> DataFrame:
+        """Like ``ShareService.answer``. As the service would, it goes by the url inside each request's body."""
+        client = self.client
+
+        def ask(body: str, reply: dict | None) -> dict[str, object]:
+            def transport(address: str, body: str, timeout: float) -> tuple[int, str]:
+                if reply is None or reply["delay_ms"] is None or reply["delay_ms"] > timeout * 1000:
+                    raise TimeoutError
+                return reply["http_status"], reply["body"]
+
+            return replace(client, transport=transport).ask(body)
+
+        replies = self.replies.select("url", F.struct("delay_ms", "http_status", "body")).toDF("asked", "reply")
+        asked = requests.withColumn("asked", F.get_json_object("body", "$[0].params.id"))
+        paired = asked.join(replies, "asked", "left").drop("asked")
+        return _make_calls(paired, tasks, client.calls_per_task, ask, ["body", "reply"])
+
+
+Service = ShareService | RecordedService
+
+
+def _make_calls(rows: DataFrame, tasks: int, threads: int, ask: Callable[..., dict], arguments: list[str]) -> DataFrame:
+    """Replace the ``arguments`` columns by what ``ask`` makes of them."""
+
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
-                answers = pa.RecordBatch.from_pylist(list(pool.map(self.ask, batch["body"].to_pylist())), _ANSWER)
-                asked = batch.drop_columns("body")
-                names = asked.column_names + answers.column_names
-                yield pa.RecordBatch.from_arrays(asked.columns + answers.columns, names)
+                answers = pool.map(ask, *[batch[name].to_pylist() for name in arguments])
+                answers, asked = pa.RecordBatch.from_pylist(list(answers), _ANSWER), batch.drop_columns(arguments)
+                yield pa.record_batch(asked.columns + answers.columns, asked.column_names + answers.column_names)
+
+    columns = f"{rows.drop(*arguments).schema.toDDL()}, {_ANSWER_COLUMNS}"
+    return rows.repartition(tasks, "body").mapInArrow(ask_all, columns)

@@ -11,12 +11,28 @@ from unittest import mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql.types import StructType
 
-from pageledger.jobs.enrichment import EnrichmentReport, enrich_day, export_requests, look_up_day
-from pageledger.schemas import SHARE_REQUEST, SHARE_RESPONSE
+from pageledger.jobs.enrichment import EnrichmentReport, enrich_day, export_requests, look_up_and_enrich, look_up_day
+from pageledger.plans.lookups import Lookup
+from pageledger.schemas import SHARE_REQUEST, SHARE_RESPONSE, SchemaError
 from pageledger.sources.day_table import DayTable
 from pageledger.sources.share_service import ShareService
-from tests.support.builders import DAY, NEXT_DAY, answer, data_files, frame, page, response, rows_of, save_table, stored
+from tests.support.builders import (
+    DAY,
+    NEXT_DAY,
+    answer,
+    by_key,
+    data_files,
+    frame,
+    page,
+    response,
+    rows_of,
+    save_table,
+    stored,
+)
+from tests.support.compare import physical_plan
+from tests.support.stops import Stopped
 
 ENDPOINT = "https://shares.invalid/rpc"
 KEY = "made-up key"
@@ -41,7 +57,7 @@ def responses(spark):
     return frame(spark, [response(n, *call) for n, call in enumerate(bodies.items())], SHARE_RESPONSE)
 
 
-def test_only_pages_with_a_usable_response_change(spark, table, responses):
+def test_only_pages_with_a_usable_response_change(spark, table, responses, either_plan):
     assert enrich_day(spark, table, day=DAY, responses=responses) == EnrichmentReport(selected=3, enriched=2)
     assert stored(spark, table) == [ROWS[0] | ENRICHED_A, ROWS[1], ROWS[2] | ENRICHED_C, ROWS[3]]
 
@@ -59,6 +75,36 @@ def test_a_trial_counts_and_enriches_the_same_first_pages(spark, table, response
     assert stored(spark, table) == [ROWS[0] | ENRICHED_A, *ROWS[1:]]
 
 
+def test_a_day_is_enriched_in_place_without_being_joined_with_itself(spark, table, responses, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with mock.patch.object(DayTable, "rewrite_days") as rewrite_days:
+        enrich_day(spark, table, day=DAY, responses=responses)
+    plan = physical_plan(rewrite_days.call_args.args[0])
+    assert plan.count("FileScan") == 1
+    assert "FullOuter" not in plan and "hashpartitioning" not in plan
+
+
+def test_a_trial_parses_only_the_responses_of_its_own_pages(spark, table, responses):
+    with mock.patch.object(Lookup, "of", wraps=Lookup.of) as measured:
+        enrich_day(spark, table, day=DAY, responses=responses, limit=1)
+    above, below = physical_plan(measured.call_args.args[0]).split("LeftSemi")
+    assert "parseJson" in above and "parseJson" not in below
+
+
+def test_32_bit_counters_keep_their_type_and_a_count_that_is_too_large_is_reported(spark, tmp_path):
+    columns = StructType.fromDDL("url string, date date, tags array<string>, counts map<string,int>")
+    table = save_table(tmp_path / "narrow", [page(url, counts={"gp_shares": 1}) for url in "ab"], columns)
+    landed = [response(1, "a", answer(2**31 - 0.5)), response(2, "b", answer(5)), response(3, "b", answer(2**31))]
+    responses, quarantine = frame(spark, landed, SHARE_RESPONSE), str(tmp_path / "aside")
+    report = enrich_day(spark, table, day=DAY, responses=responses, quarantine_folder=quarantine)
+    assert by_key(DayTable(spark, table).read(needs=columns).drop("date")) == {
+        "a": (["gpenriched:v3"], {"gp_shares": 2**31 - 1}),
+        "b": (None, {"gp_shares": 1}),
+    }
+    assert report == EnrichmentReport(selected=2, enriched=1)
+    assert report.unfit.collect() == [("b", DAY, "counts", 2**31)] == [spark.read.parquet(quarantine).first()[:4]]
+
+
 @pytest.mark.parametrize("wrong", [{"day": "yesterday"}, {"responses": None}, {"limit": 0}, {"output_table": " "}])
 def test_wrong_arguments_are_refused(spark, table, responses, wrong):
     before = data_files(table)
@@ -110,6 +156,31 @@ def test_a_second_lookup_retries_only_the_failures(spark, table, tmp_path, caplo
     assert enrich_day(spark, table, day=DAY, responses=calls) == EnrichmentReport(selected=3, enriched=3)
 
 
+def test_a_stopped_run_keeps_its_answers_and_the_next_asks_only_about_the_rest(spark, tmp_path):
+    table, calls = save_table(tmp_path / "table", [page(f"u{n}") for n in range(30)]), str(tmp_path / "calls")
+    options = {"day": DAY, "service": service_that_fails_for(), "call_table": calls, "tasks": 2, "pages_per_step": 10}
+    append = DayTable.append
+
+    def append_and_stop(self, rows):
+        append(self, rows)
+        raise Stopped
+
+    with mock.patch.object(DayTable, "append", append_and_stop), pytest.raises(Stopped):
+        look_up_and_enrich(spark, table, **options)
+    assert 0 < len(stored(spark, calls)) < 30
+    assert look_up_and_enrich(spark, table, **options) == EnrichmentReport(selected=30, enriched=30)
+    landed = stored(spark, calls)
+    assert len(landed) == len({call["request_id"] for call in landed}) == 30
+    assert [row["counts"] for row in stored(spark, table)] == [{"gp_shares": 7}] * 30
+
+
+def test_no_call_is_made_for_a_table_that_could_not_be_enriched(spark, tmp_path):
+    table = save_table(tmp_path / "table", ROWS, StructType.fromDDL("url string, date date, tags array<string>"))
+    with pytest.raises(SchemaError, match="counts is missing"):
+        look_up_and_enrich(spark, table, day=DAY, service=service_that_fails_for(), call_table=str(tmp_path / "calls"))
+    assert not (tmp_path / "calls").exists()
+
+
 def test_the_calls_of_a_lost_task_land_once(spark, table, tmp_path):
     calls, lost, usable = str(tmp_path / "calls"), str(tmp_path / "lost"), answer(7)
 

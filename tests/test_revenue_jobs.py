@@ -59,6 +59,20 @@ def test_the_range_job_saves_64_bit_micro_units_and_leaves_rev_alone(spark, tabl
     assert stored(spark, table) == [*in_range, ROWS[4] | {"rev_micros": None}]
 
 
+def test_the_range_job_needs_no_rev_and_fills_a_32_bit_one_without_wrapping(spark, tmp_path):
+    columns = "url string, date date, tags array<string>, revs map<string,double>, pif double, pi int"
+    rows, options = [page("a", ["t"], 1), page("b", ["t"], 3)], {"start": DAY, "end": NEXT_DAY, "campaigns": CAMPAIGNS}
+    without = save_table(tmp_path / "without", rows, StructType.fromDDL(columns))
+    allocate_range(spark, without, **options)
+    assert [row["rev_micros"] for row in stored(spark, without)] == [10**9, 3 * 10**9]
+
+    narrow = DayTable(spark, save_table(tmp_path / "narrow", rows, StructType.fromDDL(f"{columns}, rev int")))
+    types = narrow.read().dtypes
+    for _ in range(2):
+        assert allocate_range(spark, narrow, **options).collect() == [("b", DAY, "rev", 3 * 10**9)]
+    assert (narrow.read().dtypes, by_key(narrow.read().select("url", "rev"))) == (types, {"a": 10**9, "b": None})
+
+
 def test_a_rebuild_leaves_no_earlier_payment(spark, table):
     rebuild_range(spark, table, start=DAY, end=NEXT_DAY, campaigns=[Campaign("new", "t", 4)])
     assert [(row["revs"], row["rev"]) for row in stored(spark, table)] == [
