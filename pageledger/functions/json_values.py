@@ -11,9 +11,10 @@ def with_document(rows: DataFrame, text: Column, into: str) -> DataFrame:
 
     Spark's parser stops after the first value and would accept ``[1] and more``. The text is
     therefore parsed inside a list that ends with the text's own hash: only a text that is exactly
-    one JSON value leaves that hash in second place. An object that names a member twice has no
-    defined meaning and counts as invalid.
+    one JSON value leaves that hash in second place. Of a member that an object names twice, the
+    last counts. Spark has only a session setting for that, which is hereby turned on.
     """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
     document = F.when(F.try_variant_get(into, "$[1]", "string") == seal, value_at(into, "$[0]"))

@@ -23,8 +23,8 @@ _DAY_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _all(values: Column, fits: Callable[[Column], Column]) -> Column:
-    """True for a collection whose elements fit or are null; false for a value that is no such collection."""
-    return F.coalesce(F.forall(values, lambda value: json.is_absent(value) | fits(value)), F.lit(False))
+    """True for a collection whose elements all fit, which no null does; false for any other value."""
+    return F.coalesce(F.forall(values, fits), F.lit(False))
 
 
 _FITS: dict[str, Callable[[Column], Column]] = {
