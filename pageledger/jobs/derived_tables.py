@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, as_date, days_between
-from pageledger.jobs.tables import DayTableOrPath, TableOrPath, as_table, open_apart
+from pageledger.jobs.tables import DayTableOrPath, TableOrPath, Tables, as_table, open_apart
 from pageledger.operators.allocation import campaign_shares
 from pageledger.operators.impressions import pages_by_tag, tag_totals
 from pageledger.operators.sketches import daily_reach_summaries, reach_between
 from pageledger.plans.days import Days, gather_days
+from pageledger.plans.scratch import materialize
 from pageledger.schemas import page_day_columns
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
 from pageledger.sources.day_table import DayTable
+from pageledger.sources.table import Table
 
 NEEDED_COLUMNS = page_day_columns("tags", "pif", "pi")
 
@@ -27,8 +29,34 @@ def save_tag_totals(
     """
     days = [as_date(start)] if end is None else days_between(start, end)
     source, target = open_apart(spark, input_table, totals_table)
-    totals = tag_totals(source.read(days, NEEDED_COLUMNS)).select("tag", "date", F.col("total").alias("pi"))
-    _replace(target, gather_days(totals), days)
+    _replace(target, gather_days(_totals(source, days)), days)
+
+
+def upsert_tag_totals(
+    spark: SparkSession,
+    input_table: TableOrPath,
+    totals_table: TableOrPath,
+    *,
+    start: Day | None = None,
+    end: Day | None = None,
+) -> None:
+    """Upsert ``(tag, date, pi)`` into any table keyed by tag and date, in a store or in files, deleting nothing.
+
+    The totals are those of the day ``start``, of ``start <= date < end``, or without either of all dates.
+    """
+    if start is None and end is None:
+        days = None
+    else:
+        days = [as_date(start)] if end is None else days_between(start, end)
+    tables = Tables.open(spark, input_table, totals_table)
+    totals = _totals(tables.source, days)
+    if tables.target.exists():
+        tables.target.read([], needs=totals.schema)
+    tables.target.upsert(materialize(totals), ["tag", "date"], days)
+
+
+def _totals(source: Table, days: Days | None) -> DataFrame:
+    return tag_totals(source.read(days, NEEDED_COLUMNS)).select("tag", "date", F.col("total").alias("pi"))
 
 
 def save_tag_index(spark: SparkSession, input_table: TableOrPath, index_table: DayTableOrPath) -> None:

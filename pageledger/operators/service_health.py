@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.functions.dates import seconds_between
-from pageledger.operators.share_counts import is_http_error, parse_responses
+from pageledger.operators.share_counts import is_http_error, is_usable, parse_responses
 
 ANSWER_LIMIT = dt.timedelta(seconds=10)
 HEALTH_WINDOW = dt.timedelta(hours=1)
@@ -20,27 +20,16 @@ def _duration(length: dt.timedelta) -> str:
     return f"{length // dt.timedelta(microseconds=1)} microseconds"
 
 
-def _days_reaching_back(moment: Column, length: dt.timedelta) -> Column:
-    return F.explode(F.sequence((moment - F.lit(length)).cast("date"), moment.cast("date")))
+def call_verdicts(requests: DataFrame, responses: DataFrame, limit: dt.timedelta = ANSWER_LIMIT) -> DataFrame:
+    """One row per request: whether it timed out, else its latency and status; and the ``date`` it was sent on.
 
-
-def call_events(requests: DataFrame, responses: DataFrame, limit: dt.timedelta = ANSWER_LIMIT) -> DataFrame:
-    """Requests and responses in one frame, under the ``date`` on which the call was sent. Works on streams too.
-
-    A response doesn't say when its call was sent, but one that is in time narrows it down to at most two
-    dates, and is filed under each. Every day can then be judged by itself.
+    Works on streams too: as an aggregate rather than an outer join, it needs no watermark.
     """
-    sent = requests.select("request_id", "url", "sent_at", F.col("sent_at").cast("date").alias("date"))
-    dates = _days_reaching_back(F.col("received_at"), limit)
-    answered = responses.select("request_id", "received_at", "http_status", dates.alias("date"))
-    return sent.unionByName(answered, allowMissingColumns=True)
-
-
-def call_verdicts(events: DataFrame, limit: dt.timedelta = ANSWER_LIMIT) -> DataFrame:
-    """One row per request in ``call_events``: whether it timed out, else its latency and status."""
-    calls = events.groupBy("date", "request_id").agg(
-        *[F.max(name).alias(name) for name in ("url", "sent_at", "received_at", "http_status")]
+    sent, answered = ["url", "sent_at"], ["received_at", "http_status"]
+    events = requests.select("request_id", *sent).unionByName(
+        responses.select("request_id", *answered), allowMissingColumns=True
     )
+    calls = events.groupBy("request_id").agg(*[F.max(name).alias(name) for name in sent + answered])
     waited = seconds_between(F.col("sent_at"), F.col("received_at"))
     in_time = F.coalesce(waited.between(0, limit.total_seconds()), F.lit(False))
     return calls.where(F.col("sent_at").isNotNull()).select(
@@ -50,40 +39,30 @@ def call_verdicts(events: DataFrame, limit: dt.timedelta = ANSWER_LIMIT) -> Data
         (~in_time).alias("timed_out"),
         F.when(in_time, F.floor(waited * 1000).cast("bigint")).alias("latency_ms"),
         F.when(in_time, F.col("http_status")).alias("http_status"),
-        "date",
+        F.col("sent_at").cast("date").alias("date"),
     )
 
 
-def response_events(responses: DataFrame) -> DataFrame:
-    """Each response reduced to two flags, under every ``date`` on which one of its windows starts.
+def health_windows(responses: DataFrame) -> DataFrame:
+    """Per sliding window: its responses, each counted once, and an alert if under half were usable.
 
-    Works on streams too.
+    Works on streams too. ``date`` is the day on which the window starts.
     """
-    return parse_responses(responses).select(
-        "request_id",
-        "received_at",
-        is_http_error().alias("http_error"),
-        (F.col("outcome") == "ok").alias("usable"),
-        _days_reaching_back(F.col("received_at"), HEALTH_WINDOW - HEALTH_SLIDE).alias("date"),
-    )
-
-
-def health_windows(events: DataFrame) -> DataFrame:
-    """Per sliding window over ``response_events``: the counts, and an alert if under half were usable."""
+    flags = [is_http_error().alias("http_error"), is_usable().alias("usable")]
     windows = (
-        events.distinct()
-        .groupBy("date", F.window("received_at", _duration(HEALTH_WINDOW), _duration(HEALTH_SLIDE)))
+        parse_responses(responses)
+        .select("request_id", "received_at", *flags)
+        .dropDuplicates(["request_id"])
+        .groupBy(F.window("received_at", _duration(HEALTH_WINDOW), _duration(HEALTH_SLIDE)))
         .agg(
             F.count("*").alias("responses"),
             F.count_if("http_error").alias("http_errors"),
             F.count_if("usable").alias("usable"),
         )
     )
-    start = F.col("window.start")
-    alert = 2 * F.col("usable") < F.col("responses")
-    return windows.where(start.cast("date") == F.col("date")).select(
-        start.alias("window_start"), "responses", "http_errors", "usable", alert.alias("alert"), "date"
-    )
+    start, alert = F.col("window.start"), 2 * F.col("usable") < F.col("responses")
+    counts = ["responses", "http_errors", "usable"]
+    return windows.select(start.alias("window_start"), *counts, alert.alias("alert"), start.cast("date").alias("date"))
 
 
 def burst_pieces(requests: DataFrame, gap: dt.timedelta = BURST_GAP) -> DataFrame:
@@ -102,6 +81,14 @@ def burst_pieces(requests: DataFrame, gap: dt.timedelta = BURST_GAP) -> DataFram
     )
 
 
+def bursts_near(bursts: DataFrame, pieces: DataFrame, gap: dt.timedelta = BURST_GAP) -> DataFrame:
+    """The bursts that one of the pieces would be united with."""
+    pieces = pieces.select("url", F.col("first_sent_at") - F.lit(gap), F.col("last_sent_at") + F.lit(gap))
+    within_reach = (F.col("first_sent_at") <= F.col("until")) & (F.col("last_sent_at") >= F.col("since"))
+    same_url = F.col("url") == F.col("asked")
+    return bursts.join(pieces.toDF("asked", "since", "until"), same_url & within_reach, "left_semi")
+
+
 def merge_bursts(pieces: DataFrame, gap: dt.timedelta = BURST_GAP) -> DataFrame:
     """Unite a url's pieces, or earlier bursts, wherever they overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("url").orderBy("first_sent_at", "last_sent_at")

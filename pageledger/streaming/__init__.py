@@ -1,9 +1,9 @@
 """Streams that keep tables current.
 
-No row is ever dropped as late, so there are no watermarks. Spark's state store holds only aggregates the
-size of the output. Whatever must be remembered per event lives in tables partitioned by day, of which a
-batch reads and writes only the days that it touches. Every sink gives the same table when a batch is
-repeated, so a stream resumes from its checkpoint without losing or double-counting rows.
+No row is ever dropped as late, so there are no watermarks, and Spark's state grows by a small entry per key; it
+belongs in RocksDB, as ``pageledger.session`` sets it. A batch works out only the rows that it changes. A keyed store
+is sent just those, and a table in files has the days rewritten that hold them. Every sink gives the same table when
+a batch is repeated, so a stream resumes from its checkpoint without losing or double-counting rows.
 
 Each function takes streaming DataFrames and returns the started query. With ``every`` it runs at that
 interval until it is stopped; without, it works through what has arrived and ends.

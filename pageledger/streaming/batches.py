@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pageledger.plans.days import Days
+from pageledger.folders import Folder
+from pageledger.jobs.tables import TableOrPath, as_table
+from pageledger.plans.days import Days, day_texts, days_from
 from pageledger.plans.scratch import scratch_folder, scratch_path
 
+_NAME_PREFIX = "stream-"
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
@@ -48,14 +53,14 @@ def for_each_batch(
     session turns off, applies to whatever is done with it.
     """
     spark = stream.sparkSession
-    dates = F.collect_set("date") if "date" in stream.columns else F.array()
+    dates = day_texts() if "date" in stream.columns else F.array()
 
     def save_and_handle(rows: DataFrame, number: int) -> None:
         folder, seen = scratch_folder(spark, "batch"), Observation()
         try:
             rows.observe(seen, F.count("*").alias("rows"), dates.alias("days")).write.mode("append").parquet(folder.uri)
             if seen.get["rows"]:
-                handle(Batch(number, spark.read.schema(rows.schema).parquet(folder.uri), sorted(seen.get["days"])))
+                handle(Batch(number, spark.read.schema(rows.schema).parquet(folder.uri), days_from(seen.get["days"])))
         finally:
             folder.remove()
 
@@ -67,3 +72,20 @@ def for_each_batch(
         .option("checkpointLocation", checkpoint)
         .start()
     )
+
+
+def keep_upserting(
+    changes: DataFrame, table: TableOrPath, key: Sequence[str], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Start a streaming aggregate, and upsert the rows that each batch changes into a table, which may be new."""
+    target = as_table(changes.sparkSession, table).open_for_writing()
+    target.create_if_missing(changes.schema)
+    return for_each_batch(changes, lambda batch: target.upsert(batch.rows, key, batch.days), checkpoint, every)
+
+
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """A name that lasts as long as the checkpoint. Batch numbers start at 0 with each, and mean nothing without it."""
+    folder = Folder(spark, checkpoint)
+    if not folder.holds(f"{_NAME_PREFIX}*"):
+        folder.mark(f"{_NAME_PREFIX}{uuid.uuid4().hex}")
+    return next(name for name in folder.names() if name.startswith(_NAME_PREFIX))

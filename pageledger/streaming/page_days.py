@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import functools
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,24 +10,36 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pageledger.folders import Folder
-from pageledger.jobs.tables import DayTableOrPath, open_day_table
+from pageledger.jobs.revenue import allocate_in_steps
+from pageledger.jobs.tables import DayTableOrPath, TableOrPath, Tables, as_table, open_day_table, open_quarantine
 from pageledger.operators import share_counts
 from pageledger.operators.allocation import allocate_revenue, with_rev
-from pageledger.operators.column_writes import WRITABLE, apply_versioned_writes, has_key, latest_cells
+from pageledger.operators.column_writes import BOOKKEEPING, WRITABLE, apply_versioned_writes, has_key, latest_cells
 from pageledger.operators.impressions import tag_totals
 from pageledger.plans.days import distinct_days, gather_days
-from pageledger.plans.lookups import Lookup
+from pageledger.plans.lookups import Lookup, broadcast_if_small
 from pageledger.plans.scratch import materialize
-from pageledger.schemas import COLUMN_WRITE, PAGE_DAY, PAGE_DAY_KEY, SHARE_RESPONSE, page_day_columns, require_columns
+from pageledger.schemas import (
+    COLUMN_WRITE,
+    COUNTS,
+    NARROW_COUNTS,
+    PAGE_DAY,
+    PAGE_DAY_KEY,
+    SHARE_RESPONSE,
+    page_day_columns,
+    require_any_type,
+    require_columns,
+)
 from pageledger.sources.campaigns import CampaignSource, load_campaigns
-from pageledger.sources.quarantine import Quarantine
-from pageledger.streaming.batches import Batch, for_each_batch
+from pageledger.sources.table import Table
+from pageledger.streaming.batches import Batch, for_each_batch, keep_upserting
 
 _HISTORY_ALLOCATED = "history-allocated"
+_HISTORY_PROGRESS = "history"
 
 
 def keep_tag_totals(
-    page_days: DataFrame, totals_table: DayTableOrPath, *, checkpoint: str, every: str | None = None
+    page_days: DataFrame, totals_table: TableOrPath, *, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``total`` and ``pages`` per date and tag current while page-days arrive.
 
@@ -35,64 +47,64 @@ def keep_tag_totals(
     """
     require_columns(page_days, page_day_columns("tags", "pif", "pi"), "page-day stream")
     totals = tag_totals(page_days).withColumnRenamed("page_days", "pages")
-    table = open_day_table(page_days.sparkSession, totals_table)
-    table.create_if_missing(totals.schema)
-
-    def upsert(batch: Batch) -> None:
-        table.upsert(batch.rows, ["date", "tag"], batch.days)
-
-    return for_each_batch(totals, upsert, checkpoint, every)
+    return keep_upserting(totals, totals_table, ["date", "tag"], checkpoint, every)
 
 
 def keep_applying_writes(
-    writes: DataFrame, table: DayTableOrPath, *, quarantine_folder: str, checkpoint: str, every: str | None = None
+    writes: DataFrame, table: TableOrPath, *, quarantine_folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert column writes into a table, which may be new, as they arrive; those without a key are set aside.
 
     The table gains a version beside each written column, so that an older write never overwrites a newer cell.
+    A keyed store must have those columns already.
     """
     require_columns(writes, COLUMN_WRITE, "write stream")
-    page_days = open_day_table(writes.sparkSession, table)
-    quarantine = Quarantine(writes.sparkSession, quarantine_folder, beside=page_days.folder)
+    page_days = as_table(writes.sparkSession, table).open_for_writing()
+    quarantine = open_quarantine(writes.sparkSession, quarantine_folder, page_days)
 
     def merge(batch: Batch) -> None:
         quarantine.add(batch.rows.where(~has_key()))
-        stored = page_days.read(batch.days, page_day_columns(*WRITABLE))
-        page_days.rewrite_days(apply_versioned_writes(stored, batch.rows))
+        corrected = apply_versioned_writes(page_days.read(batch.days, page_day_columns(*WRITABLE)), batch.rows)
+        page_days.write_back(corrected, [*WRITABLE, *BOOKKEEPING], batch.days, only="written")
 
-    versions = [field for field in latest_cells(writes).schema if field.name not in PAGE_DAY.names]
-    page_days.create_if_missing(StructType([*PAGE_DAY, *versions]))
+    page_days.create_if_missing(StructType([*PAGE_DAY, *latest_cells(writes).select(*BOOKKEEPING).schema]))
     return for_each_batch(writes, merge, checkpoint, every)
 
 
 def keep_revenue_current(
-    writes: DataFrame, table: DayTableOrPath, *, campaigns: CampaignSource, checkpoint: str, every: str | None = None
+    writes: DataFrame,
+    table: TableOrPath,
+    *,
+    campaigns: CampaignSource,
+    checkpoint: str,
+    every: str | None = None,
+    days_per_step: int = 31,
 ) -> StreamingQuery:
     """Apply column writes as they arrive, and allocate each date they touch again as a whole.
 
     Campaign entries are replaced, so a page that loses a tag loses its payment. The first start allocates
-    the table's whole history in the same way, for the dates that no write will touch.
+    the table's whole history in the same way, for the dates that no write will touch. It does so in steps
+    of ``days_per_step``, and goes on after the last saved one if it is stopped.
     """
     spark = writes.sparkSession
     require_columns(writes, COLUMN_WRITE, "write stream")
-    campaigns, page_days = load_campaigns(spark, campaigns), open_day_table(spark, table)
-
-    def save_with_revenue(rows: DataFrame) -> None:
-        page_days.rewrite_days(with_rev(allocate_revenue(rows, campaigns, clear_earlier=True)))
+    campaigns, tables = load_campaigns(spark, campaigns), Tables.open(spark, table)
 
     def merge(batch: Batch) -> None:
-        save_with_revenue(materialize(apply_versioned_writes(page_days.read(batch.days, PAGE_DAY), batch.rows)))
+        corrected = apply_versioned_writes(tables.source.read(batch.days, PAGE_DAY), batch.rows).drop("written")
+        allocated = with_rev(allocate_revenue(corrected, campaigns, clear_earlier=True))
+        tables.save(allocated, [*WRITABLE, *BOOKKEEPING, "revs", "rev"], batch.days)
 
     progress = Folder(spark, checkpoint)
     if not (progress / _HISTORY_ALLOCATED).exists():
-        save_with_revenue(page_days.read(needs=PAGE_DAY))
+        allocate_in_steps(tables, campaigns, progress / _HISTORY_PROGRESS, days_per_step, clear_earlier=True)
         progress.mark(_HISTORY_ALLOCATED)
     return for_each_batch(writes.where(has_key()), merge, checkpoint, every)
 
 
 def keep_enriching(
     responses: DataFrame,
-    table: DayTableOrPath,
+    table: TableOrPath,
     *,
     applied_table: DayTableOrPath,
     checkpoint: str,
@@ -100,31 +112,65 @@ def keep_enriching(
 ) -> StreamingQuery:
     """Put each url's latest usable count, and the marker tag, on its newest page-day as responses land.
 
-    Spark holds the winning response per url, so an older one that lands later changes nothing. Unknown urls
-    are ignored. ``applied_table`` logs which response went onto which page-day; see ``applied_responses``.
+    Spark holds the winning response per url, so an older one that lands later changes nothing. Unknown urls, and
+    counts too large for the table's counters, are ignored. Days that are loaded between two batches count from the
+    second on. ``applied_table`` logs which response went onto which page-day; see ``applied_responses``.
     """
     spark = responses.sparkSession
     require_columns(responses, SHARE_RESPONSE, "response stream")
-    page_days, applied = open_day_table(spark, table), open_day_table(spark, applied_table)
-    needed = page_day_columns("counts", "tags")
-    winners = share_counts.latest_counts(responses)
-
-    # The stream is the table's only writer and adds no rows, so one pass over the keys serves all batches.
-    @functools.cache
-    def newest_dates() -> DataFrame:
-        return materialize(page_days.read(needs=needed).groupBy("url").agg(F.max("date").alias("date")))
+    page_days, applied = as_table(spark, table).open_for_writing(), open_day_table(spark, applied_table)
+    counters = require_any_type(page_days.read([], page_day_columns("tags")), "counts", COUNTS, NARROW_COUNTS)
+    winners = share_counts.latest_counts(responses).where(F.col("shares").try_cast(counters.valueType).isNotNull())
+    newest = _NewestDates(page_days)
 
     def enrich(batch: Batch) -> None:
-        counts = Lookup.of(batch.rows.join(newest_dates(), "url"))
-        stored = page_days.read(distinct_days(counts.rows), needed)
-        enriched = share_counts.apply_counts(stored, counts.join_side, PAGE_DAY_KEY).drop("enriched")
-        page_days.rewrite_days(enriched if counts.is_small else gather_days(enriched))
-        applied.append(gather_days(counts.rows))
+        counts = Lookup.of(newest.add_to(batch.rows))
+        if days := distinct_days(counts.rows):
+            enriched = share_counts.apply_counts(page_days.read(days), counts.join_side, PAGE_DAY_KEY)
+            enriched = enriched if counts.is_small else gather_days(enriched)
+            page_days.write_back(enriched, ["counts", "tags"], days, only="enriched")
+            newest.keys_unchanged(days)
+            applied.append(gather_days(counts.rows))
 
     applied.create_if_missing(winners.withColumn("date", F.lit(None).cast("date")).schema)
     return for_each_batch(winners, enrich, checkpoint, every)
 
 
+class _NewestDates:
+    """Each url's newest date in a table that others may write to between batches.
+
+    Where the table tells which days were written, the dates are kept, and a new day costs only a pass over its own
+    keys. All keys are read again only if someone else has rewritten a known day, which may have removed rows.
+    """
+
+    def __init__(self, table: Table):
+        self._table = table
+        self._dates: DataFrame | None = None
+        self._stamps: dict[dt.date, object] = {}
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``url`` the table has, with its newest ``date``."""
+        rows, stamps = broadcast_if_small(rows), self._table.day_stamps()
+        if stamps is None:
+            return self._newest(self._table.read().join(rows, "url", "left_semi")).join(rows, "url")
+        if self._dates is None or not self._stamps.items() <= stamps.items():
+            self._dates = materialize(self._newest(self._table.read()))
+        elif new_days := stamps.keys() - self._stamps.keys():
+            new_keys = self._table.read(new_days).select(*PAGE_DAY_KEY)
+            self._dates = materialize(self._newest(self._dates.unionByName(new_keys)))
+        self._stamps = stamps
+        return self._dates.join(rows, "url")
+
+    def keys_unchanged(self, days: list[dt.date]) -> None:
+        """Take note that these days were just rewritten with the same keys."""
+        if stamps := self._table.day_stamps():
+            self._stamps |= {day: stamps[day] for day in days}
+
+    @staticmethod
+    def _newest(page_days: DataFrame) -> DataFrame:
+        return page_days.groupBy("url").agg(F.max("date").alias("date"))
+
+
 def applied_responses(applied: DataFrame) -> DataFrame:
     """From the log that ``keep_enriching`` writes: the ``request_id`` behind each enriched page-day's count."""
     winner = F.max_by("request_id", F.struct("received_at", "request_id"))

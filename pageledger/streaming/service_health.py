@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pageledger.jobs.tables import DayTableOrPath, as_table, open_day_table
+from pageledger.functions.dates import on_days
+from pageledger.jobs.tables import DayTableOrPath, TableOrPath, as_table, open_day_table
 from pageledger.operators import service_health
-from pageledger.plans.days import gather_days
+from pageledger.plans.days import distinct_days, gather_days
+from pageledger.plans.lookups import Lookup
+from pageledger.plans.scratch import materialize
 from pageledger.schemas import SHARE_REQUEST, SHARE_RESPONSE, require_columns
-from pageledger.sources.day_table import DayTable
-from pageledger.streaming.batches import Batch, for_each_batch
+from pageledger.streaming.batches import Batch, for_each_batch, keep_upserting, stream_name
+
+_FILING = ("stream", "batch", "date")
 
 
 def keep_call_verdicts(
     requests: DataFrame,
     responses: DataFrame,
-    verdict_table: DayTableOrPath,
+    verdict_table: TableOrPath,
     *,
     checkpoint: str,
     every: str | None = None,
@@ -31,38 +34,16 @@ def keep_call_verdicts(
     """
     require_columns(requests, SHARE_REQUEST, "request stream")
     require_columns(responses, SHARE_RESPONSE, "response stream")
-    events = service_health.call_events(requests, responses)
-    return _keep_days_derived(events, service_health.call_verdicts, verdict_table, checkpoint, every)
+    verdicts = service_health.call_verdicts(requests, responses)
+    return keep_upserting(verdicts, verdict_table, ["request_id", "date"], checkpoint, every)
 
 
 def keep_health_windows(
-    responses: DataFrame, window_table: DayTableOrPath, *, checkpoint: str, every: str | None = None
+    responses: DataFrame, window_table: TableOrPath, *, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the service's failure counts per sliding hour current, counting each response once."""
-    events = service_health.response_events(require_columns(responses, SHARE_RESPONSE, "response stream"))
-    return _keep_days_derived(events, service_health.health_windows, window_table, checkpoint, every)
-
-
-def _keep_days_derived(
-    events: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-    table: DayTableOrPath,
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Log the events by day beside the checkpoint, and derive the days that a batch touches afresh.
-
-    ``derive`` ignores repeated events, which also covers a batch that is logged twice.
-    """
-    output = open_day_table(events.sparkSession, table)
-    logged = DayTable(events.sparkSession, f"{checkpoint}/events", schema=events.schema)
-
-    def refresh(batch: Batch) -> None:
-        logged.append(gather_days(batch.rows))
-        output.replace_days(gather_days(derive(logged.read(batch.days))))
-
-    output.create_if_missing(derive(events).schema)
-    return for_each_batch(events, refresh, checkpoint, every)
+    windows = service_health.health_windows(require_columns(responses, SHARE_RESPONSE, "response stream"))
+    return keep_upserting(windows, window_table, ["window_start", "date"], checkpoint, every)
 
 
 def keep_bursts(
@@ -70,28 +51,35 @@ def keep_bursts(
 ) -> StreamingQuery:
     """Keep each url's bursts of requests current; a late request may lengthen a burst or unite two.
 
-    Bursts are filed under the date of their last request, so a batch reads none that ended well before its
-    earliest one. Single requests are kept as well, since more may follow; ``read_bursts`` leaves them out.
-    Counts add up, so rows carry the number of the batch that wrote them, and a repeated batch is skipped.
+    Bursts are filed under the date of their last request. A batch merges only those that its requests come near,
+    and rewrites only the dates that lose or gain one. Single requests are kept as well, since more may follow;
+    ``read_bursts`` leaves them out. Counts add up, so rows name the stream and the batch that wrote them, and a
+    repeated batch is skipped. A stream with a new checkpoint adds its requests to the table's.
     """
     require_columns(requests, SHARE_REQUEST, "request stream")
-    table = open_day_table(requests.sparkSession, burst_table)
+    table, name = open_day_table(requests.sparkSession, burst_table), stream_name(requests.sparkSession, checkpoint)
 
     def filed(bursts: DataFrame, batch_number: int) -> DataFrame:
-        last_day = F.col("last_sent_at").cast("date")
-        return bursts.withColumns({"batch": F.lit(batch_number).cast("bigint"), "date": last_day})
+        values = F.lit(name), F.lit(batch_number).cast("bigint"), F.col("last_sent_at").cast("date")
+        return bursts.withColumns(dict(zip(_FILING, values)))
 
     def merge(batch: Batch) -> None:
-        days = [day for day in table.days() if day >= min(batch.days) - dt.timedelta(days=1)]
-        stored = table.read(days)
-        if stored.where(F.col("batch") == batch.number).isEmpty():
-            pieces = stored.drop("batch", "date").unionByName(service_health.burst_pieces(batch.rows))
-            table.rewrite_days(gather_days(filed(service_health.merge_bursts(pieces), batch.number)), days)
-
-    table.create_if_missing(filed(service_health.burst_pieces(requests), 0).schema)
+        stored = table.read([day for day in table.days() if day >= min(batch.days) - dt.timedelta(days=1)], columns)
+        if not stored.where((F.col("stream") == name) & (F.col("batch") == batch.number)).isEmpty():
+            return
+        pieces = Lookup.of(service_health.burst_pieces(batch.rows))
+        touched = Lookup.of(service_health.bursts_near(stored, pieces.join_side))
+        merged = service_health.merge_bursts(touched.rows.drop(*_FILING).unionByName(pieces.rows))
+        merged = materialize(filed(merged, batch.number))
+        days = distinct_days(merged.unionByName(touched.rows))
+        untouched = stored.where(on_days(days)).join(touched.join_side, ["url", "first_sent_at"], "left_anti")
+        table.rewrite_days(gather_days(untouched.unionByName(merged)), days)
+
+    columns = filed(service_health.burst_pieces(requests), 0).schema
+    table.create_if_missing(columns)
     return for_each_batch(requests.withColumn("date", F.col("sent_at").cast("date")), merge, checkpoint, every)
 
 
 def read_bursts(spark: SparkSession, burst_table: DayTableOrPath) -> DataFrame:
     """The bursts of at least two requests in a table kept by ``keep_bursts``."""
-    return as_table(spark, burst_table).read().where(F.col("requests") > 1).drop("batch", "date")
+    return as_table(spark, burst_table).read().where(F.col("requests") > 1).drop(*_FILING)

@@ -5,8 +5,16 @@ from __future__ import annotations
 import json
 
 from pageledger.operators import dump_lines
-from pageledger.operators.share_counts import counts_as_of, latest_counts, parse_responses, request_body
-from pageledger.schemas import SHARE_RESPONSE
+from pageledger.operators.service_health import health_windows
+from pageledger.operators.share_counts import (
+    counts_as_of,
+    enrich,
+    latest_counts,
+    lookup_backlog,
+    parse_responses,
+    request_body,
+)
+from pageledger.schemas import SHARE_REQUEST, SHARE_RESPONSE
 from tests.support.builders import DAY, NEXT_DAY, THIRD_DAY, answer, by_key, frame, page, response, rows_of, tuples
 
 ONE_DAY = 24 * 3600
@@ -27,6 +35,21 @@ def test_only_a_json_number_in_the_right_place_is_a_count(spark):
     assert {body: found[n] for n, body in enumerate(expected)} == expected
 
 
+def test_a_repeated_member_does_not_matter_in_any_session(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    responses = frame(session, [response(1, "u", answer(12).replace('"id"', '"id":"o","id"'))], SHARE_RESPONSE)
+    assert parse_responses(responses).select("outcome", "shares").collect() == [("ok", 12)]
+
+
+def test_a_count_beyond_64_bits_is_usable_everywhere_but_never_saved(spark):
+    pages, requests = frame(spark, [page("u")]), frame(spark, [], SHARE_REQUEST)
+    responses = frame(spark, [response(1, "u", answer("1e19"))], SHARE_RESPONSE)
+    assert lookup_backlog(pages, requests, responses).isEmpty()
+    assert {window.usable for window in health_windows(responses).collect()} == {1}
+    assert rows_of(enrich(pages, responses)) == [page("u", enriched=False)]
+
+
 def test_the_latest_usable_response_wins(spark):
     responses = [
         response(9, "u", answer(1), seconds=0),
@@ -71,22 +94,27 @@ def test_each_line_gets_its_first_fault(spark):
     values = [{"pi": 2**31}, {"pi": -(2**31) - 1}, {"pi": 1.5}, {"pi": "1"}, {"pi": True}, {"pif": "1"}, {"rev": []}]
     values += [{"tags": "a"}, {"tags": ["a", 1]}, {"tags": [["a"]]}, {"tags": {}}, {"revs": []}, {"revs": {"a": "1"}}]
     values += [{"revs": {"a": {}}}, {"counts": {"a": 1, "b": 0.5}}, {"counts": {"a": 2**63}}, {"counts": 1}]
-    fine = [{}, {"pi": -(2**31)}, {"pi": None}, {"pif": 2}, {"tags": []}, {"tags": [None, "a"]}, {"PI": "other"}]
-    fine += [{"revs": {"a": 1, "b": 1e-30, "c": None}}, {"counts": {"x: STRING, y": 2**40}}, {"date": "2016-02-29"}]
+    values += [{"tags": ["a", None]}, {"revs": {"a": None}}, {"counts": {"a": None}}]
+    fine = [{}, {"pi": -(2**31)}, {"pi": None}, {"pif": 2}, {"tags": []}, {"tags": None}, {"PI": "other"}]
+    fine += [{"revs": {"a": 1, "b": 1e-30}}, {"counts": {"x: STRING, y": 2**40}}, {"date": "2016-02-29"}]
     expected = {
         **dict.fromkeys([None, "", "null", "[]", '"text"', line()[:-1], line() + line(), line() + ","], "malformed"),
         **dict.fromkeys(["{}", line(url=""), line(url=1), line(url=None, pi="x")], "bad_key"),
         **{line(date=day): "bad_key" for day in days},
         **{line(**members): "bad_value" for members in values},
         **{line(**members): None for members in fine},
+        line(note=1).replace('"note"', '"note": 0, "note"'): None,
     }
     found = by_key(parse(spark, list(expected)).select("line_no", "fault"))
     assert {text: found[n] for n, text in enumerate(expected)} == expected
 
 
 def test_page_days_survive_the_trip_through_a_dump(spark, odd_rows):
-    # A dump doesn't allow the empty url.
-    rows = [row for row in odd_rows["url_day"] if row["url"]]
+    def elements(row: dict) -> list:
+        return [*(row["tags"] or []), *(row["revs"] or {}).values(), *(row["counts"] or {}).values()]
+
+    # A dump allows neither the empty url nor null elements.
+    rows = [row for row in odd_rows["url_day"] if row["url"] and None not in elements(row)]
     parsed = parse(spark, [json.dumps(row, default=str) for row in rows])
     assert rows_of(parsed, "line_no") == [
         {"line_no": n, "fault": None, "line": None, **row} for n, row in enumerate(rows)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 import pytest
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,9 @@ from tests.support.builders import (
     answer,
     at,
     by_key,
+    data_files,
+    day,
+    frame,
     page,
     request,
     response,
@@ -180,6 +185,66 @@ def test_a_late_request_unites_two_bursts_over_midnight(spark, table, run_roughl
     }
 
 
+def arrivals(spark, folder, rows: list[dict], schema: StructType):
+    """Land one more file in the folder, and read the folder as a stream."""
+    save_file(folder / f"{uuid.uuid4()}.parquet", rows, schema)
+    return read_arrivals(spark, str(folder), schema)
+
+
+def test_a_second_checkpoint_adds_its_requests_to_the_same_bursts(spark, table, tmp_path):
+    loads = {"history": [request(1, "a"), request(2, "a")], "live": [request(3, "a"), request(4, "b"), request(5, "b")]}
+    for name, rows in loads.items():
+        stream = arrivals(spark, tmp_path / name, rows, SHARE_REQUEST)
+        service_health.keep_bursts(stream, table, checkpoint=str(tmp_path / f"{name}-checkpoint")).awaitTermination()
+    assert by_key(service_health.read_bursts(spark, table).select("url", "requests")) == {"a": 3, "b": 2}
+
+
+def test_a_late_request_leaves_the_files_of_other_days_untouched(spark, table, tmp_path):
+    def catch_up(rows: list[dict]) -> set:
+        stream = arrivals(spark, tmp_path / "arrivals", rows, SHARE_REQUEST)
+        service_health.keep_bursts(stream, table, checkpoint=str(tmp_path / "checkpoint")).awaitTermination()
+        return data_files(table)
+
+    before = catch_up([request(n, "a", 2 * MIDNIGHT * n) for n in range(4)])
+    after = catch_up([request(9, "a", 2 * MIDNIGHT + MINUTE)])
+    assert {file.parent.name for file in before ^ after} == {f"date={NEXT_DAY}"}
+    assert [burst.requests for burst in service_health.read_bursts(spark, table).collect()] == [2]
+
+
+def test_a_running_enrichment_sees_days_that_are_loaded_meanwhile(spark, table, tmp_path):
+    save_table(tmp_path / "table", [page("a")])
+    responses = arrivals(spark, tmp_path / "arrivals", [response(1, "a", answer(1))], SHARE_RESPONSE)
+    options = {"applied_table": str(tmp_path / "applied"), "checkpoint": str(tmp_path / "checkpoint")}
+    stream = page_days.keep_enriching(responses, table, every="100 milliseconds", **options)
+
+    def land(*rows: dict) -> None:
+        Path(save_file(tmp_path / "landing", rows, SHARE_RESPONSE)).rename(tmp_path / "arrivals" / uuid.uuid4().hex)
+        stream.processAllAvailable()
+
+    try:
+        stream.processAllAvailable()
+        save_table(tmp_path / "table", [page("a", date=NEXT_DAY), page("new", date=NEXT_DAY)])
+        land(response(2, "a", answer(2), 5), response(3, "new", answer(3)))
+        DayTable(spark, table).upsert(frame(spark, [page("late")]))
+        land(response(4, "late", answer(4)))
+    finally:
+        stream.stop()
+    counts = [(row["url"], row["date"], row["counts"]["gp_shares"]) for row in stored(spark, table)]
+    assert counts == [("a", DAY, 1), ("late", DAY, 4), ("a", NEXT_DAY, 2), ("new", NEXT_DAY, 3)]
+
+
+def test_the_first_start_of_the_revenue_stream_resumes_by_day(spark, table, tmp_path):
+    save_table(tmp_path / "table", [page("a", ["t"], date=day(n), revs={"cp_gone": 1.0}) for n in range(3)])
+    writes = arrivals(spark, tmp_path / "arrivals", [], COLUMN_WRITE)
+    options = {"campaigns": [Campaign("ad", "t", 5)], "checkpoint": str(tmp_path / "checkpoint"), "days_per_step": 1}
+    with stop_in_mid_write(table, after_writes=1):
+        page_days.keep_revenue_current(writes, table, **options)
+    first_day_files = data_files(f"{table}/date={DAY}")
+    page_days.keep_revenue_current(writes, table, **options).awaitTermination()
+    assert [row["revs"] for row in stored(spark, table)] == [{"cp_ad": 5}] * 3
+    assert data_files(f"{table}/date={DAY}") == first_day_files
+
+
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_replay_hands_over_every_row_once_in_several_batches(spark, tmp_path, partitions):
     batches = []
