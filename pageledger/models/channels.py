@@ -2,49 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageledger.functions import urls
 from pageledger.functions.tags import CHANNEL_PREFIX, tags_starting_with
 from pageledger.models.holdout import is_train, subset
-from pageledger.plans.scratch import materialize_and_measure
+from pageledger.plans.lookups import Lookup, broadcast_if_small
+from pageledger.plans.scratch import materialize, materialize_and_measure
 from pageledger.plans.url_keys import aggregate_per_url
 
-# The model has one weight per channel and word; the vocabulary gets whatever room the channels leave.
-MODEL_WEIGHTS = 2_000_000
 SMOOTHING = 0.3
+# No address has this word. Every page is given it, so that it meets every channel and that channel's prior.
+_ANY_PAGE = ""
 
 
 def predict_channels(page_days: DataFrame) -> DataFrame:
     """Per url: its ``actual`` channel, the one ``predicted`` by naive Bayes, and the model's ``confidence``.
 
     A page's channel is the one on its latest page-day; pages with several are left out. Without any page
-    to learn from, the prediction is null.
+    to learn from, the prediction is null. The model is a table of weights per word and channel that pages
+    are joined with, so it holds every word of the training pages, however many there are.
     """
     latest_channels = tags_starting_with(CHANNEL_PREFIX, F.max_by("tags", "date"))
     latest = aggregate_per_url(page_days, latest_channels.alias("channels"))
     labelled = latest.where(F.size("channels") <= 1).select("url", F.get("channels", 0).alias("actual"))
-    pages, measured = materialize_and_measure(
-        labelled.select("url", subset("actual").alias("subset"), "actual", urls.words().alias("words")),
-        examples=F.count_if(is_train()),
+    described = {"subset": subset("actual"), "words": urls.words(), "page": F.monotonically_increasing_id()}
+    pages = materialize(labelled.withColumns(described))
+    channels, weights = _learn(pages.where(is_train()))
+
+    same_page = Window.partitionBy("page")
+    # Cutting off the last digits keeps the order of addition from deciding between equal scores.
+    score = F.rint((F.col("weight") - F.sum("known").over(same_page) * F.col("word_cost")) * 1e9) / 1e9
+    best = (
+        pages.select("page", "words")
+        .repartition("page")
+        .select("page", F.explode(F.array_append("words", _ANY_PAGE)).alias("word"))
+        .join(broadcast_if_small(weights), "word")
+        .groupBy("page", "label")
+        .agg(*[F.sum(name).alias(name) for name in ("weight", "known", "word_cost")])
+        .withColumn("score", score)
+        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(same_page)))
+        .withColumn("confidence", 1 / F.sum("odds").over(same_page))
+        .where(F.col("odds") == 1)
+        .join(channels.join_side, "label")
+        .groupBy("page")
+        .agg(F.min("actual").alias("predicted"), F.min("confidence").alias("confidence"))
+    )
+    return pages.join(best, "page", "left").select("url", "subset", "actual", "predicted", "confidence")
+
+
+def _learn(examples: DataFrame) -> tuple[Lookup, DataFrame]:
+    """Each channel's number, its ``label``; and the terms of the log-likelihood per ``word`` and label.
+
+    Every known word of a page costs a channel its ``word_cost``, as if the channel had never had that word, and
+    ``weight`` makes up for it where it has. Only pairs that occur need a row. ``known`` is 1 on one row per word.
+    """
+    channels = Lookup.of(examples.groupBy("actual").count().withColumn("label", F.monotonically_increasing_id()))
+    uses = examples.select("actual", F.explode("words").alias("word")).groupBy("actual", "word").count()
+    is_first = F.col("actual") == F.min("actual").over(Window.partitionBy("word"))
+    uses, measured = materialize_and_measure(uses.withColumn("known", is_first.cast("int")), words=F.sum("known"))
+
+    pairs = uses.join(channels.select("actual", "label").join_side, "actual").select(
+        "word", "label", F.log1p(F.col("count") / SMOOTHING).alias("weight"), "known", F.lit(0.0).alias("word_cost")
     )
-    known = ["url", "subset", "actual"]
-    if not measured["examples"]:
-        unknown = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return pages.select(*known).withColumns(unknown)
-
-    examples = pages.where(is_train())
-    channels = StringIndexer(inputCol="actual", outputCol="label").fit(examples)
-    vocabulary_size = max(MODEL_WEIGHTS // len(channels.labels), 1)
-    # A word common to all pages keeps the vocabulary from being empty when no address has a letter.
-    examples = examples.withColumn("words", F.array_append("words", ""))
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size).fit(examples)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(vocabulary.transform(channels.transform(examples)))
-
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=channels.labels)
-    predicted = naming.transform(model.transform(vocabulary.transform(pages)))
-    return predicted.select(*known, "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
+    totals = channels.rows.join(uses.groupBy("actual").agg(F.sum("count").alias("uses")), "actual", "left")
+    word_cost = F.log(F.zeroifnull("uses") / SMOOTHING + (measured["words"] or 1))
+    return channels, pairs.union(totals.select(F.lit(_ANY_PAGE), "label", F.log("count"), F.lit(0), word_cost))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+import sys
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from pageledger.functions.maps import present, sum_counts
 from pageledger.models.holdout import is_train, subset
 from pageledger.operators.page_history import all_tags
 from pageledger.operators.share_counts import SHARES_KEY, latest_counts
-from pageledger.plans.scratch import materialize_and_measure
+from pageledger.plans.lookups import broadcast_if_small
+from pageledger.plans.scratch import materialize, materialize_and_measure
 from pageledger.plans.url_keys import aggregate_per_url
 
-# The most common tags each get a weight of their own.
-TAG_FEATURES = 64
 RIDGE_PENALTY = 0.01
+FOLDS = 5
+# Pages imagined to carry a tag to no effect, which pulls the effect of a rare tag towards 0.
+PRIOR_PAGES = 10
 
 
 def _traffic_features() -> dict[str, Column]:
@@ -27,7 +31,7 @@ def _traffic_features() -> dict[str, Column]:
         "peak_impressions": F.log1p(F.max(impressions)),
         "days": F.log1p(F.count("*")),
         "other_counts": F.log1p(F.max(F.greatest(sum_counts(other_counters), F.lit(0)))),
-        "other_counters": F.max(F.size(other_counters)),
+        "other_counters": F.log1p(F.max(F.size(other_counters))),
         "has_other_counters": F.max(F.size(other_counters)) > 0,
     }
 
@@ -35,8 +39,9 @@ def _traffic_features() -> dict[str, Column]:
 def estimate_share_counts(page_days: DataFrame, responses: DataFrame) -> DataFrame:
     """Per url: the ``actual`` looked-up count, if any, and the count ``predicted`` from traffic and tags.
 
-    The model is a ridge regression on ``ln(1 + count)``, solved in one pass. It never sees a stored
-    looked-up count, and predicts no more than the largest count it learnt from.
+    The model is a ridge regression on ``ln(1 + count)``. Traffic is fitted first. What that leaves unexplained
+    gives every tag, however rare, an effect, and the sum of a page's effects joins the traffic in a second fit.
+    The model never sees a stored looked-up count.
     """
     traffic = _traffic_features()
     figures = [value.alias(name) for name, value in traffic.items()]
@@ -44,17 +49,39 @@ def estimate_share_counts(page_days: DataFrame, responses: DataFrame) -> DataFra
     counts = latest_counts(responses).where(F.col("shares") >= 0).select("url", F.col("shares").alias("actual"))
     pages, measured = materialize_and_measure(
         described.join(counts, "url", "left").withColumns({"subset": subset("actual"), "label": F.log1p("actual")}),
-        largest=F.max(F.when(is_train(), F.col("label"))),
+        examples=F.count_if(is_train()),
     )
     known = ["url", "subset", "actual"]
-    if measured["largest"] is None:
+    if not measured["examples"]:
         return pages.select(*known, F.lit(0.0).alias("predicted"))
 
-    # A tag common to all pages keeps the vocabulary from being empty.
-    tags = pages.where(is_train()).select(F.array_append("tags", "").alias("tags"))
-    vocabulary = CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=TAG_FEATURES).fit(tags)
-    assembler = VectorAssembler(inputCols=[*traffic, "tag_flags"], outputCol="features")
-    features = assembler.transform(vocabulary.transform(pages))
-    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(features.where(is_train()))
-    bounded = F.greatest(F.lit(0.0), F.least("prediction", F.lit(measured["largest"])))
-    return model.transform(features).select(*known, F.expm1(bounded).alias("predicted"))
+    effects = _tag_effects(_with_prediction(pages, list(traffic)))
+    pages = materialize(pages.join(effects, "url", "left").fillna(0.0, ["tag_effects"]))
+    count = F.least(F.expm1(F.greatest("prediction", F.lit(0.0))), F.lit(sys.float_info.max))
+    return _with_prediction(pages, [*traffic, "tag_effects"]).select(*known, count.alias("predicted"))
+
+
+def _with_prediction(pages: DataFrame, features: list[str]) -> DataFrame:
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(pages)
+    model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(assembled.where(is_train()))
+    return model.transform(assembled)
+
+
+def _tag_effects(pages: DataFrame) -> DataFrame:
+    """Per url, the sum over its tags of the mean by which training pages with the tag exceed their prediction.
+
+    A training page goes by the pages of the other folds only, or its own count would pose as its tags' effect.
+    """
+    fold = F.when(is_train(), F.pmod(F.xxhash64("url"), F.lit(FOLDS)))
+    excess = F.col("label") - F.col("prediction")
+    links = pages.select("url", fold.alias("fold"), excess.alias("excess"), "tags").withColumn("tag", F.explode("tags"))
+    sums = links.where(F.col("fold").isNotNull()).groupBy("tag", "fold").agg(F.sum("excess").alias("sum"), F.count("*"))
+    by_tag = sums.toDF("tag", "fold", "sum", "pages").groupBy("tag")
+    by_tag = by_tag.agg(F.sort_array(F.collect_list(F.struct("fold", "sum", "pages"))).alias("folds"))
+    others = F.filter("folds", lambda each: ~each["fold"].eqNullSafe(F.col("fold")))
+
+    def total(name: str) -> Column:
+        return F.aggregate(others, F.lit(0.0), lambda so_far, each: so_far + each[name])
+
+    effect = total("sum") / (total("pages") + PRIOR_PAGES)
+    return links.join(broadcast_if_small(by_tag), "tag").groupBy("url").agg(F.sum(effect).alias("tag_effects"))

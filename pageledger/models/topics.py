@@ -2,54 +2,95 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger.functions.tags import TOPIC_PREFIX
+from pageledger.functions.tags import TOPIC_PREFIX, tags_starting_with
 from pageledger.operators.page_history import lifetime_tags
-from pageledger.operators.tag_graph import tag_sizes, tags_together
-from pageledger.plans.lookups import broadcast_if_small
+from pageledger.plans.lookups import Lookup, broadcast_if_small
 from pageledger.plans.scratch import materialize
 
 # Pages imagined to carry a tag without the topic, so that two pages out of two don't pass for certainty.
 PRIOR_PAGES = 2
+# How many of each tag's strongest rules propose topics at first. This changes the effort, never the result.
+FIRST_LOOK = 12
 
 
-def suggest_topics(
-    page_days: DataFrame, per_page: int = 3, min_pages: int = 2, min_confidence: float = 0.03
-) -> DataFrame:
+def suggest_topics(page_days: DataFrame, per_page: int = 3) -> DataFrame:
     """Per url, its best topic tags among those it never carried: ``place``, ``score`` and the strongest reason.
 
-    A rule says how often the pages with some tag also have a topic; it needs ``min_pages`` such pages and
-    ``min_confidence``. A page's score for a topic is the chance that at least one of its tags' rules holds.
-    Pages are thus compared through counts per tag, never with each other.
+    A rule says how often the pages with some tag also have a topic, and every such pair counts. A page's score for
+    a topic is the chance that at least one of its tags' rules holds. Pages are thus compared through counts per
+    tag, never with each other, and those with the same tags, a *kind*, are scored once.
+
+    A common tag has a rule for nearly every topic. So only the topics of each tag's strongest rules are scored at
+    first, and the next rule of each tag bounds what any other topic can reach. Only the kinds whose best topics
+    don't beat that bound are scored against all rules.
     """
-    # A page has dozens of candidates, which are sorted twice, so they carry its number rather than its url.
-    pages = materialize(lifetime_tags(page_days).withColumn("page", F.monotonically_increasing_id()))
-    confidence = F.col("confidence")
-    rules = broadcast_if_small(_topic_rules(pages, min_pages).where(confidence >= min_confidence))
-    # Cutting off the last digits keeps the order of multiplication from deciding between equal scores.
-    score = F.rint((1 - F.product(1 - confidence)) * 1e9) / 1e9
-    reason = F.min_by("because_of", F.struct(-confidence, "because_of"))
-    best = (
-        pages.repartition("page")
-        .withColumn("because_of", F.explode("tags"))
-        .join(rules, "because_of")
-        .where(~F.array_contains("tags", F.col("tag")))
-        .groupBy("page", "tag")
-        .agg(score.alias("score"), reason.alias("because_of"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("page").orderBy(F.desc("score"), "tag")))
-        .where(F.col("place") <= per_page)
+    pages = materialize(lifetime_tags(page_days).withColumn("tags", F.sort_array("tags")))
+    kinds = pages.groupBy("tags").agg(F.count("*").alias("pages"))
+    kinds = materialize(kinds.withColumn("kind", F.monotonically_increasing_id()))
+    rules = Lookup.of(_topic_rules(kinds)).join_side
+
+    sure = materialize(_sure_topics(kinds, rules, per_page))
+    unsure = kinds.join(sure, "kind", "left_anti").repartition("kind")
+    lacking = _with_reasons(unsure).join(rules, "because_of").where(~F.array_contains("tags", F.col("tag")))
+    best = sure.unionByName(_best_topics(lacking, per_page))
+
+    reason = F.min_by("because_of", F.struct(-F.col("confidence"), "because_of")).alias("because_of")
+    explained = (
+        _with_reasons(best.join(kinds, "kind"))
+        .join(rules, ["because_of", "tag"])
+        .groupBy("kind", "place", "tag", "score")
+        .agg(reason, F.first("tags").alias("tags"))
     )
-    return best.join(pages, "page").select("url", "place", "tag", "score", "because_of")
+    return pages.join(broadcast_if_small(explained), "tags").select("url", "place", "tag", "score", "because_of")
 
 
-def _topic_rules(pages: DataFrame, min_pages: int) -> DataFrame:
-    """The ``confidence`` with which a page that carries ``because_of`` also has the topic ``tag``."""
-    both_ways = F.stack(F.lit(2), "tag_a", "pages_a", "tag_b", "tag_b", "pages_b", "tag_a")
+def _with_reasons(kinds: DataFrame) -> DataFrame:
+    return kinds.withColumn("because_of", F.explode("tags"))
+
+
+def _topic_rules(kinds: DataFrame) -> DataFrame:
+    """The ``confidence`` with which a page that carries ``because_of`` also has the topic ``tag``, and its ``rank``."""
+    sizes = _with_reasons(kinds).groupBy("because_of").agg(F.sum("pages").alias("size"))
     return (
-        tags_together(pages, tag_sizes(pages), min_pages)
-        .select(both_ways.alias("because_of", "pages", "tag"), "pages_both")
-        .where(F.col("tag").startswith(TOPIC_PREFIX))
-        .select("because_of", "tag", (F.col("pages_both") / (F.col("pages") + PRIOR_PAGES)).alias("confidence"))
+        _with_reasons(kinds.withColumn("tag", F.explode(tags_starting_with(TOPIC_PREFIX))))
+        .where(F.col("because_of") != F.col("tag"))
+        .groupBy("because_of", "tag")
+        .agg(F.sum("pages").alias("pages"))
+        .join(sizes, "because_of")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("because_of").orderBy(F.desc("pages"), "tag")))
+        .select("because_of", "tag", (F.col("pages") / (F.col("size") + PRIOR_PAGES)).alias("confidence"), "rank")
+    )
+
+
+def _sure_topics(kinds: DataFrame, rules: DataFrame, per_page: int) -> DataFrame:
+    """The best topics of the kinds for which the strongest rules prove them to be so."""
+    is_strong = F.col("rank") <= FIRST_LOOK
+    proposals = (
+        _with_reasons(kinds.repartition("kind"))
+        .join(rules.where(F.col("rank") <= FIRST_LOOK + 1), "because_of")
+        .groupBy("kind")
+        .agg(
+            F.first("tags").alias("tags"),
+            F.collect_set(F.when(is_strong, F.col("tag"))).alias("proposed"),
+            _any_holds(F.when(~is_strong, F.col("confidence"))).alias("bound"),
+        )
+        .select("kind", "bound", "tags", F.explode(F.array_except("proposed", "tags")).alias("tag"))
     )
+    best = _best_topics(_with_reasons(proposals).join(rules, ["because_of", "tag"]), per_page, "bound")
+    beats_the_rest = (F.col("place") == per_page) & (F.col("score") > F.col("bound"))
+    is_sure = F.col("bound").isNull() | F.bool_or(beats_the_rest).over(Window.partitionBy("kind"))
+    return best.withColumn("is_sure", is_sure).where("is_sure").drop("is_sure", "bound")
+
+
+def _best_topics(matches: DataFrame, per_page: int, *carried: str) -> DataFrame:
+    scored = matches.groupBy("kind", "tag", *carried).agg(_any_holds(F.col("confidence")).alias("score"))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("score"), "tag"))
+    return scored.withColumn("place", place).where(F.col("place") <= per_page)
+
+
+def _any_holds(confidence: Column) -> Column:
+    # Cutting off the last digits keeps the order of multiplication from deciding between equal scores.
+    return F.rint((1 - F.product(1 - confidence)) * 1e9) / 1e9
