@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pageledger.functions.tags import CHANNEL_PREFIX, STORY_PREFIX, tags_starting_with
@@ -13,7 +10,7 @@ from pageledger.operators.page_history import lifetime_tags
 from pageledger.plans.components import connected_components
 from pageledger.plans.lookups import Lookup, broadcast_if_small, fits_broadcast, row_bytes
 from pageledger.plans.pairs import sums_per_pair
-from pageledger.plans.scratch import materialize, materialize_and_measure
+from pageledger.plans.scratch import materialize, materialize_and_measure, scratch_path
 from pageledger.plans.url_keys import aggregate_per_url
 
 
@@ -70,38 +67,40 @@ def package_tags(page_days: DataFrame, min_pages: int = 2, min_jaccard: float =
 def nearest_channels(page_days: DataFrame) -> DataFrame:
     """For each page without a channel, the first channel among the nearest pages that story tags lead to.
 
-    A breadth-first search from all pages with a channel at once. Channels pass through the stories, so
-    the pages of a story are never paired, and every step works only on the pages that can still be reached.
+    A breadth-first search from all pages with a channel at once. Channels pass through the stories, so the pages
+    of a story are never paired. The waiting pages are stored once, and a hop saves only the pages that it reaches.
+    """
+    spark, channel = page_days.sparkSession, F.col("channel")
+    first_channel = F.array_min(tags_starting_with(CHANNEL_PREFIX))
+    pages = lifetime_tags(page_days).select("url", tags_starting_with(STORY_PREFIX), first_channel)
+    pages = pages.toDF("url", "stories", "channel")
+    size = F.sum(F.when(channel.isNotNull(), row_bytes(pages.schema) + F.size("stories") * F.octet_length(channel)))
+    pages, measured = materialize_and_measure(pages, size=size)
+    frontier, waiting, size_in_bytes = pages.where(channel.isNotNull()), pages.where(channel.isNull()), measured["size"]
+
+    folder, hops = scratch_path(spark, "reached"), 0
+    while size_in_bytes:
+        hops, seen = hops + 1, Observation()
+        reached = _pass_channels_on(frontier, waiting, fits_broadcast(spark, size_in_bytes))
+        reached.observe(seen, size.alias("size")).write.parquet(f"{folder}/hops={hops}")
+        frontier, size_in_bytes = spark.read.schema(reached.schema).parquet(f"{folder}/hops={hops}"), seen.get["size"]
+    reached = spark.read.schema("url string, channel string, hops int").parquet(folder)
+    return waiting.select("url").join(reached, "url", "left").select("url", "hops", "channel")
+
+
+def _pass_channels_on(frontier: DataFrame, waiting: DataFrame, small: bool) -> DataFrame:
+    """The next frontier: the pages that this one's stories reach, each with the stories that lead further.
+
+    A story is passed through once, when its first pages are reached. All of its pages are therefore either new
+    or on the frontier itself, and no earlier hop has to be looked at.
     """
-    channel, stories = F.col("channel"), F.size("stories")
-    is_reached, is_waiting = channel.isNotNull(), channel.isNull() & (stories > 0)
-    pages = lifetime_tags(page_days).select(
-        "url",
-        tags_starting_with(STORY_PREFIX).alias("stories"),
-        F.array_min(tags_starting_with(CHANNEL_PREFIX)).alias("channel"),
-    )
-    offered_bytes = F.sum(F.when(is_reached, row_bytes(pages.schema) + stories * F.octet_length(channel)))
-    settled = []
-    for hops in itertools.count():
-        pages, measured = materialize_and_measure(pages, offered=offered_bytes, waiting=F.count_if(is_waiting))
-        goes_on = measured["offered"] and measured["waiting"]
-        done = pages.where(~is_waiting) if goes_on else pages
-        settled.append(done.select("url", F.when(is_reached, hops).alias("hops"), channel))
-        if not goes_on:
-            break
-        small = fits_broadcast(page_days.sparkSession, measured["offered"])
-        pages = _pass_channels_on(pages.where(is_reached), pages.where(is_waiting), small)
-    return reduce(DataFrame.unionByName, settled).where(~F.col("hops").eqNullSafe(0))
-
-
-def _pass_channels_on(reached: DataFrame, waiting: DataFrame, small: bool) -> DataFrame:
-    """The waiting pages with the first channel that their stories offer, and the stories that offered none."""
     first_channel = F.min("channel").alias("channel")
-    offers = reached.select(F.explode("stories").alias("story"), "channel").groupBy("story").agg(first_channel)
+    offers = frontier.select(F.explode("stories").alias("story"), "channel").groupBy("story").agg(first_channel)
     offers = F.broadcast(offers) if small else broadcast_if_small(offers)
-    asked = waiting.select("url", F.explode("stories").alias("story")).join(offers, "story", "left")
-    silent_stories = F.collect_list(F.when(F.col("channel").isNull(), F.col("story")))
-    return aggregate_per_url(asked, silent_stories.alias("stories"), first_channel)
+    offered = waiting.select("url", "stories", F.explode("stories").alias("story")).join(offers, "story")
+    further = F.array_except(F.first("stories"), F.collect_list("story")).alias("stories")
+    known = F.broadcast(frontier.select("url")) if small else frontier.select("url")
+    return aggregate_per_url(offered.join(known, "url", "left_anti"), further, first_channel)
 
 
 def tag_affinity(page_days: DataFrame, seed_tag: str, steps: int = 10, damping: float = 0.85) -> DataFrame:
