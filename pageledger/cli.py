@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pageledger import schemas
 from pageledger.functions.dates import as_date
-from pageledger.jobs import copy, derived_tables, enrichment, ingest, repairs, revenue
+from pageledger.jobs import consolidation, copy, derived_tables, enrichment, ingest, repairs, revenue
 from pageledger.queries.catalog import all_queries
 from pageledger.session import build_session
 from pageledger.sources.campaigns import Campaign
@@ -41,11 +41,13 @@ JOBS = {
     "export-requests": enrichment.export_requests,
     "look-up": enrichment.look_up_day,
     "enrich": enrichment.enrich_day,
+    "look-up-and-enrich": enrichment.look_up_and_enrich,
     "copy": copy.copy_table,
     "load-dump": ingest.load_dump,
     "apply-writes": ingest.apply_write_log,
     "close-day": ingest.close_day,
     "tag-totals": derived_tables.save_tag_totals,
+    "upsert-tag-totals": derived_tables.upsert_tag_totals,
     "tag-index": derived_tables.save_tag_index,
     "ledger": derived_tables.save_ledger,
     "reach-summaries": derived_tables.save_reach_summaries,
@@ -53,6 +55,9 @@ JOBS = {
     "repair-sums": repairs.repair_revenue_sums,
     "refresh-impressions": repairs.refresh_effective_impressions,
     "purge-campaigns": repairs.purge_withdrawn_campaigns,
+    "archive": consolidation.archive_days,
+    "merge-twins": consolidation.merge_twins,
+    "redirects": consolidation.read_redirects,
 }
 STREAMS = {
     "stream-tag-totals": page_days.keep_tag_totals,
@@ -72,6 +77,7 @@ _PARAMETERS: dict[str, tuple[Callable[[str], Any], str]] = {
     "source_table": (str, "the table to copy"),
     "target_table": (str, "the table to copy into (default: the source)"),
     "totals_table": (str, "the table of totals per tag and day"),
+    "archive_table": (str, "the table of each page's weeks"),
     "index_table": (str, "the table of each tag's pages"),
     "ledger_table": (str, "the table of payments"),
     "summary_table": (str, "the table of reach summaries"),
@@ -88,6 +94,7 @@ _PARAMETERS: dict[str, tuple[Callable[[str], Any], str]] = {
     "data_dir": (str, "the folder that holds the tables as <name>.parquet"),
     "request_folder": (str, "where the requests are written"),
     "quarantine_folder": (str, "where faulty records are set aside"),
+    "redirect_folder": (str, "where each replaced url is recorded with its main url"),
     "progress_folder": (str, "where finished days are recorded"),
     "checkpoint": (str, "where the stream keeps its progress"),
     "every": (str, "keep running at this interval, such as '5 minutes' (default: catch up and stop)"),
@@ -95,8 +102,10 @@ _PARAMETERS: dict[str, tuple[Callable[[str], Any], str]] = {
     "start": (as_date, "the first day"),
     "end": (as_date, "the day after the last"),
     "stop_before": (as_date, "end the run before this day"),
+    "cut_off": (as_date, "the first day that stays in the daily table"),
     "first_day": (as_date, "the first day to forecast"),
     "days_per_step": (int, "how many days are saved at a time"),
+    "pages_per_step": (int, "about how many answers are landed at a time"),
     "limit": (int, "a trial on only this many pages"),
     "tasks": (int, "how many tasks call the service at a time"),
     "count": (int, "how many pages to list per campaign"),
@@ -195,7 +204,7 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     result = options.function(**{name: value for name, value in values.items() if value is not None})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif isinstance(result, DataFrame) and options.output:
+    elif isinstance(result, DataFrame) and getattr(options, "output", None):
         result.write.format(options.format).save(options.output)
     elif isinstance(result, DataFrame):
         result.show(truncate=80)

@@ -48,6 +48,11 @@ def in_range(start: Day, end: Day) -> Column:
     return (F.col("date") >= date_literal(start)) & (F.col("date") < date_literal(end))
 
 
+def monday_of(day: dt.date) -> dt.date:
+    """The Monday on or before the day."""
+    return day - dt.timedelta(days=day.weekday())
+
+
 def week_start(date: Column | str = "date") -> Column:
     """The Monday on or before the date."""
     return F.date_sub(date, F.weekday(date))

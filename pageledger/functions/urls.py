@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def canonical(url: Column | str = "url") -> Column:
     return F.regexp_replace(F.lower(F.trim(F.substring_index(url, "#", 1))), r"\Ahttps?://", "")
 
 
+def address(url: Column | str = "url") -> Column:
+    """What urls must have in common to be merged. Unlike ``canonical``, it lower-cases only A to Z in the host."""
+    rest = F.regexp_replace(F.substring_index(F.trim(url), "#", 1), r"(?i)\Ahttps?://", "")
+    host_name = F.regexp_extract(rest, r"\A[^/?]*", 0)
+    lowered = F.translate(host_name, string.ascii_uppercase, string.ascii_lowercase)
+    return F.concat(lowered, F.substr(rest, F.length(host_name) + 1))
+
+
 def words(url: Column | str = "url") -> Column:
     """Every run of letters in the address, in lower case."""
     return F.regexp_extract_all(F.lower(url), F.lit(r"\p{L}+"), 0)

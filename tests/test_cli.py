@@ -49,6 +49,9 @@ def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
         "apply-writes {table} --writes {writes} --quarantine-folder {aside}",
         "close-day {table} {day} --writes {writes} --responses {responses} {list}",
         "tag-totals {table} {out} {range}",
+        "upsert-tag-totals {table} {out} {range}",
+        "archive {table} {out} --cut-off 2016-01-01",
+        "merge-twins {table} --redirect-folder {aside}; redirects {aside}",
         "tag-index {table} {out}",
         "ledger {table} {out} {list}",
         "reach-summaries {table} {out} {list}; reach {out} {range}",
@@ -102,6 +105,7 @@ def test_a_query_takes_its_options_and_saves_or_prints_its_rows(spark, run, odd_
         ("allocate-range table --start 2015-10-08 --end 2015-10-08 --campaigns list", "holds no day"),
         ("look-up table calls --day 2015-10-08 --endpoint https://shares.invalid", "required: --key-file"),
         ("look-up table calls --day 2015-10-08 --endpoint https://shares.invalid --key-file no-such", "No such file"),
+        ("look-up-and-enrich table --day 2015-10-08 --call-table calls", "required: --endpoint, --key-file"),
         ("copy no-such-table", "there is no table at"),
         ("--conf oops copy table", "NAME=VALUE"),
     ],
