@@ -10,6 +10,7 @@ from pageledger import schemas
 from pageledger.functions.dates import Day, as_date, days_between
 from pageledger.jobs.copy import copy_table
 from pageledger.jobs.tables import load_checked
+from pageledger.plans.days import gather_days
 from pageledger.plans.scratch import scratch_path
 from pageledger.sources.campaigns import load_campaigns
 from pageledger.sources.day_table import DayTable
@@ -58,6 +59,11 @@ class Dataset:
         """The service's answers as they landed."""
         return load_checked(self.spark, self.path("share_responses"), schemas.SHARE_RESPONSE, "responses")
 
+    def replies(self, run: int) -> DataFrame:
+        """What the share-count service is recorded to reply in one run of lookups."""
+        replies = load_checked(self.spark, self.path("share_service"), schemas.RECORDED_REPLY, "replies")
+        return replies.where(replies["run_no"] == run)
+
     def new_path(self, label: str) -> str:
         """An empty place for an output, which lasts as long as the application."""
         return scratch_path(self.spark, label)
@@ -67,3 +73,9 @@ class Dataset:
         copy = self.new_path(name)
         copy_table(self.spark, self.path(name), copy)
         return copy
+
+    def new_table(self, page_days: DataFrame) -> str:
+        """The path of a new table with these rows, for a job to change."""
+        path = self.new_path("url_day")
+        DayTable(self.spark, path).replace_days(gather_days(page_days))
+        return path

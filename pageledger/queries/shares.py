@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pageledger.functions.dates import Day, as_date, on_day
 from pageledger.functions.maps import present, sum_counts
 from pageledger.functions.tags import tag_list, tag_set
-from pageledger.jobs.enrichment import enrich_day, export_requests, request_files
+from pageledger.jobs.enrichment import enrich_day, export_requests, look_up_and_enrich, look_up_day, request_files
 from pageledger.operators import share_counts
 from pageledger.operators.share_counts import SHARES_KEY
 from pageledger.plans.scratch import materialize_and_measure
 from pageledger.queries import sql_parts as sql
 from pageledger.queries.dataset import ENRICHMENT_DAY, Dataset, read_table
+from pageledger.sources.share_service import RecordedService, ShareService
 
 TRIAL_PAGES = 10
 
@@ -43,6 +44,52 @@ def share_request_export(spark: SparkSession, data_dir: str, day: Day = ENRICHME
 SHARE_REQUEST_EXPORT_SQL = f"SELECT url, {_BODY} AS body FROM url_day WHERE {sql.ON_ENRICHMENT_DAY}"
 
 
+def _recorded_service(data: Dataset) -> RecordedService:
+    # Nothing is sent, so the address and the key are mere placeholders.
+    return RecordedService(ShareService("https://shares.invalid/rpc", "rehearsal"), data.replies(run=1))
+
+
+def share_lookup_live(spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY) -> DataFrame:
+    """Look up one day's pages, with recorded replies standing in for the service, and return the landed calls."""
+    data = Dataset(spark, data_dir)
+    calls, tasks = data.new_path("calls"), spark.sparkContext.defaultParallelism
+    look_up_day(spark, data.path(), calls, day=day, service=_recorded_service(data), tasks=tasks)
+    landed = share_counts.parse_responses(read_table(spark, calls))
+    return landed.select("url", "date", "http_status", "outcome", "shares")
+
+
+# The calls of one lookup, under the name by which the shared expressions read responses.
+_CALLS = f"""
+    share_responses AS (
+        SELECT 0 AS request_id, url, date AS received_at, http_status, body
+        FROM url_day LEFT JOIN (FROM share_service WHERE run_no = 1 AND delay_ms <= 10000) USING (url)
+        WHERE {sql.ON_ENRICHMENT_DAY})"""
+
+SHARE_LOOKUP_LIVE_SQL = f"""
+    WITH {_CALLS}, {sql.WINNERS}
+    SELECT url, received_at AS date, http_status, outcome,
+           CASE WHEN outcome = 'ok' THEN try_cast(number AS DOUBLE) END AS shares
+    FROM outcomes JOIN share_responses USING (url, received_at)"""
+
+
+def share_lookup_enrich_job(spark: SparkSession, data_dir: str, day: Day = ENRICHMENT_DAY) -> DataFrame:
+    """Look up and enrich one day's pages in one run against the recorded replies, and return its saved pages."""
+    data = Dataset(spark, data_dir)
+    table, calls, tasks = data.working_copy(), data.new_path("calls"), spark.sparkContext.defaultParallelism
+    look_up_and_enrich(spark, table, day=day, service=_recorded_service(data), call_table=calls, tasks=tasks)
+    answered = share_counts.latest_counts(read_table(spark, calls)).select("url", "shares")
+    saved = read_table(spark, table, day).join(answered, "url", "left")
+    counts = [F.col("counts")[SHARES_KEY].alias(SHARES_KEY), sum_counts("counts").alias("counts_sum")]
+    return saved.select("url", F.col("shares").isNotNull().alias("enriched"), *counts, tag_list().alias("tag_list"))
+
+
+SHARE_LOOKUP_ENRICH_JOB_SQL = f"""
+    WITH {_CALLS}, {sql.enriched(sql.ON_ENRICHMENT_DAY)}
+    SELECT url, request_id IS NOT NULL AS enriched, counts['gp_shares'] AS gp_shares, {sql.COUNTS_SUM} AS counts_sum,
+           {sql.TAG_LIST} AS tag_list
+    FROM enriched"""
+
+
 def share_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share count in every landed response, or the reason why there is none."""
     return share_counts.response_outcomes(Dataset(spark, data_dir).responses())
@@ -82,9 +129,8 @@ def share_enrichment_trial(
     data = Dataset(spark, data_dir)
     pages = data.page_days().where(on_day(day)).select("url", "date", "counts", "tags")
     selected, measured = materialize_and_measure(share_counts.first_pages(pages, limit), pages=F.count("*"))
-    responses = data.responses().join(selected, "url", "left_semi")
     shares = F.col("counts")[SHARES_KEY]
-    return share_counts.enrich(selected.withColumn("old_shares", shares), responses).select(
+    return share_counts.enrich(selected.withColumn("old_shares", shares), data.responses()).select(
         "url",
         "enriched",
         "old_shares",

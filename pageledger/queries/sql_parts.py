@@ -23,9 +23,9 @@ def tagged(where: str = "true", source: str = "url_day") -> str:
     tagged AS (SELECT url, date, weight, unnest({TAG_SET}) AS tag FROM chosen)"""
 
 
-def contributions(where: str = "true") -> str:
+def contributions(where: str = "true", source: str = "url_day") -> str:
     """``contributions``: the tagged rows, and a 1 under ``invalid`` for each untagged page-day."""
-    return f"""{tagged(where)},
+    return f"""{tagged(where, source)},
     contributions AS (
         SELECT * FROM tagged
         UNION ALL SELECT url, date, 1, 'invalid' FROM chosen WHERE len({TAG_SET}) = 0)"""
@@ -91,7 +91,7 @@ def enriched(where: str = "true", source: str = "url_day") -> str:
                         ELSE map_concat(coalesce(counts, MAP {{}}), MAP {{'gp_shares': looked_up}}) END AS counts,
                    CASE WHEN request_id IS NULL THEN tags ELSE list_append({TAG_SET}, 'gpenriched:v3') END AS tags),
                request_id
-        FROM {source} AS page LEFT JOIN winners USING (url) WHERE {where})"""
+        FROM {source} AS page LEFT JOIN (FROM winners WHERE looked_up IS NOT NULL) USING (url) WHERE {where})"""
 
 
 def _last_written(column: str) -> str:

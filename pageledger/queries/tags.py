@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pageledger.functions.dates import Day, in_range, on_day
 from pageledger.functions.tags import is_untagged
-from pageledger.jobs.derived_tables import save_tag_index, save_tag_totals
+from pageledger.jobs.derived_tables import save_tag_index, save_tag_totals, upsert_tag_totals
 from pageledger.operators import impressions, tag_graph
 from pageledger.queries import sql_parts as sql
 from pageledger.queries.dataset import RANGE_END, RANGE_START, REVENUE_DAY, Dataset, read_table
@@ -54,6 +54,25 @@ def tag_totals_job(spark: SparkSession, data_dir: str, start: Day = RANGE_START,
 TAG_TOTALS_JOB_SQL = f"SELECT tag, date, total AS pi FROM ({TAG_TOTALS_IN_RANGE_SQL})"
 
 
+def tag_totals_into_store(
+    spark: SparkSession, data_dir: str, start: Day = RANGE_START, end: Day = RANGE_END
+) -> DataFrame:
+    """Upsert the totals of the whole mirror, and then a date range's own, into one keyed table, and return it all."""
+    data = Dataset(spark, data_dir)
+    store = data.new_path("tag_totals")
+    upsert_tag_totals(spark, data.path("url_day_mirror"), store)
+    upsert_tag_totals(spark, data.path(), store, start=start, end=end)
+    return read_table(spark, store).select("tag", "date", "pi")
+
+
+TAG_TOTALS_INTO_STORE_SQL = f"""
+    WITH newer AS ({TAG_TOTALS_JOB_SQL}),
+    older AS (
+        WITH {sql.contributions(source="url_day_mirror")}
+        SELECT tag, date, sum(weight) AS pi FROM contributions GROUP BY ALL)
+    FROM newer UNION ALL FROM older ANTI JOIN newer USING (tag, date)"""
+
+
 def tag_totals_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effective impressions per tag over the whole table, and the number of rows behind them."""
     return impressions.tag_totals(Dataset(spark, data_dir).page_days(), per=())

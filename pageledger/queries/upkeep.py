@@ -1,21 +1,24 @@
-"""Keeping page-day tables in order: copies, loads, corrections and repairs."""
+"""Keeping page-day tables in order: copies, loads, corrections, repairs, archives and merges."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.functions.dates import Day
-from pageledger.functions.maps import sum_amounts, sum_counts
+from pageledger.functions.dates import Day, as_date
+from pageledger.functions.maps import present, sum_amounts, sum_counts
 from pageledger.functions.tags import tag_list, tag_set
-from pageledger.jobs import ingest, repairs
+from pageledger.jobs import consolidation, ingest, repairs
 from pageledger.jobs.copy import copy_table
 from pageledger.operators.column_writes import lateness
 from pageledger.operators.dump_lines import LOADED
+from pageledger.operators.folding import as_weeks
 from pageledger.operators.quality import differences
 from pageledger.operators.share_counts import SHARES_KEY
 from pageledger.queries import sql_parts as sql
-from pageledger.queries.dataset import ENRICHMENT_DAY, Dataset, read_table
+from pageledger.queries.dataset import ENRICHMENT_DAY, RANGE_START, Dataset, read_table
 
 
 def table_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +90,12 @@ def dump_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_no", "status", *[F.when(loaded, value).alias(name) for name, value in values.items()])
 
 
-_INTEGERS = "'BIGINT', 'UBIGINT', 'NULL'"
+_INTEGERS = "'BIGINT', 'UBIGINT'"
 _NUMBERS = f"'DOUBLE', {_INTEGERS}"
 
 
 def _member_is(name: str, kinds: str) -> str:
-    return f"coalesce(json_type(document, '$.{name}'), 'NULL') IN ({kinds})"
+    return f"coalesce(json_type(document, '$.{name}'), 'NULL') IN ({kinds}, 'NULL')"
 
 
 DUMP_LOAD_VALIDATED_SQL = f"""
@@ -109,9 +112,9 @@ DUMP_LOAD_VALIDATED_SQL = f"""
             WHEN NOT ({_member_is("pi", _INTEGERS)}
                       AND ((document ->> '$.pi') IS NULL) = (try_cast(document ->> '$.pi' AS INT) IS NULL)
                       AND {" AND ".join(_member_is(name, _NUMBERS) for name in ("rev", "pic", "pif"))}
-                      AND {_member_is("tags", "'ARRAY', 'NULL'")}
-                      AND {" AND ".join(_member_is(name, "'OBJECT', 'NULL'") for name in ("revs", "counts"))}
-                      AND list_has_all(['VARCHAR', 'NULL'], json_type(document, '$.tags[*]'))
+                      AND {_member_is("tags", "'ARRAY'")}
+                      AND {" AND ".join(_member_is(name, "'OBJECT'") for name in ("revs", "counts"))}
+                      AND list_has_all(['VARCHAR'], json_type(document, '$.tags[*]'))
                       AND list_has_all([{_NUMBERS}], json_type(document, '$.revs.*'))
                       AND list_has_all([{_INTEGERS}], json_type(document, '$.counts.*'))) THEN 'bad_value' END AS fault
         FROM keyed),
@@ -209,3 +212,82 @@ def effective_impressions_refresh(spark: SparkSession, data_dir: str) -> DataFra
 EFFECTIVE_IMPRESSIONS_REFRESH_SQL = f"""
     SELECT * FROM (SELECT url, date, pic AS old_pic, {sql.WEIGHT} AS pic FROM url_day)
     WHERE old_pic IS NULL OR abs(old_pic - pic) > 0.000001"""
+
+
+def page_day_archive_job(spark: SparkSession, data_dir: str, cut_off: Day = RANGE_START) -> DataFrame:
+    """Archive the page-days before a cut-off in two weekly runs, and return the archive and what is left."""
+    data = Dataset(spark, data_dir)
+    table, archive = data.working_copy(), data.new_path("archive")
+    for day in (as_date(cut_off) - dt.timedelta(weeks=1), cut_off):
+        consolidation.archive_days(spark, table, archive, cut_off=day)
+    days = as_weeks(read_table(spark, table)).withColumns({"grain": F.lit("day"), "date": F.map_keys("folded")[0]})
+    return days.unionByName(read_table(spark, archive).withColumn("grain", F.lit("week"))).select(
+        *["grain", "url", "date", "days", "pi", "impressions"],
+        tag_list().alias("tag_list"),
+        F.size("revs").alias("n_revs"),
+        sum_amounts("revs").alias("revs_sum"),
+        sum_counts("counts").alias("counts_sum"),
+    )
+
+
+def _entries(source: str, key: str, column: str, aggregate: str) -> str:
+    """Per ``key``: the number ``n`` of a map column's keys, and the ``total`` of each key's aggregated ``value``."""
+    return f"""(
+        SELECT {key}, count(*) AS n, sum(value) AS total FROM (
+            SELECT {key}, {aggregate} AS value
+            FROM (SELECT *, unnest(map_keys({column})) AS name, unnest(map_values({column})) AS value FROM {source})
+            WHERE value IS NOT NULL GROUP BY {key}, name)
+        GROUP BY {key})"""
+
+
+PAGE_DAY_ARCHIVE_JOB_SQL = f"""
+    WITH filed AS (
+        SELECT *, if(date < DATE '{RANGE_START}', 'week', 'day') AS grain,
+               if(date < DATE '{RANGE_START}', date_trunc('week', date)::DATE, date) AS since
+        FROM url_day),
+    figures AS (
+        SELECT grain, url, since, count(*)::INT AS days, coalesce(sum(pi), 0)::BIGINT AS views,
+               sum({sql.WEIGHT}) AS impressions, flatten(list({sql.TAG_SET})) AS tags
+        FROM filed GROUP BY grain, url, since)
+    SELECT grain, url, since AS date, days, views AS pi, impressions, {sql.TAG_LIST} AS tag_list,
+           coalesce(revs.n, 0)::INT AS n_revs, coalesce(revs.total, 0) AS revs_sum,
+           coalesce(counts.total, 0)::BIGINT AS counts_sum
+    FROM figures LEFT JOIN {_entries("filed", "url, since", "revs", "sum(value)")} AS revs USING (url, since)
+    LEFT JOIN {_entries("filed", "url, since", "counts", "arg_max(value, date)")} AS counts USING (url, since)"""
+
+
+def url_twin_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the spellings of each address in a copy with room for 64-bit impressions, and return the whole table."""
+    data = Dataset(spark, data_dir)
+    table = data.new_table(data.page_days().withColumn("pi", F.col("pi").cast("bigint")))
+    consolidation.merge_twins(spark, table, redirect_folder=data.new_path("redirects"))
+    sizes = [F.size(tag_set()).alias("n_tags"), F.size(present("revs")).alias("n_revs")]
+    saved = read_table(spark, table)
+    return saved.select("url", "date", "pi", "pif", "rev", *sizes, sum_counts("counts").alias("counts_sum"))
+
+
+URL_TWIN_MERGE_JOB_SQL = f"""
+    WITH pages AS (
+        SELECT url, coalesce(sum(pi), 0) AS views,
+               regexp_replace(split_part(trim(url, ' '), '#', 1), '^[hH][tT][tT][pP][sS]?://', '') AS rest
+        FROM url_day GROUP BY url),
+    twins AS (
+        SELECT url, first(url) OVER (same ORDER BY views DESC, url) AS main
+        FROM (SELECT *, regexp_extract(rest, '^[^/?]*') AS host FROM pages)
+        WINDOW same AS (
+            PARTITION BY translate(host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                         rest[length(host) + 1:])
+        QUALIFY count(*) OVER same > 1),
+    moved AS (FROM url_day JOIN twins USING (url)),
+    figures AS (
+        SELECT main, date, coalesce(sum(pi), 0)::BIGINT AS views, sum({sql.WEIGHT}) AS impressions,
+               flatten(list({sql.TAG_SET})) AS tags
+        FROM moved GROUP BY main, date)
+    SELECT url, date, pi::BIGINT AS pi, pif, rev, len({sql.TAG_SET})::INT AS n_tags,
+           coalesce(list_count(map_values(revs)), 0)::INT AS n_revs, {sql.COUNTS_SUM} AS counts_sum
+    FROM url_day ANTI JOIN twins USING (url)
+    UNION ALL
+    SELECT main, date, views, coalesce(impressions / nullif(views, 0), 0), coalesce(revs.total, 0),
+           len({sql.TAG_SET})::INT, coalesce(revs.n, 0)::INT, coalesce(counts.total, 0)::BIGINT
+    FROM figures LEFT JOIN {_entries("moved", "main, date", "revs", "sum(value)")} AS revs USING (main, date)
+    LEFT JOIN {_entries("moved", "main, date", "counts", "max(value)")} AS counts USING (main, date)"""

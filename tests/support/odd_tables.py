@@ -17,6 +17,7 @@ SCHEMAS = {
     "url_day_dump": schemas.DUMP_LINE,
     "share_requests": schemas.SHARE_REQUEST,
     "share_responses": schemas.SHARE_RESPONSE,
+    "share_service": schemas.RECORDED_REPLY,
     "campaigns": schemas.CAMPAIGN,
     "campaigns_revised": schemas.CAMPAIGN,
 }
@@ -69,7 +70,7 @@ BAD_BODIES += [answer("null"), answer('"12"'), answer("true"), '[{"error":{}},'
 BAD_LINES = [None, "", " ", "[]", "12", "null", '{"url":"u"', '{"url":"u","date":"2015-10-08"} {}', "{}"]
 BAD_MEMBERS = [{"url": ""}, {"url": 5}, {"date": "2015-02-30"}, {"date": "2015-10-8"}, {"date": 20151008}]
 BAD_MEMBERS += [{"pi": 2**31}, {"pi": 1.5}, {"pi": "1"}, {"pif": "1"}, {"rev": True}, {"tags": "a"}, {"tags": [1]}]
-BAD_MEMBERS += [{"revs": []}, {"revs": {"a": "1"}}, {"counts": {"a": 1.5}}]
+BAD_MEMBERS += [{"revs": []}, {"revs": {"a": "1"}}, {"counts": {"a": 1.5}}, {"tags": [None]}, {"revs": {"a": None}}]
 
 
 def make_rows(seed: int = 7) -> dict[str, list[dict]]:
@@ -84,6 +85,7 @@ def make_rows(seed: int = 7) -> dict[str, list[dict]]:
         "url_day_dump": _dump(dice, page_days),
         "share_requests": requests,
         "share_responses": _responses(dice, requests),
+        "share_service": _replies(dice),
         "campaigns": campaign_rows(*CAMPAIGNS),
         "campaigns_revised": campaign_rows(*REVISED),
     }
@@ -194,7 +196,7 @@ def _requests(dice: random.Random) -> list[dict]:
 
 def _responses(dice: random.Random, requests: list[dict]) -> list[dict]:
     answered = [*requests[:180], {**requests[0], "request_id": -5}]
-    counts = [0, 7, "12.0", 4.75, "1.2e3", -3.5, 2**40]
+    counts = [0, 7, "12.0", 4.75, "1.2e3", -3.5, 2**40, "1e19", '1,"more":1,"more":2']
     rows = [
         {
             "request_id": call["request_id"],
@@ -208,6 +210,20 @@ def _responses(dice: random.Random, requests: list[dict]) -> list[dict]:
     return _with_repeats(dice, rows)
 
 
+def _replies(dice: random.Random) -> list[dict]:
+    return [
+        {
+            "url": url,
+            "run_no": run,
+            "delay_ms": dice.choice([None, 0, 80, 80, 10_000, 10_000, 10_001]),
+            "http_status": dice.choice([None, 200, 200, 200, 299, 500]),
+            "body": dice.choice(BAD_BODIES) if dice.random() < 0.2 else answer(dice.choice([0, 7, 4.75, 2**40])),
+        }
+        for url in ["unknown", *URLS[:-3]]
+        for run in (1, 2)
+    ]
+
+
 def _with_repeats(dice: random.Random, rows: list[dict]) -> list[dict]:
     delivered = rows + dice.choices(rows, k=len(rows) // 5)
     dice.shuffle(delivered)
