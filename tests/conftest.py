@@ -24,7 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the sample tables in several sizes."""
+    """The folder that holds the sample tables in several sizes. Tests that need none run without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder with the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import os
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -34,9 +35,10 @@ def sql_of(query: Callable[..., DataFrame]) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def folders(data_root, odd_dir, tmp_path_factory) -> dict[str, str]:
+def folders(odd_dir, tmp_path_factory) -> dict[str, str]:
     empty_dir = odd_tables.save(tmp_path_factory.mktemp("empty"), {})
-    return {"sample": str(data_root / "sf0.001"), "odd": odd_dir, "odd-shuffled": odd_dir, "empty": empty_dir}
+    samples = {"sample": f"{os.environ['TEST_DATA_DIR']}/sf0.001"} if "TEST_DATA_DIR" in os.environ else {}
+    return {**samples, "odd": odd_dir, "odd-shuffled": odd_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -53,13 +55,15 @@ def runs(request: pytest.FixtureRequest, spark: SparkSession, folders) -> Iterat
     # PySpark sets up its callbacks on first use, which two threads must not do at once.
     spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
+    selected, pool = [case for case in selected if case["tables"] in folders], ThreadPoolExecutor(6)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
-def test_query(runs, folders, tables, name):
+def test_query(request, runs, folders, tables, name):
+    if tables == "sample":
+        request.getfixturevalue("data_root")
     result, plan = runs.pop((tables, name)).result()
     assert ", ".join(result.column_names) == DOCUMENTED_COLUMNS[name]
     assert not UNSCALABLE.search(plan)
