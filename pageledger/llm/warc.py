@@ -63,10 +63,11 @@ def write_archives(
     spark, target = pages.sparkSession, unused_folder(pages.sparkSession, folder).uri
     date = (captured_at or dt.datetime.now(dt.UTC)).astimezone(dt.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages, date)
-    originals = broadcast_if_small(_originals(captures))
-
-    stride = max(math.ceil(pages.count() / sample_records), 1)
-    sampled = captures.where(F.pmod(F.xxhash64("page_id", "uri"), F.lit(stride)) == 0)
+    # One pass serves both to find the copies and to draw the sample, whose payloads alone are kept.
+    is_drawn = F.pmod(F.xxhash64("page_id", "uri"), F.lit(max(math.ceil(pages.count() / sample_records), 1))) == 0
+    facts = {"size": F.octet_length("payload"), "payload": F.when(is_drawn, F.col("payload"))}
+    listed = settle(captures.withColumns(facts))
+    originals, sampled = broadcast_if_small(_originals(listed)), listed.where(F.col("payload").isNotNull())
     dictionary = _train(_records(sampled, originals, date), sample_records, dictionary_bytes, level)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +152,7 @@ def _captures(pages: DataFrame, date: str) -> DataFrame:
 def _originals(captures: DataFrame) -> DataFrame:
     """For each ``content`` that is revisited, its ``original``. Copies are counted before the shuffle."""
     return (
-        captures.where(F.octet_length("payload") >= MIN_REVISIT_BYTES)
+        captures.where(F.col("size") >= MIN_REVISIT_BYTES)
         .groupBy("content")
         .agg(F.max(F.struct("page_id", "record_id", "uri")).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
@@ -193,7 +194,7 @@ def _train(records: DataFrame, sample_records: int, dictionary_bytes: int, level
     record, edge = F.col("record"), SAMPLE_EDGE_BYTES
     edges = F.concat(F.substring(record, 1, edge), F.substring(record, -edge, edge))
     shortened = records.select(F.when(F.octet_length(record) > 2 * edge, edges).otherwise(record))
-    samples = sorted(bytes(row[0]) for row in settle(shortened).take(sample_records))
+    samples = sorted(bytes(row[0]) for row in shortened.take(sample_records))
     try:
         return zstandard.train_dictionary(dictionary_bytes, samples, k=1024, d=8, level=level).as_bytes()
     except zstandard.ZstdError as error:
