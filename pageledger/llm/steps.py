@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 
-from pageledger.plans.scratch import materialize, materialize_and_measure
+from pageledger.plans.scratch import materialize
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CHANGING_SETTING = threading.Lock()
 
 
 def settle(frame: DataFrame) -> DataFrame:
@@ -19,22 +20,25 @@ def settle(frame: DataFrame) -> DataFrame:
     Besides surviving any executor, a settled frame joins through a plain exchange, which lets adaptive
     execution split a hot key on the other side. Aggregates are therefore settled before they are joined back.
     """
-    with _dropping_shuffle_files(frame.sparkSession):
-        return materialize(frame.select("*"))
+    return materialize(_self_cleaning(frame, lambda rows: rows.select("*")))
 
 
 def settle_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``settle``, with aggregates over the rows taken in the same pass."""
-    with _dropping_shuffle_files(frame.sparkSession):
-        return materialize_and_measure(frame, **aggregates)
-
-
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Frames made in here delete their shuffle files once they have run, instead of at some garbage collection."""
-    before = spark.conf.get(_CLEANUP_SETTING)
-    spark.conf.set(_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+    seen, named = Observation(), [value.alias(name) for name, value in aggregates.items()]
+    return materialize(_self_cleaning(frame, lambda rows: rows.observe(seen, *named))), seen.get
+
+
+def _self_cleaning(frame: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Derive a frame that deletes its shuffle files once it has run, instead of at some garbage collection.
+
+    A frame takes that from a session setting when it is made, so the setting is changed for just that moment.
+    """
+    settings = frame.sparkSession.conf
+    with _CHANGING_SETTING:
+        before = settings.get(_CLEANUP_SETTING)
+        settings.set(_CLEANUP_SETTING, "true")
+        try:
+            return derive(frame)
+        finally:
+            settings.set(_CLEANUP_SETTING, before)

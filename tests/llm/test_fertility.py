@@ -65,7 +65,7 @@ def test_each_kind_of_junk_leaves_its_own_band(spark):
         "chars_per_token": " ".join("".join(dice.choices(string.ascii_letters + "0123", k=9)) for _ in range(80)),
         "byte_fallback_share": " ".join(word + chr(0x13000 + n) for n, word in enumerate(prose(1).split())),
         "token_entropy": " ".join(dice.choices("one two three four five six seven eight nine ten".split(), k=90)),
-        "symbol_token_share": " | ".join(prose(2).split()),
+        "symbol_token_share": " | ".join(dict.fromkeys(prose(2).split())),
     }
     given = tuples(spark, [(text, "en") for text in (*junk.values(), prose(3), RUSSIAN)], "text string, lang string")
     *bad, english, russian = with_quality(given).collect()

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
+import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from pageledger.llm.steps import settle
+from pageledger.llm.steps import settle, settle_and_measure
 from pageledger.llm.tasks import task_file
 
 
@@ -24,8 +29,18 @@ def test_a_task_that_is_lost_halfway_leaves_one_whole_file(spark, tmp_path):
     assert visible == dict.fromkeys(["part-000000.bin", "part-000001.bin"], b"first half, second half")
 
 
-def test_a_settled_frame_needs_neither_its_shuffle_nor_a_changed_setting(spark):
-    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
-    settled = settle(spark.range(100).repartition(3))
-    assert settled.count() == settled.distinct().count() == 100
-    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+@pytest.mark.parametrize("step", [settle, lambda frame: settle_and_measure(frame, rows=F.count("*"))[0]])
+def test_a_step_leaves_neither_shuffle_files_nor_a_changed_setting(spark, step):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    settled = step(spark.range(100).repartition(3))
+    # The files are deleted in the background.
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert settled.distinct().count() == 100
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
