@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pageledger.llm.documents import document_key, join_by_key, merged_spans, text_or_empty, total_length
 from pageledger.llm.steps import settle, settle_and_measure
-from pageledger.plans.lookups import broadcast_if_small
+from pageledger.plans.lookups import Lookup, broadcast_if_small
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 6
@@ -30,6 +30,8 @@ _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _SEGMENT = 1024
 # A fingerprint is a hash whose low bits hold its place in the segment, so that ties go to the leftmost.
 _PLACE_MASK = 2 * _SEGMENT - 1
+# The most 64-bit words in the bitmap that stands in for a benchmark too large to broadcast.
+_BITMAP_WORDS = 1 << 22
 
 
 def with_contamination(
@@ -106,7 +108,7 @@ def _occurrences(documents: DataFrame, windows: DataFrame, window: int) -> DataF
     first = F.col("place") - F.col("before")
     skipped = F.greatest(first - F.col("origin"), F.lit(0))
     extended = (
-        prints.join(broadcast_if_small(anchors), "hash")
+        _join_anchors(prints, Lookup.of(anchors))
         .select("*", F.inline("extents"))
         .where((first >= 0) & (skipped + F.col("length") <= F.size("words")))
         .withColumn("passage", F.array_join(F.slice("words", skipped + 1, F.col("length")), " "))
@@ -116,6 +118,20 @@ def _occurrences(documents: DataFrame, windows: DataFrame, window: int) -> DataF
     return settle(extended.join(broadcast_if_small(passages), "passage", "left_semi"))
 
 
+def _join_anchors(prints: DataFrame, anchors: Lookup) -> DataFrame:
+    """The fingerprints that the benchmark has too. The corpus is never shuffled as a whole to find them.
+
+    If the benchmark's fingerprints are too many to broadcast, a bitmap of their hashes, whose size is bounded, is
+    sent instead. Only the fingerprints whose bit is set go on to the exact join.
+    """
+    if not anchors.is_small:
+        word = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)).alias("word")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("hash").bitwiseAND(63).cast("int"))
+        bitmap = F.broadcast(anchors.rows.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+        prints = prints.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    return prints.join(anchors.join_side, "hash")
+
+
 def _anchors(passages: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
     """Per fingerprint ``hash``, the ``extents`` of the passages that have it; and the widths they were winnowed at.
 
