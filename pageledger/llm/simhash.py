@@ -126,14 +126,12 @@ def close_links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_
 
 def _under_finer_masks(members: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
     """Each fingerprint with its ``bucket`` under every refinement of its ``mask``, which is one of ``masks``."""
-    pairs = [
-        (mask, mask | int(np.uint64(added).view(np.int64)))
-        for mask in masks
-        for added in covering_masks([bit for bit in range(BITS) if not mask >> bit & 1], radius)
-    ]
-    # The number of masks depends on the radius alone.
-    finer = F.broadcast(members.sparkSession.createDataFrame(np.array(pairs, np.int64), ["mask", "finer"]))
-    refined = members.join(finer, "mask").select("fingerprint", F.col("finer").alias("mask"))
+    finer = {}
+    for mask in masks:
+        added = covering_masks([bit for bit in range(BITS) if not mask >> bit & 1], radius)
+        finer[mask] = (np.array(added, np.uint64).view(np.int64) | mask).tolist()
+    table = F.create_map(*map(F.lit, itertools.chain(*finer.items()))).cast("map<bigint,array<bigint>>")
+    refined = members.select("fingerprint", F.explode(table[F.col("mask")]).alias("mask"))
     return refined.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
