@@ -7,7 +7,6 @@ Decomposition: Faster LLM Training with Variable Sequence Length Curriculum", 20
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.llm.documents import text_or_empty
+from pageledger.llm.steps import settle
 from pageledger.llm.tasks import unused_folder
 from pageledger.llm.tokens import TextEncoder
+from pageledger.plans.lookups import Lookup
 from pageledger.plans.ordering import with_running_totals
 
 ID_BYTES = 4
-_PIECE = "piece_id bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary, length bigint"
+_PIECE = "task int, row bigint, doc_id bigint, start bigint, doc_tokens bigint, ids binary, length bigint"
 
 
 def write_buckets(
@@ -35,35 +36,37 @@ def write_buckets(
     _require_power_of_two(max_length, "the longest sequence")
     target = unused_folder(documents.sparkSession, folder)
     pieces = _decompose(_encode(documents, tokenizer_file, end_id), max_length)
-    writer = pieces.withColumn("piece_id", F.monotonically_increasing_id()).write.mode("append")
+    # A task writes one file per length, in which the row numbers are consecutive.
+    places = {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    writer = pieces.sortWithinPartitions("length", "doc_id", "start").withColumns(places).write.mode("append")
     writer.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 1})
     writer.option("parquet.enable.dictionary", False).partitionBy("length").parquet(target.uri)
 
 
-def read_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved pieces; ``ids`` holds little-endian 32-bit integers. A filter on ``length`` reads only that bucket."""
-    return spark.read.schema(_PIECE).parquet(folder)
+def read_sequences(spark: SparkSession, folder: str, batch_tokens: int = 1 << 20) -> DataFrame:
+    """The saved pieces with a ``sequence_id`` and a ``batch``; ``ids`` holds little-endian 32-bit integers.
 
-
-def with_sequence_ids(pieces: DataFrame, batch_tokens: int = 1 << 20) -> DataFrame:
-    """Number the pieces from 0 without gaps, longest bucket first and by document within it.
-
-    ``batch`` counts from 0 in each bucket, and every batch but a bucket's last holds exactly ``batch_tokens``
-    tokens, or one sequence if that is longer. Only coordinates are sorted, range by range, so a bucket may be
-    of any size. Pieces of rows with the same ``doc_id`` are numbered in the order they were saved.
+    Sequences are numbered from 0 without gaps, longest bucket first and within it in the order of its files, so
+    that a batch lies together. ``batch`` counts from 0 in each bucket, and every batch but a bucket's last holds
+    exactly ``batch_tokens`` tokens, or one sequence if that is longer. A filter on ``length`` reads the ids of only
+    that bucket. Pieces are numbered where they lie, from one count per file, so a bucket may be of any size.
     """
     _require_power_of_two(batch_tokens, "a batch")
-    sizes = sorted(pieces.groupBy("length").count().collect(), reverse=True)
-    bucket_start = F.lit(0)
-    for (length, _), before in zip(sizes, itertools.accumulate((size for _, size in sizes), initial=0)):
-        bucket_start = F.when(F.col("length") == length, before).otherwise(bucket_start)
-
-    order = ["doc_id", "start", "piece_id"]
-    ranked = with_running_totals(pieces.select("length", *order), ["length"], order, {"rank": F.lit(1)})
-    place = F.col("rank") - 1
+    pieces = spark.read.schema(_PIECE).parquet(folder)
+    files = pieces.groupBy("length", "task").agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
+    sums = {"running": {"so_far": F.col("rows")}, "overall": {"bucket_size": F.col("rows")}}
+    files = with_running_totals(settle(files), ["length"], ["task"], **sums)
+    shift = F.col("so_far") - F.col("rows") - F.col("first_row")
+    files = Lookup.of(files.select("length", "task", shift.alias("shift"), "bucket_size"))
+
+    bucket_start, before = F.lit(0), 0
+    for length, size in sorted(files.rows.select("length", "bucket_size").distinct().collect(), reverse=True):
+        bucket_start, before = F.when(F.col("length") == length, before).otherwise(bucket_start), before + size
+    place = F.col("row") + F.col("shift")
     batch = F.call_function("div", place * F.least("length", F.lit(batch_tokens)), F.lit(batch_tokens))
-    numbers = ranked.select("piece_id", (bucket_start + place).alias("sequence_id"), batch.alias("batch"))
-    return pieces.drop("sequence_id", "batch").join(numbers, "piece_id")
+    numbers = [(bucket_start + place).alias("sequence_id"), batch.alias("batch")]
+    numbered = pieces.join(files.join_side, ["length", "task"])
+    return numbered.select("doc_id", "start", "length", "doc_tokens", *numbers, "ids")
 
 
 def _require_power_of_two(tokens: int, what: str) -> None:

@@ -202,10 +202,9 @@ def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     spark, tokenizer_file = documents.sparkSession, vocabulary_file("word_bpe_49k.json", tokenizer_dir)
     folder = scratch_path(spark, "buckets")
     packing.write_buckets(documents, folder, tokenizer_file=tokenizer_file, end_id=END_ID, max_length=4096)
-    pieces = packing.read_buckets(spark, folder).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = packing.read_sequences(spark, folder).withColumn("ids_crc32", F.crc32("ids"))
     places = ["sequence_id", F.lit(0).cast("bigint").alias("offset"), "batch"]
-    numbered = packing.with_sequence_ids(pieces)
-    return numbered.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *places, "ids")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", *places, "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

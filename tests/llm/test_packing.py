@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pageledger.llm.packing import read_buckets, with_sequence_ids, write_buckets
+from pageledger.llm.packing import read_sequences, write_buckets
 from pageledger.llm.queries import pack_documents
 from tests.llm.support import SEVERAL_TASKS, documents, prose, tokenizer_file, whole_ids, with_clashing_columns
+from tests.support.compare import physical_plan
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -34,10 +35,12 @@ def test_sequences_are_numbered_by_bucket_and_batches_hold_equal_lengths(spark,
     settings(SEVERAL_TASKS)
     rows = [(n, "a " * n) for n in range(120)] + [(5, "a " * 5), (None, "a a")]
     options = {"tokenizer_file": tokenizer_file(VOCABULARY), "end_id": 2, "max_length": 32}
-    write_buckets(documents(spark, rows), str(tmp_path), **options)
+    write_buckets(documents(spark, rows).repartitionByRange(5, "doc_id"), str(tmp_path), **options)
     assert {folder.name for folder in tmp_path.glob("length=*")} == {f"length={1 << bit}" for bit in range(6)}
 
-    pieces = with_sequence_ids(read_buckets(spark, str(tmp_path)), batch_tokens=16).orderBy("sequence_id").collect()
+    sequences = read_sequences(spark, str(tmp_path), batch_tokens=16)
+    assert "hashpartitioning" not in physical_plan(sequences)
+    pieces = sequences.orderBy("sequence_id").collect()
     assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
     assert pieces == sorted(pieces, key=lambda p: (-p.length, -1 if p.doc_id is None else p.doc_id, p.start))
     assert sum(piece.length for piece in pieces) == sum(len(text.split()) + 1 for _, text in rows)
