@@ -39,8 +39,10 @@ LEARNED = "learned"
 ORDINARY = "ordinary"
 PLACEHOLDER = "[REDACTED]"
 
-# A candidate is a whole token of at least twelve characters; a shorter one says too little about its format.
+# A candidate is a whole token of at least twelve characters with a letter in it. Its format can't tell a shorter
+# one from a word, nor one without letters from a date or an address.
 _CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}"
+_LETTER = re.compile("[A-Za-z]")
 _MAX_EXAMPLE_LENGTH = 512
 
 
@@ -71,7 +73,7 @@ class SecretModel:
                 if len(match[1]) >= rule.min_length:
                     yield rule.kind, *match.span(), *(self.best_format(match[1]) or (None, None))
         for match in re.finditer(_CANDIDATE, text):
-            if (best := self.best_format(match[0])) and best[0] >= self.min_bits:
+            if _LETTER.search(match[0]) and (best := self.best_format(match[0])) and best[0] >= self.min_bits:
                 yield LEARNED, *match.span(), *best
 
     def redact(self, text: str | None) -> str | None:

@@ -109,9 +109,9 @@ class Automaton:
         return True
 
     def log_likelihood(self, text: str, unseen_bits: float = 10.0) -> float:
-        """In bits. A step that was never seen costs ``unseen_bits`` and leaves the state as it is."""
+        """In bits. A step that was never seen costs ``unseen_bits`` and leads back to the start."""
         state, total = 0, 0.0
         for symbol in (*text, _END):
-            state, bits = self.steps[state].get(symbol, (state, -unseen_bits))
+            state, bits = self.steps[state].get(symbol, (0, -unseen_bits))
             total += bits
         return total

@@ -8,7 +8,7 @@ import string
 
 import pytest
 
-from pageledger.llm.secret_scan import LEARNED, ORDINARY, fit_formats, redact_secrets, with_secrets
+from pageledger.llm.secret_scan import LEARNED, ORDINARY, fit_formats, label_by_rules, redact_secrets, with_secrets
 from pageledger.llm.state_merging import Automaton
 from tests.llm.support import documents, passed_through, prose, with_clashing_columns
 from tests.support.builders import tuples
@@ -72,6 +72,13 @@ def test_what_the_rules_find_teaches_the_format_of_a_credential_that_stands_alon
     assert not any(row.secrets for row in found[80:-1])
 
 
+def test_a_few_odd_passwords_make_neither_words_nor_numbers_suspect(spark):
+    odd = ["made-up.pass", "correct_horse_battery_staple", "the-quick-brown-fox.jumps/over+a=lazy=dog", "123456"]
+    texts = [f"password: {value}" for value in made_up("digest", 60, 7) + odd] + long_words(300, 7)
+    model = fit_formats(label_by_rules(documents(spark, enumerate(texts))))
+    assert model.find(" ".join([*long_words(300, 8), "4000-0000-0000-0000", "192.0.2.100/24", "555-010-0199"])) == []
+
+
 def test_rule_spans_equal_the_plain_patterns(spark):
     dice = random.Random(5)
     parts = ["token", "API_KEY", "paſſwd", "to\N{KELVIN SIGN}en", "=", ": ", '"']
