@@ -3,7 +3,7 @@
 Nothing else in the library imports this package; it needs the ``llm`` extra. A *document* is a row with a
 ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
-- A null text is an empty one, and a text of any length is processed whole.
+- A null text is an empty one, and a text of any length is processed whole. Invalid UTF-8 fails nothing.
 - An empty input gives an empty result with the usual columns.
 - A function named ``with_...`` returns every input row, repeated ones too, with its results beside it. Input
   columns that are named like a result are replaced; all others pass through, whatever their names.

@@ -13,6 +13,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """The text for Python to decode. Spark lets invalid UTF-8 through; here it becomes the replacement character."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def text_bytes() -> Column:
     """The text in UTF-8. Python splits bytes at exactly the ASCII white space that separates words here."""
     return text_or_empty().cast("binary")

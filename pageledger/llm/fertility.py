@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from pageledger.llm.documents import text_or_empty, unused_name, with_derived
+from pageledger.llm.documents import decodable_text, text_or_empty, unused_name, with_derived
 from pageledger.llm.tasks import PerWorker, per_batch, slices
 from pageledger.llm.tokens import CACHE_BYTES, WordCache, vocabulary_file
 
@@ -160,7 +160,7 @@ def _measured(documents: DataFrame, vocabulary_files: Sequence[str]) -> Column:
         measured = [row for rows in slices(texts) for row in _measure(texts[rows], vocabularies.get())]
         return pa.array(measured, arrow_type)
 
-    return per_batch(measure, returns)(text_or_empty())
+    return per_batch(measure, returns)(decodable_text())
 
 
 class _Vocabulary:

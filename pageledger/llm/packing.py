@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageledger.llm.documents import text_or_empty
+from pageledger.llm.documents import decodable_text
 from pageledger.llm.steps import settle
 from pageledger.llm.tasks import unused_folder
 from pageledger.llm.tokens import TextEncoder
@@ -83,7 +83,7 @@ def _encode(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
             packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
             yield pa.record_batch({"doc_id": doc_ids, "ids": packed})
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), decodable_text().alias("text"))
     return texts.mapInArrow(encode, "doc_id bigint, ids binary")
 
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.llm.documents import text_or_empty
+from pageledger.llm.documents import decodable_text, text_or_empty
 from pageledger.llm.state_merging import Automaton
 from pageledger.llm.steps import settle_and_measure
 from pageledger.llm.tasks import per_value
@@ -131,10 +131,10 @@ def with_secrets(documents: DataFrame, model: SecretModel | None = None) -> Data
     """
     model = model or fit_formats(label_by_rules(documents))
     find = per_value(model.find, "array<struct<kind:string,start:bigint,end:bigint,bits:double,format:string>>")
-    return documents.withColumn("secrets", find(text_or_empty()))
+    return documents.withColumn("secrets", find(decodable_text()))
 
 
 def redact_secrets(documents: DataFrame, model: SecretModel | None = None) -> DataFrame:
     """The same rows and columns, with all that ``with_secrets`` finds taken out of ``text``. Null stays null."""
     model = model or fit_formats(label_by_rules(documents))
-    return documents.withColumn("text", per_value(model.redact, "string")("text"))
+    return documents.withColumn("text", per_value(model.redact, "string")(F.make_valid_utf8("text")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pageledger.folders import Folder
-from pageledger.llm.documents import text_or_empty
+from pageledger.llm.documents import decodable_text
 from pageledger.llm.tasks import task_file, unused_folder
 from pageledger.llm.tokens import TextEncoder
 from pageledger.plans.lookups import broadcast_if_small
@@ -87,7 +87,7 @@ def write_token_files(
                 rows, tokens = rows + len(table), tokens + int(table["n_tokens"].to_numpy().sum())
         yield pa.record_batch({"shard": [shard], "file": [name], "documents": [rows], "tokens": [tokens]})
 
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), decodable_text().alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = in_order.mapInArrow(write_shard, "shard bigint, file string, documents bigint, tokens bigint")
     # This window has no partition, but only one row per file.

@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pageledger.llm import queries
 from tests.llm.support import whole_ids
@@ -64,3 +65,26 @@ def test_the_finds_of_the_rules_are_counted_digested_and_listed(spark, folder, t
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert bool(row.spans) == bool(spans)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.archive_round_trip,
+        queries.simhash_classes,
+        queries.license_scan,
+        queries.quality_verdicts,
+        queries.repeated_passages,
+        queries.packed_pieces,
+        queries.token_file_round_trip,
+        queries.benchmark_overlap,
+        queries.secret_findings,
+    ],
+)
+def test_invalid_utf8_fails_no_query(spark, tmp_path, query):
+    # The text is corrupted on purpose.
+    broken = F.lit(b"caf\xe9 \xff\xfe token=abcdef \xe2\x82").cast("string")
+    tables = {"documents": ("doc_id", "text"), "benchmark": ("item_id", "text"), "pages": ("page_id", "url", "html")}
+    for name, (key, *texts) in tables.items():
+        spark.range(2).toDF(key).withColumns(dict.fromkeys(texts, broken)).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert {row[0] for row in query(spark, str(tmp_path)).collect()} == {0, 1}
