@@ -6,8 +6,10 @@ adaptive execution needs to split a hot key over many tasks.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,6 @@ BROADCAST_LIMIT_SETTING = "spark.pageledger.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SHORT_LIST_SETTING = "spark.pageledger.maxShortListRows"
 DEFAULT_SHORT_LIST = 1000
-_BUCKETS = 256
 _WORD = 8
 
 
@@ -29,7 +30,7 @@ def fits_broadcast(spark: SparkSession, size_in_bytes: int | None) -> bool:
 
 
 def is_short_list(frame: DataFrame) -> bool:
-    """True if the frame has few enough rows to travel along with each row of another table."""
+    """True if the frame has few enough rows to be matched with another table's rows where they lie."""
     limit = int(frame.sparkSession.conf.get(SHORT_LIST_SETTING, str(DEFAULT_SHORT_LIST)))
     return len(frame.select(F.lit(True)).take(limit + 1)) <= limit
 
@@ -92,7 +93,7 @@ def with_matches(
     """Add ``_matches``: for each of the row's ``elements``, the lookup rows that have it in their ``element``.
 
     Both sides must also agree in the ``per`` columns, which are part of the unique ``row_key``. If the
-    lookup is small, and ``short`` within each ``per`` group, every row searches its group's list on the
+    lookup is small, and ``short`` within each ``per`` group, every row looks its elements up on the
     spot and ``rows`` aren't shuffled. Otherwise the elements are joined and gathered again by key.
     """
     match = F.struct(*[name for name in lookup.rows.columns if name not in per])
@@ -101,35 +102,32 @@ def with_matches(
         gathered = found.groupBy(*row_key).agg(F.collect_list(match).alias("_matches"))
         return rows.join(gathered, list(row_key), "left").withColumn("_matches", F.coalesce("_matches", F.array()))
 
-    buckets = _hash_buckets(lookup.rows, match, element, per)
-    if per:
-        rows = rows.join(F.broadcast(buckets), list(per), "left")
-    else:
-        rows = rows.withColumn("_buckets", buckets.scalar())
+    slots = max(lookup.count, 1)
+
+    def slot_of(wanted: Column) -> Column:
+        return F.pmod(F.hash(*per, wanted), F.lit(slots))
 
     def matches_of(wanted: Column) -> Column:
-        return F.filter(F.get("_buckets", _bucket_of(wanted)), lambda candidate: candidate[element] == wanted)
+        def has_key(entry: Column) -> Column:
+            same_group = [entry[name] == F.col(name) for name in per]
+            return reduce(operator.and_, same_group, entry["match"][element] == wanted)
+
+        return F.filter(F.get("_slots", slot_of(wanted)), has_key)["match"]
 
+    # As a scalar subquery the array is a constant of each task; a join would copy it into every row.
+    by_slot = _array_by_slot(lookup.rows, slot_of(F.col(element)), F.struct(*per, match.alias("match")), slots)
     found = F.coalesce(F.flatten(F.transform(elements, matches_of)), F.array())
-    return rows.withColumn("_matches", found).drop("_buckets")
+    return rows.withColumn("_slots", by_slot.scalar()).withColumn("_matches", found).drop("_slots")
 
 
-def _hash_buckets(lookup: DataFrame, match: Column, element: str, per: Sequence[str]) -> DataFrame:
-    """One row per group, with the group's rows in an array indexed by the element's hash.
+def _array_by_slot(rows: DataFrame, slot: Column, entry: Column, slots: int) -> DataFrame:
+    """One row with an array that holds, at the index of each slot, the entries of that slot.
 
-    A map column would be simpler, but Spark searches maps from the start, which makes the lookup
-    about eight times slower with two hundred entries.
+    A map would be simpler, but Spark searches maps from the start, which makes the lookup about eight times
+    slower with two hundred entries.
     """
-    filled = lookup.groupBy(*per, _bucket_of(element).alias("_bucket")).agg(F.collect_list(match).alias("_rows"))
-    groups = filled.groupBy(*per).agg(F.collect_list(F.struct("_bucket", "_rows")).alias("_filled"))
-    indexes = F.sequence(F.lit(0), F.lit(_BUCKETS - 1))
-    every_bucket = F.map_zip_with(
-        F.map_from_arrays(indexes, indexes),
-        F.map_from_entries("_filled"),
-        lambda _, __, found: F.coalesce(found, F.array()),
-    )
-    return groups.select(*per, F.sort_array(F.map_entries(every_bucket))["value"].alias("_buckets"))
-
-
-def _bucket_of(element: Column | str) -> Column:
-    return F.pmod(F.hash(element), F.lit(_BUCKETS))
+    no_entries = rows.sparkSession.range(0, slots, numPartitions=1).toDF("slot")
+    entries = rows.select(slot.alias("slot"), entry.alias("entry")).unionByName(no_entries, allowMissingColumns=True)
+    # The rows were measured to be few, so one task groups them without any shuffle.
+    filled = entries.coalesce(1).groupBy("slot").agg(F.collect_list("entry").alias("entries"))
+    return filled.agg(F.sort_array(F.collect_list(F.struct("slot", "entries")))["entries"])
