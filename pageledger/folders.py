@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,13 +16,21 @@ class Folder:
         if not isinstance(path, str) or not path.strip():
             raise ValueError(f"not a path: {path!r}")
         self.spark = spark
-        unqualified = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        unqualified = self._new_path(path)
         self._file_system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._file_system.makeQualified(unqualified)
-        self.uri: str = self._path.toString()
+        self.uri: str = self._file_system.makeQualified(unqualified).toString()
+
+    @functools.cached_property
+    def _path(self) -> JavaObject:
+        return self._new_path(self.uri)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        # A table has a folder per date, so a child is made without any call into the JVM.
+        child = object.__new__(Folder)
+        child.spark, child._new_path, child._file_system = self.spark, self._new_path, self._file_system
+        child.uri = f"{self.uri.removesuffix('/')}/{name}"
+        return child
 
     def exists(self) -> bool:
         """True if there is a file or folder at this path."""
