@@ -61,6 +61,8 @@ class WordCache:
         encoded = [self._encode(new[first : first + 1024].to_pylist()) for first in range(0, len(new), 1024)]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, pa.array(itertools.chain.from_iterable(encoded), self._ids.type)])
+        # Arrow would hold on to the memory of the outgrown arrays, some hundred megabytes per worker.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(slots).take(words.indices)
 
 
