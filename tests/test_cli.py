@@ -68,8 +68,9 @@ def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
     ids=lambda line: line.split()[0],
 )
 def test_a_command_reaches_its_job_and_saves_days(run, odd_dir, tmp_path, line):
+    rows = [page(FRONT_PAGE, ["channel:android"], revs={"cp_gone": 1.0}), page(f"{FRONT_PAGE}#top")]
     words = {
-        "table": save_table(tmp_path / "table", [page(FRONT_PAGE, ["channel:android"], revs={"cp_gone": 1.0})]),
+        "table": save_table(tmp_path / "table", rows),
         "out": tmp_path / "out",
         "aside": tmp_path / "aside",
         "data": odd_dir,
