@@ -108,6 +108,11 @@ EXPECTED = {
         (LOUD_FRONT, DAY, 4, 0, None),
         (OTHER, LATER, 0, 0, None),
     ],
+    "page_day_quality_report": [
+        (DAY, 4, 0, 0, 0, 1, 1, 0, 0, 0),
+        (NEXT_DAY, 1, 0, 0, 0, 0, 0, 0, 0, 0),
+        (LATER, 1, 1, 0, 0, 0, 0, 0, 0, 0),
+    ],
     "url_twins": [(FRONT, FRONT, 2, 7, 11), (LOUD_FRONT, FRONT, 2, 4, 11)],
     "write_lateness": [(DAY, 3, 2, 1, 3)],
 }
