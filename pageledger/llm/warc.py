@@ -14,13 +14,15 @@ import logging
 import math
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageledger.folders import Folder
 from pageledger.llm.steps import settle
 from pageledger.llm.tasks import SLICE_BYTES, file_system_of, task_file, unused_folder
 from pageledger.plans.lookups import broadcast_if_small
@@ -33,6 +35,10 @@ MIN_REVISIT_BYTES = 1000
 # The dictionary learns from this much of the start and of the end of a sampled record, where markup repeats.
 SAMPLE_EDGE_BYTES = 2048
 
+_INDEX = "_index/records"
+# A record's header and its block.
+_Record = tuple[bytes, bytes]
+
 # Values fixed by the formats: the two frame magics, and the profile of a revisit of an equal payload.
 _DICTIONARY_MAGIC = struct.pack("<I", 0x184D2A5D)
 _FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
@@ -85,8 +91,13 @@ def write_archives(
                 yield pa.record_batch({"page_id": batch["page_id"], "record_id": batch["record_id"], **places})
 
     columns = "page_id bigint, record_id string, file string, offset bigint, length bigint"
-    _records(captures, originals, date).mapInArrow(write_file, columns).write.parquet(f"{target}/_index/records")
-    return spark.read.parquet(f"{target}/_index/records")
+    _records(captures, originals, date).mapInArrow(write_file, columns).write.parquet(f"{target}/{_INDEX}")
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record: ``page_id``, ``record_id``, and the ``file``, ``offset`` and ``length`` of its frame."""
+    return spark.read.parquet((Folder(spark, folder) / _INDEX).uri)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,30 +107,27 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     frame or an incomplete record fails the read.
     """
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            rows, size = [], 0
-            for header, block in _read_records(path):
-                rows.append({"header": header.decode(errors="replace"), "payload": block.partition(b"\r\n\r\n")[2]})
-                size += len(header) + len(block)
-                if size >= SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows)
-                    rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    def field(name: str) -> Column:
-        return F.get(F.regexp_extract_all("header", F.lit(rf"(?i)\n{name}: *([^\r]*)")), 0)
+    def whole_files(rows: Iterator[dict]) -> Iterator[_Record]:
+        return itertools.chain.from_iterable(_all_records(row["path"]) for row in rows)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder).select("path")
-    return files.mapInArrow(read_files, "header string, payload binary").select(
-        field("Page-ID").cast("bigint").alias("page_id"),
-        field("WARC-Target-URI").alias("url"),
-        field("WARC-Record-ID").alias("record_id"),
-        field("WARC-Type").alias("record_type"),
-        field("WARC-Refers-To").alias("refers_to_record"),
-        "payload",
-    )
+    return _parsed(files, whole_files)
+
+
+def fetch_records(index: DataFrame, folder: str) -> DataFrame:
+    """Like ``read_archives``, for just these rows of the folder's index. No other record's bytes are read.
+
+    The rows are dealt out in ranges of file and offset, so a large file is shared between tasks, each of which loads
+    its dictionary once. A repeated row gives its record again, and one with a null place gives none.
+    """
+    source = Folder(index.sparkSession, folder).uri
+
+    def single_frames(rows: Iterator[dict]) -> Iterator[_Record]:
+        for name, places in itertools.groupby(rows, key=lambda row: row["file"]):
+            yield from _records_at(f"{source}/{name}", places)
+
+    places = index.select("file", "offset", "length").dropna()
+    return _parsed(places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset"), single_frames)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -172,6 +180,7 @@ def _records(captures: DataFrame, originals: DataFrame, date: str) -> DataFrame:
         "WARC-Target-URI": F.col("uri"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.sha1(payload)),
         "WARC-Profile": F.when(revisits, _REVISIT_PROFILE),
+        "WARC-Truncated": F.when(revisits, "length"),
         "WARC-Refers-To": F.when(revisits, F.col("original.record_id")),
         "WARC-Refers-To-Target-URI": F.when(revisits, F.col("original.uri")),
         "WARC-Refers-To-Date": F.when(revisits, date),
@@ -208,8 +217,36 @@ def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
 
 
-def _read_records(uri: str) -> Iterator[tuple[bytes, bytes]]:
-    """The header and the block of each record in a file."""
+def _parsed(wanted: DataFrame, read: Callable[[Iterator[dict]], Iterator[_Record]]) -> DataFrame:
+    """The records that ``read`` finds for each task's rows, handed to Spark in batches of bounded size."""
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for header, block in read(row for batch in batches for row in batch.to_pylist()):
+            rows.append({"header": header.decode(errors="replace"), "payload": block.partition(b"\r\n\r\n")[2]})
+            size += len(header) + len(block)
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(rows)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    def field(name: str) -> Column:
+        return F.get(F.regexp_extract_all("header", F.lit(rf"(?i)\n{name}: *([^\r]*)")), 0)
+
+    return wanted.mapInArrow(read_batches, "header string, payload binary").select(
+        field("Page-ID").cast("bigint").alias("page_id"),
+        field("WARC-Target-URI").alias("url"),
+        field("WARC-Record-ID").alias("record_id"),
+        field("WARC-Type").alias("record_type"),
+        field("WARC-Refers-To").alias("refers_to_record"),
+        "payload",
+    )
+
+
+@contextmanager
+def _opened(uri: str) -> Iterator[tuple[pa.NativeFile, zstandard.ZstdDecompressor]]:
+    """An archive, positioned at its first record, and a decompressor with its dictionary."""
     file_system, path = file_system_of(uri)
     with file_system.open_input_file(path) as file:
         dictionary = b""
@@ -217,7 +254,18 @@ def _read_records(uri: str) -> Iterator[tuple[bytes, bytes]]:
             dictionary = file.read(*struct.unpack("<I", file.read(4)))
         else:
             file.seek(0)
-        decompressor = zstandard.ZstdDecompressor(_loaded(dictionary))
+        yield file, zstandard.ZstdDecompressor(_loaded(dictionary))
+
+
+def _records_at(uri: str, places: Iterable[dict]) -> Iterator[_Record]:
+    with _opened(uri) as (file, decompressor):
+        for place in places:
+            frame = file.read_at(place["length"], place["offset"])
+            yield _split_record(decompressor.decompress(frame, allow_extra_data=False), uri)
+
+
+def _all_records(uri: str) -> Iterator[_Record]:
+    with _opened(uri) as (file, decompressor):
         while compressed := file.read(io.DEFAULT_BUFFER_SIZE):
             while compressed:
                 frame = decompressor.decompressobj()
@@ -230,7 +278,7 @@ def _read_records(uri: str) -> Iterator[tuple[bytes, bytes]]:
                 yield _split_record(b"".join(parts), uri)
 
 
-def _split_record(record: bytes, uri: str) -> tuple[bytes, bytes]:
+def _split_record(record: bytes, uri: str) -> _Record:
     header, _, rest = record.partition(b"\r\n\r\n")
     length = _CONTENT_LENGTH.search(header)
     if not header.startswith(b"WARC/") or not length or rest[int(length[1]) :] != b"\r\n\r\n":
