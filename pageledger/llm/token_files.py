@@ -101,9 +101,45 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Filters on ``doc_id`` reach the page indexes, and without ``ids`` no token is read.
     """
+    return _with_starts(*_stored(spark, folder))
+
+
+def read_token_range(spark: SparkSession, folder: str, start: int, end: int) -> DataFrame:
+    """Tokens ``start`` to ``end`` (exclusive) of the whole stream, as ``read_token_files`` gives them.
+
+    The first and the last document are cut to the range, and what lies outside the stream is left out. Both are
+    looked up without reading any token, and the row groups and pages before and after them are skipped.
+    """
+    rows, shards = _stored(spark, folder)
+    shard, offset = F.col("shard"), F.col("shard_offset")
+    start, end = max(start, 0), min(end, shards.agg(F.sum("tokens")).first()[0] or 0)
+    if start >= end:
+        return _with_starts(rows.limit(0), shards)
+
+    def document_at(token: int) -> tuple[int, int]:
+        holder = shards.where(F.col("shard_start") <= token).orderBy(shard.desc()).first()
+        earlier = rows.where((shard == holder.shard) & (offset <= token - holder.shard_start))
+        return holder.shard, earlier.agg(F.max(offset)).first()[0]
+
+    (first_shard, first_offset), (last_shard, last_offset) = document_at(start), document_at(end - 1)
+    from_first = (shard > first_shard) | ((shard == first_shard) & (offset >= first_offset))
+    up_to_last = (shard < last_shard) | ((shard == last_shard) & (offset <= last_offset))
+    begins = F.greatest("start", F.lit(start))
+    length = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - begins
+    ids = F.slice("ids", (begins - F.col("start") + 1).cast("int"), length.cast("int"))
+    touched = _with_starts(rows.where(from_first & up_to_last), shards)
+    return touched.withColumns({"start": begins, "n_tokens": length, "ids": ids})
+
+
+def _stored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all shards, and the table of the shards."""
     source = Folder(spark, folder)
-    shards = spark.read.parquet((source / _SHARD_TABLE / "table").uri).select("shard", "shard_start")
-    rows = spark.read.schema(from_arrow_schema(_ROW)).parquet(source.uri).join(broadcast_if_small(shards), "shard")
+    shards = spark.read.parquet((source / _SHARD_TABLE / "table").uri)
+    return spark.read.schema(from_arrow_schema(_ROW)).parquet(source.uri), shards
+
+
+def _with_starts(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    rows = rows.join(broadcast_if_small(shards.select("shard", "shard_start")), "shard")
     return rows.select("doc_id", (F.col("shard_start") + F.col("shard_offset")).alias("start"), "n_tokens", "ids")
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pageledger.llm.token_files import Layout, read_token_files, write_token_files
+from pageledger.llm.token_files import Layout, read_token_files, read_token_range, write_token_files
 from tests.llm.support import SEVERAL_TASKS, documents, prose, tokenizer_file, whole_ids, with_clashing_columns
 from tests.support.compare import physical_plan
 
@@ -54,8 +54,25 @@ def test_files_have_the_chosen_encoding_row_groups_and_page_indexes(spark, tmp_p
     assert "EqualTo(doc_id,123)" in plan and "ids:" not in plan
 
 
+def test_any_range_of_tokens_equals_that_slice_of_the_whole_stream(spark, tmp_path, settings):
+    settings(SEVERAL_TASKS)
+    texts = [None if n % 9 == 0 else prose(n, 40) for n in range(60)]
+    save(documents(spark, enumerate(texts)), tmp_path, layout=Layout(row_group_tokens=200, page_bytes=64))
+    ids = whole_ids(VOCABULARY, texts)
+    stream, border = [(n, each) for n, own in enumerate(ids) for each in own], sum(map(len, ids[:12]))
+
+    for start, end in [(-3, 1), (5, 9), (7, border), (border, 1900), (1900, 2**40), (9, 9), (2**40, 2**41)]:
+        read = read_token_range(spark, str(tmp_path), start, end)
+        rows = sorted(read.collect())
+        found = [(place, (row.doc_id, each)) for row in rows for place, each in enumerate(row.ids, row.start)]
+        assert found == list(enumerate(stream))[max(start, 0) : end]
+        assert all(row.n_tokens == len(row.ids) > 0 for row in rows)
+        assert not rows or "GreaterThanOrEqual(shard_offset," in physical_plan(read)
+
+
 def test_no_documents_give_an_empty_folder_that_can_be_read(spark, tmp_path):
     assert save(documents(spark, []), tmp_path).collect() == []
+    assert read_token_range(spark, str(tmp_path), 0, 10).collect() == []
 
 
 def test_an_unknown_encoding_is_refused():
