@@ -79,29 +79,36 @@ _ONLY_SYMBOLS = regex.compile(r" ?[\p{P}\p{S}]+")
 
 
 def with_quality(
-    documents: DataFrame, vocabulary_files: Sequence[str] = (), bands: Mapping[str, Bands] = DEFAULT_BANDS
+    documents: DataFrame,
+    vocabulary_files: Sequence[str] = (),
+    bands: Mapping[str, Bands] = DEFAULT_BANDS,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Add counts of words, the fertility measures, ``script``, ``base_failed``, ``rejected_for`` and ``kept``.
 
-    A text fails the base rules with fewer than ``MIN_WORDS`` words, or with over ``MAX_REPEAT_PERCENT`` of them in
+    A text fails the base rules with fewer than ``min_words`` words, or with over ``MAX_REPEAT_PERCENT`` of them in
     three-word windows that it holds twice. ``rejected_for`` lists the measures outside their bands, and a text is
     ``kept`` if neither applies. Each measure is the mean over the vocabularies (``.model`` files for
-    SentencePiece, otherwise rank files), which see every word by itself.
+    SentencePiece, otherwise rank files), which see every word by itself. White space separates words, so Chinese,
+    Japanese or Thai texts need a lower ``min_words``.
 
     A null or empty text has counts of 0 and null measures, and fails the base rules. A ``lang`` that is missing,
     null or unknown leaves the script's bands, and a script without bands rejects nothing. Rows are judged one by
     one, without a shuffle, so ids and repeats don't matter.
     """
-    results = functools.partial(_results, language=_language(documents), bands=bands)
+    results = functools.partial(_results, language=_language(documents), bands=bands, min_words=min_words)
     return with_derived(documents, _measured(documents, vocabulary_files), results)
 
 
 def drop_low_quality(
-    documents: DataFrame, vocabulary_files: Sequence[str] = (), bands: Mapping[str, Bands] = DEFAULT_BANDS
+    documents: DataFrame,
+    vocabulary_files: Sequence[str] = (),
+    bands: Mapping[str, Bands] = DEFAULT_BANDS,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """The rows that ``with_quality`` keeps."""
     name = unused_name(documents)
-    kept = _results(F.col(name), _language(documents), bands)["kept"]
+    kept = _results(F.col(name), _language(documents), bands, min_words)["kept"]
     return documents.withColumn(name, _measured(documents, vocabulary_files)).where(kept).drop(name)
 
 
@@ -109,11 +116,11 @@ def _language(documents: DataFrame) -> Column:
     return F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
 
 
-def _results(measured: Column, language: Column, bands: Mapping[str, Bands]) -> dict[str, Column]:
+def _results(measured: Column, language: Column, bands: Mapping[str, Bands], min_words: int) -> dict[str, Column]:
     text, script = text_or_empty(), _script(measured["word_chars"])
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     n_words = measured["n_words"]
-    base_failed = (n_words < MIN_WORDS) | (100 * measured["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+    base_failed = (n_words < min_words) | (100 * measured["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
     rejected_for = _outside_bands(measured, language, script, bands)
     return {
         **{name: measured[name] for name in _COUNTS},

@@ -12,13 +12,12 @@ import sentencepiece
 
 from pageledger.llm.fertility import Bands, drop_low_quality, with_quality
 from pageledger.llm.queries import quality_verdicts, read_table
+from tests.llm.languages import STORIES
 from tests.llm.support import documents, passed_through, prose, spaced_words, tokenizer_file, with_clashing_columns
 from tests.support.builders import tuples
 from tests.support.compare import physical_plan
 
-RUSSIAN = """Утром мы вышли из деревни и долго шли вдоль реки, пока не увидели старый мост. За мостом начинался лес,
-в котором было тихо и прохладно. Учитель рассказывал нам о птицах, а дети собирали ягоды и грибы. К вечеру погода
-изменилась, пошёл сильный дождь, и нам пришлось вернуться домой раньше, чем мы хотели. Дома нас ждал горячий чай."""
+_, RUSSIAN = STORIES["ru"]
 
 
 def counts_by_hand(text: str | None) -> tuple:
@@ -75,6 +74,17 @@ def test_each_kind_of_junk_leaves_its_own_band(spark):
     assert [(row.script, row.kept) for row in (english, russian)] == [("Latin", True), ("Cyrillic", True)]
 
 
+def test_prose_of_every_script_is_kept_unless_it_was_wrongly_decoded(spark):
+    prose_rows = [(text, language) for language, (_, text) in STORIES.items()]
+    garbled = [(text.encode().decode("cp1252", "replace"), language) for text, language in prose_rows]
+    given = tuples(spark, prose_rows + garbled, "text string, lang string")
+    judged = with_quality(given, min_words=1).collect()
+    assert [(row.script, row.kept) for row in judged[: len(STORIES)]] == [(own, True) for own, _ in STORIES.values()]
+    assert all(row.rejected_for for row in judged[len(STORIES) :])
+    assert drop_low_quality(given, min_words=1).collect() == prose_rows
+    assert STORIES.keys() - {row.lang for row in drop_low_quality(given).collect()} == {"zh", "ja", "th"}
+
+
 def test_a_languages_bands_win_over_those_of_its_script(spark):
     rows = [(prose(1), "en"), (prose(1), "xx"), (prose(1), None), (RUSSIAN, "en"), (None, "en")]
     given = with_clashing_columns(tuples(spark, rows, "text string, lang string"))
