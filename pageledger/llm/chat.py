@@ -14,12 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.llm.documents import text_or_empty
+from pageledger.llm.documents import text_bytes, text_or_empty
 from pageledger.llm.steps import settle
 
 START = "start"
 # The state after a turn that the machine has no transition for. It is never left.
 REJECTED = "rejected"
+# Spark gathers a sample of keys to find the borders of ranges, so a key holds no more of a text than this.
+_KEY_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -121,7 +123,7 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMP
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role"]
     values = [F.col("conv_id").cast("bigint"), "turn", F.coalesce("role", F.lit("")), text_or_empty()]
     turns = conversations.select(*values).toDF("conv_id", "turn", "role", "text")
-    turns = settle(turns.repartitionByRange(*order).sortWithinPartitions(*order, "text"))
+    turns = settle(turns.repartitionByRange(*order, *_tie_breakers()).sortWithinPartitions(*order, "text"))
     carried = _carried_over(turns, template)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +152,15 @@ def verdicts(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     return formatted.groupBy("conv_id").agg(verdict.alias("verdict"), rejected_at.alias("rejected_at"))
 
 
+def _tie_breakers() -> list[Column]:
+    """Keys that let rows with one turn and role, such as unnumbered ones, span ranges and stay in order of text.
+
+    Texts that are equal in a key that holds all of them are interchangeable, and are split by where they came from.
+    """
+    start = F.substring(text_bytes(), 1, _KEY_BYTES)
+    return [start, F.when(F.octet_length("text") < _KEY_BYTES, F.spark_partition_id())]
+
+
 def _carried_over(turns: DataFrame, template: ChatTemplate) -> dict[int, tuple[int | None, int, str]]:
     """Per range, the conversation that the ranges before it leave open, with its turns so far and its state."""
     states = list({START: None, **template.transitions})

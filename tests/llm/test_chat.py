@@ -73,6 +73,17 @@ def test_a_conversation_that_fills_several_tasks_is_checked_as_one(spark, settin
     assert len({row.task for row in found if row.conv_id == 1}) >= 4
 
 
+@pytest.mark.parametrize("text", ["concat(repeat('é', id % 3), id, repeat('!', id % 300))", "'again'"])
+def test_unnumbered_turns_fill_several_tasks_in_order_of_their_text(spark, settings, text):
+    settings(SEVERAL_TASKS)
+    columns = ["1 AS conv_id", "int(NULL) AS turn", "'user' AS role", f"{text} AS text"]
+    given = spark.range(0, 900, numPartitions=10).selectExpr(*columns)
+    found = sorted(format_turns(given).withColumn("task", F.spark_partition_id()).collect())
+    in_order = sorted(row.text for row in given.collect())
+    assert [(row.position, row.segments[1].text) for row in found] == list(enumerate(in_order))
+    assert len({row.task for row in found}) >= 4
+
+
 def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     long = "é#" * 1_000_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, None)]
