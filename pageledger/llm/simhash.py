@@ -17,10 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.llm.documents import document_key, text_bytes, unused_name
+from pageledger.llm.documents import document_key, join_by_key, text_bytes, unused_name
 from pageledger.llm.steps import settle, settle_and_measure
 from pageledger.llm.tasks import per_value
 from pageledger.plans.components import connected_components
+from pageledger.plans.lookups import broadcast_if_small
 
 BITS = 64
 SEED = 42
@@ -43,10 +44,22 @@ def near_duplicate_classes(documents: DataFrame, shingle_words: int = 3, radius:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Exactly one row of each class of ``near_duplicate_classes``: one with the least id, null counting as last."""
+    """Exactly one row of each class of ``near_duplicate_classes``: one with the least id, null counting as last.
+
+    The rows that go are named by their keys. If those are measured to fit a broadcast, no text is shuffled, except
+    that of a staying row that is itself repeated: its repeats share its key, and are united before the shuffle.
+    """
+    found = _Classes.of(documents, shingle_words, radius)
+    keepers = found.keepers.select(F.col("keeper").alias("doc"), F.lit(True).alias("stays"))
+    judged = found.prints.groupBy("doc").count().join(keepers, "doc", "left")
+    surplus = judged.where(F.col("stays").isNull() | (F.col("count") > 1))
+    surplus, measured = settle_and_measure(surplus, repeated=F.count("stays"))
+    single = join_by_key(documents, broadcast_if_small(surplus.select("doc")), "left_anti")
+    if not measured["repeated"]:
+        return single
     key = unused_name(documents)
-    keepers = _Classes.of(documents, shingle_words, radius).keepers.select(F.col("keeper").alias(key))
-    return documents.withColumn(key, document_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    repeated = join_by_key(documents, broadcast_if_small(surplus.where("stays").select("doc")), "left_semi")
+    return single.union(repeated.withColumn(key, document_key()).dropDuplicates([key]).drop(key))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pageledger.llm.simhash import close_links, covering_masks, drop_near_duplic
 from tests.llm.support import ascii_lower, documents, passed_through, prose, spaced_words, with_clashing_columns
 from tests.support import by_hand
 from tests.support.builders import tuples
+from tests.support.compare import physical_plan
 
 ALL_BITS = 2**64 - 1
 
@@ -61,7 +62,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert by_hand.components([*links, *zip(prints, prints)]) == classes_by_hand(dict(zip(prints, prints)), 2)
 
 
-def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+def test_one_row_of_each_class_stays_whatever_the_ids(spark, either_plan):
     rows = [(7, prose(1)), (7, prose(1)), (None, prose(1)), (9, prose(1).upper()), (7, prose(2)), (None, prose(3))]
     given = with_clashing_columns(documents(spark, [*rows, (None, prose(3)), (4, None), (3, "")]))
     kept = drop_near_duplicates(given)
@@ -72,5 +73,12 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert Counter(row.component_id for row in near_duplicate_classes(given).collect()) == {7: 5, None: 2, 3: 2}
 
 
+def test_a_few_copies_are_dropped_without_shuffling_any_text(spark):
+    kept = drop_near_duplicates(documents(spark, [(n, prose(n % 7)) for n in range(10)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(7))
+    assert "hashpartitioning" not in physical_plan(kept)
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
