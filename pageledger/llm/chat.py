@@ -10,18 +10,15 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.llm.documents import text_bytes, text_or_empty
+from pageledger.llm.documents import in_sorted_ranges, text_or_empty
 from pageledger.llm.steps import settle
 
 START = "start"
 # The state after a turn that the machine has no transition for. It is never left.
 REJECTED = "rejected"
-# Spark gathers a sample of keys to find the borders of ranges, so a key holds no more of a text than this.
-_KEY_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -113,9 +110,9 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMP
     """Per row of ``conv_id``, ``turn``, ``role`` and ``text``: its ``position``, ``state`` and ``segments``.
 
     A conversation's text is its segments in order of position. Turns out of order are formatted like all others,
-    in the state ``REJECTED``; see ``verdicts``. Rows are ordered by turn, null last, and ties by role and text. A
-    null role or text is empty, a repeated row is one more turn, and the rows with a null id are one conversation.
-    Other columns are ignored.
+    in the state ``REJECTED``; see ``verdicts``. Rows are ordered by turn, null last, and ties by role, by the text's
+    first 256 bytes and by its hash. A null role or text is empty, a repeated row is one more turn, and the rows with
+    a null id are one conversation. Other columns are ignored.
 
     The sorted turns are cut into ranges of about equal size. Each range first works out what its last conversation's
     turns do to every possible state. That tells where each range starts, and all then run the machine side by side.
@@ -123,14 +120,18 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMP
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role"]
     values = [F.col("conv_id").cast("bigint"), "turn", F.coalesce("role", F.lit("")), text_or_empty()]
     turns = conversations.select(*values).toDF("conv_id", "turn", "role", "text")
-    turns = settle(turns.repartitionByRange(*order, *_tie_breakers()).sortWithinPartitions(*order, "text"))
+    turns = in_sorted_ranges(turns, *order, key_bytes=256)
+    # A row keeps its range's number: that of its task changes once the result is united or coalesced.
+    turns = settle(turns.select(F.spark_partition_id().alias("range"), "conv_id", "role", "text"))
     carried = _carried_over(turns, template)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position, state = carried[TaskContext.get().partitionId()]
+        entered = None
         for batch in batches:
             positions, states = [], []
-            for conv_id, role in _ids_and_roles(batch):
+            for number, conv_id, role in _turns_of(batch):
+                if number != entered:
+                    entered, (current, position, state) = number, carried[number]
                 if conv_id != current:
                     current, position, state = conv_id, 0, START
                 positions.append(position)
@@ -138,8 +139,8 @@ def format_turns(conversations: DataFrame, template: ChatTemplate = DEFAULT_TEMP
                 states.append(state)
             yield batch.append_column("position", pa.array(positions)).append_column("state", pa.array(states))
 
-    columns = "conv_id bigint, role string, text string, position bigint, state string"
-    checked = turns.select("conv_id", "role", "text").mapInArrow(run, columns)
+    columns = "range int, conv_id bigint, role string, text string, position bigint, state string"
+    checked = turns.mapInArrow(run, columns)
     segments = template.segments(F.col("role"), F.col("text"))
     return checked.select("conv_id", "position", "state", segments.alias("segments"))
 
@@ -152,41 +153,32 @@ def verdicts(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     return formatted.groupBy("conv_id").agg(verdict.alias("verdict"), rejected_at.alias("rejected_at"))
 
 
-def _tie_breakers() -> list[Column]:
-    """Keys that let rows with one turn and role, such as unnumbered ones, span ranges and stay in order of text.
-
-    Texts that are equal in a key that holds all of them are interchangeable, and are split by where they came from.
-    """
-    start = F.substring(text_bytes(), 1, _KEY_BYTES)
-    return [start, F.when(F.octet_length("text") < _KEY_BYTES, F.spark_partition_id())]
-
-
 def _carried_over(turns: DataFrame, template: ChatTemplate) -> dict[int, tuple[int | None, int, str]]:
     """Per range, the conversation that the ranges before it leave open, with its turns so far and its state."""
     states = list({START: None, **template.transitions})
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, count, reached = None, 0, states
-        for conv_id, role in itertools.chain.from_iterable(map(_ids_and_roles, batches)):
+        for number, conv_id, role in itertools.chain.from_iterable(map(_turns_of, batches)):
             if conv_id != current:
                 current, count, reached = conv_id, 0, states
             count, reached = count + 1, [template.step(state, role) for state in reached]
-        last = {"conv_id": pa.array([current], pa.int64()), "turns": [count], "reached": [reached]}
-        yield pa.record_batch({"range": [TaskContext.get().partitionId()], **last})
+        if count:
+            last = {"conv_id": pa.array([current], pa.int64()), "turns": [count], "reached": [reached]}
+            yield pa.record_batch({"range": [number], **last})
 
     columns = "range bigint, conv_id bigint, turns bigint, reached array<string>"
     carried, (current, position, state) = {}, (None, 0, START)
-    for last in sorted(turns.select("conv_id", "role").mapInArrow(summarize, columns).collect()):
+    for last in sorted(turns.drop("text").mapInArrow(summarize, columns).collect()):
         carried[last.range] = current, position, state
-        if last.turns:
-            if last.conv_id != current:
-                current, position, state = last.conv_id, 0, START
-            position, state = position + last.turns, dict(zip(states, last.reached)).get(state, REJECTED)
+        if last.conv_id != current:
+            current, position, state = last.conv_id, 0, START
+        position, state = position + last.turns, dict(zip(states, last.reached)).get(state, REJECTED)
     return carried
 
 
-def _ids_and_roles(batch: pa.RecordBatch) -> Iterator[tuple[int | None, str]]:
-    return zip(batch["conv_id"].to_pylist(), batch["role"].to_pylist())
+def _turns_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int | None, str]]:
+    return zip(*(batch[name].to_pylist() for name in ("range", "conv_id", "role")))
 
 
 def _literal(text: str) -> str:

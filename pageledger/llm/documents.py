@@ -49,6 +49,16 @@ def join_by_key(documents: DataFrame, results: DataFrame, how: str = "left") ->
     return keyed.join(results.withColumnRenamed("doc", key), key, how).drop(key)
 
 
+def in_sorted_ranges(rows: DataFrame, *order: Column | str, key_bytes: int) -> DataFrame:
+    """The rows in ``order``, cut into ranges of about equal size however many of them tie.
+
+    Ties go by the first ``key_bytes`` of ``text`` and then by a hash of all of it, because Spark gathers a sample
+    of keys to find the borders. Equal texts are interchangeable, and are split by the partition they came from.
+    """
+    keys = [*order, F.substring(text_bytes(), 1, key_bytes), F.xxhash64(text_or_empty())]
+    return rows.repartitionByRange(*keys, F.spark_partition_id()).sortWithinPartitions(*keys, "text")
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """Per ``doc``, its half-open ``start`` to ``end`` ranges as sorted ``spans`` that neither touch nor overlap.
 

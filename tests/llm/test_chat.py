@@ -73,7 +73,17 @@ def test_a_conversation_that_fills_several_tasks_is_checked_as_one(spark, settin
     assert len({row.task for row in found if row.conv_id == 1}) >= 4
 
 
-@pytest.mark.parametrize("text", ["concat(repeat('é', id % 3), id, repeat('!', id % 300))", "'again'"])
+def test_positions_and_states_hold_when_the_result_is_coalesced_or_united(spark, settings):
+    settings(SEVERAL_TASKS)
+    formatted = format_turns(turns(spark, [(1, turn, ["user", "assistant"][turn % 2], "") for turn in range(44)]))
+    expected = [(1, turn, ["asked", "answered"][turn % 2]) for turn in range(44)]
+    assert sorted(row[:3] for row in formatted.coalesce(1).collect()) == expected
+    assert sorted(row[:3] for row in formatted.union(formatted).collect()) == sorted(expected * 2)
+
+
+@pytest.mark.parametrize(
+    "text", ["concat(repeat('é', id % 3), id, repeat('!', id % 300))", "'again'", "repeat('and again ', 100)"]
+)
 def test_unnumbered_turns_fill_several_tasks_in_order_of_their_text(spark, settings, text):
     settings(SEVERAL_TASKS)
     columns = ["1 AS conv_id", "int(NULL) AS turn", "'user' AS role", f"{text} AS text"]
