@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pageledger.folders import Folder
-from pageledger.llm.documents import decodable_text
+from pageledger.llm.documents import decodable_text, in_sorted_ranges
 from pageledger.llm.tasks import task_file, unused_folder
 from pageledger.llm.tokens import TextEncoder
 from pageledger.plans.lookups import broadcast_if_small
@@ -69,8 +69,9 @@ def write_token_files(
     """Encode every document, append ``end_id``, and save the ids in ascending order of ``doc_id``.
 
     Texts are sorted into one shard per shuffle partition and encoded where they are written. A null or empty text
-    gives just ``end_id``. Every row is saved: null ids come first, and rows with the same id are ordered by text.
-    Other columns are ignored. The folder must be new or empty, and is readable once the call has returned.
+    gives just ``end_id``. Every row is saved: null ids come first, and rows with the same id, which may fill many
+    shards, are ordered by their text's first 16 bytes and its hash. Other columns are ignored. The folder must be
+    new or empty, and is readable once the call has returned.
     """
     target = unused_folder(documents.sparkSession, folder).uri
     encoder = TextEncoder.per_worker(documents.sparkSession, tokenizer_file, end_id)
@@ -88,7 +89,7 @@ def write_token_files(
         yield pa.record_batch({"shard": [shard], "file": [name], "documents": [rows], "tokens": [tokens]})
 
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), decodable_text().alias("text"))
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    in_order = in_sorted_ranges(texts, "doc_id", key_bytes=16)
     shards = in_order.mapInArrow(write_shard, "shard bigint, file string, documents bigint, tokens bigint")
     # This window has no partition, but only one row per file.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

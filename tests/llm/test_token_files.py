@@ -31,6 +31,19 @@ def test_odd_rows_come_back_in_a_fixed_order_without_gaps(spark, tmp_path, setti
     assert found == [(doc_id, start, len(own), own) for (doc_id, _), start, own in zip(rows, starts, ids)]
 
 
+@pytest.mark.parametrize("ending", ["string(id)", "'again'"])
+def test_rows_that_share_an_id_fill_several_shards_without_gaps(spark, tmp_path, settings, ending):
+    settings(SEVERAL_TASKS)
+    columns = ["if(id % 3 = 0, id, NULL) AS doc_id", f"concat('All of these begin alike: ', {ending}) AS text"]
+    given = spark.range(0, 900, numPartitions=10).selectExpr(*columns)
+    found = save(given, tmp_path).orderBy("start").collect()
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("*.parquet")) < 300
+
+    assert [row.doc_id for row in found] == [None] * 600 + list(range(0, 900, 3))
+    assert sorted(row.ids for row in found) == sorted(whole_ids(VOCABULARY, [row.text for row in given.collect()]))
+    assert all(row.start + row.n_tokens == following.start for row, following in itertools.pairwise(found))
+
+
 @pytest.mark.parametrize(("encoding", "stored"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_files_have_the_chosen_encoding_row_groups_and_page_indexes(spark, tmp_path, settings, encoding, stored):
     settings(SEVERAL_TASKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
