@@ -60,7 +60,7 @@ def write_archives(
     Of equal payloads of at least ``MIN_REVISIT_BYTES``, the one with the largest id is a ``response`` and the
     others ``revisit`` it. The dictionary is trained on at most ``sample_records`` of the records; if there are too
     few to train on, the files have none. The index, saved under ``_index``, gives each record's ``file``,
-    ``offset`` and ``length``.
+    ``offset`` and ``length``. Within a file, records are in order of their page id.
 
     A null html is an empty payload, a null url is written as ``about:blank``, and white space in a url is
     percent-encoded. A null id counts as the smallest. A repeated row is written again with the same record id.
@@ -91,7 +91,9 @@ def write_archives(
                 yield pa.record_batch({"page_id": batch["page_id"], "record_id": batch["record_id"], **places})
 
     columns = "page_id bigint, record_id string, file string, offset bigint, length bigint"
-    _records(captures, originals, date).mapInArrow(write_file, columns).write.parquet(f"{target}/{_INDEX}")
+    # One attempt of a task may leave the file and another its index rows, so all must write in the same order.
+    in_order = _records(captures, originals, date).sortWithinPartitions("page_id", "record_id")
+    in_order.mapInArrow(write_file, columns).write.parquet(f"{target}/{_INDEX}")
     return read_index(spark, folder)
 
 
