@@ -16,6 +16,10 @@ from dataclasses import dataclass, field
 SIGNIFICANCE = 0.01
 # A state that fewer examples pass through is no evidence against a merge.
 MIN_VISITS = 8
+# Two states are compared over this many symbols of their futures, so that a long run of padding becomes a loop.
+LOOK_AHEAD = 64
+# Merging takes time by the square of the states. What is still open at this many becomes one last loop.
+MAX_STATES = 256
 _END = ""
 _ALPHABET_SIZE = 96
 
@@ -25,17 +29,17 @@ class _State:
     counts: Counter[str] = field(default_factory=Counter)
     successors: dict[str, _State] = field(default_factory=dict)
 
-    def resembles(self, tree: _State) -> bool:
-        """True if the next symbol is distributed alike here and in ``tree``, and so on down the tree."""
+    def resembles(self, tree: _State, depth: int = LOOK_AHEAD) -> bool:
+        """True if the next symbol is distributed alike here and in ``tree``, and so on down to ``depth``."""
         mine, theirs = self.counts.total(), tree.counts.total()
-        if min(mine, theirs) < MIN_VISITS:
+        if not depth or min(mine, theirs) < MIN_VISITS:
             return True
         bound = math.sqrt(math.log(2 / SIGNIFICANCE) / 2) * (mine**-0.5 + theirs**-0.5)
         symbols = self.counts.keys() | tree.counts.keys()
         if any(abs(self.counts[symbol] / mine - tree.counts[symbol] / theirs) > bound for symbol in symbols):
             return False
         shared = self.successors.keys() & tree.successors.keys()
-        return all(self.successors[symbol].resembles(tree.successors[symbol]) for symbol in shared)
+        return all(self.successors[symbol].resembles(tree.successors[symbol], depth - 1) for symbol in shared)
 
     def fit(self, symbols: Counter[str]) -> float:
         """The log-likelihood of drawing these symbols from this state."""
@@ -62,6 +66,11 @@ class _State:
                     waiting.append((state.successors[symbol], successor))
 
 
+def _open_edges(settled: dict[_State, int]) -> list[tuple[_State, str, _State]]:
+    """The steps from a settled state to the root of a tree that is yet to be merged."""
+    return [(state, symbol, to) for state in settled for symbol, to in state.successors.items() if to not in settled]
+
+
 @dataclass(frozen=True)
 class Automaton:
     """Per state and symbol, the next state and the step's log-probability in bits; and the examples' lengths."""
@@ -71,7 +80,10 @@ class Automaton:
 
     @classmethod
     def infer(cls, examples: Sequence[str]) -> Automaton:
-        """Time and again, merge the most visited open state into the settled one that it fits best, or settle it."""
+        """Time and again, merge the most visited open state into the settled one that it fits best, or settle it.
+
+        The result accepts every example, also when it has run out of states.
+        """
         root = _State()
         for example in sorted(examples):
             state = root
@@ -81,7 +93,7 @@ class Automaton:
             state.counts[_END] += 1
 
         settled = {root: 0}
-        while edges := [(s, symbol, to) for s in settled for symbol, to in s.successors.items() if to not in settled]:
+        while (edges := _open_edges(settled)) and len(settled) < MAX_STATES:
             parent, symbol, tree = max(edges, key=lambda edge: edge[2].counts.total())
             if alike := [state for state in settled if state.resembles(tree)]:
                 symbols = tree.symbols_below()
@@ -89,6 +101,11 @@ class Automaton:
                 parent.successors[symbol].absorb(tree)
             else:
                 settled[tree] = len(settled)
+        rest = _State()
+        for parent, symbol, tree in edges:
+            rest.counts.update(tree.symbols_below())
+            parent.successors[symbol] = rest
+            settled.setdefault(rest, len(settled))
 
         def steps(state: _State) -> dict[str, tuple[int, float]]:
             bits = {symbol: math.log2(n / state.counts.total()) for symbol, n in state.counts.items()}

@@ -9,7 +9,7 @@ import string
 import pytest
 
 from pageledger.llm.secret_scan import LEARNED, ORDINARY, fit_formats, label_by_rules, redact_secrets, with_secrets
-from pageledger.llm.state_merging import Automaton
+from pageledger.llm.state_merging import MAX_STATES, Automaton
 from tests.llm.support import documents, passed_through, prose, with_clashing_columns
 from tests.support.builders import tuples
 
@@ -49,6 +49,24 @@ def test_a_fixed_prefix_stays_a_chain_and_a_random_body_becomes_a_loop():
         assert sum(2**bits for _, bits in steps.values()) == pytest.approx(1)
 
 
+def test_a_long_run_of_padding_becomes_a_loop():
+    padded = [f"{n:0512x}" for n in range(20)]
+    automaton = Automaton.infer(padded)
+    assert len(automaton.steps) == 1
+    assert all(map(automaton.accepts, padded))
+
+
+def test_many_long_prefixes_give_a_bounded_automaton_that_still_knows_them_all():
+    dice, alphabet = random.Random(9), string.ascii_letters + string.digits
+    prefixes = ["".join(dice.choices(alphabet, k=200)) for _ in range(100)]
+    values = [prefix + "".join(dice.choices(alphabet, k=20)) for prefix in prefixes * 21]
+    automaton = Automaton.infer(values[100:])
+    assert len(automaton.steps) == MAX_STATES + 1
+    assert all(map(automaton.accepts, values))
+    for steps in automaton.steps:
+        assert sum(2**bits for _, bits in steps.values()) == pytest.approx(1)
+
+
 def test_held_out_credentials_are_found_and_ordinary_tokens_are_not(spark):
     examples = [(kind, value) for kind in FORMATS for value in made_up(kind, 400, 2)]
     examples += [(ORDINARY, word) for word in long_words(400, 2)] + [(None, "x"), ("odd", None), ("odd", "")]
