@@ -11,6 +11,7 @@ survives the second stage. Null ids are kept, and no documents give no sequences
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,20 +71,22 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
     """Apply the stages to the folder's ``documents``, saving each result as Parquet, and return the last.
 
     Every stage writes a new folder in ``output_folder`` and then leaves a marker beside it. A run that names the
-    output folder of a stopped one goes on after the last marked stage. Without an output folder, the results last
-    as long as the application.
+    output folder of a stopped one goes on after the last marked stage. A result counts only for the folder that it
+    was made from, so another input starts afresh and a stage that runs again takes the later ones with it. Without
+    an output folder, the results last as long as the application.
     """
     output = Folder(spark, output_folder or scratch_path(spark, "corpus"))
-    docs = read_table(spark, sf_dir)
+    docs, source = read_table(spark, sf_dir), sf_dir
     for name, stage in STAGES:
-        markers = [entry for entry in output.names() if entry.startswith(f"{name}-") and entry.endswith(_DONE)]
+        label = f"{name}-{hashlib.sha256(str(source).encode()).hexdigest()[:12]}"
+        markers = [entry for entry in output.names() if entry.startswith(f"{label}-") and entry.endswith(_DONE)]
         if markers:
             saved = output / markers[0].removesuffix(_DONE)
         else:
-            saved = OwnFolder(output, name)
+            saved = OwnFolder(output, label)
             stage(spark, docs, sf_dir).write.mode("append").parquet(saved.uri)
             output.mark(saved.uri.rpartition("/")[2] + _DONE)
-        docs = spark.read.parquet(saved.uri)
+        docs, source = spark.read.parquet(saved.uri), saved.uri
     return docs
 
 
