@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.llm.documents import document_key, join_by_key, merged_spans, text_or_empty, total_length
+from pageledger.llm.documents import document_key, join_by_key, merged_spans, sift, text_or_empty, total_length
 from pageledger.llm.steps import settle, settle_and_measure
 from pageledger.plans.lookups import Lookup, broadcast_if_small
 
@@ -30,8 +30,6 @@ _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _SEGMENT = 1024
 # A fingerprint is a hash whose low bits hold its place in the segment, so that ties go to the leftmost.
 _PLACE_MASK = 2 * _SEGMENT - 1
-# The most 64-bit words in the bitmap that stands in for a benchmark too large to broadcast.
-_BITMAP_WORDS = 1 << 22
 
 
 def with_contamination(
@@ -53,7 +51,7 @@ def with_contamination(
 
     counted = documents.withColumn("n_words", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint"))
     return (
-        join_by_key(counted, broadcast_if_small(hits))
+        join_by_key(counted, Lookup.of(hits))
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_spans", "item_ids")})
         .withColumn("n_hit", total_length(F.col("hit_spans")))
         .withColumn("contaminated", _is_contaminated(F.col("n_hit"), max_hit_percent))
@@ -67,7 +65,7 @@ def drop_contaminated(
     found = _occurrences(documents, _benchmark_windows(benchmark, window), window)
     hits = merged_spans(found).join(found.select("doc", "n_words").distinct(), "doc")
     contaminated = hits.where(_is_contaminated(total_length(F.col("spans")), max_hit_percent)).select("doc")
-    return join_by_key(documents, broadcast_if_small(contaminated), "left_anti")
+    return join_by_key(documents, Lookup.of(contaminated), "left_anti")
 
 
 def _is_contaminated(n_hit: Column, max_hit_percent: float) -> Column:
@@ -125,10 +123,7 @@ def _join_anchors(prints: DataFrame, anchors: Lookup) -> DataFrame:
     sent instead. Only the fingerprints whose bit is set go on to the exact join.
     """
     if not anchors.is_small:
-        word = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS)).alias("word")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("hash").bitwiseAND(63).cast("int"))
-        bitmap = F.broadcast(anchors.rows.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-        prints = prints.select("*", word).join(bitmap, "word").where(F.col("bits").bitwiseAND(bit) != 0)
+        prints, _ = sift(prints, F.col("hash"), anchors.rows.select("hash"))
     return prints.join(anchors.join_side, "hash")
 
 

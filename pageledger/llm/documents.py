@@ -7,6 +7,13 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pageledger.plans.lookups import Lookup
+
+# The largest bitmap that stands in for a side too large to broadcast: about four million rows of 64 bits.
+MAX_BITMAP_BITS = 1 << 28
+# With this many bits per result, one in as many documents without a result is shuffled all the same.
+_BITS_PER_RESULT = 32
+
 
 def text_or_empty() -> Column:
     """The row's ``text``; never null."""
@@ -42,11 +49,47 @@ def with_derived(rows: DataFrame, costly: Column, derive: Callable[[Column], Map
     return rows.withColumn(name, costly).withColumns(dict(derive(F.col(name)))).drop(name)
 
 
-def join_by_key(documents: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
-    """Join documents with results that have one row per ``doc``. Result columns replace their namesakes."""
-    key = unused_name(documents)
-    keyed = documents.withColumn(key, document_key()).drop(*results.drop("doc").columns)
-    return keyed.join(results.withColumnRenamed("doc", key), key, how).drop(key)
+def sift(
+    rows: DataFrame, hashed: Column, hashes: DataFrame, bits: int = MAX_BITMAP_BITS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be in a one-column frame of ``hashes``, and those whose hash surely isn't.
+
+    Neither part is shuffled: a bitmap of the hashes is broadcast, which never has more than ``MAX_BITMAP_BITS``.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(max(min(bits, MAX_BITMAP_BITS) // 64, 1)))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+
+    name, theirs = unused_name(rows), F.col("hash")
+    bitmap = hashes.toDF("hash").groupBy(word(theirs).alias("word")).agg(F.bit_or(bit(theirs)).alias("bits"))
+    bitmap, entry = F.broadcast(bitmap.select(F.struct("word", "bits").alias(name))), F.col(name)
+    is_set = (entry["word"] == word(hashed)) & (entry["bits"].bitwiseAND(bit(hashed)) != 0)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def join_by_key(documents: DataFrame, results: Lookup, how: str = "left") -> DataFrame:
+    """Join documents with results that have one row per ``doc``. Result columns replace their namesakes.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If the results are too large to broadcast, only the
+    documents that may have one are shuffled. All are, once the results are so many that they would fill the bitmap.
+    """
+    key, added = unused_name(documents), results.rows.drop("doc").schema
+
+    def joined(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn(key, document_key()).drop(*added.names)
+        return keyed.join(results.join_side.withColumnRenamed("doc", key), key, how).drop(key)
+
+    if results.is_small or results.count > MAX_BITMAP_BITS:
+        return joined(documents)
+    hashes = results.rows.select(F.xxhash64("doc.doc_id"))
+    likely, others = sift(documents, F.xxhash64("doc_id"), hashes, _BITS_PER_RESULT * results.count)
+    if how in ("inner", "left_semi"):
+        return joined(likely)
+    blanks = [F.lit(None).cast(field.dataType) for field in added if how == "left"]
+    return joined(likely).union(others.drop(*added.names).select("*", *blanks))
 
 
 def in_sorted_ranges(rows: DataFrame, *order: Column | str, key_bytes: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pageledger.llm.documents import document_key, join_by_key, text_bytes, unus
 from pageledger.llm.steps import settle, settle_and_measure
 from pageledger.llm.tasks import per_value
 from pageledger.plans.components import connected_components
-from pageledger.plans.lookups import broadcast_if_small
+from pageledger.plans.lookups import Lookup
 
 BITS = 64
 SEED = 42
@@ -54,11 +54,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     judged = found.prints.groupBy("doc").count().join(keepers, "doc", "left")
     surplus = judged.where(F.col("stays").isNull() | (F.col("count") > 1))
     surplus, measured = settle_and_measure(surplus, repeated=F.count("stays"))
-    single = join_by_key(documents, broadcast_if_small(surplus.select("doc")), "left_anti")
+    single = join_by_key(documents, Lookup.of(surplus.select("doc")), "left_anti")
     if not measured["repeated"]:
         return single
     key = unused_name(documents)
-    repeated = join_by_key(documents, broadcast_if_small(surplus.where("stays").select("doc")), "left_semi")
+    repeated = join_by_key(documents, Lookup.of(surplus.where("stays").select("doc")), "left_semi")
     return single.union(repeated.withColumn(key, document_key()).dropDuplicates([key]).drop(key))
 
 

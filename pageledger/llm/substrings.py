@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageledger.llm.documents import document_key, join_by_key, merged_spans, text_bytes, total_length, with_derived
-from pageledger.llm.steps import settle
+from pageledger.llm.steps import settle, settle_and_measure
 from pageledger.llm.tasks import per_value
+from pageledger.plans.lookups import Lookup
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 
@@ -39,7 +40,7 @@ def with_repeats_removed(documents: DataFrame, window: int = 50) -> DataFrame:
     keeps the white space after each remaining word. A null, empty or short text loses nothing; nor does a row
     with a null id, which no other is compared with. Repeated rows get equal results.
     """
-    spans = settle(merged_spans(repeated_paths(documents, window))).withColumnRenamed("spans", "removed_spans")
+    spans = _per_document(merged_spans(repeated_paths(documents, window)).withColumnRenamed("spans", "removed_spans"))
     removed = F.coalesce("removed_spans", F.array())
     cut = per_value(_cut_spans, "struct<n_words:bigint,kept:binary>")
 
@@ -58,8 +59,9 @@ def repeated_paths(documents: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 2:
         raise ValueError(f"a window needs at least two words, not {window}")
-    texts = documents.where(F.col("doc_id").isNotNull()).select(document_key(), text_bytes().alias("text"))
-    walks = settle(texts.join(_shared_runs(texts, window), "doc"))
+    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    walk = [document_key(), text_bytes().alias("text")]
+    walks = settle(join_by_key(texts, _shared_runs(texts.select(*walk), window), "inner").select(*walk, "runs"))
 
     cut = _parallel_arrays(_cut_at_junctions, window, start="int", end="int", path="binary")
     pieces = cut("text", "runs.start", "runs.end", F.coalesce("junctions", F.array()))
@@ -70,14 +72,20 @@ def repeated_paths(documents: DataFrame, window: int = 50) -> DataFrame:
     return repeats.select("doc", "start", "end", "source_doc_id")
 
 
-def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
+def _per_document(results: DataFrame) -> Lookup:
+    """Settled and counted results. These grow with the texts themselves, so they are never marked for broadcast."""
+    rows, measured = settle_and_measure(results, count=F.count("*"))
+    return Lookup(rows, is_small=False, count=measured["count"])
+
+
+def _shared_runs(texts: DataFrame, window: int) -> Lookup:
     """Per ``doc``, its ``runs`` whose minimizer another document has too, and whether each ``forks`` anywhere."""
     split = _parallel_arrays(_minimizer_runs, window, start="int", end="int", minimizer="bigint", spelling="bigint")
     runs = _as_rows(texts, split("text"))
     kinds = runs.groupBy("minimizer").agg(_varies("doc.doc_id").alias("shared"), _varies("spelling").alias("forks"))
     shared = runs.join(settle(kinds.where("shared")), "minimizer")
     in_order = F.sort_array(F.collect_set(F.struct("start", "end", "forks")))
-    return settle(shared.groupBy("doc").agg(in_order.alias("runs")))
+    return _per_document(shared.groupBy("doc").agg(in_order.alias("runs")))
 
 
 def _junctions(walks: DataFrame, window: int) -> DataFrame:
