@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pageledger.jobs.tables import TableOrPath, Tables, as_table, open_day_table
-from pageledger.plans.days import gather_days
+from pageledger.plans.days import gather_days, scan_by_days
 from pageledger.schemas import page_day_columns
+from pageledger.sources.day_table import DayTable
 
 log = logging.getLogger(__name__)
 
@@ -34,4 +35,5 @@ def copy_table(spark: SparkSession, source_table: TableOrPath, target_table: Tab
         rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in further})
         target.upsert(rows, days=source.days() if by_date else None)
     else:
-        open_day_table(spark, target).replace_days(rows if by_date else gather_days(rows))
+        arrange = scan_by_days if isinstance(source, DayTable) else gather_days
+        open_day_table(spark, target).replace_days(rows if by_date else arrange(rows))

@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterable
+import threading
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Days = Collection[dt.date]
 
+# A task buffers a row group for each date that it is writing, so it should have many rows of only so many dates.
+DAYS_PER_TASK = 16
+_MOST_SCANS = 4
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# More than the 32 small files that Spark by default gives to one reading task at most.
+_OPEN_FILES = 40
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
+
 
 def distinct_days(rows: DataFrame) -> list[dt.date]:
     """The dates that occur, in order. The calendar bounds their number."""
@@ -32,3 +46,38 @@ def days_from(texts: Iterable[str]) -> list[dt.date]:
 def gather_days(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together for writing; a large date is still split over many tasks."""
     return rows.hint("rebalance", "date")
+
+
+def scan_by_days(rows: DataFrame) -> DataFrame:
+    """Give each task few dates to write, for rows that come straight from files.
+
+    Scanning the files once for each handful of dates needs no disk, whereas their shuffle is many times as large
+    as they are. Only a long history, which would take many scans, is gathered instead.
+    """
+    day = F.zeroifnull(F.unix_date("date"))
+    numbers = sorted(row[0] for row in rows.select(day).distinct().collect())
+    groups = [numbers[first : first + DAYS_PER_TASK] for first in range(0, len(numbers), DAYS_PER_TASK)]
+    if not 0 < len(groups) <= _MOST_SCANS:
+        return gather_days(rows)
+    return reduce(DataFrame.union, [rows.where(day.between(group[0], group[-1])) for group in groups])
+
+
+@contextmanager
+def file_per_day(spark: SparkSession) -> Iterator[None]:
+    """Have writing tasks keep a file open per date. Spark would sort their rows by date, and spill them if many.
+
+    A session's own choice stands. Several streams may write at once, so the last to finish takes the setting back.
+    """
+    with _running_writes_lock:
+        if is_ours := spark in _running_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)

@@ -24,9 +24,14 @@ DEFAULT_SHORT_LIST = 1000
 _WORD = 8
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(spark: SparkSession, size_in_bytes: int | None) -> bool:
     """True if data of this size may be sent to every executor. No size stands for no rows."""
-    return (size_in_bytes or 0) <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return (size_in_bytes or 0) <= broadcast_limit(spark)
 
 
 def is_short_list(frame: DataFrame) -> bool:

@@ -9,6 +9,8 @@ from pageledger.functions.maps import sum_amounts, sum_counts
 from pageledger.functions.money import campaign_entries, weight
 from pageledger.functions.tags import tag_list
 from pageledger.operators.share_counts import SHARES_KEY
+from pageledger.plans.lookups import Lookup
+from pageledger.plans.sieve import sift
 from pageledger.queries import sql_parts as sql
 from pageledger.queries.dataset import Dataset, read_table
 from pageledger.streaming import page_days, service_health
@@ -71,7 +73,9 @@ def stream_share_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = replay(data.responses())
     table, applied, checkpoint = data.working_copy(), data.new_path("applied"), data.new_path("stream")
     page_days.keep_enriching(responses, table, applied_table=applied, checkpoint=checkpoint).awaitTermination()
-    enriched = read_table(spark, table).join(page_days.applied_responses(read_table(spark, applied)), ["url", "date"])
+    winners, key = Lookup.of(page_days.applied_responses(read_table(spark, applied))), ["url", "date"]
+    stored = read_table(spark, table)
+    enriched = (stored if winners.is_small else sift(stored, winners, key)[0]).join(winners.join_side, key)
     collections = [F.size("counts").alias("n_counts"), tag_list().alias("tag_list")]
     return enriched.select("url", "date", F.col("counts")[SHARES_KEY].alias(SHARES_KEY), "request_id", *collections)
 

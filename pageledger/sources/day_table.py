@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pageledger.folders import Folder, OwnFolder, own_attempt
 from pageledger.functions.dates import on_days
-from pageledger.plans.days import Days, distinct_days, gather_days
+from pageledger.plans.days import Days, distinct_days, file_per_day, gather_days
 from pageledger.plans.updates import upsert_columns
 from pageledger.schemas import PAGE_DAY_KEY, require_columns
 from pageledger.sources.table import Table
@@ -219,8 +219,12 @@ class DayTable(Table):
 
     def _save(self, rows: DataFrame, mode: str) -> None:
         options = {"partitionOverwriteMode": "dynamic", "parquet.block.row.count.limit": ROWS_PER_GROUP}
+        if self.file_format == "parquet":
+            # Every update writes its days anew, so smaller files pay off each time.
+            options["compression"] = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
         writer = rows.write.format(self.file_format).mode(mode).options(**options, **own_attempt())
-        writer.partitionBy("date").save(self.folder.uri)
+        with file_per_day(rows.sparkSession):
+            writer.partitionBy("date").save(self.folder.uri)
         self.create_if_missing(rows.schema)
 
     def _save_no_rows(self, day_folder: str, schema: StructType) -> None:

@@ -17,8 +17,9 @@ from pageledger.operators.allocation import allocate_revenue, with_rev
 from pageledger.operators.column_writes import BOOKKEEPING, WRITABLE, apply_versioned_writes, has_key, latest_cells
 from pageledger.operators.impressions import tag_totals
 from pageledger.plans.days import distinct_days, gather_days
-from pageledger.plans.lookups import Lookup, broadcast_if_small
+from pageledger.plans.lookups import Lookup
 from pageledger.plans.scratch import materialize
+from pageledger.plans.sieve import sift
 from pageledger.schemas import (
     COLUMN_WRITE,
     COUNTS,
@@ -126,9 +127,7 @@ def keep_enriching(
     def enrich(batch: Batch) -> None:
         counts = Lookup.of(newest.add_to(batch.rows))
         if days := distinct_days(counts.rows):
-            enriched = share_counts.apply_counts(page_days.read(days), counts.join_side, PAGE_DAY_KEY)
-            enriched = enriched if counts.is_small else gather_days(enriched)
-            page_days.write_back(enriched, ["counts", "tags"], days, only="enriched")
+            page_days.write_back(_with_counts(page_days.read(days), counts), ["counts", "tags"], days, only="enriched")
             newest.keys_unchanged(days)
             applied.append(gather_days(counts.rows))
 
@@ -136,6 +135,15 @@ def keep_enriching(
     return for_each_batch(winners, enrich, checkpoint, every)
 
 
+def _with_counts(stored: DataFrame, counts: Lookup) -> DataFrame:
+    """``apply_counts`` on stored days. Of their rows, at most those that may get a count are shuffled."""
+    if counts.is_small:
+        return share_counts.apply_counts(stored, counts.join_side, PAGE_DAY_KEY)
+    candidates, untouched = sift(stored, counts, PAGE_DAY_KEY)
+    enriched = gather_days(share_counts.apply_counts(candidates, counts.rows, PAGE_DAY_KEY))
+    return enriched.unionByName(untouched.withColumn("enriched", F.lit(False)))
+
+
 class _NewestDates:
     """Each url's newest date in a table that others may write to between batches.
 
@@ -150,7 +158,8 @@ class _NewestDates:
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``url`` the table has, with its newest ``date``."""
-        rows, stamps = broadcast_if_small(rows), self._table.day_stamps()
+        wanted, stamps = Lookup.of(rows), self._table.day_stamps()
+        rows = wanted.join_side
         if stamps is None:
             return self._newest(self._table.read().join(rows, "url", "left_semi")).join(rows, "url")
         if self._dates is None or not self._stamps.items() <= stamps.items():
@@ -159,7 +168,8 @@ class _NewestDates:
             new_keys = self._table.read(new_days).select(*PAGE_DAY_KEY)
             self._dates = materialize(self._newest(self._dates.unionByName(new_keys)))
         self._stamps = stamps
-        return self._dates.join(rows, "url")
+        dates = self._dates if wanted.is_small else sift(self._dates, wanted, ["url"])[0]
+        return dates.join(rows, "url")
 
     def keys_unchanged(self, days: list[dt.date]) -> None:
         """Take note that these days were just rewritten with the same keys."""
