@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.plans.days import gather_days
+from pageledger.plans.days import DAYS_PER_TASK, distinct_days, gather_days
 from pageledger.plans.lookups import Lookup
+from pageledger.plans.sieve import sift
 from pageledger.plans.url_keys import full_join
 
 
@@ -30,14 +31,19 @@ def upsert_columns(stored: DataFrame, updates: DataFrame, key: Sequence[str]) ->
 
 
 def join_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The full outer join of stored days with changes to them, gathered by day. ``key`` is unique on both sides.
+    """The full outer join of stored days with changes to them, few days to a task. ``key`` is unique on both sides.
 
     Spark would shuffle both sides of such a join. Changes that are measured to be small are broadcast
-    instead, and their new keys added afterwards, so that a small batch doesn't move a large day.
+    instead, and their new keys added afterwards, so that a small batch doesn't move a large day. With
+    more changes, only the stored rows that may have one are shuffled.
     """
     on, measured = list(key), Lookup.of(changes)
     if not measured.is_small:
-        return gather_days(full_join(stored, measured.rows, key))
+        candidates, untouched = sift(stored, measured, key)
+        changed = full_join(candidates, measured.rows, key)
+        if len(distinct_days(measured.rows)) > DAYS_PER_TASK:
+            changed = gather_days(changed)
+        return changed.unionByName(untouched, allowMissingColumns=True)
     # These are some of the changes' own keys, so they fit a broadcast too.
     known = F.broadcast(stored.select(*key).join(measured.join_side, on, "left_semi"))
     inserted = gather_days(measured.rows.join(known, on, "left_anti"))
