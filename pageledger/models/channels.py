@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pageledger.functions import urls
 from pageledger.functions.tags import CHANNEL_PREFIX, tags_starting_with
 from pageledger.models.holdout import is_train, subset
-from pageledger.plans.lookups import Lookup, broadcast_if_small
+from pageledger.plans.lookups import Lookup
 from pageledger.plans.scratch import materialize, materialize_and_measure
+from pageledger.plans.sizing import tasks_for
 from pageledger.plans.url_keys import aggregate_per_url
 
 SMOOTHING = 0.3
 # No address has this word. Every page is given it, so that it meets every channel and that channel's prior.
 _ANY_PAGE = ""
+# Roughly the memory that one page's score for one channel takes while it is added up and compared.
+_SCORE_BYTES = 160
 
 
 def predict_channels(page_days: DataFrame) -> DataFrame:
@@ -28,17 +31,15 @@ def predict_channels(page_days: DataFrame) -> DataFrame:
     latest = aggregate_per_url(page_days, latest_channels.alias("channels"))
     labelled = latest.where(F.size("channels") <= 1).select("url", F.get("channels", 0).alias("actual"))
     described = {"subset": subset("actual"), "words": urls.words(), "page": F.monotonically_increasing_id()}
-    pages = materialize(labelled.withColumns(described))
+    pages, measured = materialize_and_measure(labelled.withColumns(described), pages=F.count("*"))
     channels, weights = _learn(pages.where(is_train()))
+    tasks = tasks_for(pages.sparkSession, measured["pages"] * channels.count * _SCORE_BYTES)
 
     same_page = Window.partitionBy("page")
     # Cutting off the last digits keeps the order of addition from deciding between equal scores.
     score = F.rint((F.col("weight") - F.sum("known").over(same_page) * F.col("word_cost")) * 1e9) / 1e9
     best = (
-        pages.select("page", "words")
-        .repartition("page")
-        .select("page", F.explode(F.array_append("words", _ANY_PAGE)).alias("word"))
-        .join(broadcast_if_small(weights), "word")
+        _terms(pages.select("page", "words"), Lookup.of(weights), tasks)
         .groupBy("page", "label")
         .agg(*[F.sum(name).alias(name) for name in ("weight", "known", "word_cost")])
         .withColumn("score", score)
@@ -52,6 +53,20 @@ def predict_channels(page_days: DataFrame) -> DataFrame:
     return pages.join(best, "page", "left").select("url", "subset", "actual", "predicted", "confidence")
 
 
+def _terms(pages: DataFrame, weights: Lookup, tasks: int) -> DataFrame:
+    """The model's rows for every word of every page, dealt by ``page`` to so many tasks.
+
+    A word has a row for each of its channels. These rows are made only after the last shuffle: a model that is too
+    large to broadcast travels as one array per word.
+    """
+    word = F.explode(F.array_append("words", _ANY_PAGE)).alias("word")
+    if weights.is_small:
+        return pages.repartition(tasks, "page").select("page", word).join(weights.join_side, "word")
+    terms = F.collect_list(F.struct(*weights.rows.drop("word").columns)).alias("terms")
+    found = pages.select("page", word).join(materialize(weights.rows.groupBy("word").agg(terms)), "word")
+    return found.select("page", "terms").repartition(tasks, "page").select("page", F.inline("terms"))
+
+
 def _learn(examples: DataFrame) -> tuple[Lookup, DataFrame]:
     """Each channel's number, its ``label``; and the terms of the log-likelihood per ``word`` and label.
 
