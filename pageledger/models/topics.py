@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageledger.functions.tags import TOPIC_PREFIX, tags_starting_with
+from pageledger.functions.tags import TOPIC_PREFIX, has_tag, tags_starting_with
 from pageledger.operators.page_history import lifetime_tags
 from pageledger.plans.lookups import Lookup, broadcast_if_small
-from pageledger.plans.scratch import materialize
+from pageledger.plans.scratch import materialize, materialize_and_measure
+from pageledger.plans.sizing import tasks_for
 
 # Pages imagined to carry a tag without the topic, so that two pages out of two don't pass for certainty.
 PRIOR_PAGES = 2
 # How many of each tag's strongest rules propose topics at first. This changes the effort, never the result.
-FIRST_LOOK = 12
+FIRST_LOOK = 48
+# A tag on at most so many pages hands all its rules to each of them. This too changes only the effort.
+RARE_TAG_PAGES = 32
+# Roughly the memory that one kind's score for one topic takes while it is worked out and ranked.
+_SCORE_BYTES = 200
+# Scores that lie closer together than this may be equal once their last digits are cut off.
+_NEAR_TIE = 2e-9
 
 
 def suggest_topics(page_days: DataFrame, per_page: int = 3) -> DataFrame:
@@ -23,28 +30,23 @@ def suggest_topics(page_days: DataFrame, per_page: int = 3) -> DataFrame:
     a topic is the chance that at least one of its tags' rules holds. Pages are thus compared through counts per
     tag, never with each other, and those with the same tags, a *kind*, are scored once.
 
-    A common tag has a rule for nearly every topic. So only the topics of each tag's strongest rules are scored at
-    first, and the next rule of each tag bounds what any other topic can reach. Only the kinds whose best topics
-    don't beat that bound are scored against all rules.
+    A common tag has a rule for nearly every topic, but its strongest rules are few enough to broadcast, and the next
+    one bounds what the others can add. With these, and all rules of its rare tags, a kind narrows its topics down
+    where it lies. Only those that may still be among its best are then joined with all rules.
     """
     pages = materialize(lifetime_tags(page_days).withColumn("tags", F.sort_array("tags")))
     kinds = pages.groupBy("tags").agg(F.count("*").alias("pages"))
-    kinds = materialize(kinds.withColumn("kind", F.monotonically_increasing_id()))
-    rules = Lookup.of(_topic_rules(kinds)).join_side
+    kinds = kinds.withColumn("kind", F.monotonically_increasing_id())
+    kinds, carried = materialize_and_measure(kinds, tags=F.sum(F.size("tags")))
+    rules = Lookup.of(_topic_rules(kinds))
 
-    sure = materialize(_sure_topics(kinds, rules, per_page))
-    unsure = kinds.join(sure, "kind", "left_anti").repartition("kind")
-    lacking = _with_reasons(unsure).join(rules, "because_of").where(~F.array_contains("tags", F.col("tag")))
-    best = sure.unionByName(_best_topics(lacking, per_page))
-
-    reason = F.min_by("because_of", F.struct(-F.col("confidence"), "because_of")).alias("because_of")
-    explained = (
-        _with_reasons(best.join(kinds, "kind"))
-        .join(rules, ["because_of", "tag"])
-        .groupBy("kind", "place", "tag", "score")
-        .agg(reason, F.first("tags").alias("tags"))
-    )
-    return pages.join(broadcast_if_small(explained), "tags").select("url", "place", "tag", "score", "because_of")
+    tasks = tasks_for(kinds.sparkSession, (carried["tags"] or 0) * FIRST_LOOK * _SCORE_BYTES)
+    asked = _with_reasons(materialize(_shortlist(_first_look(kinds, rules.rows, tasks), per_page).join(kinds, "kind")))
+    named = asked.join(rules.join_side, ["because_of", "tag"])
+    others = asked.where(F.col("tag").isNull()).drop("tag").join(rules.join_side, "because_of")
+    matches = named.unionByName(others.where(~F.array_contains("tags", F.col("tag"))))
+    best = _best_topics(matches, per_page).join(kinds, "kind")
+    return pages.join(broadcast_if_small(best), "tags").select("url", "place", "tag", "score", "because_of")
 
 
 def _with_reasons(kinds: DataFrame) -> DataFrame:
@@ -61,32 +63,58 @@ def _topic_rules(kinds: DataFrame) -> DataFrame:
         .agg(F.sum("pages").alias("pages"))
         .join(sizes, "because_of")
         .withColumn("rank", F.row_number().over(Window.partitionBy("because_of").orderBy(F.desc("pages"), "tag")))
-        .select("because_of", "tag", (F.col("pages") / (F.col("size") + PRIOR_PAGES)).alias("confidence"), "rank")
+        .withColumn("confidence", F.col("pages") / (F.col("size") + PRIOR_PAGES))
+        .select("because_of", "tag", "confidence", "rank", (F.col("size") <= RARE_TAG_PAGES).alias("is_rare"))
+    )
+
+
+def _first_look(kinds: DataFrame, rules: DataFrame, tasks: int) -> DataFrame:
+    """Per kind, dealt out to so many tasks: the rules of its rare tags, and the strongest of its common ones.
+
+    Topics that the kind has are left out. A common tag's next rule has no ``tag``, and stands for all weaker ones.
+    """
+    is_rare, rank = F.col("is_rare"), F.col("rank")
+    rare = _with_reasons(kinds).join(rules.where(is_rare), "because_of").select("kind", "tags", "tag", "confidence")
+    rare = rare.where(~F.array_contains("tags", F.col("tag"))).drop("tags")
+    strong = rules.where(~is_rare & (rank <= FIRST_LOOK + 1)).select(
+        "because_of", F.when(rank <= FIRST_LOOK, F.col("tag")).alias("_tag"), F.col("confidence").alias("_confidence")
+    )
+    return (
+        kinds.select("kind", "tags")
+        .unionByName(rare, allowMissingColumns=True)
+        .repartition(tasks, "kind")
+        .withColumn("because_of", F.explode_outer("tags"))
+        .join(broadcast_if_small(strong), "because_of", "left")
+        .withColumns({name: F.coalesce(name, f"_{name}") for name in ("tag", "confidence")})
+        .where(F.col("confidence").isNotNull() & ~has_tag(F.col("tag")))
     )
 
 
-def _sure_topics(kinds: DataFrame, rules: DataFrame, per_page: int) -> DataFrame:
-    """The best topics of the kinds for which the strongest rules prove them to be so."""
-    is_strong = F.col("rank") <= FIRST_LOOK
-    proposals = (
-        _with_reasons(kinds.repartition("kind"))
-        .join(rules.where(F.col("rank") <= FIRST_LOOK + 1), "because_of")
-        .groupBy("kind")
-        .agg(
-            F.first("tags").alias("tags"),
-            F.collect_set(F.when(is_strong, F.col("tag"))).alias("proposed"),
-            _any_holds(F.when(~is_strong, F.col("confidence"))).alias("bound"),
-        )
-        .select("kind", "bound", "tags", F.explode(F.array_except("proposed", "tags")).alias("tag"))
+def _shortlist(seen: DataFrame, per_page: int) -> DataFrame:
+    """Per ``kind``, each ``tag`` that may be among its best; or just a null, if a topic that wasn't seen may be."""
+    same_kind, is_rest, miss = Window.partitionBy("kind"), F.col("tag").isNull(), F.col("miss")
+    best_first = same_kind.orderBy(is_rest, miss).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounds = {
+        "rest_misses": F.coalesce(F.max(F.when(is_rest, miss)).over(best_first), F.lit(1.0)),
+        "to_beat": F.coalesce(F.nth_value(F.when(~is_rest, miss), max(per_page, 1)).over(best_first), F.lit(1.0)),
+    }
+    # Further rules only make a miss less likely, and at most by the factor that stands for them.
+    least_miss = F.when(is_rest, 1.0).otherwise(miss) * F.col("rest_misses")
+    return (
+        seen.groupBy("kind", "tag")
+        .agg(F.product(1 - F.col("confidence")).alias("miss"))
+        .withColumns(bounds)
+        .where(least_miss <= F.col("to_beat") + _NEAR_TIE)
+        .withColumn("is_open", F.bool_or(is_rest).over(same_kind))
+        .where(is_rest == F.col("is_open"))
+        .select("kind", "tag")
     )
-    best = _best_topics(_with_reasons(proposals).join(rules, ["because_of", "tag"]), per_page, "bound")
-    beats_the_rest = (F.col("place") == per_page) & (F.col("score") > F.col("bound"))
-    is_sure = F.col("bound").isNull() | F.bool_or(beats_the_rest).over(Window.partitionBy("kind"))
-    return best.withColumn("is_sure", is_sure).where("is_sure").drop("is_sure", "bound")
 
 
-def _best_topics(matches: DataFrame, per_page: int, *carried: str) -> DataFrame:
-    scored = matches.groupBy("kind", "tag", *carried).agg(_any_holds(F.col("confidence")).alias("score"))
+def _best_topics(matches: DataFrame, per_page: int) -> DataFrame:
+    reason = F.min_by("because_of", F.struct(-F.col("confidence"), "because_of")).alias("because_of")
+    by_kind = matches.select("kind", "tag", "because_of", "confidence").repartition("kind")
+    scored = by_kind.groupBy("kind", "tag").agg(_any_holds(F.col("confidence")).alias("score"), reason)
     place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("score"), "tag"))
     return scored.withColumn("place", place).where(F.col("place") <= per_page)
 
