@@ -62,11 +62,11 @@ def _totals(source: Table, days: Days | None) -> DataFrame:
 def save_tag_index(spark: SparkSession, input_table: TableOrPath, index_table: DayTableOrPath) -> None:
     """Replace the table of each tag's pages per day.
 
-    Its files are sorted by tag, so reading one tag skips most of each file.
+    Its files are sorted by tag, so reading one tag skips most of each file, and then by url, which makes them smaller.
     """
     source, target = open_apart(spark, input_table, index_table)
     index = pages_by_tag(source.read(needs=NEEDED_COLUMNS))
-    _replace(target, gather_days(index).sortWithinPartitions("date", "tag"))
+    _replace(target, index.sortWithinPartitions("date", "tag", "url"))
 
 
 def save_ledger(

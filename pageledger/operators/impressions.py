@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pageledger.functions.money import weight
 from pageledger.functions.tags import is_untagged, tag_set
-from pageledger.plans.lookups import broadcast_if_small
+from pageledger.plans.days import gather_days
+from pageledger.plans.lookups import Lookup
+from pageledger.plans.sizing import tasks_for
 
 # Control tags. They count rows, not impressions, and share their totals with real tags of the same text.
 UNTAGGED = "invalid"
 PROCESSED = "processed"
 
+# A tag on at most so many of a day's pages is rare on that day. This changes the effort, never the result.
+RARE_TAG_PAGES = 100
+# Roughly the memory that one page under one tag takes while it is sorted.
+_ENTRY_BYTES = 300
+
 
 def by_tag(page_days: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per page-day and distinct tag: the given columns, ``weight`` and ``tag``. Untagged rows give none."""
@@ -50,13 +57,27 @@ def tag_totals(page_days: DataFrame, per: Sequence[str] = ("date",), count_proce
 
 
 def pages_by_tag(page_days: DataFrame) -> DataFrame:
-    """Per tag and date, the pages that carry it with their weight and their fraction of the total."""
-    totals = broadcast_if_small(tag_totals(page_days).drop("page_days"))
-    return (
-        tag_contributions(page_days, "url", "date")
-        .join(totals, ["tag", "date"])
-        .select("tag", "date", "url", "weight", F.try_divide("weight", "total").alias("fraction"))
+    """Per tag and date, the pages that carry it with their weight and their fraction of the total. Days stay together.
+
+    Rare tags grow in number with the pages, so their totals are taken by a window over their few rows. Those of
+    the common tags can then be broadcast, and a page-day is shuffled only once for all of these.
+    """
+    key, is_common, rare = ["date", "tag"], F.col("page_days") > RARE_TAG_PAGES, Observation()
+    totals = tag_totals(page_days).observe(rare, F.sum(F.when(~is_common, F.col("page_days"))).alias("entries"))
+    common = Lookup.of(totals.where(is_common).drop("page_days"))
+    entries = tag_contributions(page_days, "url", "date")
+    if common.is_small:
+        gathered = gather_days(page_days.select("url", "date", "tags", "pi", "pif"))
+        of_common = tag_contributions(gathered, "url", "date").join(common.join_side, key)
+    else:
+        of_common = gather_days(entries.join(common.rows, key))
+    of_rare = (
+        entries.join(common.join_side, key, "left_anti")
+        .repartitionByRange(tasks_for(page_days.sparkSession, (rare.get["entries"] or 0) * _ENTRY_BYTES), *key)
+        .withColumn("total", F.sum("weight").over(Window.partitionBy(*key)))
     )
+    fraction = F.try_divide("weight", "total").alias("fraction")
+    return of_common.unionByName(of_rare).select("tag", "date", "url", "weight", fraction)
 
 
 def daily_impressions(page_days: DataFrame) -> DataFrame:
