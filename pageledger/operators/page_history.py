@@ -10,8 +10,12 @@ from pyspark.sql import functions as F
 
 from pageledger.functions.money import weight
 from pageledger.functions.tags import has_tag, is_untagged, tag_set
+from pageledger.plans.sizing import tasks_for
 from pageledger.plans.url_keys import aggregate_per_url, per_url, with_url_hash
 
+# Roughly the memory that a page-day's tags, and the borders of spells among them, take while they are sorted.
+_SPELL_BYTES = 600
+
 
 def lifetime_tags(page_days: DataFrame) -> DataFrame:
     """One row per url with the set of all ``tags`` it ever carried."""
@@ -44,7 +48,8 @@ def untagged_backlog(page_days: DataFrame) -> DataFrame:
 def tag_spells(page_days: DataFrame) -> DataFrame:
     """Per url and tag, each unbroken run of page-days that carry it. Only a row without the tag breaks a run."""
     timeline = per_url().orderBy("date")
-    neighbours = with_url_hash(page_days.select("url", "date", "tags")).select(
+    tasks = tasks_for(page_days.sparkSession, page_days.count() * _SPELL_BYTES)
+    neighbours = with_url_hash(page_days.select("url", "date", "tags").repartition(tasks, "url")).select(
         "*",
         F.row_number().over(timeline).alias("row"),
         F.lag("tags").over(timeline).alias("tags_before"),
