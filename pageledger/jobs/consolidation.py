@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageledger.folders import Folder, own_attempt
-from pageledger.functions.dates import Day, as_date, monday_of
+from pageledger.functions.dates import Day, as_date, monday_of, on_days
 from pageledger.jobs.tables import DayTableOrPath, open_apart, open_day_table
 from pageledger.operators import folding
 from pageledger.plans.days import day_texts, days_from, distinct_days, gather_days
 from pageledger.plans.lookups import Lookup
 from pageledger.plans.scratch import materialize, materialize_and_measure
+from pageledger.plans.sizing import tasks_for
 from pageledger.schemas import PAGE_DAY_KEY, page_day_columns, require_any_type
 
 log = logging.getLogger(__name__)
 
 _REDIRECT = "url string, main_url string, run int"
+# Roughly the memory that a row takes while it is folded into its week.
+_WEEK_BYTES = 1000
 
 
 def archive_days(spark: SparkSession, table: DayTableOrPath, archive_table: DayTableOrPath, *, cut_off: Day) -> None:
@@ -41,12 +45,12 @@ def archive_days(spark: SparkSession, table: DayTableOrPath, archive_table: DayT
 
     weeks = {monday_of(day) for day in days}
     stored = archive.read(weeks, columns).select(*columns.names)
-    fresh = old.join(folding.folded_days(stored), list(PAGE_DAY_KEY), "left_anti")
-    archive.rewrite_days(gather_days(folding.fold_weeks(stored.unionByName(folding.as_weeks(fresh)))))
+    parts = stored.unionByName(folding.as_weeks(_not_yet_folded(old, stored, days)))
+    # Ranges keep each week together, so one shuffle serves both the folding and the writing.
+    tasks = tasks_for(spark, (stored.count() + old.count()) * _WEEK_BYTES)
+    archive.rewrite_days(folding.fold_weeks(parts.repartitionByRange(tasks, "date", "url")))
 
-    archived = folding.folded_days(archive.read(weeks))
-    left = old.withColumn("content", folding.content_hash()).join(archived, archived.columns, "left_anti")
-    left = Lookup.of(left.drop("content"))
+    left = Lookup.of(_not_archived(old, archive.read(weeks)))
     if left.count:
         log.warning("%d page-days differ from what was archived for them earlier, and stay where they are", left.count)
         daily.rewrite_days(gather_days(left.rows), days)
@@ -55,6 +59,26 @@ def archive_days(spark: SparkSession, table: DayTableOrPath, archive_table: DayT
     log.info("archived %d days into %d weeks", len(days), len(weeks))
 
 
+def _not_yet_folded(old: DataFrame, weeks: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The page-days of ``days`` whose key the weeks lack. Only dates of which they hold some rows need a join."""
+    folded = folding.folded_days(weeks)
+    is_begun = on_days(sorted(set(days).intersection(distinct_days(folded))))
+    late = old.where(is_begun).join(folded.where(is_begun), list(PAGE_DAY_KEY), "left_anti")
+    return old.where(~is_begun).unionByName(late)
+
+
+def _not_archived(old: DataFrame, weeks: DataFrame) -> DataFrame:
+    """The page-days that the weeks don't hold with the same content.
+
+    Rows are compared one by one only on the dates where the two sides differ in their number or their checksum.
+    """
+    hashed, archived = old.withColumn("content", folding.content_hash()), folding.folded_days(weeks)
+    checksum = F.sum(F.xxhash64("url", "content").cast("decimal(20,0)"))
+    due, held = (side.groupBy("date").agg(F.count("*"), checksum) for side in (hashed, archived))
+    differs = on_days(distinct_days(due.subtract(held)))
+    return hashed.where(differs).join(archived.where(differs), archived.columns, "left_anti").drop("content")
+
+
 def merge_twins(spark: SparkSession, table: DayTableOrPath, *, redirect_folder: str) -> None:
     """Merge the page-days of urls that spell one address under their main url, and record where each went.
 
