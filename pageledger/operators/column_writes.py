@@ -14,7 +14,7 @@ from pageledger.operators.allocation import with_campaign_revenue
 from pageledger.plans.days import distinct_days
 from pageledger.plans.scratch import materialize
 from pageledger.plans.updates import join_changes
-from pageledger.schemas import PAGE_DAY_KEY
+from pageledger.schemas import COLUMN_WRITE, PAGE_DAY_KEY
 
 WRITABLE = ("pi", "pif", "tags", "counts")
 VERSIONS = tuple(f"{name}_version" for name in WRITABLE)
@@ -32,6 +32,11 @@ def affects_revenue() -> Column:
     return F.col("pi").isNotNull() | F.col("pif").isNotNull() | F.col("tags").isNotNull()
 
 
+def _version(name: str) -> Column:
+    """A write's place among those to this column; null if it leaves the column alone."""
+    return F.when(F.col(name).isNotNull(), F.struct("written_at", "write_id"))
+
+
 def latest_cells(writes: DataFrame) -> DataFrame:
     """Per page-day written to: each column's last value, that write's version, and ``last_written_at``.
 
@@ -39,11 +44,24 @@ def latest_cells(writes: DataFrame) -> DataFrame:
     """
     cells = []
     for name, version_name in zip(WRITABLE, VERSIONS):
-        version = F.when(F.col(name).isNotNull(), F.struct("written_at", "write_id"))
+        version = _version(name)
         cells += [F.max_by(name, version).alias(name), F.max(version).alias(version_name)]
     return writes.where(has_key()).groupBy(*PAGE_DAY_KEY).agg(*cells, F.max("written_at").alias("last_written_at"))
 
 
+def deciding_writes(writes: DataFrame) -> DataFrame:
+    """Per page-day, the last write to each column and the last of all, once each. ``latest_cells`` needs no others."""
+
+    def mark(write: Column) -> Column:
+        return F.struct(write["written_at"], write["write_id"], *[write[name].isNull() for name in WRITABLE])
+
+    orders = [*map(_version, WRITABLE), F.struct("written_at", "write_id")]
+    last = F.array_compact(F.array(*[F.max_by(F.struct(*writes.columns), order) for order in orders]))
+    # Spark can't compare maps, so a write that decides several cells is known again by its version and columns.
+    once = F.filter("last", lambda write, place: F.array_position(F.transform("last", mark), mark(write)) == place + 1)
+    return writes.groupBy(*PAGE_DAY_KEY).agg(last.alias("last")).select(F.inline(once))
+
+
 def apply_writes(page_days: DataFrame, writes: DataFrame) -> DataFrame:
     """The page-days after the writes, which are all newer than the stored values. Unknown keys are inserted."""
     written = latest_cells(writes).select(*PAGE_DAY_KEY, F.struct(*WRITABLE).alias("_written"))
@@ -58,16 +76,19 @@ def apply_versioned_writes(page_days: DataFrame, writes: DataFrame) -> DataFrame
     write that comes again changes nothing. A cell without a version is older than any write. The further
     column ``written`` marks the rows that were written to.
     """
-    cells = latest_cells(writes)
-    columns = [field for field in cells.schema if field.name not in PAGE_DAY_KEY]
+    log = writes.where(has_key()).select(*COLUMN_WRITE.names)
+    columns = [field for field in latest_cells(log).schema if field.name not in PAGE_DAY_KEY]
     unset = {field.name: F.lit(None).cast(field.dataType) for field in columns if field.name not in page_days.columns}
-    changes = cells.select(*PAGE_DAY_KEY, F.struct(*[field.name for field in columns]).alias("written"))
+
+    def changes(some: DataFrame) -> DataFrame:
+        return latest_cells(some).select(*PAGE_DAY_KEY, F.struct(*[field.name for field in columns]).alias("written"))
 
     written = F.col("written")
     values = {name: F.greatest(name, written[name]) for name in BOOKKEEPING} | {"written": written.isNotNull()}
     for name, version in zip(WRITABLE, VERSIONS):
         values[name] = F.when(values[version].eqNullSafe(F.col(version)), F.col(name)).otherwise(written[name])
-    return join_changes(page_days.withColumns(unset), changes, PAGE_DAY_KEY).withColumns(values)
+    joined = join_changes(page_days.withColumns(unset), log, PAGE_DAY_KEY, fold=changes, thin=deciding_writes)
+    return joined.withColumns(values)
 
 
 def revenue_before_and_after(page_days: DataFrame, writes: DataFrame, campaigns: DataFrame) -> DataFrame:

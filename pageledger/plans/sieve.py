@@ -23,7 +23,12 @@ def sift(rows: DataFrame, wanted: Lookup, key: Sequence[str]) -> tuple[DataFrame
     Neither part is shuffled. The key must have the same types on both sides. The filter never outgrows a broadcast:
     with more keys than it has room for, more rows without a match land in the first part.
     """
-    words = min(wanted.count // _KEYS_PER_WORD + 1, broadcast_limit(rows.sparkSession) // _BROADCAST_BYTES_PER_WORD)
+    return sift_by_keys(rows, wanted.rows, wanted.count, key)
+
+
+def sift_by_keys(rows: DataFrame, wanted: DataFrame, keys: int, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``sift`` for any frame of wanted rows, with about this many different ``keys``. It is read once."""
+    words = min(keys // _KEYS_PER_WORD + 1, broadcast_limit(rows.sparkSession) // _BROADCAST_BYTES_PER_WORD)
     if words < 1:
         return rows, rows.limit(0)
     digest, one = F.xxhash64(*key), F.lit(1).cast("bigint")
@@ -31,7 +36,7 @@ def sift(rows: DataFrame, wanted: Lookup, key: Sequence[str]) -> tuple[DataFrame
     places = [F.shiftrightunsigned(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
     bits = reduce(lambda some, bit: some.bitwiseOR(bit), [F.call_function("shiftleft", one, at) for at in places])
 
-    taken = materialize(wanted.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_taken")))
+    taken = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_taken")))
     marked = rows.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(taken), "_word", "left")
     passes = F.col("_taken").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits"))
     return tuple(marked.where(part).drop("_word", "_bits", "_taken") for part in (passes, ~passes))

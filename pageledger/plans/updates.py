@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageledger.plans.days import DAYS_PER_TASK, distinct_days, gather_days
-from pageledger.plans.lookups import Lookup
-from pageledger.plans.sieve import sift
+from pageledger.plans.days import DAYS_PER_TASK, day_texts, gather_days
+from pageledger.plans.lookups import Lookup, fits_broadcast, row_bytes
+from pageledger.plans.sieve import sift_by_keys
+from pageledger.plans.sizing import tasks_for
 from pageledger.plans.url_keys import full_join
 
+Step = Callable[[DataFrame], DataFrame]
+
+# Roughly what a page-day with its collections and versions takes in memory.
+_PAGE_DAY_BYTES = 512
+# The smallest share of the rows that Spark's search for frequent items accepts.
+_LEAST_FREQUENT_SHARE = 1e-4
+
 
 def set_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """The rows with new values in some columns where the condition holds, and as they were elsewhere."""
@@ -30,21 +38,38 @@ def upsert_columns(stored: DataFrame, updates: DataFrame, key: Sequence[str]) ->
     return set_where(joined, update.isNotNull(), {name: update[name] for name in written}).drop("_update")
 
 
-def join_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The full outer join of stored days with changes to them, few days to a task. ``key`` is unique on both sides.
+def join_changes(stored: DataFrame, log: DataFrame, key: Sequence[str], *, fold: Step, thin: Step) -> DataFrame:
+    """The full outer join of stored days, in which ``key`` is unique, with a folded log of changes; few days to a task.
+
+    ``fold`` groups the log by ``key`` into one row each, and ``thin`` drops entries that make no difference to that.
+    The log is read several times and must give the same rows each time.
 
     Spark would shuffle both sides of such a join. Changes that are measured to be small are broadcast
-    instead, and their new keys added afterwards, so that a small batch doesn't move a large day. With
-    more changes, only the stored rows that may have one are shuffled.
+    instead, and their new keys added afterwards, so that a small batch doesn't move a large day. A larger log
+    is shuffled once, with only the stored rows that it may change, into tasks that can fold and join it in memory.
     """
-    on, measured = list(key), Lookup.of(changes)
-    if not measured.is_small:
-        candidates, untouched = sift(stored, measured, key)
-        changed = full_join(candidates, measured.rows, key)
-        if len(distinct_days(measured.rows)) > DAYS_PER_TASK:
-            changed = gather_days(changed)
-        return changed.unionByName(untouched, allowMissingColumns=True)
-    # These are some of the changes' own keys, so they fit a broadcast too.
-    known = F.broadcast(stored.select(*key).join(measured.join_side, on, "left_semi"))
-    inserted = gather_days(measured.rows.join(known, on, "left_anti"))
-    return stored.join(measured.join_side, on, "left").unionByName(inserted, allowMissingColumns=True)
+    spark, on = log.sparkSession, list(key)
+    size, keys, days = log.agg(
+        F.zeroifnull(F.sum(row_bytes(log.schema))), F.approx_count_distinct(F.xxhash64(*key)), F.size(day_texts())
+    ).first()
+    if fits_broadcast(spark, min(size, keys * _PAGE_DAY_BYTES)) and (changes := Lookup.of(fold(log))).is_small:
+        # These are some of the changes' own keys, so they fit a broadcast too.
+        known = F.broadcast(stored.select(*key).join(changes.join_side, on, "left_semi"))
+        inserted = gather_days(changes.rows.join(known, on, "left_anti"))
+        return stored.join(changes.join_side, on, "left").unionByName(inserted, allowMissingColumns=True)
+
+    tasks = tasks_for(spark, size + keys * _PAGE_DAY_BYTES)
+    candidates, untouched = sift_by_keys(stored, log, keys, key)
+    # Thinning sorts whatever a reading task gives it, so it gets only the keys that would crowd a task.
+    is_hot = _has_hot_key(log, key, tasks)
+    entries = log.where(~is_hot).unionByName(thin(log.where(is_hot)))
+    changed = candidates.repartition(tasks, *key).join(fold(entries.repartition(tasks, *key)), on, "full")
+    if days > DAYS_PER_TASK:
+        changed = gather_days(changed)
+    return changed.unionByName(untouched, allowMissingColumns=True)
+
+
+def _has_hot_key(rows: DataFrame, key: Sequence[str], tasks: int) -> Column:
+    """True for the keys that have over a tenth of the rows of one of these tasks, and for a few others."""
+    digest, share = F.xxhash64(*key), max(0.1 / tasks, _LEAST_FREQUENT_SHARE)
+    return digest.isin(rows.select(digest.alias("digest")).freqItems(["digest"], share).first()[0])

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from pageledger.jobs.ingest import apply_write_log
+from pageledger.operators.column_writes import apply_versioned_writes
 from pageledger.plans.days import DAYS_PER_TASK
-from pageledger.schemas import COLUMN_WRITE
+from pageledger.plans.sizing import TASK_BYTES_SETTING
+from pageledger.schemas import COLUMN_WRITE, PAGE_DAY
 from tests.support.builders import day, frame, page, save_table, stored, write
 from tests.support.effort import broadcasts_up_to, counting_shuffled_rows
 
@@ -23,3 +26,45 @@ def test_a_log_too_large_to_broadcast_shuffles_only_the_written_rows(spark, sett
     expected = rows[:950] + [row | {"pi": 7} for row in rows[950:]] + inserted
     assert stored(spark, table) == sorted(expected, key=lambda row: (row["date"], row["url"]))
     assert sum(shuffled) < 500
+
+
+def test_a_large_log_is_shuffled_once(spark, settings, tmp_path):
+    settings(broadcasts_up_to(320))
+    table = save_table(tmp_path / "table", [page("u0", ["t"])])
+    writes = frame(spark, [write(n, f"u{n}", pi=n) for n in range(3000)], COLUMN_WRITE)
+    with counting_shuffled_rows() as shuffled:
+        apply_write_log(spark, table, writes=writes, quarantine_folder=str(tmp_path / "aside"))
+    assert [(row["url"], row["pi"]) for row in stored(spark, table)] == sorted((f"u{n}", n) for n in range(3000))
+    assert sum(shuffled) < 4000
+
+
+def test_a_longer_log_is_merged_by_more_tasks_rather_than_larger_ones(spark, settings):
+    settings(broadcasts_up_to(2000) | {TASK_BYTES_SETTING: "50000"})
+    page_days = frame(spark, [page("u0", ["t"])], PAGE_DAY)
+    for length in (1000, 4000):
+        writes = frame(spark, [write(n, f"u{n}", pi=n) for n in range(length)], COLUMN_WRITE)
+        per_task = apply_versioned_writes(page_days, writes).groupBy(F.spark_partition_id()).count().collect()
+        assert sum(row["count"] for row in per_task) == length
+        assert max(row["count"] for row in per_task) < 150
+
+
+def test_a_much_written_page_is_thinned_before_the_shuffle_and_keeps_its_versions(spark, settings, tmp_path):
+    rows = [write(n, "front", n % 7, pi=n) for n in range(3000)]
+    rows += [write(3000, "front", 1, tags=[]), write(3001, "front", 0, tags=["old"], pif=2.0, counts={"a": 1})]
+    rows += [write(3002, "front", 9), write(3003, "blank", 1)] * 2
+    rows += [write(4000 + n, f"u{n}", pi=n) for n in range(200)]
+    writes, pages = frame(spark, rows, COLUMN_WRITE), [page(url, ["t"]) for url in ("front", "u0", "other")]
+
+    def merged(name: str) -> list:
+        table = save_table(tmp_path / name, pages)
+        apply_write_log(spark, table, writes=writes, quarantine_folder=str(tmp_path / "aside"))
+        return spark.read.parquet(table).orderBy("url").collect()
+
+    by_broadcast = merged("broadcast")
+    settings(broadcasts_up_to(320))
+    with counting_shuffled_rows() as shuffled:
+        assert merged("shuffled") == by_broadcast
+    assert sum(shuffled) < 1500
+    front = by_broadcast[1]
+    assert (front.pi, front.pif, front.tags, front.counts) == (2995, 2.0, [], {"a": 1})
+    assert front.last_written_at == write(3002, "front", 9)["written_at"]
